@@ -1 +1,50 @@
-"""Named queries."""
+"""Named queries: each takes a session and a folder of tables, and runs one job with its defaults.
+
+A query that writes does so in a new place under ``spark.checkpoint.dir`` and returns what it wrote.
+To choose settings or an output folder, call the operator or job that the query calls.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from backtrail.queries import (
+    activity,
+    cohorts,
+    decisions,
+    estimates,
+    predictions,
+    results,
+    signals,
+    streams,
+    text,
+    upkeep,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (
+    results,
+    text,
+    cohorts,
+    decisions,
+    activity,
+    signals,
+    upkeep,
+    streams,
+    estimates,
+    predictions,
+)
+
+
+def named_queries() -> dict[str, Query]:
+    """Every public function of the topic modules, by name."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }
