@@ -11,24 +11,49 @@ from pyspark.sql import functions as F
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
 
-# Month/day/year and a 24-hour time. Month, day and hour may lack their leading zero, and a
+# The two forms of an event's time. Month, day and hour may lack their leading zero, and a
 # two-digit year means 20yy.
-_TIME_PATTERN = "M/d/yyyy H:mm:ss"
-_TIME_SHAPE = r"\A\d\d?/\d\d?/(?:(?!0000)\d{4}|\d\d) (?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_LONG_YEAR_TIME = "M/d/yyyy H:mm:ss"
+_SHORT_YEAR_TIME = "M/d/yy H:mm:ss"
 
-_NON_EMPTY_FIELD_AFTER_THIRD = r"\A[^,]*+,[^,]*+,[^,]*+,++[^,]"
+# The calendar is part of the expression, so one match decides about a line and no date parser
+# ever has to throw. In verbose mode "\x20" is the space between date and time.
+_REAL_TIME = r"""(?x:
+    (?: (?: (?:0?[1-9]|1[0-2]) / (?:1\d|2[0-8]|0?[1-9])    # days that every month has
+          | (?:0?[13-9]|1[0-2]) / (?:29|30)                # all months but February
+          | (?:0?[13578]|1[02]) / 31
+        ) / (?!0000) (?:\d{4}|\d\d)
+      | 0?2/29/ (?:\d\d)? (?:0[48]|[2468][048]|[13579][26])    # every fourth year
+      | 0?2/29/ (?:0[48]|[2468][048]|[13579][26])? 00          # every fourth century
+    )
+    \x20 (?:[01]?\d|2[0-3]) : [0-5]\d : [0-5]\d
+)"""
+_FIELD = "[^,]*+"
+_COMPLETE_LINE = rf"\A{_FIELD},{_FIELD},{_FIELD},++[^,]"
+_GOOD_LINE = rf"\A{_FIELD},{_REAL_TIME},{_FIELD},++[^,]"
 
 
-def has_all_fields(line: Column) -> Column:
-    """Whether a line has a non-empty field after user, time and type."""
-    return line.rlike(_NON_EMPTY_FIELD_AFTER_THIRD)
+def field(text: Column, place: int, separator: str = ",") -> Column:
+    """The field at ``place``, from 1, of a text that has that many. The rest is not looked at."""
+    return F.substring_index(F.substring_index(text, separator, place), separator, -1)
+
+
+def fault(line: Column) -> Column:
+    """Why a line is malformed; null if it has a real time and a non-empty field after its type."""
+    return (
+        F.when(line.rlike(_GOOD_LINE), None)
+        .when(line.rlike(_COMPLETE_LINE), BAD_TIME)
+        .otherwise(TOO_FEW_FIELDS)
+    )
 
 
 def parse_time(text: Column) -> Column:
-    """Read a time field as UTC. Null unless the field is exactly one real date and time."""
-    shaped = F.regexp_extract(text, _TIME_SHAPE, 0)
-    four_digit_year = F.regexp_replace(shaped, r"/(\d\d) ", "/20$1 ")
-    return F.try_to_timestamp(F.concat(four_digit_year, F.lit("Z")), F.lit(f"{_TIME_PATTERN}X"))
+    """Read the time field of a line without :func:`fault` as UTC."""
+    zoned = F.concat(text, F.lit("Z"))
+    has_long_year = F.octet_length(field(field(text, 1, " "), 3, "/")) == 4
+    return F.when(has_long_year, F.try_to_timestamp(zoned, F.lit(f"{_LONG_YEAR_TIME}X"))).otherwise(
+        F.try_to_timestamp(zoned, F.lit(f"{_SHORT_YEAR_TIME}X"))
+    )
 
 
 def counts_line() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.time import DAY_MS, HOUR_MS, WEEK_MS
 from backtrail.functions.vectors import dot
 from backtrail.models.evaluation import publish_report, score_quality
-from backtrail.models.features import activity_rows, labelled_type_features, widespread_types
+from backtrail.models.features import labelled_type_features, widespread_types
 from backtrail.models.scorer import ChurnScorer, has_both_labels, with_vectors
 from backtrail.operators.lookback import Lookback
 from backtrail.operators.mixes import count_matrix, mix_types, type_rows
@@ -36,7 +36,7 @@ def train_and_score(lookback: Lookback, output_dir: str) -> DataFrame:
     spark = lookback.events.sparkSession
     require_absent(spark, output_dir)
     settings = {
-        "vocabulary": widespread_types(activity_rows(lookback).where(~is_held_out())),
+        "vocabulary": widespread_types(lookback.activity().where(~is_held_out())),
         "horizons_ms": HORIZONS_MS,
     }
     examples = materialize(_examples(lookback, **settings).withColumn("held_out", is_held_out()))
@@ -96,7 +96,7 @@ def _examples(
 ) -> DataFrame:
     counts = [*(F.count_if(F.col("gap_ms") < ms) for ms in horizons_ms), F.count("*")]
     values = [F.log1p(count) for count in counts]
-    return labelled_type_features(lookback, activity_rows(lookback), vocabulary, values)
+    return labelled_type_features(lookback, lookback.activity(), vocabulary, values)
 
 
 def _newton_step(examples: DataFrame, weights: np.ndarray, penalty: float) -> np.ndarray:

@@ -21,11 +21,6 @@ _MAX_AGE_DAYS = 365
 _SHARE_SMOOTHING = 5
 
 
-def activity_rows(lookback: Lookback, horizon_ms: int | None = None) -> DataFrame:
-    """Look-back rows without decisions, which would give the answer away."""
-    return lookback.rows(horizon_ms).where(~of_type(lookback.params.inflection_types))
-
-
 def widespread_types(rows: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
     """The ``size`` event types that most users have. Rarer ones share a feature."""
     per_type = rows.groupBy("event_type").agg(F.approx_count_distinct("user_id").alias("users"))

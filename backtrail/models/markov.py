@@ -1,4 +1,4 @@
-"""Activity as a Markov chain over event types: where it ends, and what comes next."""
+"""Activity as a Markov chain over event types that ends in a churn or a renewal."""
 
 from __future__ import annotations
 
@@ -7,29 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.models.evaluation import publish_report
 from backtrail.operators.cohorts import share_within
-from backtrail.operators.lookback import EVENT_ORDER, of_type
-from backtrail.operators.ordering import following, scan_histories
+from backtrail.operators.lookback import of_type
+from backtrail.operators.ordering import Histories, following
 from backtrail.operators.skew import Lookup
 from backtrail.params import CHURN, DECISION_TYPES
 from backtrail.session import materialize
-from backtrail.sinks.files import require_absent
 
 _TOLERANCE = 1e-12
 _MAX_SWEEPS = 1000
 
 
-def transition_counts(events: DataFrame, spread_like: DataFrame | None = None) -> DataFrame:
-    """``cnt`` per ``event_type`` and the user's ``next_type``, which is null after a last event."""
-    after = following(F.struct(*EVENT_ORDER))
-    return (
-        scan_histories(events, EVENT_ORDER, spread_like=spread_like, after=after)
-        .groupBy("event_type", F.col("after.event_type").alias("next_type"))
-        .agg(F.count("*").alias("cnt"))
-    )
-
-
 def absorption(events: DataFrame, core_types: int = 1000) -> DataFrame:
     """For each type, the chance that the chain from there reaches a churn before a renewal.
 
@@ -37,7 +25,13 @@ def absorption(events: DataFrame, core_types: int = 1000) -> DataFrame:
     that is all of them. Any others stay in Spark and are iterated against the core, upwards from
     zero, which converges to the smallest solution.
     """
-    counts = materialize(transition_counts(events).where(~of_type(DECISION_TYPES)))
+    counts = materialize(
+        Histories.of(events)
+        .scan(next_type=following(F.col("event_type")))
+        .where(~of_type(DECISION_TYPES))
+        .groupBy("event_type", "next_type")
+        .agg(F.count("*").alias("cnt"))
+    )
     leads_on = F.col("next_type").isNotNull()
     types = counts.groupBy("event_type").agg(
         F.sum(F.when(leads_on, F.col("cnt")).otherwise(0)).alias("transitions")
@@ -103,69 +97,3 @@ def _settle_rare_types(steps: DataFrame, core: _CoreChain, known: DataFrame) ->
         if (rare.join(before, "event_type", "left").agg(rise).first()[0] or 0) < _TOLERANCE:
             return known
     raise RuntimeError(f"the chain did not settle in {_MAX_SWEEPS} sweeps; raise core_types")
-
-
-def predict_next(events: DataFrame, output_dir: str, prior_rows: float = 5.0) -> DataFrame:
-    """Predict the first event of each user's last millisecond from all events before those.
-
-    A type scores the user's own number of such events, plus ``prior_rows`` shared out by how often
-    it follows their last type among all users. The ``report`` sets the accuracy beside that of
-    always guessing the commonest type.
-    """
-    require_absent(events.sparkSession, output_dir)
-    ends = materialize(events.groupBy("user_id").agg(F.max("time_ms").alias("end_ms")))
-    dated = Lookup(ends).join_to(events)
-    is_training = F.col("time_ms") < F.col("end_ms")
-
-    counts = materialize(transition_counts(dated.where(is_training), spread_like=events))
-    commonest = counts.groupBy("event_type").sum("cnt").sort(F.desc("sum(cnt)"), "event_type").first()
-    follows = counts.where(F.col("next_type").isNotNull()).select(
-        F.col("event_type").alias("last_type"),
-        F.col("next_type").alias("candidate"),
-        (prior_rows * share_within("cnt", "event_type")).alias("prior"),
-    )
-    likeliest = follows.groupBy("last_type").agg(
-        F.max(F.struct(F.col("prior").alias("score"), "candidate")).alias("likeliest")
-    )
-
-    position = F.struct(*EVENT_ORDER)
-    users = (
-        dated.groupBy("user_id", "event_type")
-        .agg(
-            F.count_if(is_training).alias("own_rows"),
-            F.max(F.when(is_training, position)).alias("last"),
-            F.min(F.when(~is_training, position)).alias("actual"),
-        )
-        .groupBy("user_id")
-        .agg(
-            F.max("last")["event_type"].alias("last_type"),
-            F.min("actual")["event_type"].alias("actual_type"),
-            F.collect_list(F.struct(F.col("event_type").alias("candidate"), "own_rows")).alias("own"),
-        )
-    )
-    # Of the types a user never had, only the likeliest one can win.
-    own = users.select("*", F.inline("own")).drop("own").where(F.col("own_rows") > 0)
-    score = (F.col("own_rows") + F.coalesce("prior", F.lit(0.0))).alias("score")
-    best_own = (
-        Lookup(follows, on=["last_type", "candidate"])
-        .join_to(own, "left")
-        .groupBy("user_id", "last_type", "actual_type")
-        .agg(F.max(F.struct(score, "candidate")).alias("own"))
-    )
-    predictions = materialize(
-        Lookup(likeliest, on=["last_type"])
-        .join_to(best_own, "left")
-        .withColumn("predicted_type", F.greatest("own", "likeliest")["candidate"])
-        .select("user_id", "actual_type", "predicted_type")
-    )
-
-    actual = F.col("actual_type")
-    constant_guess = F.lit(commonest and commonest.event_type).cast("string")
-    measures = predictions.agg(
-        F.count("*").alias("users"),
-        F.avg((actual == F.col("predicted_type")).cast("double")).alias("accuracy"),
-        F.avg((actual == constant_guess).cast("double")).alias("constant_accuracy"),
-        constant_guess.alias("constant_guess"),
-    )
-    publish_report(measures, output_dir)
-    return predictions

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +13,11 @@ from pyspark.sql import functions as F
 from backtrail.functions.time import whole_units
 from backtrail.functions.weights import age_weight
 from backtrail.models.evaluation import score_quality
-from backtrail.models.features import activity_rows, labelled_type_features, widespread_types
+from backtrail.models.features import labelled_type_features, widespread_types
 from backtrail.models.scorer import ChurnScorer
 from backtrail.operators.lookback import Lookback
 from backtrail.params import LookbackParams
-from backtrail.session import materialize
+from backtrail.session import materialize, run_together
 from backtrail.sinks.files import require_absent, write_table
 
 DEFAULT_GRID = tuple(
@@ -28,7 +27,6 @@ DEFAULT_GRID = tuple(
 DEFAULT_PENALTIES = (0.01, 0.3)
 
 _SETTINGS = ("interval_seconds", "interval_count", "aging_unit_seconds")
-_PARALLEL_FITS = 8
 
 
 def tune(
@@ -48,7 +46,7 @@ def tune(
         raise ValueError("tuning needs two folds, one set of settings and one penalty at least")
     spark = lookback.events.sparkSession
     require_absent(spark, output_dir)
-    rows = activity_rows(lookback, max(params.horizon_ms for params in grid))
+    rows = lookback.activity(max(params.horizon_ms for params in grid))
     vocabulary = widespread_types(rows)
     values = [value for params in grid for value in _type_values(params)]
     examples = materialize(
@@ -74,8 +72,8 @@ def tune(
             .withColumns({**settings, "penalty": F.lit(float(penalty))})
         )
 
-    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-        scored = list(pool.map(score_fold, *zip(*product(range(len(candidates)), range(folds)))))
+    cases = product(range(len(candidates)), range(folds))
+    scored = run_together(spark, [partial(score_fold, *case) for case in cases])
     trials = write_table(_rank(reduce(DataFrame.unionByName, scored)), f"{output_dir}/trials")
 
     winner = trials.where("is_best").first()
@@ -91,7 +89,7 @@ def score_with_winner(events: DataFrame, output_dir: str) -> DataFrame:
     scorer = ChurnScorer.load(events.sparkSession, f"{output_dir}/scorer")
     params = LookbackParams(**scorer.settings["params"])
     lookback = Lookback(events, params)
-    rows = activity_rows(lookback, params.horizon_ms)
+    rows = lookback.activity(params.horizon_ms)
     vocabulary = scorer.settings["vocabulary"]
     examples = labelled_type_features(lookback, rows, vocabulary, _type_values(params))
     return scorer.score(examples).select("user_id", "cohort", F.col("score").alias("churn_score"))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import DAY_MS, HOUR_MS, WEEK_MS, whole_units
-from backtrail.operators.lookback import EVENT_ORDER, Lookback, of_type
-from backtrail.operators.ordering import place, running_max, running_sum, scan_histories, total
+from backtrail.operators.lookback import Lookback, of_type
+from backtrail.operators.ordering import Histories, following, last_seen, place, running_sum, total
 from backtrail.operators.spans import SESSION_PAUSE_MS, merge_spans, to_spans
 from backtrail.params import DEFAULT_PARAMS, TROUBLE_TYPES
 
@@ -23,7 +23,7 @@ DEFAULT_HORIZONS = {
 
 def number_newest_first(events: DataFrame) -> DataFrame:
     """Each event with ``seq``, its place in the user's history, from 1 for the newest."""
-    numbered = scan_histories(events, EVENT_ORDER, newest_first=True, seq=place())
+    numbered = Histories.of(events).scan(newest_first=True, seq=place())
     return numbered.select("user_id", "seq", "event_id", "event_type", "time_ms")
 
 
@@ -34,28 +34,30 @@ def trailing_counts(
 ) -> DataFrame:
     """At every moment of activity: all and troubled events of the horizon that ends there.
 
-    A sliding frame would re-read the horizon for every row. Here each moment adds its counts when
-    it enters and takes them back when it expires, so one running sum gives all the totals.
+    A sliding frame would re-read the horizon for every row. Here each event adds one when it enters
+    and takes it back when it expires, so one running sum gives all the totals. Each millisecond has
+    two ticks: events expire on the even one and enter on the odd one.
     """
-    moments = events.groupBy("user_id", "time_ms").agg(
-        F.count("*").alias("all_rows"), F.count_if(of_type(trouble_types)).alias("trouble_rows")
-    )
-    enters, time_ms = F.col("enters"), F.col("time_ms")
-    steps = moments.withColumn("enters", F.explode(F.lit([True, False]))).withColumn(
-        "time_ms", F.when(enters, time_ms).otherwise(time_ms + horizon_ms)
+    if horizon_ms < 1:
+        raise ValueError(f"horizon_ms must be at least 1, got {horizon_ms}")
+    entry_tick = 2 * F.col("time_ms") + 1
+    steps = events.select(
+        "user_id",
+        F.explode(F.array(entry_tick, entry_tick + (2 * horizon_ms - 1))).alias("tick"),
+        of_type(trouble_types).alias("is_trouble"),
     )
-    sign = F.when(enters, 1).otherwise(-1)
-    totals = scan_histories(
-        steps,
-        ["time_ms", "enters"],
-        spread_like=events.withColumn("enters", F.lit(True)),
-        cnt=running_sum(sign * F.col("all_rows")),
-        trouble_cnt=running_sum(sign * F.col("trouble_rows")),
-        trouble_ms=running_max(F.when(enters & (F.col("trouble_rows") > 0), time_ms)),
+    tick, is_trouble = F.col("tick"), F.col("is_trouble")
+    enters, time_ms = tick % 2 != 0, F.shiftright(tick, 1)
+    change = F.when(enters, 1).otherwise(-1)
+    totals = Histories.of(steps, ["tick"]).scan(
+        cnt=running_sum(change),
+        trouble_cnt=running_sum(F.when(is_trouble, change).otherwise(0)),
+        trouble_ms=last_seen(F.when(enters & is_trouble, time_ms)),
+        next_tick=following(tick),
     )
-    return totals.where(enters).select(
+    return totals.where(enters & ~F.col("next_tick").eqNullSafe(tick)).select(
         "user_id",
-        "time_ms",
+        time_ms.alias("time_ms"),
         "cnt",
         "trouble_cnt",
         (time_ms - F.col("trouble_ms")).alias("since_trouble_ms"),
@@ -133,25 +135,28 @@ def trend_against_baseline(
 def change_points(lookback: Lookback, trouble_types: Sequence[str] = TROUBLE_TYPES) -> DataFrame:
     """Per user, the position before the anchor at which the rate of trouble changes most (CUSUM).
 
-    Users with no trouble, or nothing else, have no change point.
+    Users with no trouble, or nothing else, have no change point. The contrast rises on troubled
+    rows and falls on the others, so only the places where the two kinds meet are compared.
     """
-    trouble = of_type(trouble_types).cast("int")
-    walked = scan_histories(
-        lookback.rows(),
-        EVENT_ORDER,
-        newest_first=True,
-        spread_like=lookback.events,
-        split_pos=place(),
-        near_trouble=running_sum(trouble),
-        all_rows=total(F.lit(1)),
-        all_trouble=total(trouble),
+    trouble = F.col("trouble")
+    walked = (
+        lookback.histories()
+        .transform(lambda rows: rows.withColumn("trouble", of_type(trouble_types).cast("int")))
+        .scan(
+            newest_first=True,
+            split_pos=place(),
+            near_trouble=running_sum(trouble),
+            next_trouble=following(trouble),
+            all_rows=total(F.lit(1)),
+            all_trouble=total(trouble),
+        )
     )
     near, near_trouble = F.col("split_pos"), F.col("near_trouble")
     rows, all_trouble = F.col("all_rows"), F.col("all_trouble")
     contrast = F.abs(_wide_product(rows, near_trouble) - _wide_product(near, all_trouble))
     candidate = F.struct((-contrast).alias("rank"), "split_pos", "near_trouble", "gap_ms")
     return (
-        walked.where((all_trouble > 0) & (all_trouble < rows) & (near < rows))
+        walked.where(trouble != F.col("next_trouble"))
         .groupBy("user_id", "cohort", "all_rows", "all_trouble")
         .agg(F.min(candidate).alias("best"))
         .select("*", "best.*")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import whole_units
-from backtrail.operators.lookback import EVENT_ORDER, Lookback
-from backtrail.operators.ordering import place, previous, scan_histories, total
+from backtrail.operators.lookback import Lookback, bucket_no
+from backtrail.operators.ordering import place, previous, total
 from backtrail.params import CHURN, RENEW
 
 UNDECIDED = "Undecided"
@@ -22,11 +22,8 @@ def share_within(amount: str, *group: str) -> Column:
 def sizes(lookback: Lookback) -> DataFrame:
     """Users and event rows per cohort, with users who never decided as a cohort of their own."""
     return (
-        lookback.events.groupBy("user_id")
-        .count()
-        .join(lookback.anchors, "user_id", "left")
-        .groupBy(F.coalesce("cohort", F.lit(UNDECIDED)).alias("cohort"))
-        .agg(F.count("*").alias("users"), F.sum("count").alias("event_rows"))
+        lookback.users.groupBy(F.coalesce("cohort", F.lit(UNDECIDED)).alias("cohort"))
+        .agg(F.count("*").alias("users"), F.sum("event_rows").alias("event_rows"))
         .select("cohort", "users", share_within("users").alias("user_share"), "event_rows")
     )
 
@@ -37,13 +34,8 @@ def positions(lookback: Lookback, last_near: int = LAST_NEAR_POSITION) -> DataFr
     Rows up to ``last_near`` are in the ``near`` phase. Over the ``far`` ones, ``ramp`` climbs
     evenly from 0 towards 1.
     """
-    numbered = scan_histories(
-        lookback.rows(),
-        EVENT_ORDER,
-        newest_first=True,
-        spread_like=lookback.events,
-        place=place(),
-        user_rows=total(F.lit(1)),
+    numbered = lookback.histories().scan(
+        newest_first=True, place=place(), user_rows=total(F.lit(1))
     )
     pos = F.col("place") - 1
     is_far = pos > last_near
@@ -93,13 +85,7 @@ def divergence(lookback: Lookback, band_width: int = 10) -> DataFrame:
 
 def pauses(lookback: Lookback) -> DataFrame:
     """Number, maximum and mean of the times between neighbouring look-back rows, per cohort."""
-    neighbours = scan_histories(
-        lookback.rows().select("user_id", "time_ms", "event_id", "cohort"),
-        ["time_ms", "event_id"],
-        spread_like=lookback.events,
-        place=place(),
-        previous_ms=previous(F.col("time_ms")),
-    )
+    neighbours = lookback.histories().scan(place=place(), previous_ms=previous(F.col("time_ms")))
     pause_ms = F.col("time_ms") - F.col("previous_ms")
     return (
         neighbours.where(F.col("place") > 1)
@@ -116,7 +102,7 @@ def pauses(lookback: Lookback) -> DataFrame:
 def average_timeline(lookback: Lookback) -> DataFrame:
     """Events per bucket and type, in all and per user of the cohort, aligned on the anchor."""
     return (
-        lookback.tally(lookback.bucket_no())
+        lookback.tally(bucket_no(lookback.params.interval_ms))
         .groupBy("cohort", "event_type", "bucket_no")
         .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("users"))
         .withColumn("per_user", F.col("cnt") / lookback.cohort_size())

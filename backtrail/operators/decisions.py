@@ -10,12 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backtrail.functions.time import DAY_MS, period_no, utc_date, whole_units
-from backtrail.functions.weights import age_weight
-from backtrail.operators.lookback import Lookback, of_type, tally, with_gaps
-from backtrail.operators.ordering import following, place, previous, running_min, scan_histories
-from backtrail.operators.skew import Lookup
-from backtrail.params import CHURN, DECISION_TYPES, DEFAULT_PARAMS, RENEW, LookbackParams
+from backtrail.functions.time import DAY_MS, utc_date, whole_units
+from backtrail.operators.lookback import Lookback, of_type
+from backtrail.operators.ordering import Histories, following, last_seen, place, previous
+from backtrail.params import CHURN, DECISION_TYPES, RENEW
 from backtrail.session import materialize
 
 
@@ -30,51 +28,22 @@ def distinct_decisions(events: DataFrame, types: Sequence[str] = DECISION_TYPES)
 
 def validity_periods(events: DataFrame, types: Sequence[str] = DECISION_TYPES) -> DataFrame:
     """Each decision as a period that lasts until the user's next one."""
-    ordered = scan_histories(
-        materialize(distinct_decisions(events, types)),
-        ["time_ms"],
+    decisions = materialize(distinct_decisions(events, types))
+    ordered = Histories.of(decisions, ["time_ms"]).scan(
         decision_no=place(),
-        earlier=previous(F.struct("time_ms", "outcome")),
+        previous_outcome=previous(F.col("outcome")),
         valid_to_ms=following(F.col("time_ms")),
     )
     return ordered.select(
         "user_id",
         "decision_no",
         "outcome",
-        F.col("earlier.outcome").alias("previous_outcome"),
+        "previous_outcome",
         F.col("time_ms").alias("valid_from_ms"),
         "valid_to_ms",
     )
 
 
-def look_back_from_each(events: DataFrame, params: LookbackParams = DEFAULT_PARAMS) -> DataFrame:
-    """Counts and weights of the horizon before every decision.
-
-    Time is cut into periods as long as the horizon, so a decision meets only the events of its own
-    period and the one before, and a busy user's events are spread over many join keys.
-    """
-    width_ms = max(params.horizon_ms, 1)
-    period = period_no(F.col("time_ms"), width_ms)
-    anchors = distinct_decisions(events, params.inflection_types).select(
-        "user_id",
-        F.explode(F.array(period, period - 1)).alias("period"),
-        F.col("time_ms").alias("anchor_ms"),
-        F.col("outcome").alias("cohort"),
-    )
-    pairs = Lookup(materialize(anchors), on=["user_id", "period"]).join_to(
-        events.select("user_id", period.alias("period"), "time_ms", "event_type")
-    )
-    weight = age_weight(params.aging_unit_ms)
-    return tally(with_gaps(pairs, params.horizon_ms), ["anchor_ms"], weight=weight).select(
-        "user_id",
-        F.col("anchor_ms").alias("decision_ms"),
-        "event_type",
-        F.col("cohort").alias("outcome"),
-        "cnt",
-        "weight",
-    )
-
-
 def with_next_decision(events: DataFrame, types: Sequence[str] = DECISION_TYPES) -> DataFrame:
     """Every other event with the ``outcome`` of, and ``gap_ms`` to, the decision at or after it.
 
@@ -83,20 +52,19 @@ def with_next_decision(events: DataFrame, types: Sequence[str] = DECISION_TYPES)
     """
     activity = events.where(~of_type(types)).withColumn("is_decision", F.lit(False))
     decisions = distinct_decisions(events, types).withColumn("is_decision", F.lit(True))
-    walked = scan_histories(
-        activity.unionByName(decisions, allowMissingColumns=True),
-        ["time_ms", "is_decision", "event_id"],
+    both = activity.unionByName(decisions, allowMissingColumns=True)
+    walked = Histories.of(both, ["time_ms", "is_decision"], spread_like=events).scan(
         newest_first=True,
-        spread_like=activity,
-        decision=running_min(F.when(F.col("is_decision"), F.struct("time_ms", "outcome"))),
+        next_outcome=last_seen(F.col("outcome")),
+        decision_ms=last_seen(F.when(F.col("is_decision"), F.col("time_ms"))),
     )
     return walked.where(~F.col("is_decision")).select(
         "user_id",
         "event_id",
         "event_type",
         "time_ms",
-        "decision.outcome",
-        (F.col("decision.time_ms") - F.col("time_ms")).alias("gap_ms"),
+        F.col("next_outcome").alias("outcome"),
+        (F.col("decision_ms") - F.col("time_ms")).alias("gap_ms"),
     )
 
 
@@ -124,16 +92,14 @@ def survival_curve(lookback: Lookback) -> DataFrame:
     """
     churned = F.col("cohort").eqNullSafe(CHURN)
     end_ms = F.when(churned, F.col("anchor_ms")).otherwise(F.col("last_ms"))
-    per_day = (
-        lookback.events.groupBy("user_id")
-        .agg(F.min("time_ms").alias("first_ms"), F.max("time_ms").alias("last_ms"))
-        .join(lookback.anchors, "user_id", "left")
-        .groupBy(whole_units(end_ms - F.col("first_ms"), DAY_MS).alias("tenure_days"))
-        .agg(F.count_if(churned).alias("churned"), F.count_if(~churned).alias("censored"))
+    tenure_days = whole_units(end_ms - F.col("first_ms"), DAY_MS).alias("tenure_days")
+    per_day = lookback.users.groupBy(tenure_days).agg(
+        F.count_if(churned).alias("churned"), F.count_if(~churned).alias("censored")
     )
     # These windows see one row per day of tenure, however many users there are.
-    at_risk = F.sum(F.col("churned") + F.col("censored")).over(Window.orderBy(F.desc("tenure_days")))
-    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(Window.orderBy("tenure_days"))
+    longer, shorter = Window.orderBy(F.desc("tenure_days")), Window.orderBy("tenure_days")
+    at_risk = F.sum(F.col("churned") + F.col("censored")).over(longer)
+    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(shorter)
     return per_day.withColumn("at_risk", at_risk).select(
         "tenure_days", "at_risk", "churned", "censored", survival.alias("survival")
     )

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.time import whole_units
 from backtrail.functions.weights import WeightFormula, age_weight
+from backtrail.operators.ordering import EVENT_ORDER, Histories
 from backtrail.operators.skew import Lookup, repeat_rows
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.session import materialize
 
-EVENT_ORDER = ("time_ms", "event_id", "event_type")
 ANCHOR_COLUMNS = ("anchor_ms", "anchor_event_id", "cohort")
 
 
@@ -37,26 +37,51 @@ def as_anchor(*carried: str) -> Column:
     return F.struct(*fields, *carried)
 
 
-def find_anchors(events: DataFrame, inflection_types: Sequence[str]) -> DataFrame:
-    """Per deciding user: ``ANCHOR_COLUMNS``, ``anchor_copies`` and all ``inflection_rows``."""
+def bucket_no(interval_ms: Column | int) -> Column:
+    """The bucket of the row's ``gap_ms``, from 0 at the anchor."""
+    return whole_units(F.col("gap_ms"), interval_ms).alias("bucket_no")
+
+
+def profile_users(events: DataFrame, inflection_types: Sequence[str]) -> DataFrame:
+    """Per user: ``event_rows``, ``first_ms``, ``last_ms`` and, unless they never decided,
+    ``ANCHOR_COLUMNS``, the ``anchor_copies`` that equal the anchor, and all ``inflection_rows``.
+
+    A hash aggregation first folds each user's other events into one row and each decision's copies
+    into one, so that only those few rows are sorted in search of the latest.
+    """
+    is_decision = of_type(inflection_types)
+    decision = [F.when(is_decision, F.col(name)).alias(name) for name in EVENT_ORDER]
     return (
-        events.where(of_type(inflection_types))
+        events.select("user_id", F.col("time_ms").alias("seen_ms"), *decision)
         .groupBy("user_id", *EVENT_ORDER)
-        .agg(F.count("*").alias("anchor_copies"))
+        .agg(
+            F.count("*").alias("anchor_copies"),
+            F.min("seen_ms").alias("first_ms"),
+            F.max("seen_ms").alias("last_ms"),
+        )
         .groupBy("user_id")
         .agg(
-            F.max(as_anchor("anchor_copies")).alias("anchor"),
-            F.sum("anchor_copies").alias("inflection_rows"),
+            F.sum("anchor_copies").alias("event_rows"),
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            F.max(F.when(is_decision, as_anchor("anchor_copies"))).alias("anchor"),
+            F.sum(F.when(is_decision, F.col("anchor_copies"))).alias("inflection_rows"),
         )
-        .select("user_id", "anchor.*", "inflection_rows")
+        .select("user_id", "event_rows", "first_ms", "last_ms", "anchor.*", "inflection_rows")
     )
 
 
+def find_anchors(events: DataFrame, inflection_types: Sequence[str]) -> DataFrame:
+    """The part of :func:`profile_users` that needs the decisions only, for deciding users."""
+    decisions = events.where(of_type(inflection_types))
+    return profile_users(decisions, inflection_types).drop("event_rows", "first_ms", "last_ms")
+
+
 def with_gaps(pairs: DataFrame, horizon_ms: int | None = None) -> DataFrame:
     """Add ``gap_ms`` to pairs of event and anchor; drop those after it or beyond the horizon."""
     gap_ms = F.col("gap_ms")
-    earlier = pairs.withColumn("gap_ms", F.col("anchor_ms") - F.col("time_ms")).where(gap_ms >= 0)
-    return earlier if horizon_ms is None else earlier.where(gap_ms < horizon_ms)
+    in_reach = gap_ms >= 0 if horizon_ms is None else gap_ms.between(0, horizon_ms - 1)
+    return pairs.withColumn("gap_ms", F.col("anchor_ms") - F.col("time_ms")).where(in_reach)
 
 
 def tally(pairs: DataFrame, by: Sequence[Column | str], **weights: WeightFormula) -> DataFrame:
@@ -67,10 +92,11 @@ def tally(pairs: DataFrame, by: Sequence[Column | str], **weights: WeightFormula
     ``by`` must tell them apart.
     """
     gap_ms = F.col("gap_ms")
+    is_earlier = gap_ms > 0
     groups = pairs.groupBy("user_id", "cohort", "event_type", *by).agg(
-        F.count_if(gap_ms > 0).alias("cnt"),
-        F.count_if(gap_ms == 0).alias("tied"),
-        *[F.sum(F.when(gap_ms > 0, weigh(gap_ms))).alias(name) for name, weigh in weights.items()],
+        F.count_if(is_earlier).alias("cnt"),
+        F.count_if(~is_earlier).alias("tied"),
+        *[F.sum(F.when(is_earlier, weigh(gap_ms))).alias(name) for name, weigh in weights.items()],
     )
     holds_anchor = (F.col("event_type") == F.col("cohort")) & (F.col("tied") > 0)
     tied = F.col("tied") - holds_anchor.cast("long")
@@ -89,7 +115,7 @@ def tally(pairs: DataFrame, by: Sequence[Column | str], **weights: WeightFormula
 class Lookback:
     """Events seen from each user's anchor.
 
-    The anchors are computed once, on first use, and shared by all analyses of this object.
+    The per-user tables are computed once, on first use, and shared by all analyses of this object.
 
     Attributes:
         events: rows of ``user_id, time_ms, event_id, event_type``, as from ``usable_events``.
@@ -105,6 +131,11 @@ class Lookback:
         """The result of :func:`find_anchors`, materialised."""
         return materialize(find_anchors(self.events, self.params.inflection_types))
 
+    @cached_property
+    def users(self) -> DataFrame:
+        """The result of :func:`profile_users`, materialised."""
+        return materialize(profile_users(self.events, self.params.inflection_types))
+
     @cached_property
     def cohort_users(self) -> dict[str, int]:
         """Number of users in the cohort of each inflection type, possibly 0."""
@@ -119,9 +150,6 @@ class Lookback:
     def weight(self) -> WeightFormula:
         return age_weight(self.params.aging_unit_ms)
 
-    def bucket_no(self) -> Column:
-        return whole_units(F.col("gap_ms"), self.params.interval_ms).alias("bucket_no")
-
     def cohort_size(self) -> Column:
         """Number of users in the row's ``cohort``."""
         sizes = F.create_map(*[F.lit(item) for pair in self.cohort_users.items() for item in pair])
@@ -137,17 +165,38 @@ class Lookback:
         return tally(with_gaps(pairs, self.params.horizon_ms), by, **weights)
 
     def rows(self, horizon_ms: int | None = None) -> DataFrame:
-        """The look-back rows with their ``cohort`` and ``gap_ms``, however old by default."""
-        same_as_anchor = F.struct(*EVENT_ORDER) == F.struct(*ANCHOR_COLUMNS)
-        others = self.with_anchor(self.events).where(
-            (F.col("time_ms") != F.col("anchor_ms")) | ~same_as_anchor
-        )
-        anchor_copies = repeat_rows(self.anchors, F.col("anchor_copies") - 1).withColumns(
-            {event: F.col(anchor) for event, anchor in zip(EVENT_ORDER, ANCHOR_COLUMNS)}
+        """The look-back rows with ``ANCHOR_COLUMNS`` and ``gap_ms``, however old by default."""
+        return _look_back(self.with_anchor(self._events_and_spare_copies()), horizon_ms)
+
+    def rows_of(self, types: Sequence[str], horizon_ms: int | None = None) -> DataFrame:
+        """Those :meth:`rows` that have one of ``types``."""
+        if set(types) & set(self.params.inflection_types):
+            return self.rows(horizon_ms).where(of_type(types))
+        return with_gaps(self.with_anchor(self.events.where(of_type(types))), horizon_ms)
+
+    def activity(self, horizon_ms: int | None = None) -> DataFrame:
+        """Those :meth:`rows` that are no decisions."""
+        others = self.events.where(~of_type(self.params.inflection_types))
+        return with_gaps(self.with_anchor(others), horizon_ms)
+
+    def histories(self) -> Histories:
+        """All :meth:`rows`, ready for window functions. Join and windows share one shuffle."""
+        sliced = Histories.of(self._events_and_spare_copies(), spread_like=self.events)
+        return sliced.join(self._anchor_lookup).transform(_look_back)
+
+    def _events_and_spare_copies(self) -> DataFrame:
+        """No filter can tell an anchor from its copies, so the copies are added again, marked."""
+        as_event = [F.col(old).alias(new) for old, new in zip(ANCHOR_COLUMNS, EVENT_ORDER)]
+        spares = repeat_rows(self.anchors, F.col("anchor_copies") - 1)
+        return self.events.withColumn("is_spare", F.lit(False)).unionByName(
+            spares.select("user_id", *as_event, F.lit(True).alias("is_spare"))
         )
-        pairs = others.unionByName(anchor_copies.select(*others.columns))
-        return with_gaps(pairs, horizon_ms).select("user_id", *EVENT_ORDER, "cohort", "gap_ms")
 
-    def counted_rows(self) -> DataFrame:
-        """The look-back rows within the horizon."""
-        return self.rows(self.params.horizon_ms)
+
+def _look_back(pairs: DataFrame, horizon_ms: int | None = None) -> DataFrame:
+    equals_anchor = (
+        (F.col("time_ms") == F.col("anchor_ms"))
+        & (F.col("event_type") == F.col("cohort"))
+        & F.col("event_id").eqNullSafe(F.col("anchor_event_id"))
+    )
+    return with_gaps(pairs.where(F.col("is_spare") | ~equals_anchor), horizon_ms).drop("is_spare")

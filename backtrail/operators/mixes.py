@@ -40,8 +40,7 @@ def sums_by_type(value: Column, types: Sequence[str]) -> Column:
 def type_vectors(lookback: Lookback, types: Sequence[str]) -> DataFrame:
     """Per user with look-back rows of ``types``: ``cohort``, ``used_rows`` and their ``counts``."""
     return (
-        lookback.rows()
-        .where(of_type(types))
+        lookback.rows_of(types)
         .groupBy("user_id", "cohort")
         .agg(
             F.count("*").alias("used_rows"),

@@ -1,14 +1,14 @@
 """Window functions over each user's history that do not put a whole history into one task.
 
-A history longer than one slice is cut at sampled points of its order. Windows run inside each
-slice, in parallel. A second window, over one summary row per slice, yields what each slice must
-carry over from the others. Ordinary users have one slice, so their rows are shuffled once.
+A long history is cut into slices at sampled points of its order. Windows run inside each slice, in
+parallel. A second window, over one summary row per slice, yields what each slice must carry over
+from the others. Every row is shuffled once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,9 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from backtrail.operators.skew import SAMPLES_PER_SLICE, number_copies, slice_sample
+from backtrail.operators.skew import HEAVY_KEY_SAMPLES, SAMPLES_PER_SLICE, Lookup, slice_sample
 from backtrail.session import materialize
 
+EVENT_ORDER = ("time_ms", "event_id", "event_type")
+
+
+class SliceEnds(NamedTuple):
+    """Aggregates that give a value at the first and at the last row of a slice, in scan order."""
+
+    first: Callable[[Column], Column]
+    last: Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -32,7 +41,7 @@ class Measure:
     """
 
     inside: Callable[[WindowSpec], Column]
-    summary: Column
+    summary: Callable[[SliceEnds], Column]
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -53,7 +62,7 @@ def running_sum(value: Column) -> Measure:
     """Sum of ``value``, which must not be null, up to and including the row."""
     return Measure(
         inside=lambda window: F.sum(value).over(_so_far(window)),
-        summary=F.sum(value),
+        summary=lambda ends: F.sum(value),
         carry=lambda summary, window: F.sum(summary).over(_earlier(window)),
         combine=lambda inside, carry: inside + F.coalesce(carry, F.lit(0)),
     )
@@ -64,142 +73,163 @@ def place() -> Measure:
     return running_sum(F.lit(1))
 
 
-def running_max(value: Column) -> Measure:
-    """Greatest non-null ``value`` up to and including the row."""
-    return Measure(
-        inside=lambda window: F.max(value).over(_so_far(window)),
-        summary=F.max(value),
-        carry=lambda summary, window: F.max(summary).over(_earlier(window)),
-        combine=F.greatest,
-    )
-
-
-def running_min(value: Column) -> Measure:
-    """Smallest non-null ``value`` up to and including the row."""
-    return Measure(
-        inside=lambda window: F.min(value).over(_so_far(window)),
-        summary=F.min(value),
-        carry=lambda summary, window: F.min(summary).over(_earlier(window)),
-        combine=F.least,
-    )
-
-
 def total(value: Column) -> Measure:
     """Sum of ``value`` over the user's whole history."""
     return Measure(
         inside=lambda window: F.sum(value).over(_whole(window)),
-        summary=F.sum(value),
+        summary=lambda ends: F.sum(value),
         carry=lambda summary, window: F.sum(summary).over(_whole(window)),
         combine=lambda inside, carry: F.coalesce(carry, inside),
     )
 
 
+def last_seen(value: Column) -> Measure:
+    """The latest ``value`` of the scan that is not null, up to and including the row."""
+    return Measure(
+        inside=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
+        summary=lambda ends: ends.last(value),
+        carry=lambda summary, window: F.last(summary, ignorenulls=True).over(_earlier(window)),
+        combine=F.coalesce,
+    )
+
+
 def previous(value: Column) -> Measure:
-    """The previous row's ``value``. It must never fall along the scan, as the sort key does not."""
+    """The previous row's ``value``, which must not be null."""
     return Measure(
         inside=lambda window: F.lag(value).over(window),
-        summary=F.max(value),
+        summary=lambda ends: ends.last(value),
         carry=lambda summary, window: F.lag(summary).over(window),
         combine=F.coalesce,
     )
 
 
 def following(value: Column) -> Measure:
-    """The next row's ``value``. It must never fall along the scan, as the sort key does not."""
+    """The next row's ``value``, which must not be null."""
     return Measure(
         inside=lambda window: F.lead(value).over(window),
-        summary=F.min(value),
+        summary=lambda ends: ends.first(value),
         carry=lambda summary, window: F.lead(summary).over(window),
         combine=F.coalesce,
     )
 
 
-def scan_histories(
-    rows: DataFrame,
-    order: Sequence[str],
-    *,
-    newest_first: bool = False,
-    spread_like: DataFrame | None = None,
-    **measures: Measure,
-) -> DataFrame:
-    """Add one column per measure, computed along each user's rows in ``order``.
-
-    Args:
-        rows: must give the same rows whenever it is read. A user's rows that tie in ``order`` must
-            be interchangeable.
-        order: the sort columns, ascending unless ``newest_first``.
-        spread_like: a table with about the same users and sort keys that is cheaper to read than
-            ``rows``, from which to choose the cuts.
-    """
-    slices = _slice_histories(rows, order, rows if spread_like is None else spread_like)
-    direction = F.desc if newest_first else F.asc
-    in_slice = Window.partitionBy("user_id", "slice_no").orderBy(*map(direction, slices.order))
-    scanned = slices.rows.withColumns(
-        {name: measure.inside(in_slice) for name, measure in measures.items()}
-    )
-    if not slices.cut_users:
-        return scanned.select(*rows.columns, *measures)
-
-    # One row per slice of a cut history, so at most twice MAX_SLICES rows.
-    across_slices = Window.partitionBy("user_id").orderBy(direction("slice_no"))
-    carried = [
-        measure.carry(F.col(name), across_slices).alias(name) for name, measure in measures.items()
-    ]
-    carries = (
-        slices.rows.where(F.col("user_id").isin(slices.cut_users))
-        .groupBy("user_id", "slice_no")
-        .agg(*[measure.summary.alias(name) for name, measure in measures.items()])
-        .select("user_id", "slice_no", F.struct(*carried).alias("carry"))
-    )
-    combined = [
-        measure.combine(F.col(name), F.col("carry")[name]).alias(name)
-        for name, measure in measures.items()
-    ]
-    return scanned.join(F.broadcast(carries), ["user_id", "slice_no"], "left").select(
-        *rows.columns, *combined
-    )
+@dataclass(frozen=True)
+class Histories:
+    """Users' rows, cut into slices for :meth:`scan`. Make them with :meth:`of`.
 
+    Attributes:
+        rows: the rows, each with a ``slice_no`` that never falls along its user's ``order``.
+        order: the sort columns, a time first.
+        cut_users: the users with more than one slice, fewer than ``MAX_SLICES``.
+        slice_counts: ``user_id`` and ``slices`` of those users.
+    """
 
-class _Slices(NamedTuple):
     rows: DataFrame
     order: Sequence[str]
     cut_users: list
+    slice_counts: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str] = EVENT_ORDER,
+        spread_like: DataFrame | None = None,
+    ) -> Histories:
+        """Cut long histories by time, or by the whole order where one instant overflows a slice.
+
+        Args:
+            rows: must give the same rows whenever it is read. A user's rows that tie in ``order``
+                must be interchangeable.
+            order: the sort columns, a time first.
+            spread_like: a table with about the same users and times that is cheaper to read than
+                ``rows``, from which to choose the cuts.
+        """
+        key = F.col(order[0])
+        cuts = _cut_points(rows if spread_like is None else spread_like, key)
+        if pc.any(cuts["has_equal_cuts"]).as_py():
+            # The numbers are stored, so that every pass and every retried task sees the same.
+            rows = materialize(rows.withColumn("copy_no", F.monotonically_increasing_id()))
+            order = [*order, "copy_no"]
+            key = F.struct(*order)
+            cuts = _cut_points(rows, key)
+
+        cut_table = rows.sparkSession.createDataFrame(cuts.select(["user_id", "cuts"]))
+        most_cuts = pc.max(pc.list_value_length(cuts["cuts"])).as_py() or 0
+        return cls(
+            rows=_with_slice_no(rows, key, cut_table, most_cuts),
+            order=order,
+            cut_users=cuts["user_id"].to_pylist(),
+            slice_counts=cut_table.select("user_id", (F.size("cuts") + 1).alias("slices")),
+        )
 
+    def join(self, per_user: Lookup) -> Histories:
+        """Join a per-user table. If that takes a shuffle, the scan reuses it."""
+        return replace(self, rows=per_user.join_to_slices(self.rows, self.slice_counts))
 
-def _slice_histories(rows: DataFrame, order: Sequence[str], spread_like: DataFrame) -> _Slices:
-    """Give each row a ``slice_no`` that never falls along its user's ``order``."""
-    cuts = _cut_points(spread_like, order)
-    if pc.any(cuts["has_run_of_copies"]).as_py():
-        rows, order = materialize(number_copies(rows)), [*order, "copy_no"]
-        cuts = _cut_points(rows, order)
-
-    sliced = rows.withColumn("slice_no", F.lit(0))
-    if cuts.num_rows == 0:
-        return _Slices(sliced, order, [])
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Histories:
+        """Filter the rows or add columns to them."""
+        return replace(self, rows=step(self.rows))
 
-    cut_table = rows.sparkSession.createDataFrame(cuts.select(["user_id", "cuts"]))
-    sliced = sliced.join(F.broadcast(cut_table), "user_id", "left")
-    # Binary search for the number of cuts at or below the row, one bit per step.
-    most_cuts = pc.max(pc.list_value_length(cuts["cuts"])).as_py()
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = F.col("slice_no") + 2**bit
-        reached = F.get("cuts", probe - 1) <= F.struct(*order)
-        sliced = sliced.withColumn("slice_no", F.when(reached, probe).otherwise(F.col("slice_no")))
-    return _Slices(sliced.drop("cuts"), order, cuts["user_id"].to_pylist())
+    def scan(self, *, newest_first: bool = False, **measures: Measure) -> DataFrame:
+        """The rows with one more column per measure, computed along each user's history."""
+        direction = F.desc if newest_first else F.asc
+        in_slice = Window.partitionBy("user_id", "slice_no").orderBy(*map(direction, self.order))
+        scanned = self.rows.withColumns(
+            {name: measure.inside(in_slice) for name, measure in measures.items()}
+        )
+        if self.cut_users:
+            carries = F.broadcast(self._carries(measures, newest_first))
+            scanned = scanned.join(carries, ["user_id", "slice_no"], "left").withColumns(
+                {
+                    name: measure.combine(F.col(name), F.col("carry")[name])
+                    for name, measure in measures.items()
+                }
+            )
+        return scanned.drop("slice_no", "copy_no", "carry")
+
+    def _carries(self, measures: dict[str, Measure], newest_first: bool) -> DataFrame:
+        """One row per slice of a cut history, so fewer than twice ``MAX_SLICES`` rows."""
+
+        def at_end(pick: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
+            return lambda value: pick(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
+        oldest, newest = at_end(F.min_by), at_end(F.max_by)
+        ends = SliceEnds(newest, oldest) if newest_first else SliceEnds(oldest, newest)
+        direction = F.desc if newest_first else F.asc
+        across = Window.partitionBy("user_id").orderBy(direction("slice_no"))
+        carried = [m.carry(F.col(name), across).alias(name) for name, m in measures.items()]
+        return (
+            self.rows.where(F.col("user_id").isin(self.cut_users))
+            .groupBy("user_id", "slice_no")
+            .agg(*[measure.summary(ends).alias(name) for name, measure in measures.items()])
+            .select("user_id", "slice_no", F.struct(*carried).alias("carry"))
+        )
 
 
-def _cut_points(rows: DataFrame, order: Sequence[str]) -> pa.Table:
+def _cut_points(rows: DataFrame, key: Column) -> pa.Table:
     """Sorted keys at which to cut each long history; at most ``MAX_SLICES`` keys in all."""
     cuts = F.filter("keys", lambda _, no: (no > 0) & (no % SAMPLES_PER_SLICE == 0))
+    repeated = F.filter("cuts", lambda cut, no: cut == F.get("cuts", no + 1))
     return (
-        slice_sample(rows.select("user_id", F.struct(*order).alias("key")))
+        slice_sample(rows.select("user_id", key.alias("key")))
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .where(F.size("keys") > SAMPLES_PER_SLICE)
+        .where(F.size("keys") > HEAVY_KEY_SAMPLES)
         .select("user_id", cuts.alias("cuts"))
-        .withColumn(
-            "has_run_of_copies",
-            F.size(F.filter("cuts", lambda cut, no: cut == F.get("cuts", no + 1))) > 0,
-        )
+        .withColumn("has_equal_cuts", F.size(repeated) > 0)
         .toArrow()
     )
+
+
+def _with_slice_no(rows: DataFrame, key: Column, cut_table: DataFrame, most_cuts: int) -> DataFrame:
+    """Count the user's cuts at or below each row's key by binary search, one bit per step."""
+    sliced = rows.withColumn("slice_no", F.lit(0))
+    if most_cuts == 0:
+        return sliced
+    sliced = sliced.join(F.broadcast(cut_table), "user_id", "left")
+    for bit in reversed(range(most_cuts.bit_length())):
+        probe = F.col("slice_no") + 2**bit
+        reached = F.get("cuts", probe - 1) <= key
+        sliced = sliced.withColumn("slice_no", F.when(reached, probe).otherwise(F.col("slice_no")))
+    return sliced.drop("cuts")

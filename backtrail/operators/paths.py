@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.operators.cohorts import share_within
-from backtrail.operators.lookback import EVENT_ORDER, Lookback, of_type
-from backtrail.operators.ordering import previous, scan_histories
+from backtrail.operators.lookback import Lookback
+from backtrail.operators.ordering import EVENT_ORDER, previous
 from backtrail.operators.skew import Lookup
 from backtrail.params import CHURN
 from backtrail.session import materialize
@@ -30,8 +30,7 @@ def final_paths(lookback: Lookback, length: int = 3) -> DataFrame:
         for name, back in steps.items()
     ]
     return (
-        lookback.rows()
-        .where(~of_type(lookback.params.inflection_types))
+        lookback.activity()
         .withColumn("back", F.row_number().over(newest_first))
         .where(F.col("back") <= length)
         .groupBy("user_id", "cohort")
@@ -43,25 +42,15 @@ def final_paths(lookback: Lookback, length: int = 3) -> DataFrame:
     )
 
 
-def with_previous_event(events: DataFrame, spread_like: DataFrame | None = None) -> DataFrame:
-    """Add ``from_type`` and ``wait_ms`` from the user's previous event; null on their first."""
-    walked = scan_histories(
-        events, EVENT_ORDER, spread_like=spread_like, earlier=previous(F.struct(*EVENT_ORDER))
-    )
-    return walked.select(
-        *events.columns,
-        F.col("earlier.event_type").alias("from_type"),
-        (F.col("time_ms") - F.col("earlier.time_ms")).alias("wait_ms"),
-    )
-
-
 def transitions(lookback: Lookback) -> DataFrame:
     """Per cohort: how often, how likely and how soon one type follows another."""
+    wait_ms = F.col("time_ms") - F.col("from_ms")
     return (
-        with_previous_event(lookback.rows(), spread_like=lookback.events)
+        lookback.histories()
+        .scan(from_type=previous(F.col("event_type")), from_ms=previous(F.col("time_ms")))
         .where(F.col("from_type").isNotNull())
         .groupBy("cohort", "from_type", F.col("event_type").alias("to_type"))
-        .agg(F.count("*").alias("cnt"), F.avg("wait_ms").alias("mean_wait_ms"))
+        .agg(F.count("*").alias("cnt"), F.avg(wait_ms).alias("mean_wait_ms"))
         .withColumn("probability", share_within("cnt", "cohort", "from_type"))
         .select("cohort", "from_type", "to_type", "cnt", "probability", "mean_wait_ms")
     )
@@ -74,9 +63,9 @@ def funnel(lookback: Lookback, chain: Sequence[str] = ESCALATION) -> DataFrame:
     carried from stage to stage.
     """
     rows = materialize(
-        lookback.counted_rows()
-        .where(of_type(chain))
-        .select("user_id", "cohort", "event_type", F.struct(*EVENT_ORDER).alias("position"))
+        lookback.rows_of(chain, lookback.params.horizon_ms).select(
+            "user_id", "cohort", "event_type", F.struct(*EVENT_ORDER).alias("position")
+        )
     )
     members = [lookback.anchors.select("cohort", F.lit(0).alias("stage"))]
     reached = None

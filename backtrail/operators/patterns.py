@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import whole_units
-from backtrail.operators.lookback import EVENT_ORDER, Lookback, of_type
-from backtrail.operators.ordering import place, scan_histories
+from backtrail.operators.lookback import Lookback, of_type
+from backtrail.operators.ordering import EVENT_ORDER, Histories, place
 from backtrail.operators.skew import Lookup
 from backtrail.session import materialize, shuffle_partitions
 
@@ -49,7 +49,8 @@ def frequent_sequences(
     A user with more than ``piece_rows`` rows is not gathered whole; see :func:`short_sequences`.
     """
     needed = _users_needed(lookback, min_share, min_users)
-    rows = materialize(lookback.counted_rows().where(~of_type(lookback.params.inflection_types)))
+    counted = lookback.activity(lookback.params.horizon_ms)
+    rows = materialize(counted.select("user_id", "cohort", *EVENT_ORDER))
     longest = rows.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
     if longest <= piece_rows:
         sequences = rows.groupBy("user_id", "cohort").agg(_types_in_order().alias("types"))
@@ -99,7 +100,8 @@ def short_sequences(rows: DataFrame, max_length: int, piece_rows: int, longest:
         return sequences.map(shorten)
 
     pieces = (
-        scan_histories(rows, EVENT_ORDER, place=place())
+        Histories.of(rows)
+        .scan(place=place())
         .groupBy("user_id", "cohort", whole_units(F.col("place") - 1, piece_rows).alias("piece"))
         .agg(_types_in_order().alias("types"))
         .withColumn("types", shortened("types"))

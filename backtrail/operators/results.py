@@ -7,22 +7,18 @@ of one user.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.functions.series import collect_entries, densify
 from backtrail.functions.time import whole_units
-from backtrail.functions.weights import WeightFormula
-from backtrail.operators.lookback import Lookback
+from backtrail.functions.weights import WeightFormula, age_weight
+from backtrail.operators.lookback import Lookback, bucket_no, tally, with_gaps
 from backtrail.operators.skew import Lookup
 from backtrail.params import LookbackParams
 from backtrail.session import materialize
-from backtrail.sources.tables import DEFAULT_COLUMNS, EventColumns, is_usable
-
-
-def first_times(events: DataFrame) -> DataFrame:
-    """``first_ms``, the time of each user's first event."""
-    return events.groupBy("user_id").agg(F.min("time_ms").alias("first_ms"))
 
 
 def timeline_slots(interval_ms: Column | int, last_bucket: Column | int) -> Column:
@@ -39,28 +35,41 @@ def counts_and_weights(lookback: Lookback, **weights: WeightFormula) -> DataFram
 
 def bucket_counts(lookback: Lookback) -> DataFrame:
     """Timelines in sparse long form: one row per bucket that holds events."""
-    return lookback.tally(lookback.bucket_no()).select("user_id", "event_type", "bucket_no", "cnt")
+    return lookback.tally(bucket_no(lookback.params.interval_ms)).drop("cohort")
+
 
+def tally_slots(users: DataFrame, events: DataFrame, params: LookbackParams) -> DataFrame:
+    """``cnt`` and ``weight`` per user, type and ``slot``, with the user's number of ``slots``.
 
-def assemble_results(buckets: DataFrame, firsts: DataFrame, params: LookbackParams) -> DataFrame:
-    """Fold a tally by ``anchor_ms`` and ``bucket_no`` into ``cnt``, ``weight`` and ``counts``."""
-    per_type = buckets.groupBy("user_id", "event_type", "cohort", "anchor_ms").agg(
-        F.sum("cnt").alias("cnt"),
-        F.sum("weight").alias("weight"),
-        collect_entries(F.col("bucket_no") + 1, F.col("cnt")).alias("entries"),
+    ``users`` is a stored or materialised table with ``first_ms``, ``anchor_ms`` and ``cohort``.
+    """
+    slots = timeline_slots(params.interval_ms, params.last_bucket).alias("slots")
+    anchored = users.where(F.col("cohort").isNotNull())
+    pairs = Lookup(anchored.select("user_id", "anchor_ms", "cohort", slots)).join_to(
+        events.select("user_id", "time_ms", "event_type")
     )
-    slots = timeline_slots(params.interval_ms, params.last_bucket)
+    return tally(
+        with_gaps(pairs, params.horizon_ms),
+        ["anchor_ms", "slots", (bucket_no(params.interval_ms) + 1).alias("slot")],
+        weight=age_weight(params.aging_unit_ms),
+    )
+
+
+def results_of_users(users: DataFrame, events: DataFrame, params: LookbackParams) -> DataFrame:
+    """:func:`full_results` of the given ``users``; see :func:`tally_slots`."""
+    entries = collect_entries(F.col("slot"), F.col("cnt"))
     return (
-        per_type.join(firsts, "user_id")
-        .withColumn("counts", densify(F.col("entries"), slots, F.lit(0).cast("long")))
-        .drop("entries", "first_ms")
+        tally_slots(users, events, params)
+        .groupBy("user_id", "event_type", "cohort", "anchor_ms", "slots")
+        .agg(F.sum("cnt").alias("cnt"), F.sum("weight").alias("weight"), entries.alias("entries"))
+        .withColumn("counts", densify(F.col("entries"), F.col("slots"), F.lit(0).cast("long")))
+        .drop("entries", "slots")
     )
 
 
 def full_results(lookback: Lookback) -> DataFrame:
     """Count, weight and timeline (``counts``) in one row, with ``cohort`` and ``anchor_ms``."""
-    buckets = lookback.tally("anchor_ms", lookback.bucket_no(), weight=lookback.weight)
-    return assemble_results(buckets, first_times(lookback.events), lookback.params)
+    return results_of_users(lookback.users, lookback.events, lookback.params)
 
 
 def timelines(lookback: Lookback) -> DataFrame:
@@ -91,33 +100,40 @@ def counted_types(lookback: Lookback) -> DataFrame:
 
 def nested_results(lookback: Lookback) -> DataFrame:
     """One record per user, anchored or not: a map of totals and an array of maps per slot."""
-    buckets = materialize(lookback.tally(lookback.bucket_no(), weight=lookback.weight))
-    totals = (
-        buckets.groupBy("user_id", "event_type")
-        .agg(F.struct(F.sum("cnt").alias("cnt"), F.sum("weight").alias("weight")).alias("total"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("event_type", "total")).alias("totals"))
-    )
-    filled_slots = (
-        buckets.groupBy("user_id", "bucket_no")
-        .agg(F.collect_list(F.struct("event_type", "cnt")).alias("types"))
+    # A user has at most one row per type and slot here, however many events they have.
+    one_type = Window.partitionBy("user_id", "event_type")
+    type_total = F.struct(*[F.sum(name).over(one_type).alias(name) for name in ("cnt", "weight")])
+    is_nearest = F.col("slot") == F.min("slot").over(one_type)
+    per_user = (
+        tally_slots(lookback.users, lookback.events, lookback.params)
+        .repartition("user_id")
+        .withColumn("total", F.when(is_nearest, F.struct("event_type", type_total)))
+        .groupBy("user_id", "slot")
+        .agg(
+            F.collect_list("total").alias("totals"),
+            F.collect_list(F.struct("event_type", "cnt")).alias("types"),
+        )
         .groupBy("user_id")
-        .agg(collect_entries(F.col("bucket_no") + 1, F.col("types")).alias("entries"))
+        .agg(
+            F.flatten(F.collect_list("totals")).alias("totals"),
+            collect_entries(F.col("slot"), F.col("types")).alias("entries"),
+        )
     )
     params = lookback.params
     has_history = (F.col("first_ms") < F.col("anchor_ms")) | F.col("entries").isNotNull()
     length = F.when(has_history, timeline_slots(params.interval_ms, params.last_bucket))
-    no_types = F.array().cast("array<struct<event_type:string,cnt:bigint>>")
-    slots = densify(F.coalesce("entries", F.array()), F.greatest(length, F.lit(1)), no_types)
+    slot_maps = F.transform(
+        F.coalesce("entries", F.array()),
+        lambda entry: entry.withField("value", F.map_from_entries(entry["value"])),
+    )
+    no_types = F.create_map().cast("map<string,bigint>")
     return (
-        first_times(lookback.events)
-        .join(lookback.anchors, "user_id", "left")
-        .join(totals, "user_id", "left")
-        .join(filled_slots, "user_id", "left")
+        lookback.users.join(per_user, "user_id", "left")
+        .withColumn("slot_maps", slot_maps)
         .select(
             "user_id",
             F.map_from_entries(F.coalesce("totals", F.array())).alias("counts_and_weights"),
-            F.transform(slots, lambda types: F.map_from_entries(types)).alias("timeline"),
+            densify(F.col("slot_maps"), F.greatest(length, F.lit(1)), no_types).alias("timeline"),
         )
     )
 
@@ -130,7 +146,7 @@ def annotated_rows(lookback: Lookback) -> DataFrame:
         "event_type",
         "cohort",
         "gap_ms",
-        lookback.bucket_no(),
+        bucket_no(lookback.params.interval_ms),
         (F.col("gap_ms") < lookback.params.horizon_ms).alias("in_horizon"),
         lookback.weight(F.col("gap_ms")).alias("weight"),
     )
@@ -184,22 +200,20 @@ def preview(lookback: Lookback, users: int = 100) -> DataFrame:
     return counts_and_weights(Lookback(their_events, lookback.params))
 
 
-def summarize_run(
-    table: DataFrame, counts: DataFrame, columns: EventColumns = DEFAULT_COLUMNS
-) -> DataFrame:
+def summarize_run(table: DataFrame, lookback: Lookback, counts: DataFrame) -> DataFrame:
     """One row of totals for a run that turned the raw ``table`` into the per-type ``counts``."""
-    user = F.col("user_id")
-    usable_user = F.when(is_usable(columns), F.col(columns.user)).alias("user_id")
-    per_user = table.groupBy(usable_user).count()
-    inputs = per_user.select(
-        F.when(user.isNull(), F.col("count")).alias("ignored_rows"),
-        F.when(user.isNotNull(), F.col("count")).alias("event_rows"),
-        user.isNotNull().cast("long").alias("users"),
-    )
-    outputs = counts.select(
-        F.col("cnt").alias("counted_rows"),
-        F.lit(1).alias("timeline_rows"),
-        F.lit(1).alias("weight_rows"),
+    parts = [
+        table.agg(F.count("*").alias("all_rows")),
+        lookback.users.select("event_rows", F.lit(1).alias("users")),
+        counts.select(F.col("cnt").alias("counted_rows"), F.lit(1).alias("output_rows")),
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = together.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in together.columns])
+    return sums.select(
+        (F.col("all_rows") - F.col("event_rows")).alias("ignored_rows"),
+        "event_rows",
+        "users",
+        "counted_rows",
+        F.col("output_rows").alias("timeline_rows"),
+        F.col("output_rows").alias("weight_rows"),
     )
-    both = inputs.unionByName(outputs, allowMissingColumns=True)
-    return both.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.columns])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import MINUTE_MS
-from backtrail.operators.lookback import EVENT_ORDER, Lookback, of_type
+from backtrail.operators.lookback import Lookback
 from backtrail.operators.mixes import type_rows
+from backtrail.operators.ordering import EVENT_ORDER
 from backtrail.params import CHURN, RENEW
 
 HORIZON_MINUTES = (10, 102, 1440, 10080, 43200)
@@ -69,8 +70,7 @@ def auc_by_horizon(
     horizons = F.lit(list(horizon_minutes)).cast("array<bigint>").alias("horizon_minutes")
     scores = F.array(*[F.count_if(F.col("gap_ms") < m * MINUTE_MS) for m in horizon_minutes])
     histogram = (
-        lookback.rows(max(horizon_minutes) * MINUTE_MS)
-        .where(of_type(types))
+        lookback.rows_of(types, max(horizon_minutes) * MINUTE_MS)
         .groupBy("user_id", "cohort", "event_type")
         .agg(scores.alias("score"))
         .select("cohort", "event_type", F.inline(F.arrays_zip(horizons, "score")))
@@ -107,7 +107,7 @@ def attribution(lookback: Lookback) -> DataFrame:
     """Spread one credit per user over their counted rows in four ways, and sum it per type."""
     order_key = F.struct(*EVENT_ORDER)
     per_type = (
-        lookback.counted_rows()
+        lookback.rows(lookback.params.horizon_ms)
         .groupBy("user_id", "cohort", "event_type")
         .agg(
             F.min(order_key).alias("first"),

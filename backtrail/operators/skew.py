@@ -1,7 +1,7 @@
 """Joins and row multiplication that stay balanced when one key holds much of a table.
 
-Samples drawn here only decide how work is divided between tasks. Every row is processed, and no
-result depends on what was sampled.
+A heavy key's rows are divided into *slices* that different tasks work on. Samples drawn here only
+decide how many slices a key gets. Every row is processed, and no result depends on the sample.
 """
 
 from __future__ import annotations
@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 
 from backtrail.session import broadcast_bytes, shuffle_partitions, slice_rows
 
-SAMPLES_PER_SLICE = 8
 MAX_SLICES = 100_000
+SAMPLES_PER_SLICE = 16
+# A key is divided only if it clearly overflows one slice.
+HEAVY_KEY_SAMPLES = SAMPLES_PER_SLICE * 3 // 2
 
 
 def slice_sample(rows: DataFrame) -> DataFrame:
     """A uniform sample in which ``SAMPLES_PER_SLICE`` rows stand for one slice of ``rows``.
 
     Sampled rows compete for a fixed number of places, so it never describes more than
-    ``MAX_SLICES`` slices: on a larger table the slices grow instead.
+    ``MAX_SLICES`` slices: on a larger table the slices grow instead. That bounds everything that
+    is collected or broadcast about heavy keys.
     """
     fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows(rows.sparkSession))
     drawn = rows.sample(fraction, seed=1).select(
         F.struct("*").alias("row"),
-        F.floor(F.rand(2_000_003) * MAX_SLICES * SAMPLES_PER_SLICE).alias("place"),
+        F.floor(F.rand(2_000_003) * (MAX_SLICES * SAMPLES_PER_SLICE)).alias("place"),
         F.rand(4_000_037).alias("ticket"),
     )
     return drawn.groupBy("place").agg(F.min_by("row", "ticket").alias("row")).select("row.*")
@@ -43,57 +46,64 @@ class Lookup:
 
     The table is measured once, so it should be stored or materialised. A small one is broadcast
     and the large side is not shuffled at all. Otherwise both are shuffled, and each heavy key is
-    salted in proportion to its rows.
+    salted in proportion to its rows. The salt is a hash of the row, so that a retried task repeats
+    it; a heap of identical rows is left to Spark's adaptive skew join, which splits it by origin.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str] = ("user_id",)) -> None:
         self.table = table
         self.on = list(on)
-        self._bytes = measured_bytes(table)
+        size, limit = measured_bytes(table), broadcast_bytes(table.sparkSession)
+        self._fits_everywhere = size < limit
+        self._fits_by_partition = size < limit * shuffle_partitions(table.sparkSession)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table; ``how`` is inner, left, left_semi or left_anti."""
-        spark = rows.sparkSession
-        limit = broadcast_bytes(spark)
-        if self._bytes < limit:
+        if self._fits_everywhere:
             return rows.join(F.broadcast(self.table), self.on, how)
-
-        # A hash join saves sorting the large side, but cannot spill.
-        strategy = "shuffle_hash" if self._bytes < limit * shuffle_partitions(spark) else "merge"
-        salts = F.broadcast(self._salts_per_key(rows))
-        salt_count = F.coalesce("salts", F.lit(1))
-        salted_rows = rows.join(salts, self.on, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(*rows.columns), salt_count).alias("salt")
+        heavy_keys = self._heavy_keys(rows)
+        salt = F.pmod(F.hash(*rows.columns), F.coalesce("slices", F.lit(1)))
+        salted = rows.join(F.broadcast(heavy_keys), self.on, "left").select(
+            *rows.columns, salt.alias("slice_no")
         )
-        salted_table = self.table.join(salts, self.on, "left").select(
-            *self.table.columns, F.explode(F.sequence(F.lit(0), salt_count - 1)).alias("salt")
+        return self.join_to_slices(salted, heavy_keys, how).drop("slice_no")
+
+    def join_to_slices(
+        self, rows: DataFrame, heavy_keys: DataFrame, how: str = "inner"
+    ) -> DataFrame:
+        """Join to rows that have a ``slice_no``, given the number of ``slices`` per heavy key."""
+        if self._fits_everywhere:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        every_slice = F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)
+        repeated = self.table.join(F.broadcast(heavy_keys), self.on, "left").select(
+            *self.table.columns, F.explode(every_slice).alias("slice_no")
         )
-        return salted_rows.join(salted_table.hint(strategy), [*self.on, "salt"], how).drop("salt")
+        # A hash join saves sorting the large side, but cannot spill.
+        strategy = "shuffle_hash" if self._fits_by_partition else "merge"
+        return rows.join(repeated.hint(strategy), [*self.on, "slice_no"], how)
 
-    def _salts_per_key(self, rows: DataFrame) -> DataFrame:
-        """At most ``MAX_SLICES`` heavy keys, fixed as values so that both sides see the same."""
+    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
+        """Fewer than ``MAX_SLICES`` keys, fixed as values so that both sides see the same."""
+        samples = F.col("count")
         heavy = (
             slice_sample(rows.select(*self.on))
             .groupBy(*self.on)
-            .agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("salts"))
-            .where(F.col("salts") > 1)
+            .count()
+            .where(samples > HEAVY_KEY_SAMPLES)
+            .select(*self.on, F.ceil(samples / SAMPLES_PER_SLICE).cast("int").alias("slices"))
         )
         return rows.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times, numbered from 0 in ``copy_no``. Long runs use many tasks."""
+    """Each row ``times`` times. A long run of copies is made by many tasks."""
     run = slice_rows(rows.sparkSession)
     runs = rows.where(times > 0).withColumn(
         "run_start", F.explode(F.sequence(F.lit(0), times - 1, F.lit(run)))
     )
     run_end = F.least(F.col("run_start") + run, times) - 1
-    return runs.repartition(*runs.columns).select(
-        *rows.columns, F.explode(F.sequence("run_start", run_end)).alias("copy_no")
+    return (
+        runs.repartition(*runs.columns)
+        .withColumn("copy_no", F.explode(F.sequence("run_start", run_end)))
+        .select(*rows.columns)
     )
-
-
-def number_copies(rows: DataFrame) -> DataFrame:
-    """The same rows, with identical ones told apart by ``copy_no``."""
-    folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return repeat_rows(folded, F.col("copies")).drop("copies")

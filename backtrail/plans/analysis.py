@@ -16,13 +16,7 @@ from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.plans.ingest import stage_lines
 from backtrail.session import materialize
 from backtrail.sinks.files import check_file_count, require_absent, write_lines, write_table
-from backtrail.sources.lines import (
-    LineSource,
-    good_lines,
-    raise_on_rejected,
-    read_lines,
-    rejected_lines,
-)
+from backtrail.sources.lines import LineSource, raise_on_rejected, read_lines, rejected_lines
 from backtrail.sources.tables import DEFAULT_COLUMNS, EventColumns, usable_events
 
 # Names of the folders that a run writes under its output folder.
@@ -78,12 +72,11 @@ def analyze_text(
     else:
         write_table(rejected_lines(parsed), quarantine_path)
 
-    events = usable_events(good_lines(parsed).withColumn("event_id", F.lit(0)))
-    result = _computed_once(Lookback(events, params), partitions)
+    lookback = Lookback(usable_events(parsed.withColumn("event_id", F.lit(0))), params)
+    result = _computed_once(lookback, partitions)
     write_lines(result, line_format.counts_line(), counts_path)
     write_lines(result, line_format.timeline_line(), timeline_path)
-    timed_if_good = parsed.withColumn("ts", F.when(F.col("reason").isNull(), F.col("ts")))
-    return _report(results.summarize_run(timed_if_good, result))
+    return _report(results.summarize_run(parsed, lookback, result))
 
 
 def analyze_table(
@@ -96,14 +89,14 @@ def analyze_table(
 ) -> RunReport:
     """Analyse an event table and write counts with weights, and timelines, as Parquet tables."""
     check_file_count(partitions)
-    events = usable_events(table, columns)
+    lookback = Lookback(usable_events(table, columns), params)
     counts_path, timeline_path = _free_paths(
         table.sparkSession, output_dir, COUNTS_FOLDER, TIMELINE_FOLDER
     )
-    result = _computed_once(Lookback(events, params), partitions)
+    result = _computed_once(lookback, partitions)
     write_table(result.select("user_id", "event_type", "cnt", "weight"), counts_path)
     write_table(result.select("user_id", "event_type", "counts"), timeline_path)
-    return _report(results.summarize_run(table, result, columns))
+    return _report(results.summarize_run(table, lookback, result))
 
 
 def read_text_output(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -153,8 +146,8 @@ def _free_paths(spark: SparkSession, output_dir: str, *folders: str) -> list[str
 
 
 def _computed_once(lookback: Lookback, partitions: int | None) -> DataFrame:
-    result = materialize(results.full_results(lookback))
-    return result if partitions is None else result.repartition(partitions, "user_id")
+    result = results.full_results(lookback)
+    return materialize(result if partitions is None else result.repartition(partitions, "user_id"))
 
 
 def _report(summary: DataFrame) -> RunReport:

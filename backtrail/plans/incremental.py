@@ -9,13 +9,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backtrail.functions.time import DAY_MS, period_no, whole_units
-from backtrail.functions.weights import age_weight
-from backtrail.operators.lookback import EVENT_ORDER, as_anchor, of_type, tally, with_gaps
-from backtrail.operators.results import assemble_results
-from backtrail.operators.skew import Lookup
+from backtrail.functions.time import DAY_MS, period_no
+from backtrail.operators.lookback import ANCHOR_COLUMNS, profile_users
+from backtrail.operators.ordering import EVENT_ORDER
+from backtrail.operators.results import results_of_users
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
-from backtrail.session import materialize
 from backtrail.sinks.parts import PartedTable, UpsertTable
 
 _MAX_SKIPPED_STRETCHES = 8
@@ -50,14 +48,16 @@ class LiveLookback:
         self._history.add(
             delivery_no, events.select("user_id", *EVENT_ORDER).sortWithinPartitions("time_ms")
         )
-        touched = materialize(self._merged_users(self._history.read([delivery_no])))
-        self._users.upsert(touched.drop("delivered_ms"), delivery_no)
+        self._users.upsert(self._merged_users(self._history.read([delivery_no])), delivery_no)
+        touched = self._users.written_by(delivery_no)
 
         # Events after a user's anchor change nothing; a new anchor is itself not after it.
         affected = touched.where(F.col("delivered_ms") <= F.col("anchor.anchor_ms")).select(
             "user_id", "first_ms", "anchor.anchor_ms", "anchor.cohort"
         )
-        self._results.upsert(self._recompute(affected), delivery_no, cleared=affected)
+        history = self._history.read().where(self._near_an_anchor(affected))
+        revised = results_of_users(affected, history, self.params)
+        self._results.upsert(revised, delivery_no, cleared=affected)
 
     def read(self) -> DataFrame:
         """``cohort``, ``anchor_ms``, ``cnt``, ``weight`` and ``counts`` per user and type."""
@@ -65,11 +65,11 @@ class LiveLookback:
 
     def _merged_users(self, delivery: DataFrame) -> DataFrame:
         """First time and anchor of the delivery's users, and the oldest time it brings for them."""
-        decision = F.when(of_type(self.params.inflection_types), as_anchor())
-        fresh = delivery.groupBy("user_id").agg(
-            F.min("time_ms").alias("first_ms"),
-            F.max(decision).alias("anchor"),
-            F.min("time_ms").alias("delivered_ms"),
+        fresh = profile_users(delivery, self.params.inflection_types).select(
+            "user_id",
+            "first_ms",
+            F.when(F.col("cohort").isNotNull(), F.struct(*ANCHOR_COLUMNS)).alias("anchor"),
+            F.col("first_ms").alias("delivered_ms"),
         )
         if self._users.last_batch() is None:
             return fresh
@@ -81,20 +81,6 @@ class LiveLookback:
             "delivered_ms",
         )
 
-    def _recompute(self, affected: DataFrame) -> DataFrame:
-        params = self.params
-        history = self._history.read().where(self._near_an_anchor(affected))
-        pairs = Lookup(affected.drop("first_ms")).join_to(
-            history.select("user_id", "time_ms", "event_type")
-        )
-        bucket_no = whole_units(F.col("gap_ms"), params.interval_ms).alias("bucket_no")
-        buckets = tally(
-            with_gaps(pairs, params.horizon_ms),
-            ["anchor_ms", bucket_no],
-            weight=age_weight(params.aging_unit_ms),
-        )
-        return assemble_results(buckets, affected.select("user_id", "first_ms"), params)
-
     def _near_an_anchor(self, affected: DataFrame) -> Column:
         """A filter for the scan that skips the longest stretches of time that no horizon needs."""
         anchor_days = affected.select(period_no(F.col("anchor_ms"), DAY_MS)).distinct().collect()
@@ -106,5 +92,5 @@ class LiveLookback:
         idle = [(end, start) for (_, end), (start, _) in pairwise(needed) if end < start]
         idle.sort(key=lambda stretch: stretch[0] - stretch[1])
         time_ms = F.col("time_ms")
-        outside = [(time_ms < low) | (time_ms > high) for low, high in idle[:_MAX_SKIPPED_STRETCHES]]
+        outside = [~time_ms.between(*stretch) for stretch in idle[:_MAX_SKIPPED_STRETCHES]]
         return reduce(operator.and_, outside, time_ms.between(needed[0][0], needed[-1][1]))

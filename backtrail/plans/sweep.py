@@ -1,4 +1,4 @@
-"""Run the analysis for a table of requested settings, reading the events once for all of them."""
+"""Run the analysis for a table of requested settings, all in the same passes over the events."""
 
 from __future__ import annotations
 
@@ -7,10 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.time import whole_units
 from backtrail.functions.weights import age_weight
-from backtrail.operators.lookback import as_anchor, tally, with_gaps
-from backtrail.operators.results import first_times, timeline_slots
+from backtrail.operators.lookback import as_anchor, bucket_no, tally, with_gaps
+from backtrail.operators.results import timeline_slots
 from backtrail.operators.skew import Lookup
 from backtrail.session import materialize
 from backtrail.sinks.files import require_absent, write_table
@@ -53,10 +52,11 @@ def results_per_run(events: DataFrame, valid_runs: DataFrame) -> DataFrame:
     )
     interval_ms, last_bucket = F.col("interval_ms"), F.col("last_bucket")
     pairs = with_gaps(Lookup(materialize(anchors)).join_to(events.drop("event_id")))
-    counted = pairs.where(whole_units(F.col("gap_ms"), interval_ms) <= last_bucket)
+    counted = pairs.where(bucket_no(interval_ms) <= last_bucket)
+    first_times = events.groupBy("user_id").agg(F.min("time_ms").alias("first_ms"))
     return (
         tally(counted, [*run, "anchor_ms"], weight=age_weight(F.col("aging_unit_ms")))
-        .join(first_times(events), "user_id")
+        .join(first_times, "user_id")
         .withColumn("slots", timeline_slots(interval_ms, last_bucket))
         .select("run_id", "user_id", "event_type", "cnt", "weight", "slots")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backtrail.operators import decisions
+from backtrail.operators import decisions, horizons
 from backtrail.queries.common import (
     IS_DECISION,
     LOOKBACK,
@@ -33,7 +33,7 @@ FROM decisions WINDOW in_order AS (PARTITION BY user_id ORDER BY decision_ms)"""
 
 def every_decision_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and weights before every decision, not only the latest."""
-    return decisions.look_back_from_each(stored_events(spark, data_dir))
+    return horizons.look_back_from_each(stored_events(spark, data_dir))
 
 
 EVERY_DECISION_LOOKBACK_SQL = f"""WITH {LOOKBACK}, {_DECISIONS},

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backtrail.models import classifier, clusters, lookalikes, markov, outlook, tuning
+from backtrail.models import classifier, clusters, lookalikes, markov, next_event, outlook, tuning
 from backtrail.operators.mixes import mix_types
 from backtrail.queries.common import stored_events, stored_lookback, stored_mixes
 from backtrail.session import scratch_path
@@ -49,7 +49,8 @@ def time_to_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_event_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's last action, predicted from the ones before it."""
-    return markov.predict_next(stored_events(spark, data_dir), scratch_path(spark, "next-event"))
+    output_dir = scratch_path(spark, "next-event")
+    return next_event.predict_next(stored_events(spark, data_dir), output_dir)
 
 
 def churn_absorption(spark: SparkSession, data_dir: str) -> DataFrame:

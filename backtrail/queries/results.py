@@ -148,7 +148,8 @@ WHERE user_id NOT IN (SELECT user_id FROM counted)"""
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a run: ignored rows, events, users and the sizes of both outputs."""
     table = read_table(spark, data_dir, "user_events")
-    return results.summarize_run(table, Lookback(usable_events(table)).tally())
+    lookback = Lookback(usable_events(table))
+    return results.summarize_run(table, lookback, results.full_results(lookback))
 
 
 RUN_SUMMARY_SQL = f"""WITH {LOOKBACK}

@@ -23,11 +23,18 @@ from backtrail.session import scratch_path
 from backtrail.sinks.files import write_table
 from backtrail.sources.tables import read_table
 from backtrail.streaming import ingest, monitors, sessions, users
-from backtrail.streaming.feeds import replay_feed, replay_lines
+from backtrail.streaming.replay import JobBuilder, replay_feed, replay_lines
 
 _ON_TIME = usable_sql("(FROM user_events WHERE received_at BETWEEN ts AND ts + INTERVAL 24 HOURS)")
 
 
+def _replay(
+    spark: SparkSession, data_dir: str, build: JobBuilder, table: str = "user_events"
+) -> DataFrame:
+    """Replay a feed for a job that does not look at the payload."""
+    return replay_feed(read_table(spark, data_dir, table).drop("extra"), build)
+
+
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load text files as they land, then sum up the stored events per day and type."""
     stored = replay_lines(read_table(spark, data_dir, "event_lines"), ingest.ingest_lines)
@@ -52,7 +59,7 @@ SELECT DISTINCT user_id, ts, event_type, extra FROM usable"""
 
 def stream_user_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each user's latest decision."""
-    return replay_feed(read_table(spark, data_dir, "user_events"), users.track_anchors)
+    return _replay(spark, data_dir, users.track_anchors)
 
 
 STREAM_USER_ANCHORS_SQL = f"""WITH {LOOKBACK}
@@ -62,7 +69,7 @@ FROM usable JOIN anchors USING (user_id) WHERE {IS_DECISION} GROUP BY ALL"""
 
 def stream_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts, weights and timelines, revised by new decisions and late events."""
-    live = replay_feed(read_table(spark, data_dir, "user_events"), users.track_lookback)
+    live = _replay(spark, data_dir, users.track_lookback)
     return live.drop("cohort", "anchor_ms")
 
 
@@ -74,8 +81,8 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn both cohorts' mixes from the history, then score the incoming events live."""
     learned = learn_evidence(stored_lookback(spark, data_dir), stored_mixes(spark, data_dir))
     evidence = write_table(learned, scratch_path(spark, "learned-mixes"))
-    incoming = read_table(spark, data_dir, "incoming_events")
-    return replay_feed(incoming, partial(users.score_churn, evidence=evidence))
+    score = partial(users.score_churn, evidence=evidence)
+    return _replay(spark, data_dir, score, table="incoming_events")
 
 
 STREAM_CHURN_SCORING_SQL = f"""WITH {LOOKBACK},
@@ -93,7 +100,7 @@ GROUP BY user_id"""
 
 def stream_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly volume of each event type."""
-    return replay_feed(read_table(spark, data_dir, "user_events"), monitors.count_types_hourly)
+    return _replay(spark, data_dir, monitors.count_types_hourly)
 
 
 STREAM_TYPE_COUNTS_SQL = f"""WITH {_ON_TIME}
@@ -103,7 +110,7 @@ FROM usable GROUP BY ALL"""
 
 def stream_trouble_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for users with three or more troubles inside a sliding hour."""
-    return replay_feed(read_table(spark, data_dir, "user_events"), monitors.alert_on_trouble)
+    return _replay(spark, data_dir, monitors.alert_on_trouble)
 
 
 STREAM_TROUBLE_ALERTS_SQL = f"""WITH {_ON_TIME},
@@ -116,8 +123,7 @@ FROM windows GROUP BY ALL HAVING count(*) >= 3"""
 
 def stream_churn_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each churn, as it happens, paired with the trouble shortly before it."""
-    feed = read_table(spark, data_dir, "user_events")
-    return replay_feed(feed, monitors.pair_churns_with_trouble)
+    return _replay(spark, data_dir, monitors.pair_churns_with_trouble)
 
 
 STREAM_CHURN_PRECURSORS_SQL = f"""WITH {_ON_TIME},
@@ -130,7 +136,7 @@ FROM churns JOIN usable USING (user_id) WHERE {IS_TROUBLE} AND gap_ms BETWEEN 0
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' live sessions, with those in which they churned marked."""
-    return replay_feed(read_table(spark, data_dir, "user_events"), sessions.track_sessions)
+    return _replay(spark, data_dir, sessions.track_sessions)
 
 
 STREAM_SESSIONS_SQL = f"""WITH {_ON_TIME},
@@ -148,7 +154,7 @@ FROM members GROUP BY user_id, session_no"""
 
 def stream_silent_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who fall silent for two weeks, a churn that no event announces, and their returns."""
-    return replay_feed(read_table(spark, data_dir, "user_events"), sessions.track_silences)
+    return _replay(spark, data_dir, sessions.track_silences)
 
 
 STREAM_SILENT_USERS_SQL = f"""WITH {_ON_TIME}

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -19,7 +23,17 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the users, so it is kept on disk instead of the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CONCURRENT_JOBS = 8
+
+Result = TypeVar("Result")
 
 
 def build_session(
@@ -30,6 +44,22 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """Size below which a measured table is broadcast; 0 if the session has broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -71,3 +101,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor does not lose them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

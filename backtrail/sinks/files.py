@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    """The Hadoop file system and path. PySpark has no calls of its own for listing or moving."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -23,6 +24,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Publish a finished folder under its own name in another folder, where that name is free."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    require_absent(spark, target.toString())
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"could not move {path} into {folder}")
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Refuse to go on if an output exists, before any work is spent or a sibling is written."""
     for path in paths:

@@ -7,7 +7,7 @@ reader is never disturbed. Each table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,9 +28,13 @@ class PartedTable:
         self.column = column
         self._schema: StructType | None = None
 
+    def begun(self) -> list[str]:
+        """The values, as text, for which a write was started. This takes one listing."""
+        return self._values_in(self.path, self.column)
+
     def parts(self) -> list[str]:
         """The values, as text, that have a complete revision."""
-        return [value for value in self._values_in(self.path, self.column) if self.has(value)]
+        return [value for value in self.begun() if self.has(value)]
 
     def has(self, value: object) -> bool:
         return self._current_folder(value) is not None
@@ -48,12 +52,14 @@ class PartedTable:
         if not self.has(value):
             self.replace(value, rows)
 
-    def read(self, values: Iterable[object] | None = None) -> DataFrame:
+    def read(self, values: Sequence[object] | None = None) -> DataFrame:
         """All parts, or the given ones."""
-        wanted = self.parts() if values is None else values
-        folders = [self._current_folder(value) for value in wanted]
+        if values is None:
+            folders = list(filter(None, map(self._current_folder, self.begun())))
+        else:
+            folders = list(map(self._current_folder, values))
         if not folders or None in folders:
-            raise FileNotFoundError(f"{self.path} has no complete data for the parts {wanted}")
+            raise FileNotFoundError(f"{self.path} lacks complete parts: {values or 'it has none'}")
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)
@@ -70,8 +76,10 @@ class PartedTable:
         return [int(n) for n in self._values_in(f"{self.path}/{self.column}={value}", "revision")]
 
     def _current_folder(self, value: object) -> str | None:
-        folders = (self._folder(value, n) for n in sorted(self._revisions(value), reverse=True))
-        return next((folder for folder in folders if exists(self.spark, f"{folder}/_SUCCESS")), None)
+        for revision in sorted(self._revisions(value), reverse=True):
+            if exists(self.spark, f"{self._folder(value, revision)}/_SUCCESS"):
+                return self._folder(value, revision)
+        return None
 
 
 class UpsertTable:
@@ -91,24 +99,24 @@ class UpsertTable:
 
     def last_batch(self) -> int | None:
         """Number of the newest batch; ``None`` while nothing has been written."""
-        return max(map(int, self._changes.parts()), default=None)
+        return _newest_number(self._changes)
 
     def is_next(self, batch_no: int) -> bool:
         """False for a batch that has been applied; an error for one that has been passed over."""
+        last_batch = self.last_batch()
+        if last_batch is None or batch_no > last_batch:
+            return True
         if self._changes.has(batch_no):
             return False
-        last_batch = self.last_batch()
-        if last_batch is not None and batch_no < last_batch:
-            raise ValueError(f"batch {batch_no} cannot follow batch {last_batch}")
-        return True
+        raise ValueError(f"batch {batch_no} cannot follow batch {last_batch}")
 
-    def upsert(self, rows: DataFrame, batch_no: int, cleared: DataFrame | None = None) -> None:
-        """Apply a batch, unless it has been applied. Fits ``foreachBatch``.
+    def upsert(self, rows: DataFrame, batch_no: int, cleared: DataFrame | None = None) -> bool:
+        """Apply a batch and return true, unless it has been applied before.
 
         Keys in ``cleared`` lose their old rows even if ``rows`` has no new ones for them.
         """
         if not self.is_next(batch_no):
-            return
+            return False
         batch = rows.withColumn("is_live", F.lit(True))
         if cleared is not None:
             marks = cleared.select(*self.key, F.lit(False).alias("is_live"))
@@ -116,6 +124,11 @@ class UpsertTable:
         self._changes.replace(batch_no, batch)
         if len(self._since_snapshot()[1]) > self.compact_after:
             self._snapshots.add(batch_no, self.read().withColumn("is_live", F.lit(True)))
+        return True
+
+    def written_by(self, batch_no: int) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._changes.read([batch_no]).where("is_live").drop("batch_no", "is_live")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -135,6 +148,10 @@ class UpsertTable:
 
     def _since_snapshot(self) -> tuple[int | None, list[int]]:
         """The latest snapshot, if any, and the batches after it in order."""
-        snapshot = max(map(int, self._snapshots.parts()), default=None)
-        batches = sorted(map(int, self._changes.parts()))
-        return snapshot, [no for no in batches if snapshot is None or no > snapshot]
+        snapshot = _newest_number(self._snapshots)
+        later = [no for no in map(int, self._changes.begun()) if snapshot is None or no > snapshot]
+        return snapshot, sorted(filter(self._changes.has, later))
+
+
+def _newest_number(table: PartedTable) -> int | None:
+    return next(filter(table.has, sorted(map(int, table.begun()), reverse=True)), None)

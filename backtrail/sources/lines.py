@@ -40,25 +40,19 @@ def parse_lines(lines: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Add the event fields to each line, and the ``reason`` why it is malformed, or null.
 
     Times are wall-clock times of ``time_zone``; ``clock`` tells whether a clock change skipped or
-    repeated the reading. No line raises an error.
+    repeated the reading. No line raises an error; a malformed one has a null ``ts``.
     """
-    fields = F.split("line", ",", 5)
-    split = lines.withColumns(
+    line = F.col("line")
+    parsed = lines.withColumns(
         {
-            "user_id": F.get(fields, 0),
-            "ts": line_format.parse_time(F.get(fields, 1)),
-            "event_type": F.get(fields, 2),
-            "extra": F.get(fields, 3),
+            "user_id": line_format.field(line, 1),
+            "ts": line_format.field(line, 2),
+            "event_type": line_format.field(line, 3),
+            "extra": line_format.field(line, 4),
             "clock": F.lit("normal"),
+            "reason": line_format.fault(line),
         }
-    )
-    complete = F.coalesce(line_format.has_all_fields(F.col("line")), F.lit(False))
-    parsed = split.withColumn(
-        "reason",
-        F.when(~complete, line_format.TOO_FEW_FIELDS).when(
-            F.col("ts").isNull(), line_format.BAD_TIME
-        ),
-    )
+    ).withColumn("ts", F.when(F.col("reason").isNull(), line_format.parse_time(F.col("ts"))))
     if time_zone == "UTC":
         return parsed
     local = resolve_wall_time(F.unix_millis("ts"), time_zone)

@@ -1,20 +1,15 @@
-"""Streams of files that land in a folder, and replays of stored tables through a job."""
+"""Streams of files that land in a folder or its subfolders, and which of their rows count."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backtrail.functions.time import HOUR_MS
 from backtrail.operators.quality import MAX_DELAY_MS, is_early, is_late
-from backtrail.session import scratch_path
-from backtrail.sources.deliveries import DEFAULT_DELIVERIES, split_deliveries
 from backtrail.sources.lines import with_origin
 from backtrail.sources.tables import usable_events
-from backtrail.streaming.job import StreamJob
 
 FEED_SCHEMA = (
     "event_id bigint, user_id string, ts timestamp, event_type string, extra string,"
@@ -26,8 +21,6 @@ MAX_BATCH_BYTES = 256 * 1024**3
 # files land slightly out of order.
 WATERMARK_DELAY = f"{MAX_DELAY_MS + HOUR_MS} milliseconds"
 
-JobBuilder = Callable[[DataFrame, str], StreamJob]
-
 
 def read_feed(
     spark: SparkSession,
@@ -36,15 +29,15 @@ def read_feed(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The Parquet files that land in a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(landing_dir)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(landing_dir)
 
 
 def read_line_feed(
     spark: SparkSession, landing_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """``file_name`` and ``line`` of the text files that land in a folder."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
     return with_origin(reader.text(landing_dir))
 
 
@@ -63,32 +56,3 @@ def on_time_events(feed: DataFrame) -> DataFrame:
         .withColumn("event_time", F.timestamp_millis("time_ms"))
         .withWatermark("event_time", WATERMARK_DELAY)
     )
-
-
-def replay_feed(
-    table: DataFrame, build: JobBuilder, deliveries: int = DEFAULT_DELIVERIES
-) -> DataFrame:
-    """Run a stored feed through a job in order of receipt, and return the job's final table.
-
-    The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
-    """
-    spark = table.sparkSession
-    work_dir = scratch_path(spark, "replay")
-    for delivery in split_deliveries(table, "received_at", deliveries):
-        delivery.write.mode("append").parquet(f"{work_dir}/landing")
-        job = build(read_feed(spark, f"{work_dir}/landing", table.schema), f"{work_dir}/output")
-        job.catch_up()
-    return job.read()
-
-
-def replay_lines(
-    archive: DataFrame, build: JobBuilder, deliveries: int = DEFAULT_DELIVERIES
-) -> DataFrame:
-    """Like :func:`replay_feed` for an archive of ``line_id`` and ``line``, landed as text files."""
-    spark = archive.sparkSession
-    work_dir = scratch_path(spark, "replay")
-    for delivery in split_deliveries(archive, "line_id", deliveries):
-        delivery.select("line").write.mode("append").text(f"{work_dir}/landing")
-        job = build(read_line_feed(spark, f"{work_dir}/landing"), f"{work_dir}/output")
-        job.catch_up()
-    return job.read()

@@ -7,34 +7,45 @@ on that folder resumes it; all sinks ignore a batch that they have already taken
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from backtrail.session import changed_settings
 from backtrail.sinks.parts import UpsertTable
 
+# No job here emits rows when the watermark moves. A batch without data would only drop old state,
+# which the next batch with data does anyway.
+_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and a way to read their main table."""
 
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start with a trigger such as ``processingTime="1 minute"``."""
-        return [writer.trigger(**trigger).start() for writer in self.writers]
-
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        self._run(availableNow=True)
+
+    def run_forever(self, every: str = "1 minute") -> None:
+        """Look for new files at this interval, until a query fails or all have been stopped."""
+        self._run(processingTime=every)
+
+    def _run(self, **trigger) -> None:
+        with ExitStack() as cleanup:
+            running = []
+            with changed_settings(self.spark, _QUERY_SETTINGS):
+                for writer in self.writers:
+                    running.append(writer.trigger(**trigger).start())
+                    cleanup.callback(running[-1].stop)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
 def per_batch(
@@ -44,23 +55,34 @@ def per_batch(
     read: Callable[[], DataFrame],
 ) -> StreamJob:
     """Hand each batch's new or changed rows to ``apply``, which must tolerate a repeated batch."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return StreamJob([writer.option("checkpointLocation", f"{output_dir}/checkpoint")], read)
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .foreachBatch(apply)
+    )
+    return StreamJob(stream.sparkSession, [writer], read)
 
 
 def upserting(stream: DataFrame, output_dir: str, key: Sequence[str]) -> StreamJob:
     """Keep a streaming aggregate in ``<output_dir>/table``, current up to the latest row."""
     table = UpsertTable(stream.sparkSession, f"{output_dir}/table", key)
-    return per_batch(stream, output_dir, table.upsert, table.read)
+
+    def apply(changed: DataFrame, batch_no: int) -> None:
+        if not table.upsert(changed, batch_no):
+            # Spark commits a batch's state only when the batch is read to its end.
+            changed.write.format("noop").mode("append").save()
+
+    return per_batch(stream, output_dir, apply, table.read)
 
 
 def appending(stream: DataFrame, output_dir: str, **side_outputs: DataFrame) -> StreamJob:
     """Append each row once to ``<output_dir>/table``, and side outputs to tables of their names."""
+    spark = stream.sparkSession
     writers = [
         rows.writeStream.format("parquet").options(
             path=f"{output_dir}/{name}", checkpointLocation=f"{output_dir}/checkpoint/{name}"
         )
         for name, rows in {"table": stream, **side_outputs}.items()
     ]
-    reader = stream.sparkSession.read.schema(stream.schema)
-    return StreamJob(writers, lambda: reader.parquet(f"{output_dir}/table"))
+    reader = spark.read.schema(stream.schema)
+    return StreamJob(spark, writers, lambda: reader.parquet(f"{output_dir}/table"))

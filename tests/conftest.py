@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from backtrail.session import BROADCAST_BYTES, SLICE_ROWS
-from tests.build import settings
+from backtrail.session import BROADCAST_BYTES, SLICE_ROWS, changed_settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -22,6 +21,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -32,7 +32,7 @@ def spark():
 @pytest.fixture
 def as_if_huge(spark):
     """Take the paths meant for large tables: no broadcasts, salted joins, histories in slices."""
-    with settings(spark, {BROADCAST_BYTES: "0", SLICE_ROWS: "24"}):
+    with changed_settings(spark, {BROADCAST_BYTES: "0", SLICE_ROWS: "24"}):
         yield
 
 
