@@ -1,132 +1,8 @@
-"""Command line: ``python -m backtrail --help``."""
+"""Entry point for ``python -m backtrail`` and for ``spark-submit``."""
 
-from __future__ import annotations
-
-import argparse
-import inspect
 import sys
-from collections.abc import Sequence
-
-from backtrail.params import DEFAULT_PARAMS, LookbackParams
-from backtrail.plans.analysis import RunReport, analyze_table, analyze_text
-from backtrail.queries import named_queries
-from backtrail.session import build_session
-from backtrail.sinks.files import require_absent, write_table
-from backtrail.sources.tables import DEFAULT_COLUMNS, EventColumns
-
-
-def build_parser() -> argparse.ArgumentParser:
-    analysis = argparse.ArgumentParser(add_help=False)
-    analysis.add_argument("input", help="file or folder to read")
-    analysis.add_argument("output", help="folder for the two results")
-    analysis.add_argument("--partitions", type=int, help="most files per result")
-    analysis.add_argument(
-        "--interval-seconds",
-        type=int,
-        default=DEFAULT_PARAMS.interval_seconds,
-        help="width of a timeline bucket (default: %(default)s)",
-    )
-    analysis.add_argument(
-        "--interval-count",
-        type=int,
-        default=DEFAULT_PARAMS.interval_count,
-        help="buckets 0 to this number plus one are counted (default: %(default)s)",
-    )
-    analysis.add_argument(
-        "--inflection-types",
-        default=",".join(DEFAULT_PARAMS.inflection_types),
-        help="comma-separated types to look back from (default: %(default)s)",
-    )
-    analysis.add_argument(
-        "--aging-unit-seconds",
-        type=int,
-        default=DEFAULT_PARAMS.aging_unit_seconds,
-        help="the weight's unit of age (default: %(default)s)",
-    )
-
-    parser = argparse.ArgumentParser(
-        prog="backtrail", description="What did each user do before their latest decision?"
-    )
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    text = commands.add_parser("text", parents=[analysis], help="analyse event text files")
-    text.add_argument("--on-malformed", choices=["quarantine", "fail"], default="quarantine")
-    text.add_argument("--time-zone", default="UTC", help="zone of the times (default: UTC)")
-    text.set_defaults(run=_run_text)
-
-    table = commands.add_parser("table", parents=[analysis], help="analyse a Parquet event table")
-    for role, name in vars(DEFAULT_COLUMNS).items():
-        table.add_argument(f"--{role}-column", default=name, help="(default: %(default)s)")
-    table.set_defaults(run=_run_table)
-
-    query = commands.add_parser("query", help="run a named query on a folder of tables")
-    query.add_argument("name", help="see the list command")
-    query.add_argument("data_dir", help="folder that holds <table>.parquet")
-    query.add_argument("--output", help="write the result here instead of showing its first rows")
-    query.set_defaults(run=_run_query)
-
-    commands.add_parser("list", help="list the named queries").set_defaults(run=_list_queries)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    try:
-        args.run(args)
-    except (ValueError, FileExistsError) as error:
-        print(f"backtrail: {error}", file=sys.stderr)
-        return 1
-    return 0
-
-
-def _params(args: argparse.Namespace) -> LookbackParams:
-    return LookbackParams(
-        args.interval_seconds, args.interval_count, args.inflection_types, args.aging_unit_seconds
-    )
-
-
-def _print_report(report: RunReport) -> None:
-    for name, value in report._asdict().items():
-        print(f"{name}: {value}")
-
-
-def _run_text(args: argparse.Namespace) -> None:
-    params = _params(args)
-    report = analyze_text(
-        build_session(),
-        args.input,
-        args.output,
-        args.partitions,
-        params,
-        on_malformed=args.on_malformed,
-        time_zone=args.time_zone,
-    )
-    _print_report(report)
-
-
-def _run_table(args: argparse.Namespace) -> None:
-    params = _params(args)
-    columns = EventColumns(args.user_column, args.time_column, args.type_column, args.id_column)
-    table = build_session().read.parquet(args.input)
-    _print_report(analyze_table(table, args.output, args.partitions, params, columns=columns))
-
-
-def _run_query(args: argparse.Namespace) -> None:
-    query = named_queries().get(args.name)
-    if query is None:
-        raise ValueError(f"there is no query named {args.name!r}; see the list command")
-    spark = build_session()
-    if args.output is None:
-        query(spark, args.data_dir).show(truncate=60)
-    else:
-        require_absent(spark, args.output)
-        write_table(query(spark, args.data_dir), args.output)
-
-
-def _list_queries(args: argparse.Namespace) -> None:
-    for name, query in named_queries().items():
-        print(f"{name}: {inspect.getdoc(query)}")
 
+from backtrail.cli import main
 
 if __name__ == "__main__":
     sys.exit(main())

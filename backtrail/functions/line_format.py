@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from backtrail.functions.time import DAY_MS, utc_date, whole_units
+
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
 
@@ -32,6 +34,15 @@ _FIELD = "[^,]*+"
 _COMPLETE_LINE = rf"\A{_FIELD},{_FIELD},{_FIELD},++[^,]"
 _GOOD_LINE = rf"\A{_FIELD},{_REAL_TIME},{_FIELD},++[^,]"
 
+# Slips of exporters that can be undone without guessing, as pattern and replacement, in order.
+_REPAIRS = {
+    "semicolons": (r"^([^,;]*);([^,;]*);([^,;]*);", "$1,$2,$3,"),
+    "quoted fields": (r'^"([^",]*)","([^",]*)","([^",]*)","([^",]*)"\z', "$1,$2,$3,$4"),
+    "spaces around the time": (r"^([^,]*), *+([^, ]+(?: [^, ]+){0,2}) *,", "$1,$2,"),
+    "ISO date": (r"^([^,]*),(\d{4})-(\d\d)-(\d\d)[T ]", "$1,$3/$4/$2 "),
+    "fraction or UTC mark": (r"^([^,]*,[^,]*:\d\d)(?:\.\d+)?(?:Z| UTC)?,", "$1,"),
+}
+
 
 def field(text: Column, place: int, separator: str = ",") -> Column:
     """The field at ``place``, from 1, of a text that has that many. The rest is not looked at."""
@@ -56,6 +67,34 @@ def parse_time(text: Column) -> Column:
     )
 
 
+def repaired(line: Column) -> Column:
+    """The line with known slips undone. It may still have a :func:`fault`."""
+    for pattern, replacement in _REPAIRS.values():
+        line = F.regexp_replace(line, pattern, replacement)
+    return line
+
+
+def fits_a_line() -> Column:
+    """Whether a row's :func:`event_line` reads back with the same fields."""
+    texts = F.concat("user_id", "event_type", "extra")
+    year = F.year(utc_date(F.unix_millis("ts")))
+    fits = ~texts.rlike(r"[,\r\n]") & (F.col("extra") != "") & year.between(1, 9999)
+    return F.coalesce(fits, F.lit(False))
+
+
+def event_line() -> Column:
+    """``user,MM/dd/yyyy HH:mm:ss,type,extra`` in UTC, whatever the session's time zone."""
+
+    def digits(number: Column, width: int = 2) -> Column:
+        return F.lpad(number.cast("string"), width, "0")
+
+    time_ms = F.unix_millis("ts")
+    day, second = utc_date(time_ms), whole_units(F.pmod(time_ms, F.lit(DAY_MS)), 1000)
+    date = F.concat_ws("/", digits(F.month(day)), digits(F.day(day)), digits(F.year(day), 4))
+    clock = F.concat_ws(":", *[digits(whole_units(second, unit) % 60) for unit in (3600, 60, 1)])
+    return F.concat_ws(",", "user_id", F.concat_ws(" ", date, clock), "event_type", "extra")
+
+
 def counts_line() -> Column:
     """``user,type,count,weight``"""
     return F.concat_ws(",", "user_id", "event_type", "cnt", "weight")

@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import DAY_MS, HOUR_MS, WEEK_MS
-from backtrail.functions.vectors import dot
 from backtrail.models.evaluation import publish_report, score_quality
 from backtrail.models.features import labelled_type_features, widespread_types
-from backtrail.models.scorer import ChurnScorer, has_both_labels, with_vectors
+from backtrail.models.newton import Regression, fit_regressions
+from backtrail.models.scorer import ChurnScorer
 from backtrail.operators.lookback import Lookback
 from backtrail.operators.mixes import count_matrix, mix_types, type_rows
 from backtrail.params import CHURN
@@ -62,31 +58,27 @@ def type_coefficients(
     The coefficients of ``ln(1 + count)`` minimise the mean logistic loss plus ``penalty / 2``
     times their squares. The intercept is free.
     """
-    types = mix_types(mixes)
-    examples = materialize(
-        count_matrix(lookback, mixes)
-        .groupBy(
+    types, users = mix_types(mixes), sum(lookback.cohort_users.values())
+    if types and 0 < lookback.cohort_users.get(CHURN, 0) < users:
+        log_counts = F.transform(F.slice("counts", 1, len(types)), lambda count: F.log1p(count))
+        examples = count_matrix(lookback, mixes).select(
+            F.lit(0).alias("group"),
             (F.col("cohort") == CHURN).cast("double").alias("label"),
-            F.slice("counts", 1, len(types)).alias("counts"),
+            log_counts.alias("features"),
+        )
+        (weights,) = fit_regressions(
+            materialize(examples), [Regression([0], penalty)], len(types), standardize=False
         )
-        .agg(F.count("*").cast("double").alias("users"))
-        .withColumn("features", F.transform("counts", lambda count: F.log1p(count)))
-    )
-    if types and has_both_labels(examples):
-        model = LogisticRegression(
-            featuresCol="vector", weightCol="users", regParam=penalty, standardization=False, tol=1e-9
-        ).fit(with_vectors(examples))
-        close = np.append(model.coefficients.toArray(), model.intercept)
-        *coefficients, intercept = _newton_step(examples, close, penalty).tolist()
     else:
-        types, coefficients, intercept = [], [], 0.0
+        types, weights = [], [0.0]
 
+    *coefficients, intercept = weights
     by_type = F.map_from_arrays(F.lit(types), F.lit(coefficients)).cast("map<string,double>")
-    return type_rows(examples.sparkSession, types).withColumns(
+    return type_rows(lookback.events.sparkSession, types).withColumns(
         {
             "coefficient": by_type[F.col("event_type")],
             "intercept": F.lit(intercept),
-            "users": F.lit(sum(lookback.cohort_users.values())).cast("long"),
+            "users": F.lit(users).cast("long"),
         }
     )
 
@@ -97,20 +89,3 @@ def _examples(
     counts = [*(F.count_if(F.col("gap_ms") < ms) for ms in horizons_ms), F.count("*")]
     values = [F.log1p(count) for count in counts]
     return labelled_type_features(lookback, lookback.activity(), vocabulary, values)
-
-
-def _newton_step(examples: DataFrame, weights: np.ndarray, penalty: float) -> np.ndarray:
-    """MLlib stops when the loss no longer moves, at about seven digits. One step adds the rest."""
-    x, chance = F.col("x"), F.col("chance")
-    rows = examples.withColumn("x", F.array_append("features", 1.0)).withColumn(
-        "chance", 1 / (1 + F.exp(-dot(x, F.lit(weights.tolist()))))
-    )
-    slope = F.transform(x, lambda a: a * (chance - F.col("label")))
-    curvature = F.transform(x, lambda a: F.transform(x, lambda b: a * b * chance * (1 - chance)))
-    both = array_to_vector(F.concat(slope, F.flatten(curvature)))
-    means = rows.agg(Summarizer.mean(both, F.col("users"))).first()[0].toArray()
-
-    size = len(weights)
-    ridge = np.diag([penalty] * (size - 1) + [0.0])
-    gradient, hessian = means[:size] + ridge @ weights, means[size:].reshape(size, size) + ridge
-    return weights - np.linalg.lstsq(hessian, gradient)[0]

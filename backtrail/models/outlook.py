@@ -13,7 +13,7 @@ from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.time import DAY_MS
+from backtrail.functions.time import DAY_MS, whole_units
 from backtrail.models.evaluation import publish_report, score_quality
 from backtrail.models.features import current_users_at
 from backtrail.models.scorer import ChurnScorer, with_vectors
@@ -73,7 +73,9 @@ def days_until_churn(
     end_ms = F.coalesce("next_churn_ms", F.lit(now_ms))
     examples = _stand_at(known, now_ms, period_days * DAY_MS, training_periods).withColumns(
         {
-            "days": (end_ms - F.col("cutoff_ms") + 1) / DAY_MS,
+            # The model fits logarithms, so a churn moments after a cutoff would bend its shape.
+            # Every lifetime is therefore taken as the middle of its last day.
+            "days": whole_units(end_ms - F.col("cutoff_ms"), DAY_MS) + 0.5,
             "observed": F.col("next_churn_ms").isNotNull().cast("double"),
         }
     )
@@ -105,8 +107,8 @@ def _with_lifetimes(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``scale_days`` and ``shape`` of each row's Weibull lifetime; null without any past."""
     churns, days_lived = training.agg(F.sum("observed"), F.sum("days")).first()
     if (churns or 0) < _MIN_CHURNS_FOR_FEATURES:
-        mean_days = days_lived / (churns + 0.5) if days_lived else None
-        return rows.withColumns({"scale_days": F.lit(mean_days).cast("double"), "shape": F.lit(1.0)})
+        mean_days = F.lit(days_lived / (churns + 0.5) if days_lived else None).cast("double")
+        return rows.withColumns({"scale_days": mean_days, "shape": F.lit(1.0)})
     model = AFTSurvivalRegression(
         featuresCol="vector", labelCol="days", censorCol="observed", predictionCol="scale_days"
     ).fit(with_vectors(training))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -10,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backtrail.sinks.files import exists, require_absent, write_lines
+from backtrail.sinks.files import exists, read_json, require_absent, write_json
 
 DEFAULT_PENALTY = 0.02
 
@@ -20,10 +19,6 @@ def with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", array_to_vector(F.col("features")))
 
 
-def has_both_labels(examples: DataFrame) -> bool:
-    return bool(examples.agg(F.min("label") < F.max("label")).first()[0])
-
-
 @dataclass(frozen=True)
 class ChurnScorer:
     """Turns ``features`` into a ``score`` between 0 and 1.
@@ -41,14 +36,15 @@ class ChurnScorer:
         cls, examples: DataFrame, settings: dict, penalty: float = DEFAULT_PENALTY
     ) -> ChurnScorer:
         """Ridge logistic regression of ``label`` on ``features``."""
-        if not has_both_labels(examples):
+        has_both_labels = examples.agg(F.min("label") < F.max("label")).first()[0]
+        if not has_both_labels:
             return cls(settings, None)
         estimator = LogisticRegression(featuresCol="vector", regParam=penalty, tol=1e-4)
         return cls(settings, estimator.fit(with_vectors(examples)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnScorer:
-        settings = json.loads(spark.read.text(f"{path}/settings").first().value)
+        settings = read_json(spark, f"{path}/settings.json")
         trained = exists(spark, f"{path}/model")
         return cls(settings, LogisticRegressionModel.load(f"{path}/model") if trained else None)
 
@@ -57,8 +53,7 @@ class ChurnScorer:
         require_absent(spark, path)
         if self.model is not None:
             self.model.save(f"{path}/model")
-        one_row = spark.range(1, numPartitions=1)
-        write_lines(one_row, F.lit(json.dumps(self.settings)), f"{path}/settings")
+        write_json(spark, f"{path}/settings.json", self.settings)
 
     def score(self, rows: DataFrame) -> DataFrame:
         if self.model is None:

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import whole_units
+from backtrail.functions.vectors import dot
 from backtrail.functions.weights import age_weight
 from backtrail.models.evaluation import score_quality
 from backtrail.models.features import labelled_type_features, widespread_types
+from backtrail.models.newton import Regression, fit_regressions
 from backtrail.models.scorer import ChurnScorer
 from backtrail.operators.lookback import Lookback
 from backtrail.params import LookbackParams
-from backtrail.session import materialize, run_together
+from backtrail.session import materialize
 from backtrail.sinks.files import require_absent, write_table
 
 DEFAULT_GRID = tuple(
@@ -27,6 +28,7 @@ DEFAULT_GRID = tuple(
 DEFAULT_PENALTIES = (0.01, 0.3)
 
 _SETTINGS = ("interval_seconds", "interval_count", "aging_unit_seconds")
+_VALUES_PER_TYPE = 3
 
 
 def tune(
@@ -38,9 +40,9 @@ def tune(
 ) -> DataFrame:
     """Cross-validate every pair of settings and penalty, then refit and save the best.
 
-    The events are read once for the features of the whole grid; all candidates share the anchors
-    of ``lookback`` and the same folds of users. Writes ``trials``, which is also returned, with
-    one row per candidate ranked by mean held-out AUC, and the winner as ``scorer``.
+    All candidates share the anchors of ``lookback``, one pass for their features, the same folds of
+    users and the passes that fit them. Writes ``trials``, which is also returned, with one row per
+    candidate ranked by mean held-out AUC, and the winner as ``scorer``.
     """
     if folds < 2 or not grid or not penalties:
         raise ValueError("tuning needs two folds, one set of settings and one penalty at least")
@@ -49,38 +51,23 @@ def tune(
     rows = lookback.activity(max(params.horizon_ms for params in grid))
     vocabulary = widespread_types(rows)
     values = [value for params in grid for value in _type_values(params)]
+    per_settings = F.array(*[_features_of(no, len(grid), vocabulary) for no in range(len(grid))])
     examples = materialize(
         labelled_type_features(lookback, rows, vocabulary, values).select(
             "label",
             F.pmod(F.xxhash64("user_id"), F.lit(folds)).alias("fold"),
-            *[_features_of(no, grid, vocabulary).alias(f"grid_{no}") for no in range(len(grid))],
+            F.posexplode(per_settings).alias("grid_no", "features"),
         )
     )
-    candidates = list(product(range(len(grid)), penalties))
-
-    def examples_of(grid_no: int) -> DataFrame:
-        return examples.select("label", "fold", F.col(f"grid_{grid_no}").alias("features"))
-
-    def score_fold(candidate_no: int, fold: int) -> DataFrame:
-        grid_no, penalty = candidates[candidate_no]
-        held_out = F.col("fold") == fold
-        scorer = ChurnScorer.fit(examples_of(grid_no).where(~held_out), {}, penalty)
-        settings = {name: F.lit(getattr(grid[grid_no], name)).cast("long") for name in _SETTINGS}
-        return (
-            scorer.score(examples_of(grid_no).where(held_out))
-            .select("label", "fold", "score", F.lit(candidate_no).alias("candidate_no"))
-            .withColumns({**settings, "penalty": F.lit(float(penalty))})
-        )
-
-    cases = product(range(len(candidates)), range(folds))
-    scored = run_together(spark, [partial(score_fold, *case) for case in cases])
-    trials = write_table(_rank(reduce(DataFrame.unionByName, scored)), f"{output_dir}/trials")
+    width = (len(vocabulary) + 1) * _VALUES_PER_TYPE
+    scored = _score_held_out(examples, width, list(product(range(len(grid)), penalties)), folds)
+    trials = write_table(_rank(scored, grid), f"{output_dir}/trials")
 
     winner = trials.where("is_best").first()
     if winner is not None:
-        grid_no, penalty = candidates[winner.candidate_no]
-        settings = {"params": asdict(grid[grid_no]), "vocabulary": vocabulary}
-        ChurnScorer.fit(examples_of(grid_no), settings, penalty).save(spark, f"{output_dir}/scorer")
+        settings = {"params": asdict(grid[winner.grid_no]), "vocabulary": vocabulary}
+        training = examples.where(F.col("grid_no") == winner.grid_no)
+        ChurnScorer.fit(training, settings, winner.penalty).save(spark, f"{output_dir}/scorer")
     return trials
 
 
@@ -107,19 +94,44 @@ def _type_values(params: LookbackParams) -> list[Column]:
     return [F.log1p(F.sum(F.when(counted, value).otherwise(0.0))) for value in per_row]
 
 
-def _features_of(grid_no: int, grid: Sequence[LookbackParams], vocabulary: Sequence[str]) -> Column:
+def _features_of(grid_no: int, grid_size: int, vocabulary: Sequence[str]) -> Column:
     """One grid entry's part of ``features``, which holds all entries' values type by type."""
-    width = len(_type_values(grid[grid_no]))
-    starts = [(type_no * len(grid) + grid_no) * width for type_no in range(len(vocabulary) + 1)]
-    return F.concat(*[F.slice("features", start + 1, width) for start in starts])
+    places = range(grid_no, (len(vocabulary) + 1) * grid_size, grid_size)
+    return F.concat(
+        *[F.slice("features", place * _VALUES_PER_TYPE + 1, _VALUES_PER_TYPE) for place in places]
+    )
+
+
+def _score_held_out(
+    examples: DataFrame, width: int, candidates: Sequence[tuple[int, float]], folds: int
+) -> DataFrame:
+    """Each candidate's ``score`` for every example, from a fit on the other folds."""
+    cases = [(no, float(penalty), fold) for no, penalty in candidates for fold in range(folds)]
+    regressions = [
+        Regression([grid_no * folds + other for other in range(folds) if other != fold], penalty)
+        for grid_no, penalty, fold in cases
+    ]
+    grouped = examples.withColumn("group", F.col("grid_no") * folds + F.col("fold"))
+    fitted = fit_regressions(grouped, regressions, width, standardize=True, tolerance=0.01)
+    one_row_per_case = examples.sparkSession.createDataFrame(
+        [(*case, weights) for case, weights in zip(cases, fitted)],
+        "grid_no int, penalty double, fold bigint, weights array<double>",
+    )
+    log_odds = dot(F.array_append("features", 1.0), F.col("weights"))
+    return examples.join(F.broadcast(one_row_per_case), ["grid_no", "fold"]).withColumn(
+        "score", 1 / (1 + F.exp(-log_odds))
+    )
 
 
-def _rank(scored: DataFrame) -> DataFrame:
-    candidate = ["candidate_no", *_SETTINGS, "penalty"]
-    best_first = Window.orderBy(F.desc("mean_auc"), "mean_log_loss", "candidate_no")
+def _rank(scored: DataFrame, grid: Sequence[LookbackParams]) -> DataFrame:
+    settings = [
+        F.lit([getattr(params, name) for params in grid])[F.col("grid_no")].cast("long").alias(name)
+        for name in _SETTINGS
+    ]
+    best_first = Window.orderBy(F.desc("mean_auc"), "mean_log_loss", "grid_no", "penalty")
     return (
-        score_quality(scored, by=[*candidate, "fold"])
-        .groupBy(*candidate)
+        score_quality(scored, by=["grid_no", "penalty", "fold"])
+        .groupBy("grid_no", *settings, "penalty")
         .agg(
             F.sum("users").alias("users"),
             F.avg("auc").alias("mean_auc"),

@@ -76,7 +76,6 @@ def expected_and_observed(
     The prediction is the renew mix, blended towards the churn mix along a churning user's ramp.
     It is linear in the ramp, so the mean ramp of a group is all that is needed.
     """
-    blend = F.when(F.col("cohort") == CHURN, F.col("ramp")).otherwise(0.0)
     types = mix_types(mixes)
     groups = (
         positions(lookback, last_near)
@@ -84,7 +83,7 @@ def expected_and_observed(
         .groupBy("cohort", "phase")
         .agg(
             F.count("*").alias("group_rows"),
-            F.avg(blend).alias("blend"),
+            F.avg(_planned_blend()).alias("blend"),
             sums_by_type(F.lit(1), types).cast("array<bigint>").alias("cnt"),
         )
     )
@@ -114,23 +113,25 @@ def fit_blends(lookback: Lookback, mixes: Sequence[TypeMix]) -> DataFrame:
         if mix.renew_pct != mix.churn_pct
         and all(0 < pct < math.inf for pct in (mix.renew_pct, mix.churn_pct))
     ]
-    terms = [(F.col("counts")[no], _percentages([mix])[0]) for no, mix in enumerate(telling)]
+    counts = [F.col("counts")[no] for no in range(len(telling))]
+    # A type's share is zero at this blend, which lies outside of 0 to 1.
+    poles = [mix.renew_pct / (mix.renew_pct - mix.churn_pct) for mix in telling]
 
     def rises_at(blend: Column) -> Column:
-        slopes = (
-            count * (mix["churn_pct"] - mix["renew_pct"]) / _blended_share(mix, blend)
-            for count, mix in terms
-        )
-        return sum(slopes, F.lit(0.0)) > 0
+        return sum((count / (blend - pole) for count, pole in zip(counts, poles)), F.lit(0.0)) > 0
 
     steps = F.lit([0.5**level for level in range(1, _BISECTIONS + 1)])
     top = F.aggregate(
         steps, F.lit(0.0), lambda low, step: F.when(rises_at(low + step), low + step).otherwise(low)
     )
-    likelihoods = (count * F.log(_blended_share(mix, F.col("blend"))) for count, mix in terms)
+    blend = F.col("blend")
+    likelihoods = (
+        count * F.log(_blended_share(mix._asdict(), blend)) for count, mix in zip(counts, telling)
+    )
     return (
         type_vectors(lookback, mix_types(telling))
-        .withColumn("blend", F.when(rises_at(F.lit(1.0)), 1.0).otherwise(top))
+        .withColumn("blend", top)
+        .withColumn("blend", F.when(blend == 1 - 0.5**_BISECTIONS, 1.0).otherwise(blend))
         .withColumn("log_likelihood", sum(likelihoods, F.lit(0.0)))
         .drop("counts")
     )
@@ -170,20 +171,51 @@ def assign_groups(table: DataFrame, mixes: Sequence[TypeMix]) -> DataFrame:
         ]
         return F.lit(groups).cast("array<bigint>")[F.col("draw").cast("int")]
 
-    draw = F.pmod(F.pmod("event_id", F.lit(DRAWS)) * DRAW_MULTIPLIER, F.lit(DRAWS))
     return (
         table.select("event_id")
         .distinct()
-        .withColumn("draw", draw.cast("long"))
+        .withColumn("draw", _draw())
         .withColumn("renew_group", group_by_draw([mix.renew_pct for mix in mixes]))
         .withColumn("churn_group", group_by_draw([mix.churn_pct for mix in mixes]))
     )
 
 
+def assign_blended_types(
+    lookback: Lookback, mixes: Sequence[TypeMix], last_near: int = LAST_NEAR_POSITION
+) -> DataFrame:
+    """Give each look-back row the ``planned_type`` that its draw hits in the mix of its position.
+
+    The result has the real users and positions but a known difference between the cohorts, which
+    shows whether an analysis would notice the change that the planners assume.
+    """
+    blend = _planned_blend()
+    renew_bounds = accumulate(mix.renew_pct for mix in mixes)
+    churn_bounds = accumulate(mix.churn_pct for mix in mixes)
+    hits = [
+        F.when(renew + (churn - renew) * F.col("blend") >= F.col("draw"), mix.event_type)
+        for mix, renew, churn in zip(mixes, renew_bounds, churn_bounds)
+    ]
+    fallback = F.lit(mixes[0].event_type if mixes else None).cast("string")
+    return (
+        positions(lookback, last_near)
+        .select("user_id", "pos", "event_id", "cohort", blend.alias("blend"), _draw().alias("draw"))
+        .withColumn("planned_type", F.coalesce(*hits, fallback))
+    )
+
+
+def _draw() -> Column:
+    """A repeatable number below ``DRAWS`` from the event id, without overflow for any id."""
+    return F.pmod(F.pmod("event_id", F.lit(DRAWS)) * DRAW_MULTIPLIER, F.lit(DRAWS)).cast("long")
+
+
+def _planned_blend() -> Column:
+    return F.when(F.col("cohort") == CHURN, F.col("ramp")).otherwise(0.0)
+
+
 def _percentages(mixes: Sequence[TypeMix]) -> Column:
     pairs = [F.struct(F.lit(mix.renew_pct), F.lit(mix.churn_pct)) for mix in mixes]
     return F.array(*pairs).cast("array<struct<renew_pct:double,churn_pct:double>>")
 
 
-def _blended_share(mix: Column, blend: Column) -> Column:
+def _blended_share(mix: Column | dict, blend: Column) -> Column:
     return (mix["renew_pct"] * (1 - blend) + mix["churn_pct"] * blend) / 100

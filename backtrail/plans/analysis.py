@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from backtrail.functions import line_format
 from backtrail.operators import results
-from backtrail.operators.activity import number_newest_first
 from backtrail.operators.lookback import Lookback
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.plans.ingest import stage_lines
@@ -121,24 +120,6 @@ def read_table_output(spark: SparkSession, output_dir: str) -> DataFrame:
     return counts.join(timelines, ["user_id", "event_type"])
 
 
-def export_history(
-    events: DataFrame, path: str, files: int, *, whole_users: bool = True
-) -> DataFrame:
-    """Write the events by user, newest first, to at most ``files`` files.
-
-    With ``whole_users`` each user lies in one file, which one task has to write, however long the
-    history. Without it a long history runs on through consecutive files of even size.
-    """
-    check_file_count(files)
-    require_absent(events.sparkSession, path)
-    history = number_newest_first(events)
-    if whole_users:
-        laid_out = history.repartition(files, "user_id")
-    else:
-        laid_out = history.repartitionByRange(files, "user_id", "seq")
-    return write_table(laid_out.sortWithinPartitions("user_id", "seq"), path)
-
-
 def _free_paths(spark: SparkSession, output_dir: str, *folders: str) -> list[str]:
     paths = [f"{output_dir}/{folder}" for folder in folders]
     require_absent(spark, *paths)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from backtrail.functions.time import utc_date
 from backtrail.operators.versions import counts_by_version
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.session import materialize
+from backtrail.sinks.files import pin_settings
 from backtrail.sinks.parts import PartedTable
 from backtrail.sources.tables import usable_events
 
@@ -44,6 +46,7 @@ class MonthlySnapshots:
         months = sorted({month.replace(day=1) for month in months})
         if not months:
             return
+        pin_settings(feed.sparkSession, self._table.path, asdict(self.params))
         month_after = (months[-1] + dt.timedelta(days=31)).replace(day=1)
         end = dt.datetime.combine(month_after, dt.time(), dt.timezone.utc)
         events = usable_events(

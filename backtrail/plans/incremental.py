@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from dataclasses import asdict
 from functools import reduce
 from itertools import pairwise
 
@@ -14,6 +15,7 @@ from backtrail.operators.lookback import ANCHOR_COLUMNS, profile_users
 from backtrail.operators.ordering import EVENT_ORDER
 from backtrail.operators.results import results_of_users
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
+from backtrail.sinks.files import pin_settings
 from backtrail.sinks.parts import PartedTable, UpsertTable
 
 _MAX_SKIPPED_STRETCHES = 8
@@ -24,13 +26,14 @@ class LiveLookback:
 
     Three tables lie under ``path``. ``history`` keeps the events, because a late decision can bring
     any of them into a horizon. ``users`` keeps each user's first time and anchor, so that only the
-    horizons of affected users are read from the history. ``results`` is the output. A path must
-    always be used with the same ``params``.
+    horizons of affected users are read from the history. ``results`` is the output. A path stays
+    tied to the ``params`` of its first delivery.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, params: LookbackParams = DEFAULT_PARAMS
     ) -> None:
+        self.path = path
         self.params = params
         self._history = PartedTable(spark, f"{path}/history")
         self._users = UpsertTable(spark, f"{path}/users", key=["user_id"])
@@ -42,8 +45,12 @@ class LiveLookback:
         Numbers must rise. A delivery that was applied is skipped; one that was stopped midway goes
         on from the first table it had not written.
         """
+        pin_settings(events.sparkSession, self.path, asdict(self.params))
         if not self._results.is_next(delivery_no):
             return
+        last_stored = self._history.last_number()
+        if last_stored not in (delivery_no, self._results.last_batch()):
+            raise ValueError(f"delivery {last_stored} is unfinished; apply it again first")
         # Sorting lets Parquet statistics skip most of a file that holds a few old stragglers.
         self._history.add(
             delivery_no, events.select("user_id", *EVENT_ORDER).sortWithinPartitions("time_ms")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.operators import activity, mixes
-from backtrail.plans.analysis import export_history
+from backtrail.plans.exports import export_history
 from backtrail.queries.common import (
     IS_TROUBLE,
     LOOKBACK,

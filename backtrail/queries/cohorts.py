@@ -8,6 +8,12 @@ from backtrail.operators import cohorts, mixes
 from backtrail.queries.common import COHORTS, LOOKBACK, POSITIONS, stored_lookback, stored_mixes
 from backtrail.sources.tables import read_table
 
+_DRAW = "((event_id::HUGEINT * 7919 % 100 + 100) % 100)::BIGINT"
+_BOUNDS = """bounds AS (
+    SELECT group_id, event_type, sum(renew_pct) OVER (ORDER BY group_id) AS renew_bound,
+           sum(churn_pct) OVER (ORDER BY group_id) AS churn_bound
+    FROM type_mixes)"""
+
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users last churned, last renewed or never decided."""
@@ -105,14 +111,8 @@ def weighted_type_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixes.assign_groups(table, stored_mixes(spark, data_dir))
 
 
-WEIGHTED_TYPE_ASSIGNMENT_SQL = """
-WITH bounds AS (
-    SELECT group_id, sum(renew_pct) OVER (ORDER BY group_id) AS renew_bound,
-           sum(churn_pct) OVER (ORDER BY group_id) AS churn_bound
-    FROM type_mixes),
-draws AS (
-    SELECT DISTINCT event_id, ((event_id::HUGEINT * 7919 % 100 + 100) % 100)::BIGINT AS draw
-    FROM user_events)
+WEIGHTED_TYPE_ASSIGNMENT_SQL = f"""WITH {_BOUNDS},
+draws AS (SELECT DISTINCT event_id, {_DRAW} AS draw FROM user_events)
 SELECT event_id, draw,
        coalesce((SELECT min(group_id) FROM bounds WHERE renew_bound >= draw),
                 (SELECT min(group_id) FROM bounds)) AS renew_group,
@@ -121,6 +121,22 @@ SELECT event_id, draw,
 FROM draws"""
 
 
+def blended_type_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each past event would have if users behaved exactly as the planners assume."""
+    lookback = stored_lookback(spark, data_dir)
+    return mixes.assign_blended_types(lookback, stored_mixes(spark, data_dir))
+
+
+BLENDED_TYPE_ASSIGNMENT_SQL = f"""WITH {LOOKBACK}, {POSITIONS}, {_BOUNDS},
+draws AS (
+    SELECT user_id, pos, event_id, cohort, if(cohort = 'Churn', ramp, 0) AS blend, {_DRAW} AS draw
+    FROM positions)
+SELECT *, coalesce((SELECT arg_min(event_type, group_id) FROM bounds
+                    WHERE renew_bound + (churn_bound - renew_bound) * blend >= draw),
+                   (SELECT arg_min(event_type, group_id) FROM bounds)) AS planned_type
+FROM draws"""
+
+
 def user_blend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each user's activity has moved from the renew mix towards the churn mix."""
     return mixes.fit_blends(stored_lookback(spark, data_dir), stored_mixes(spark, data_dir))

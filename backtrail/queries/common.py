@@ -96,11 +96,14 @@ POSITIONS = """positions AS (
 
 COHORTS = "cohorts AS (SELECT cohort, count(*) AS cohort_users FROM anchors GROUP BY cohort)"
 
-PARSED_LINES = r"""split AS (
+
+def parsed_lines_sql(source: str = "event_lines") -> str:
+    """Defines ``parsed``, all lines with their fields and ``reason``, and the ``good`` ones."""
+    return rf"""split AS (
     SELECT *, string_split(line, ',') AS fields,
-           regexp_full_match(fields[2], '\d\d?/\d\d?/(\d\d){1,2} \d\d?:\d\d:\d\d') AS shaped,
+           regexp_full_match(fields[2], '\d\d?/\d\d?/\d\d(\d\d)? \d\d?:\d\d:\d\d') AS shaped,
            regexp_replace(fields[2], '/(\d\d) ', '/20\1 ') AS long_time
-    FROM event_lines),
+    FROM {source}),
 parsed AS (
     SELECT line_id, file_name, line, fields[1] AS user_id, fields[3] AS event_type,
            fields[4] AS extra,
@@ -111,3 +114,6 @@ parsed AS (
                 WHEN wall_time IS NULL THEN 'bad_time' END AS reason
     FROM split),
 good AS (SELECT *, 0 AS event_id FROM parsed WHERE reason IS NULL)"""
+
+
+PARSED_LINES = parsed_lines_sql()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from backtrail.plans import ingest
 from backtrail.plans.analysis import analyze_text, read_text_output
-from backtrail.queries.common import PARSED_LINES, lookback_sql
+from backtrail.plans.exports import export_lines
+from backtrail.queries.common import PARSED_LINES, lookback_sql, parsed_lines_sql
 from backtrail.session import scratch_path
 from backtrail.sinks.files import write_lines
-from backtrail.sources.lines import good_lines, parse_lines, read_lines
+from backtrail.sources.lines import good_lines, parse_lines, read_lines, recover_lines
 from backtrail.sources.tables import read_table
 
 SITE_TIME_ZONE = "America/New_York"
@@ -49,6 +50,23 @@ REJECTED_EVENT_LINES_SQL = f"""WITH {PARSED_LINES}
 SELECT line_id, file_name, line, reason FROM parsed WHERE reason IS NOT NULL"""
 
 
+def recovered_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events won back from the quarantine by undoing slips of notation."""
+    return recover_lines(rejected_event_lines(spark, data_dir))
+
+
+RECOVERED_EVENT_LINES_SQL = rf"""WITH mended AS (
+    SELECT line_id, file_name, (line)
+        .regexp_replace('^([^,;]*);([^,;]*);([^,;]*);', '\1,\2,\3,')
+        .regexp_replace('^"([^",]*)","([^",]*)","([^",]*)","([^",]*)"$', '\1,\2,\3,\4')
+        .regexp_replace('^([^,]*), *([^,]*?) *,', '\1,\2,')
+        .regexp_replace('^([^,]*),(\d\d\d\d)-(\d\d)-(\d\d)[T ]', '\1,\3/\4/\2 ')
+        .regexp_replace('^([^,]*,[^,]*:\d\d)(\.\d+)?(Z| UTC)?,', '\1,') AS line
+    FROM ({REJECTED_EVENT_LINES_SQL})),
+{parsed_lines_sql("mended")}
+SELECT line_id, file_name, user_id, ts, event_type, extra FROM good"""
+
+
 def failfast_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only files without a malformed line, and tell where each other file first fails."""
     lines = read_table(spark, data_dir, "event_lines")
@@ -81,3 +99,17 @@ SELECT line_id, user_id, event_type,
        CASE WHEN is_standard <> is_daylight THEN 'normal' WHEN is_standard THEN 'repeated'
             ELSE 'skipped' END AS clock
 FROM offsets"""
+
+
+def exported_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed history written as event lines; rows that the format cannot hold go to a table."""
+    table = read_table(spark, data_dir, "user_events")
+    return export_lines(table, scratch_path(spark, "export")).lines
+
+
+EXPORTED_EVENT_LINES_SQL = r"""
+SELECT concat_ws(',', user_id, strftime(timezone('UTC', ts), '%m/%d/%Y %H:%M:%S'), event_type,
+                 extra) AS line
+FROM user_events
+WHERE NOT regexp_matches(user_id || event_type || extra, '[,\r\n]') AND extra <> ''
+      AND year(timezone('UTC', ts)) BETWEEN 1 AND 9999"""

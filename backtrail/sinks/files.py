@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
@@ -16,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_on_plain_disk(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a local or mounted disk, not in HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -24,13 +33,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Publish a finished folder under its own name in another folder, where that name is free."""
-    file_system, source = _locate(spark, path)
-    _, target = _locate(spark, f"{folder}/{source.getName()}")
-    require_absent(spark, target.toString())
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that this run has finished its final path, which must be free."""
+    require_absent(spark, path)
+    (file_system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
     if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
-        raise OSError(f"could not move {path} into {folder}")
+        raise OSError(f"could not move {draft} to {path}")
+
+
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Write a small new file that is either whole or absent."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(value).encode())
+    publish(spark, draft, path)
+
+
+def read_json(spark: SparkSession, path: str):
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Note the settings of a maintained table on first use, and refuse others from then on."""
+    path = f"{folder}/_settings.json"
+    if not exists(spark, path):
+        write_json(spark, path, settings)
+    elif (pinned := read_json(spark, path)) != json.loads(json.dumps(settings)):
+        raise ValueError(f"{folder} was built with other settings: {pinned}")
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:

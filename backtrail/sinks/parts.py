@@ -36,6 +36,10 @@ class PartedTable:
         """The values, as text, that have a complete revision."""
         return [value for value in self.begun() if self.has(value)]
 
+    def last_number(self) -> int | None:
+        """The greatest complete part of a table whose parts are numbered."""
+        return next(filter(self.has, sorted(map(int, self.begun()), reverse=True)), None)
+
     def has(self, value: object) -> bool:
         return self._current_folder(value) is not None
 
@@ -99,7 +103,7 @@ class UpsertTable:
 
     def last_batch(self) -> int | None:
         """Number of the newest batch; ``None`` while nothing has been written."""
-        return _newest_number(self._changes)
+        return self._changes.last_number()
 
     def is_next(self, batch_no: int) -> bool:
         """False for a batch that has been applied; an error for one that has been passed over."""
@@ -148,10 +152,6 @@ class UpsertTable:
 
     def _since_snapshot(self) -> tuple[int | None, list[int]]:
         """The latest snapshot, if any, and the batches after it in order."""
-        snapshot = _newest_number(self._snapshots)
+        snapshot = self._snapshots.last_number()
         later = [no for no in map(int, self._changes.begun()) if snapshot is None or no > snapshot]
         return snapshot, sorted(filter(self._changes.has, later))
-
-
-def _newest_number(table: PartedTable) -> int | None:
-    return next(filter(table.has, sorted(map(int, table.begun()), reverse=True)), None)

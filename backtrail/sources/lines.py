@@ -69,6 +69,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop(*EVENT_FIELDS, "clock")
 
 
+def recover_lines(rejected: DataFrame) -> DataFrame:
+    """The events of those rejected UTC lines that a repair makes good, with their origin.
+
+    Only the notation is repaired. A missing field or an impossible date is never guessed at.
+    """
+    mended = rejected.drop("reason").withColumn("line", line_format.repaired(F.col("line")))
+    return good_lines(parse_lines(mended)).drop("clock")
+
+
 def raise_on_rejected(rejected: DataFrame) -> None:
     """Stop with :class:`MalformedLineError` if there is a rejected line."""
     example = rejected.first()

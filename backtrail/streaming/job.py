@@ -14,18 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from backtrail.session import changed_settings
+from backtrail.sinks.files import is_on_plain_disk
 from backtrail.sinks.parts import UpsertTable
 
 # No job here emits rows when the watermark moves. A batch without data would only drop old state,
 # which the next batch with data does anyway.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# On a plain disk Spark's default manager starts several shell processes for every checkpoint file.
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_DISK_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and a way to read their main table."""
 
     spark: SparkSession
+    output_dir: str
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
@@ -38,9 +46,12 @@ class StreamJob:
         self._run(processingTime=every)
 
     def _run(self, **trigger) -> None:
+        settings = dict(_QUERY_SETTINGS)
+        if is_on_plain_disk(self.spark, self.output_dir):
+            settings[_FILE_MANAGER] = self.spark.conf.get(_FILE_MANAGER, _PLAIN_DISK_MANAGER)
         with ExitStack() as cleanup:
             running = []
-            with changed_settings(self.spark, _QUERY_SETTINGS):
+            with changed_settings(self.spark, settings):
                 for writer in self.writers:
                     running.append(writer.trigger(**trigger).start())
                     cleanup.callback(running[-1].stop)
@@ -60,7 +71,7 @@ def per_batch(
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .foreachBatch(apply)
     )
-    return StreamJob(stream.sparkSession, [writer], read)
+    return StreamJob(stream.sparkSession, output_dir, [writer], read)
 
 
 def upserting(stream: DataFrame, output_dir: str, key: Sequence[str]) -> StreamJob:
@@ -85,4 +96,4 @@ def appending(stream: DataFrame, output_dir: str, **side_outputs: DataFrame) ->
         for name, rows in {"table": stream, **side_outputs}.items()
     ]
     reader = spark.read.schema(stream.schema)
-    return StreamJob(spark, writers, lambda: reader.parquet(f"{output_dir}/table"))
+    return StreamJob(spark, output_dir, writers, lambda: reader.parquet(f"{output_dir}/table"))

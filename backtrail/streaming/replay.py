@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from backtrail.session import run_together, scratch_path
-from backtrail.sinks.files import move_into
+from backtrail.sinks.files import publish
 from backtrail.sources.deliveries import DEFAULT_DELIVERIES, split_deliveries
 from backtrail.streaming.feeds import read_feed, read_line_feed
 from backtrail.streaming.job import StreamJob
@@ -44,13 +44,13 @@ def _replay(
 ) -> DataFrame:
     spark = deliveries[0].sparkSession
     work_dir = scratch_path(spark, "replay")
-    staged = {f"{work_dir}/staged/{no}": rows for no, rows in enumerate(deliveries)}
+    drafts = {f"{work_dir}/drafts/{no}": rows for no, rows in enumerate(deliveries)}
     run_together(
-        spark, [partial(rows.write.save, path, file_format) for path, rows in staged.items()]
+        spark, [partial(rows.write.save, draft, file_format) for draft, rows in drafts.items()]
     )
     job = None
-    for path in staged:
-        move_into(spark, path, f"{work_dir}/landing")
+    for no, draft in enumerate(drafts):
+        publish(spark, draft, f"{work_dir}/landing/{no}")
         job = job or build(stream_of(f"{work_dir}/landing"), f"{work_dir}/output")
         job.catch_up()
     return job.read()

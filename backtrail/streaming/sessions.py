@@ -69,7 +69,8 @@ def track_silences(feed: DataFrame, output_dir: str, silence_ms: int = SILENCE_M
             stored = spans.limit(0).withColumn("silent", F.lit(False))
         else:
             stored = table.read()
-        now_ms = stored.select("end_ms").union(spans.select("end_ms")).agg(F.max("end_ms")).first()[0]
+        ends = stored.select("end_ms").union(spans.select("end_ms"))
+        now_ms = ends.agg(F.max("end_ms")).first()[0]
         fell_silent = F.lit(now_ms) - F.col("end_ms") > silence_ms
 
         overdue = stored.where(~F.col("silent") & fell_silent)

@@ -7,6 +7,13 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from backtrail.session import BROADCAST_BYTES, SLICE_ROWS
+
+# Settings under which small inputs take the ways meant for large ones: salted joins instead of
+# broadcasts, and histories in slices.
+AS_IF_HUGE = {BROADCAST_BYTES: "0", SLICE_ROWS: "24"}
 
 INSTANT = pa.timestamp("us", "UTC")
 EVENT_SCHEMA = pa.schema(
@@ -45,3 +52,8 @@ def make_events(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def make_feed(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Feed rows from ``(event_id, user, ts, type, extra, received_at)``."""
     return spark.createDataFrame(arrow_table(rows, FEED_SCHEMA))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that the job which reads them stops with an error."""
+    return rows.where(F.raise_error(F.lit("stopped on purpose")).isNull())

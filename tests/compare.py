@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 TABLES = ("user_events", "incoming_events", "event_lines", "analysis_runs", "type_mixes", "events")
 
+Rows = DataFrame | pa.Table | list
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
@@ -22,7 +24,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table | list) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     if isinstance(result, list):
         return [tuple(row) for row in result]
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -44,7 +46,7 @@ def _exact_part(row: tuple) -> list[tuple]:
     return [(value is None, str(value)) for value in row if not isinstance(value, (float, dict))]
 
 
-def assert_same_rows(actual: DataFrame | list, expected: DataFrame | pa.Table | list) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
     got, wanted = (sorted(rows_of(rows), key=_exact_part) for rows in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):

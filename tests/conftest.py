@@ -6,33 +6,40 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from backtrail.session import BROADCAST_BYTES, SLICE_ROWS, changed_settings
+from backtrail.operators.lookback import Lookback
+from backtrail.queries.common import stored_lookback
+from backtrail.session import CHECKPOINT_DIR, changed_settings
+from tests.build import AS_IF_HUGE
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The time zone is far from UTC and has clock changes, because no result may depend on it."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get(CHECKPOINT_DIR, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for large tables: no broadcasts, salted joins, histories in slices."""
-    with changed_settings(spark, {BROADCAST_BYTES: "0", SLICE_ROWS: "24"}):
+    with changed_settings(spark, AS_IF_HUGE):
         yield
 
 
@@ -60,6 +67,11 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_lookback(spark, odd_dir) -> Lookback:
+    return stored_lookback(spark, odd_dir)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A path that does not exist yet."""

@@ -62,6 +62,8 @@ MALFORMED_LINES = [
     "1,02/29/2025 10:00:00,Voice,3",
     "1,01/02/2025 24:00:00,Voice,3",
     "1, 01/02/2025 10:00:00,Voice,3",
+    "1,2025-01-02T10:00:00.250Z,Voice,3",
+    "1,2025-02-30T10:00:00,Voice,3",
 ]
 
 
@@ -122,9 +124,9 @@ def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False) -> None:
     feed = _feed(rng)
     stored = len(feed) * 4 // 5
     as_shop_type = {"Churn": "purchase", "Renew": "signup"}
+    user_numbers = {user: no for no, user in enumerate(sorted({row[1] for row in feed} - {None}))}
     shop = [
-        (event_id, time_us, user if user is None else len(user.encode()) * 1000 + sum(user.encode()))
-        + (as_shop_type.get(kind, kind),)
+        (event_id, time_us, user_numbers.get(user), as_shop_type.get(kind, kind))
         for event_id, user, time_us, kind, _, _ in feed
     ]
 

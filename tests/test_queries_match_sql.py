@@ -1,26 +1,61 @@
-"""Every named query that SQL can state is compared with that SQL, run by DuckDB."""
+"""Every named query that SQL can state is compared with that SQL, run by DuckDB.
+
+Each runs on the sample tables, on awkward rows in the way meant for huge inputs, and on empty
+tables. Queries without SQL have tests of their own; here they only have to cope with no rows.
+"""
 
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from backtrail.queries import named_queries
-from tests.compare import assert_matches_sql
-
-WITH_SQL = [
-    pytest.param(query, sql, id=name)
-    for name, query in named_queries().items()
+from backtrail.session import changed_settings
+from tests.build import AS_IF_HUGE
+from tests.compare import assert_same_rows, run_sql
+
+QUERIES = named_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
+SETTINGS = {"sample": {}, "odd": AS_IF_HUGE, "empty": {}}
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases run side by side, because one alone leaves most cores idle."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        with changed_settings(session, SETTINGS[tables]):
+            return QUERIES[name](session, folders[tables]).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", SQL)
+def test_query_returns_what_its_sql_states(results, folders, name, tables):
+    actual, expected = results[name, tables].result(), run_sql(SQL[name], folders[tables])
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
+    assert actual.num_rows > 0 or tables == "empty"
 
 
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_on_odd_rows_with_salted_joins_and_sliced_histories(spark, odd_dir, as_if_huge, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+def test_estimate_or_model_has_no_rows_without_input(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
