@@ -29,11 +29,6 @@ def is_early() -> Column:
     return F.col("ts") > F.col("received_at")
 
 
-def payload_digest() -> Column:
-    """A fixed-size stand-in for ``extra``, so that long payloads stay out of shuffles and state."""
-    return F.unhex(F.sha2("extra", 256)).alias("payload")
-
-
 def daily_report(
     feed: DataFrame,
     decision_types: Sequence[str] = DECISION_TYPES,
@@ -74,8 +69,8 @@ def counts_without_resends(feed: DataFrame, params: LookbackParams = DEFAULT_PAR
     Resends share their time, so they pass or fail the horizon together. Only the decisions and
     the rows within a horizon are therefore de-duplicated, not the whole feed.
     """
-    identity = ["time_us", "payload"]
-    events = usable_events(feed, keep=[F.unix_micros("ts").alias("time_us"), payload_digest()])
+    identity = ["time_us", "extra"]
+    events = usable_events(feed, keep=[F.unix_micros("ts").alias("time_us"), "extra"])
     anchors = (
         events.where(of_type(params.inflection_types))
         .groupBy("user_id", "time_ms", "event_type", *identity)
@@ -88,7 +83,7 @@ def counts_without_resends(feed: DataFrame, params: LookbackParams = DEFAULT_PAR
     is_anchor = (
         (F.col("time_us") == F.col("anchor_time_us"))
         & (F.col("event_type") == F.col("cohort"))
-        & F.col("payload").eqNullSafe(F.col("anchor_payload"))
+        & F.col("extra").eqNullSafe(F.col("anchor_extra"))
     )
     pairs = Lookup(materialize(anchors)).join_to(events)
     return (

@@ -18,7 +18,6 @@ from backtrail.functions.weights import WeightFormula, age_weight
 from backtrail.operators.lookback import Lookback, bucket_no, tally, with_gaps
 from backtrail.operators.skew import Lookup
 from backtrail.params import LookbackParams
-from backtrail.session import materialize
 
 
 def timeline_slots(interval_ms: Column | int, last_bucket: Column | int) -> Column:
@@ -195,8 +194,8 @@ def unreported_users(lookback: Lookback) -> DataFrame:
 
 def preview(lookback: Lookback, users: int = 100) -> DataFrame:
     """Counts and weights of the ``users`` smallest user ids, without analysing the others."""
-    chosen = materialize(lookback.events.select("user_id").distinct().sort("user_id").limit(users))
-    their_events = Lookup(chosen).join_to(lookback.events, "left_semi")
+    first = lookback.events.select("user_id").distinct().sort("user_id").head(users)
+    their_events = lookback.events.where(F.col("user_id").isin([row.user_id for row in first]))
     return counts_and_weights(Lookback(their_events, lookback.params))
 
 

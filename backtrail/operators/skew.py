@@ -1,4 +1,4 @@
-"""Joins and row multiplication that stay balanced when one key holds much of a table.
+"""Joins and other steps that stay balanced when one key holds much of a table.
 
 A heavy key's rows are divided into *slices* that different tasks work on. Samples drawn here only
 decide how many slices a key gets. Every row is processed, and no result depends on the sample.
@@ -6,12 +6,13 @@ decide how many slices a key gets. Every row is processed, and no result depends
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.session import broadcast_bytes, shuffle_partitions, slice_rows
+from backtrail.session import allows_broadcasts, broadcast_bytes, shuffle_partitions, slice_rows
 
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 16
@@ -46,23 +47,23 @@ class Lookup:
 
     The table is measured once, so it should be stored or materialised. A small one is broadcast
     and the large side is not shuffled at all. Otherwise both are shuffled, and each heavy key is
-    salted in proportion to its rows. The salt is a hash of the row, so that a retried task repeats
-    it; a heap of identical rows is left to Spark's adaptive skew join, which splits it by origin.
+    salted in proportion to its rows. The salt comes from the row's input partition. Unlike a hash
+    of the row it divides identical rows too, and unlike a random number a retried task repeats it.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str] = ("user_id",)) -> None:
         self.table = table
         self.on = list(on)
-        size, limit = measured_bytes(table), broadcast_bytes(table.sparkSession)
-        self._fits_everywhere = size < limit
-        self._fits_by_partition = size < limit * shuffle_partitions(table.sparkSession)
+        spark, size = table.sparkSession, measured_bytes(table)
+        self._fits_everywhere = size < broadcast_bytes(spark) and allows_broadcasts(spark)
+        self._fits_by_partition = size < broadcast_bytes(spark) * shuffle_partitions(spark)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table; ``how`` is inner, left, left_semi or left_anti."""
         if self._fits_everywhere:
             return rows.join(F.broadcast(self.table), self.on, how)
         heavy_keys = self._heavy_keys(rows)
-        salt = F.pmod(F.hash(*rows.columns), F.coalesce("slices", F.lit(1)))
+        salt = F.spark_partition_id() % F.coalesce("slices", F.lit(1))
         salted = rows.join(F.broadcast(heavy_keys), self.on, "left").select(
             *rows.columns, salt.alias("slice_no")
         )
@@ -107,3 +108,14 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
         .withColumn("copy_no", F.explode(F.sequence("run_start", run_end)))
         .select(*rows.columns)
     )
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Remove repeats inside each batch of a task, ahead of a shuffle that has no partial step."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -100,7 +100,7 @@ DEDUPLICATED_LOOKBACK_SQL = f"""WITH {USABLE},
 once AS (
     SELECT user_id, time_ms, event_type, count(*) AS raw_rows,
            row_number() OVER (PARTITION BY user_id ORDER BY time_ms, min(event_id), event_type, ts,
-                                                            sha256(extra) NULLS FIRST) AS row_no
+                                                            extra NULLS FIRST) AS row_no
     FROM usable GROUP BY user_id, ts, time_ms, event_type, extra),
 seen AS (
     SELECT *, max(row_no) FILTER ({IS_DECISION}) OVER (PARTITION BY user_id) AS anchor_no,

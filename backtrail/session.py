@@ -61,12 +61,14 @@ def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """Size below which a measured table is broadcast; 0 if the session has broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
+    """Size below which a measured table, or one partition of it, may be held in memory."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def slice_rows(spark: SparkSession) -> int:
     """Number of rows beyond which one user's history is spread over several tasks."""
     return int(spark.conf.get(SLICE_ROWS, "50000"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from backtrail.operators.quality import payload_digest
+from backtrail.operators.skew import drop_nearby_copies
 from backtrail.sinks.parts import PartedTable
 from backtrail.sources.lines import EVENT_FIELDS, good_lines, parse_lines, rejected_lines
 from backtrail.sources.tables import is_usable
@@ -33,14 +34,22 @@ def ingest_lines(lines: DataFrame, output_dir: str, time_zone: str = "UTC") -> S
 def drop_resends(feed: DataFrame, output_dir: str) -> StreamJob:
     """Append each on-time event once, whatever its id; keep the other rows in ``off_time``.
 
-    An event is remembered until no on-time copy of it can arrive any more.
+    An event is remembered until no on-time copy of it can arrive any more. A storm of resends is
+    thinned out where it is read, so that it does not all meet in the task that remembers the event.
     """
     usable = feed.where(is_usable())
     distinct = (
-        usable.where(is_on_time())
-        .select(*EVENT_FIELDS, payload_digest())
+        drop_nearby_copies(usable.where(is_on_time()).select(*EVENT_FIELDS))
+        .withColumn("payload", _short_payload())
         .withWatermark("ts", WATERMARK_DELAY)
         .dropDuplicates(["user_id", "ts", "event_type", "payload"])
         .drop("payload")
     )
     return appending(distinct, output_dir, off_time=usable.where(~is_on_time()))
+
+
+def _short_payload() -> Column:
+    """``extra``, or its digest if that is no longer, which keeps long payloads out of the state."""
+    digest_length = 64
+    is_short = F.octet_length("extra") < digest_length
+    return F.when(is_short, F.col("extra")).otherwise(F.sha2("extra", 256))

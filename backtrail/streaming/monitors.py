@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.time import period_no
 from backtrail.operators.lookback import of_type
 from backtrail.params import CHURN, DEFAULT_PARAMS, TROUBLE_TYPES
+from backtrail.sinks.files import pin_settings
 from backtrail.streaming.feeds import on_time_events
 from backtrail.streaming.job import StreamJob, appending, upserting
 
@@ -57,14 +58,20 @@ def pair_churns_with_trouble(
     output_dir: str,
     horizon_ms: int = DEFAULT_PARAMS.horizon_ms,
     trouble_types: Sequence[str] = TROUBLE_TYPES,
+    salts: int = 8,
 ) -> StreamJob:
     """Append each churn with every trouble row in its horizon, whichever of them arrives first.
 
-    The join key holds a period as long as the horizon. That spreads a busy user's state, and a new
-    row is compared only with the rows of two periods.
+    The join key holds a period as long as the horizon, so a new row is compared only with the rows
+    of two periods. It also holds a salt that deals one user's trouble to ``salts`` tasks, each of
+    which sees all of the much rarer churns. Neither setting may change when the job resumes.
     """
+    pin_settings(feed.sparkSession, output_dir, {"horizon_ms": horizon_ms, "salts": salts})
     period = period_no(F.col("time_ms"), horizon_ms)
-    troubles = on_time_events(feed.where(of_type(trouble_types))).withColumn("period", period)
+    salt = F.pmod(F.hash("event_id", F.spark_partition_id()), F.lit(salts))
+    troubles = on_time_events(feed.where(of_type(trouble_types))).withColumns(
+        {"period": period, "salt": salt}
+    )
     churns = on_time_events(feed.where(of_type([CHURN]))).select(
         "user_id",
         F.explode(F.array(period, period - 1)).alias("period"),
@@ -76,7 +83,8 @@ def pair_churns_with_trouble(
         f"event_time <= churn_time AND event_time > churn_time - INTERVAL {horizon_ms} MILLISECONDS"
     )
     pairs = (
-        churns.join(troubles, ["user_id", "period"])
+        churns.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .join(troubles, ["user_id", "period", "salt"])
         .where(in_horizon)
         .withColumn("gap_ms", F.col("churn_ms") - F.col("time_ms"))
         .select("user_id", "churn_event_id", "churn_ms", "event_id", "event_type", "gap_ms")

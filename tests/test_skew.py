@@ -15,7 +15,7 @@ from backtrail.operators.ordering import EVENT_ORDER, Histories
 from backtrail.operators.skew import Lookup
 from backtrail.queries.decisions import EVERY_DECISION_LOOKBACK_SQL
 from backtrail.queries.signals import FREQUENT_PRECURSOR_SEQUENCES_SQL
-from backtrail.session import slice_rows
+from backtrail.session import changed_settings, slice_rows
 from tests.build import EVENT_SCHEMA, arrow_table, make_events
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -73,6 +73,20 @@ def test_salted_join_equals_plain_join(spark, as_if_huge, how):
     assert_same_rows(joined, rows.join(table, "user_id", how).select(*joined.columns))
 
 
+def test_salted_join_divides_even_identical_rows(spark, as_if_huge):
+    copies = spark.range(4000, numPartitions=40).select(F.lit("heavy").alias("user_id"))
+    table = spark.createDataFrame([("heavy", 1)], "user_id string, value int")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = Lookup(table).join_to(copies).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(rows for _, rows in per_task) == 4000 and max(rows for _, rows in per_task) <= 1000
+
+
+def test_a_storm_of_copies_is_thinned_out_without_losing_a_row(spark):
+    note = F.when(F.col("id") % 3 == 0, "").when(F.col("id") == 7, "once")
+    thinned = skew.drop_nearby_copies(spark.range(3000, numPartitions=1).select(note.alias("note")))
+    assert_same_rows(thinned, [("",), (None,), ("once",)])
+
+
 def test_sample_stays_bounded_on_any_table(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 5)
     assert skew.slice_sample(spark.range(100_000)).count() == 5 * skew.SAMPLES_PER_SLICE
