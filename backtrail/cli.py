@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -82,13 +83,12 @@ def build_parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, input="event table", output="folder of snapshots")
     backfill.add_argument("--redo", type=_month, metavar="YYYY-MM", help="replace only this month")
 
-    for analysis in (text, table, update, backfill):
-        _add_settings(analysis)
-
     stream = command("stream", _stream, input="folder where files land", output="the job's folder")
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
     stream.add_argument("--every", help="keep running, for example every '1 minute'")
 
+    for analysis in (text, table, update, backfill, stream):
+        _add_settings(analysis)
     for upkeep in (merge, update, backfill, stream):
         upkeep.add_argument("--export", help="also write the current rows as a plain table here")
 
@@ -193,6 +193,10 @@ def _backfill(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job. Without --every it stops once it has caught up."""
     read, build = STREAM_JOBS[args.job]
+    if (params := _params(args)) != DEFAULT_PARAMS:
+        if args.job not in ("anchors", "lookback"):
+            raise ValueError(f"the {args.job} job takes no look-back settings")
+        build = partial(build, params=params)
     job = build(read(build_session(), args.input), args.output)
     if args.every:
         job.run_forever(args.every)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,8 +115,7 @@ def _score_held_out(
     grouped = examples.withColumn("group", F.col("grid_no") * folds + F.col("fold"))
     fitted = fit_regressions(grouped, regressions, width, standardize=True, tolerance=0.01)
     one_row_per_case = examples.sparkSession.createDataFrame(
-        [(*case, weights) for case, weights in zip(cases, fitted)],
-        "grid_no int, penalty double, fold bigint, weights array<double>",
+        pa.table([*zip(*cases), fitted], names=["grid_no", "penalty", "fold", "weights"])
     )
     log_odds = dot(F.array_append("features", 1.0), F.col("weights"))
     return examples.join(F.broadcast(one_row_per_case), ["grid_no", "fold"]).withColumn(

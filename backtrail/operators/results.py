@@ -54,21 +54,25 @@ def tally_slots(users: DataFrame, events: DataFrame, params: LookbackParams) ->
     )
 
 
-def results_of_users(users: DataFrame, events: DataFrame, params: LookbackParams) -> DataFrame:
-    """:func:`full_results` of the given ``users``; see :func:`tally_slots`."""
+def sparse_results(users: DataFrame, events: DataFrame, params: LookbackParams) -> DataFrame:
+    """The results of ``users`` in a form that is small to store: timelines without their zeros."""
     entries = collect_entries(F.col("slot"), F.col("cnt"))
     return (
         tally_slots(users, events, params)
         .groupBy("user_id", "event_type", "cohort", "anchor_ms", "slots")
         .agg(F.sum("cnt").alias("cnt"), F.sum("weight").alias("weight"), entries.alias("entries"))
-        .withColumn("counts", densify(F.col("entries"), F.col("slots"), F.lit(0).cast("long")))
-        .drop("entries", "slots")
     )
 
 
+def fill_timelines(sparse: DataFrame) -> DataFrame:
+    """Turn the timelines of :func:`sparse_results` into zero-filled ``counts``."""
+    counts = densify(F.col("entries"), F.col("slots"), F.lit(0).cast("long"))
+    return sparse.withColumn("counts", counts).drop("entries", "slots")
+
+
 def full_results(lookback: Lookback) -> DataFrame:
     """Count, weight and timeline (``counts``) in one row, with ``cohort`` and ``anchor_ms``."""
-    return results_of_users(lookback.users, lookback.events, lookback.params)
+    return fill_timelines(sparse_results(lookback.users, lookback.events, lookback.params))
 
 
 def timelines(lookback: Lookback) -> DataFrame:

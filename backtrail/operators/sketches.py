@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from backtrail.functions.time import WEEK_MS, utc_date, whole_units
 from backtrail.operators.lookback import Lookback
-from backtrail.session import materialize
 
 GAP_QUANTILES = {"p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9}
 ACTIVE_WINDOW_DAYS = {"day_users": 1, "week_users": 7, "month_users": 30}
@@ -21,7 +18,9 @@ ACTIVE_WINDOW_DAYS = {"day_users": 1, "week_users": 7, "month_users": 30}
 _REGISTER_BITS = 13
 # Quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 1000
-_HEAVY_USER_CHUNK_ROWS = 1_000_000
+# A frequent-items sketch of n entries is off by less than this many n-ths of all rows.
+_FREQUENCY_ERROR_FACTOR = 3
+_SKETCHES_PER_MERGE = 1000
 
 
 def _user_sketch() -> Column:
@@ -77,49 +76,27 @@ def active_users(
 def heavy_users(table: DataFrame, share: float = 0.001, error: float = 0.0004) -> DataFrame:
     """Every user with at least ``share`` of the rows, and none with less than ``share - error``.
 
-    One pass, without shuffling the long tail: each chunk of rows reports only the users who hold
-    more than ``error`` of it. A user's sum therefore falls short by at most ``error`` of all rows.
+    ``approx_rows`` is too high by at most ``error`` of all rows. Each task keeps one sketch of its
+    frequent users, so the long tail is never shuffled; the sketches are merged in two levels.
     """
     if not 0 < error < share <= 1:
         raise ValueError(f"need 0 < error < share <= 1, got error={error}, share={share}")
-    chunk_rows = _HEAVY_USER_CHUNK_ROWS
-
-    def summarize(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        """The chunk's frequent users, then its size under a null user."""
-        ids = pa.Table.from_batches(chunk)["user_id"]
-        users, rows = pc.value_counts(ids).flatten()
-        frequent = pc.greater(rows, error * len(ids))
-        return pa.record_batch(
-            {
-                "user_id": pa.concat_arrays([users.filter(frequent), pa.nulls(1, users.type)]),
-                "rows": pa.concat_arrays([rows.filter(frequent), pa.array([len(ids)])]),
-            }
+    most_users = math.ceil(1 / (share - error))
+    entries = max(math.ceil(_FREQUENCY_ERROR_FACTOR / error), most_users)
+    return (
+        table.where(F.col("user_id").isNotNull())
+        .select("user_id", whole_units(F.spark_partition_id(), _SKETCHES_PER_MERGE).alias("merge"))
+        .groupBy("merge")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(user_id, {entries})").alias("sketch"),
+            F.count("*").alias("total_rows"),
         )
-
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= chunk_rows:
-                yield summarize(chunk)
-                chunk, size = [], 0
-        if chunk:
-            yield summarize(chunk)
-
-    user = F.col("user_id")
-    schema = StructType(
-        [StructField("user_id", table.schema["user_id"].dataType), StructField("rows", LongType())]
-    )
-    sums = materialize(
-        table.select(user)
-        .where(user.isNotNull())
-        .mapInArrow(summarize_partition, schema)
-        .groupBy(user)
-        .agg(F.sum("rows").alias("approx_rows"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {entries})").alias("sketch"),
+            F.sum("total_rows").alias("total_rows"),
+        )
+        .where(F.col("total_rows") > 0)
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_users})")), "total_rows")
+        .toDF("user_id", "approx_rows", "total_rows")
+        .where(F.col("approx_rows") / F.col("total_rows") >= share)
     )
-    everyone = sums.where(user.isNull()).first()
-    total_rows = everyone.approx_rows if everyone else 0
-    return sums.where(
-        user.isNotNull() & (F.col("approx_rows") >= (share - error) * total_rows)
-    ).withColumn("total_rows", F.lit(total_rows).cast("long"))

@@ -127,8 +127,10 @@ def _free_paths(spark: SparkSession, output_dir: str, *folders: str) -> list[str
 
 
 def _computed_once(lookback: Lookback, partitions: int | None) -> DataFrame:
-    result = results.full_results(lookback)
-    return materialize(result if partitions is None else result.repartition(partitions, "user_id"))
+    sparse = results.sparse_results(lookback.users, lookback.events, lookback.params)
+    if partitions is not None:
+        sparse = sparse.repartition(partitions, "user_id")
+    return results.fill_timelines(materialize(sparse))
 
 
 def _report(summary: DataFrame) -> RunReport:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.time import DAY_MS, period_no
 from backtrail.operators.lookback import ANCHOR_COLUMNS, profile_users
 from backtrail.operators.ordering import EVENT_ORDER
-from backtrail.operators.results import results_of_users
+from backtrail.operators.results import fill_timelines, sparse_results
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.sinks.files import pin_settings
 from backtrail.sinks.parts import PartedTable, UpsertTable
@@ -63,12 +63,12 @@ class LiveLookback:
             "user_id", "first_ms", "anchor.anchor_ms", "anchor.cohort"
         )
         history = self._history.read().where(self._near_an_anchor(affected))
-        revised = results_of_users(affected, history, self.params)
+        revised = sparse_results(affected, history, self.params)
         self._results.upsert(revised, delivery_no, cleared=affected)
 
     def read(self) -> DataFrame:
         """``cohort``, ``anchor_ms``, ``cnt``, ``weight`` and ``counts`` per user and type."""
-        return self._results.read()
+        return fill_timelines(self._results.read())
 
     def _merged_users(self, delivery: DataFrame) -> DataFrame:
         """First time and anchor of the delivery's users, and the oldest time it brings for them."""

@@ -6,16 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.operators import activity, mixes
 from backtrail.plans.exports import export_history
-from backtrail.queries.common import (
-    IS_TROUBLE,
-    LOOKBACK,
-    NEWEST_FIRST,
-    POSITIONS,
-    USABLE,
-    stored_events,
-    stored_lookback,
-    stored_mixes,
-)
+from backtrail.queries.inputs import stored_events, stored_lookback, stored_mixes
+from backtrail.queries.sql_rules import IS_TROUBLE, LOOKBACK, NEWEST_FIRST, POSITIONS, USABLE
 from backtrail.session import scratch_path, shuffle_partitions
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.operators import cohorts, mixes
-from backtrail.queries.common import COHORTS, LOOKBACK, POSITIONS, stored_lookback, stored_mixes
+from backtrail.queries.inputs import stored_lookback, stored_mixes
+from backtrail.queries.sql_rules import COHORTS, LOOKBACK, POSITIONS
 from backtrail.sources.tables import read_table
 
 _DRAW = "((event_id::HUGEINT * 7919 % 100 + 100) % 100)::BIGINT"

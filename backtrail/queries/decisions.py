@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.operators import decisions, horizons
-from backtrail.queries.common import (
-    IS_DECISION,
-    LOOKBACK,
-    stored_events,
-    stored_lookback,
-    weight_sql,
-)
+from backtrail.queries.inputs import stored_events, stored_lookback
+from backtrail.queries.sql_rules import IS_DECISION, LOOKBACK, weight_sql
 
 _DECISIONS = f"""decisions AS (
     SELECT user_id, time_ms AS decision_ms, max(row_no) AS decision_row,

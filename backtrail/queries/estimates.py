@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.operators import sketches
-from backtrail.queries.common import stored_events, stored_lookback
+from backtrail.queries.inputs import stored_events, stored_lookback
 from backtrail.sources.tables import read_table
 
 

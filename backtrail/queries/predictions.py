@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backtrail.models import classifier, clusters, lookalikes, markov, next_event, outlook, tuning
 from backtrail.operators.mixes import mix_types
-from backtrail.queries.common import stored_events, stored_lookback, stored_mixes
+from backtrail.queries.inputs import stored_events, stored_lookback, stored_mixes
 from backtrail.session import scratch_path
 from backtrail.sources.tables import read_table, usable_events
 

@@ -11,14 +11,8 @@ from backtrail.operators.lookback import Lookback
 from backtrail.params import LookbackParams
 from backtrail.plans.analysis import analyze_table, read_table_output
 from backtrail.plans.sweep import run_sweep
-from backtrail.queries.common import (
-    IS_DECISION,
-    LOOKBACK,
-    lookback_sql,
-    stored_events,
-    stored_lookback,
-    weight_sql,
-)
+from backtrail.queries.inputs import stored_events, stored_lookback
+from backtrail.queries.sql_rules import IS_DECISION, LOOKBACK, lookback_sql, weight_sql
 from backtrail.session import scratch_path
 from backtrail.sinks.files import write_table
 from backtrail.sources.tables import read_table, usable_events

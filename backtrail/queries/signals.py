@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.operators import paths, patterns, signals
 from backtrail.operators.mixes import mix_types
-from backtrail.queries.common import COHORTS, IS_DECISION, LOOKBACK, stored_lookback, stored_mixes
+from backtrail.queries.inputs import stored_lookback, stored_mixes
+from backtrail.queries.sql_rules import COHORTS, IS_DECISION, LOOKBACK
 
 
 def top_users_per_type(spark: SparkSession, data_dir: str) -> DataFrame:

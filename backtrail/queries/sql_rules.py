@@ -1,4 +1,4 @@
-"""What all named queries share: their standard inputs, and the rules their SQL starts from.
+"""The rules of the analysis as SQL, from which the named queries' statements start.
 
 Each ``*_SQL`` constant states a query's result in DuckDB's dialect, as plainly as possible and
 without regard for scale. The tests compare the Spark jobs with these statements.
@@ -6,26 +6,6 @@ without regard for scale. The tests compare the Spark jobs with these statements
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from backtrail.operators.lookback import Lookback
-from backtrail.sources.mixes import TypeMix, load_mixes
-from backtrail.sources.tables import read_table, usable_events
-
-
-def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_events(read_table(spark, data_dir, "user_events"))
-
-
-def stored_lookback(spark: SparkSession, data_dir: str) -> Lookback:
-    """The stored events, seen from each user's latest ``Churn`` or ``Renew``."""
-    return Lookback(stored_events(spark, data_dir))
-
-
-def stored_mixes(spark: SparkSession, data_dir: str) -> list[TypeMix]:
-    return load_mixes(read_table(spark, data_dir, "type_mixes"))
-
-
 IS_DECISION = "event_type IN ('Churn', 'Renew')"
 IS_TROUBLE = "event_type IN ('Dropout', 'SlowLink', 'Complaint')"
 IS_USABLE = "user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL"

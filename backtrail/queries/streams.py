@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.time import utc_date
 from backtrail.operators.mixes import learn_evidence
-from backtrail.queries.common import (
+from backtrail.queries.inputs import stored_lookback, stored_mixes
+from backtrail.queries.sql_rules import (
     IS_DECISION,
     IS_TROUBLE,
     LOOKBACK,
     PARSED_LINES,
     floor_div_sql,
-    stored_lookback,
-    stored_mixes,
     usable_sql,
 )
 from backtrail.session import scratch_path

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backtrail.plans import ingest
 from backtrail.plans.analysis import analyze_text, read_text_output
 from backtrail.plans.exports import export_lines
-from backtrail.queries.common import PARSED_LINES, lookback_sql, parsed_lines_sql
+from backtrail.queries.sql_rules import PARSED_LINES, lookback_sql, parsed_lines_sql
 from backtrail.session import scratch_path
 from backtrail.sinks.files import write_lines
 from backtrail.sources.lines import good_lines, parse_lines, read_lines, recover_lines

@@ -8,13 +8,13 @@ from backtrail.operators import quality, versions
 from backtrail.plans.backfill import MonthlySnapshots
 from backtrail.plans.event_store import EventStore
 from backtrail.plans.incremental import LiveLookback
-from backtrail.queries.common import (
+from backtrail.queries.inputs import stored_events
+from backtrail.queries.sql_rules import (
     IS_DECISION,
     IS_USABLE,
     LOOKBACK,
     USABLE,
     lookback_sql,
-    stored_events,
     weight_sql,
 )
 from backtrail.session import scratch_path

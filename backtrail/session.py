@@ -15,21 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.backtrail.broadcastBytes"
 SLICE_ROWS = "spark.backtrail.sliceRows"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unlike Spark's default type, this one has statistics by which readers skip other times.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the users, so it is kept on disk instead of the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _CONCURRENT_JOBS = 8
 
@@ -39,9 +41,22 @@ Result = TypeVar("Result")
 def build_session(
     name: str = "backtrail", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended defaults. The library also runs on any other session."""
-    config = {**_SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=config).getOrCreate()
+    """Start a session with recommended settings. The library also runs on any other session.
+
+    SQL settings that the cluster, ``spark-submit`` or ``settings`` name are left as they are.
+    """
+    config = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=config).getOrCreate()
+    defaults = dict(_SQL_DEFAULTS)
+    if _is_single_machine(spark):
+        defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    for setting in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(setting, defaults[setting])
+    return spark
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
@@ -75,7 +90,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,7 +101,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="backtrail-")
     if context.getCheckpointDir() is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from backtrail.operators.lookback import as_anchor, of_type
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.plans.incremental import LiveLookback
+from backtrail.sinks.files import pin_settings
 from backtrail.sources.tables import usable_events
 from backtrail.streaming.job import StreamJob, per_batch, upserting
 
@@ -16,6 +17,7 @@ def track_anchors(
     feed: DataFrame, output_dir: str, params: LookbackParams = DEFAULT_PARAMS
 ) -> StreamJob:
     """Each user's latest decision. The state is one small row per deciding user."""
+    pin_settings(feed.sparkSession, output_dir, {"inflection_types": params.inflection_types})
     anchors = (
         usable_events(feed)
         .where(of_type(params.inflection_types))

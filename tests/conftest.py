@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from backtrail.operators.lookback import Lookback
-from backtrail.queries.common import stored_lookback
+from backtrail.queries.inputs import stored_lookback
 from backtrail.session import CHECKPOINT_DIR, changed_settings
 from tests.build import AS_IF_HUGE
 from tests.odd_tables import write_odd_tables

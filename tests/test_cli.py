@@ -77,6 +77,7 @@ def test_queries_are_listed_and_run_by_name(run, odd_dir):
     [
         (["query", "nonsense"], "no query named"),
         (["table", "--interval-seconds", "0", "input"], "must be above 0"),
+        (["stream", "--job", "dedup", "--interval-count", "1", "input"], "takes no look-back"),
         (["table", "no-such-input"], "does not exist"),
     ],
 )

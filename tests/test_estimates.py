@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from backtrail.operators import sketches
 from backtrail.queries import estimates
-from backtrail.queries.common import LOOKBACK, USABLE
-from backtrail.session import changed_settings
+from backtrail.queries.sql_rules import LOOKBACK, USABLE
 from tests.compare import rows_of, run_sql
 
 
@@ -82,14 +81,13 @@ def test_heavy_users(spark, data_dir):
     assert_heavy_users(estimates.approx_heavy_users(spark, data_dir), users)
 
 
-def test_heavy_user_who_is_light_in_most_chunks(spark, monkeypatch):
-    monkeypatch.setattr(sketches, "_HEAVY_USER_CHUNK_ROWS", 5000)
+def test_heavy_user_on_the_threshold_who_is_light_in_most_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 2)
     no = F.col("id")
-    user = F.when((no % 2500 == 0) | (no <= 60), "").when(no % 2500 == 1, "light")
-    users = spark.range(100_000, numPartitions=2).select(
+    user = F.when((no % 25_000 == 0) | (no <= 960), "").when(no % 2500 == 1, "light")
+    users = spark.range(1_000_000, numPartitions=8).select(
         user.otherwise(no.cast("string")).alias("user_id")
     )
-    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
-        reported = rows_of(sketches.heavy_users(users))
+    reported = rows_of(sketches.heavy_users(users))
     assert [row[0] for row in reported] == [""]
     assert_heavy_users(reported, users)

@@ -15,7 +15,7 @@ from backtrail.models.evaluation import score_quality
 from backtrail.models.newton import Regression, fit_regressions
 from backtrail.models.scorer import with_vectors
 from backtrail.queries import cohorts, predictions
-from backtrail.queries.common import LOOKBACK
+from backtrail.queries.sql_rules import LOOKBACK
 from backtrail.sources.mixes import TypeMix
 from tests.build import make_events
 from tests.compare import assert_same_rows, rows_of, run_sql

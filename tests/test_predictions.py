@@ -10,7 +10,8 @@ import pytest
 from backtrail import Lookback, LookbackParams
 from backtrail.models import classifier, next_event, outlook, tuning
 from backtrail.queries import predictions
-from backtrail.queries.common import USABLE, stored_events
+from backtrail.queries.inputs import stored_events
+from backtrail.queries.sql_rules import USABLE
 from tests.build import epoch_ms, make_events, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from backtrail.queries import streams
 from backtrail.session import run_together
@@ -15,6 +17,7 @@ from backtrail.sinks.parts import PartedTable
 from backtrail.sources.tables import read_table
 from backtrail.streaming import ingest, monitors, sessions, users
 from backtrail.streaming.feeds import read_feed, read_line_feed
+from backtrail.streaming.job import appending, per_batch
 from backtrail.streaming.replay import replay_feed
 from tests.build import FEED_SCHEMA, arrow_table, epoch_ms, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -146,6 +149,27 @@ def test_scores_add_up_across_a_restart(spark, landing):
     assert job.deliver(event(0, "Dropout", delay=90 * DAY)) == [("u", 2, ms(9), 1.0)]
 
 
+def test_a_running_job_takes_new_files_and_stops_whole_when_a_part_fails(spark, tmp_path, out):
+    files, seen = tmp_path / "landing", []
+    files.mkdir()
+    (files / "a.txt").write_text("first")
+
+    def land_more_then_fail(batch, batch_no):
+        seen.append(batch.first().line)
+        if batch_no == 1:
+            raise RuntimeError("stopped on purpose")
+        (tmp_path / "b.txt").write_text("second")
+        (tmp_path / "b.txt").rename(files / "b.txt")
+
+    lines = read_line_feed(spark, str(files))
+    healthy = appending(lines, out)
+    faulty = per_batch(lines, f"{out}/faulty", land_more_then_fail, healthy.read)
+    job = replace(healthy, writers=[*healthy.writers, *faulty.writers])
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        job.run_forever("100 milliseconds")
+    assert seen == ["first", "second"] and spark.streams.active == []
+
+
 def test_watermarks_drop_no_on_time_row_however_the_feed_is_cut(spark, odd_dir):
     jobs = {
         monitors.count_types_hourly: streams.STREAM_TYPE_COUNTS_SQL,
