@@ -78,7 +78,8 @@ def fits_a_line() -> Column:
     """Whether a row's :func:`event_line` reads back with the same fields."""
     texts = F.concat("user_id", "event_type", "extra")
     year = F.year(utc_date(F.unix_millis("ts")))
-    fits = ~texts.rlike(r"[,\r\n]") & (F.col("extra") != "") & year.between(1, 9999)
+    has_separator = texts.contains(",") | texts.contains("\r") | texts.contains("\n")
+    fits = ~has_separator & (F.col("extra") != "") & year.between(1, 9999)
     return F.coalesce(fits, F.lit(False))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.time import DAY_MS, whole_units
 from backtrail.models.evaluation import publish_report, score_quality
 from backtrail.models.features import current_users_at
-from backtrail.models.scorer import ChurnScorer, with_vectors
+from backtrail.models.scorer import FIT_TOLERANCE, ChurnScorer, with_vectors
 from backtrail.session import materialize
 from backtrail.sinks.files import require_absent, write_table
 
@@ -110,6 +110,10 @@ def _with_lifetimes(rows: DataFrame, training: DataFrame) -> DataFrame:
         mean_days = F.lit(days_lived / (churns + 0.5) if days_lived else None).cast("double")
         return rows.withColumns({"scale_days": mean_days, "shape": F.lit(1.0)})
     model = AFTSurvivalRegression(
-        featuresCol="vector", labelCol="days", censorCol="observed", predictionCol="scale_days"
+        featuresCol="vector",
+        labelCol="days",
+        censorCol="observed",
+        predictionCol="scale_days",
+        tol=FIT_TOLERANCE,
     ).fit(with_vectors(training))
     return model.transform(with_vectors(rows)).withColumn("shape", F.lit(1 / model.scale))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from backtrail.sinks.files import exists, read_json, require_absent, write_json
 
 DEFAULT_PENALTY = 0.02
+# Each step of a fit is a pass over the users, and further digits barely move a prediction.
+FIT_TOLERANCE = 1e-4
 
 
 def with_vectors(rows: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ class ChurnScorer:
         has_both_labels = examples.agg(F.min("label") < F.max("label")).first()[0]
         if not has_both_labels:
             return cls(settings, None)
-        estimator = LogisticRegression(featuresCol="vector", regParam=penalty, tol=1e-4)
+        estimator = LogisticRegression(featuresCol="vector", regParam=penalty, tol=FIT_TOLERANCE)
         return cls(settings, estimator.fit(with_vectors(examples)))
 
     @classmethod

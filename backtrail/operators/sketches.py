@@ -91,11 +91,12 @@ def heavy_users(table: DataFrame, share: float = 0.001, error: float = 0.0004) -
             F.expr(f"approx_top_k_accumulate(user_id, {entries})").alias("sketch"),
             F.count("*").alias("total_rows"),
         )
+        # Without a group, Spark would combine no sketches in an empty partition, and fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {entries})").alias("sketch"),
             F.sum("total_rows").alias("total_rows"),
         )
-        .where(F.col("total_rows") > 0)
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_users})")), "total_rows")
         .toDF("user_id", "approx_rows", "total_rows")
         .where(F.col("approx_rows") / F.col("total_rows") >= share)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from backtrail.functions.time import utc_date
 from backtrail.operators.versions import counts_by_version
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
-from backtrail.session import materialize
-from backtrail.sinks.files import pin_settings
+from backtrail.session import scratch_path
+from backtrail.sinks.files import pin_settings, write_table
 from backtrail.sinks.parts import PartedTable
 from backtrail.sources.tables import usable_events
 
@@ -52,7 +52,11 @@ class MonthlySnapshots:
         events = usable_events(
             feed.where(F.col("received_at") < end), keep=[_received_month().alias("known_from")]
         )
-        snapshots = materialize(counts_by_version(events, months, self.params))
+        snapshots = write_table(
+            counts_by_version(events, months, self.params),
+            scratch_path(feed.sparkSession, "months"),
+            partition_by=("version",),
+        )
         for month in months:
             self._table.replace(month, snapshots.where(F.col("version") == month).select(*_COLUMNS))
 

@@ -117,7 +117,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor does not lose them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Without adaptive execution Spark cannot join a
+    # checkpoint to the table whose columns it shares.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

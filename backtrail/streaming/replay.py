@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from backtrail.session import run_together, scratch_path
 from backtrail.sinks.files import publish
@@ -15,6 +15,9 @@ from backtrail.streaming.job import StreamJob
 
 JobBuilder = Callable[[DataFrame, str], StreamJob]
 
+# Small row groups let several tasks share one landed file.
+_ROW_GROUP_BYTES = 2 * 1024**2
+
 
 def replay_feed(
     table: DataFrame, build: JobBuilder, deliveries: int = DEFAULT_DELIVERIES
@@ -23,34 +26,36 @@ def replay_feed(
 
     The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
     """
-    parts = split_deliveries(table, "received_at", deliveries)
-    stream_of = partial(read_feed, table.sparkSession, schema=table.schema)
-    return _replay(parts, "parquet", stream_of, build)
+    writers = [
+        delivery.write.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES)
+        for delivery in split_deliveries(table, "received_at", deliveries)
+    ]
+    return _replay(table.sparkSession, writers, partial(read_feed, schema=table.schema), build)
 
 
 def replay_lines(
     archive: DataFrame, build: JobBuilder, deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:
     """Like :func:`replay_feed` for an archive of ``line_id`` and ``line``, landed as text files."""
-    parts = [part.select("line") for part in split_deliveries(archive, "line_id", deliveries)]
-    return _replay(parts, "text", partial(read_line_feed, archive.sparkSession), build)
+    writers = [
+        delivery.select("line").write.format("text")
+        for delivery in split_deliveries(archive, "line_id", deliveries)
+    ]
+    return _replay(archive.sparkSession, writers, read_line_feed, build)
 
 
 def _replay(
-    deliveries: Sequence[DataFrame],
-    file_format: str,
-    stream_of: Callable[[str], DataFrame],
+    spark: SparkSession,
+    deliveries: Sequence[DataFrameWriter],
+    read: Callable[[SparkSession, str], DataFrame],
     build: JobBuilder,
 ) -> DataFrame:
-    spark = deliveries[0].sparkSession
     work_dir = scratch_path(spark, "replay")
-    drafts = {f"{work_dir}/drafts/{no}": rows for no, rows in enumerate(deliveries)}
-    run_together(
-        spark, [partial(rows.write.save, draft, file_format) for draft, rows in drafts.items()]
-    )
+    drafts = {f"{work_dir}/drafts/{no}": writer for no, writer in enumerate(deliveries)}
+    run_together(spark, [partial(writer.save, draft) for draft, writer in drafts.items()])
     job = None
     for no, draft in enumerate(drafts):
         publish(spark, draft, f"{work_dir}/landing/{no}")
-        job = job or build(stream_of(f"{work_dir}/landing"), f"{work_dir}/output")
+        job = job or build(read(spark, f"{work_dir}/landing"), f"{work_dir}/output")
         job.catch_up()
     return job.read()

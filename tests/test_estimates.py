@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from backtrail.operators import sketches
 from backtrail.queries import estimates
 from backtrail.queries.sql_rules import LOOKBACK, USABLE
+from backtrail.session import changed_settings
 from tests.compare import rows_of, run_sql
 
 
@@ -91,3 +92,11 @@ def test_heavy_user_on_the_threshold_who_is_light_in_most_tasks(spark, monkeypat
     reported = rows_of(sketches.heavy_users(users))
     assert [row[0] for row in reported] == [""]
     assert_heavy_users(reported, users)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("ids", [[None], [None, "u", "u"]])
+def test_heavy_users_when_most_partitions_have_none(spark, adaptive, ids):
+    users = spark.createDataFrame(zip(ids), "user_id string")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        assert_heavy_users(sketches.heavy_users(users), users)

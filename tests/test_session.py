@@ -8,6 +8,7 @@ from backtrail.session import (
     CHECKPOINT_DIR,
     SLICE_ROWS,
     changed_settings,
+    materialize,
     run_together,
     scratch_path,
     shared_folder,
@@ -32,6 +33,13 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(cluster_session(master, {}))
 
 
+def test_a_checkpoint_joins_its_source_without_adaptive_execution(spark, odd_lookback):
+    events = odd_lookback.events
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_user = materialize(events.groupBy("user_id").count())
+        assert events.join(per_user, "user_id").count() == events.count()
+
+
 def test_settings_are_restored_after_an_error(spark):
     with pytest.raises(KeyError), changed_settings(spark, {SLICE_ROWS: "1"}):
         raise KeyError
