@@ -59,8 +59,8 @@ def look_back_from_each(
 
 
 def _sums_by_join(events: DataFrame, decisions: DataFrame, params: LookbackParams) -> DataFrame:
-    pairs = with_gaps(Lookup(decisions, on=_PERIOD).join_to(events), params.horizon_ms)
-    return pairs.select(
+    pairs = Lookup(decisions, on=_PERIOD).join_to(events, few_match=True)
+    return with_gaps(pairs, params.horizon_ms).select(
         "user_id",
         "event_type",
         "anchor_ms",
@@ -81,7 +81,7 @@ def _sums_by_running_totals(
     )
     per_type = (
         Lookup(per_period.select(*_PERIOD), on=_PERIOD)
-        .join_to(events, "left_semi")
+        .join_to(events, "left_semi", few_match=True)
         .groupBy(*_PERIOD, "event_type", "time_ms")
         .count()
         .repartition(shuffle_partitions(events.sparkSession), *_PERIOD)

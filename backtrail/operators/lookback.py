@@ -17,9 +17,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.time import whole_units
+from backtrail.functions.time import period_no, whole_units
 from backtrail.functions.weights import WeightFormula, age_weight
 from backtrail.operators.ordering import EVENT_ORDER, Histories
+from backtrail.operators.sieve import sieve
 from backtrail.operators.skew import Lookup, repeat_rows
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.session import materialize
@@ -84,6 +85,20 @@ def with_gaps(pairs: DataFrame, horizon_ms: int | None = None) -> DataFrame:
     return pairs.withColumn("gap_ms", F.col("anchor_ms") - F.col("time_ms")).where(in_reach)
 
 
+def pair_with_anchors(events: DataFrame, anchors: Lookup, horizon_ms: int | None) -> DataFrame:
+    """Join events to their users' anchors and apply :func:`with_gaps`.
+
+    If that takes a shuffle, most events are left behind first: a horizon touches only two periods
+    of its own length, so events of a user's other periods cannot count.
+    """
+    if horizon_ms and not anchors.is_broadcast:
+        last = period_no(F.col("anchor_ms"), horizon_ms)
+        touched = anchors.table.select("user_id", F.explode(F.array(last, last - 1)))
+        key = ["user_id", period_no(F.col("time_ms"), horizon_ms)]
+        events = sieve(events, key, touched, 2 * anchors.row_count)
+    return with_gaps(anchors.join_to(events), horizon_ms)
+
+
 def tally(pairs: DataFrame, by: Sequence[Column | str], **weights: WeightFormula) -> DataFrame:
     """Count (``cnt``) and weigh events per user, cohort, type and ``by``, without the anchor.
 
@@ -161,28 +176,29 @@ class Lookback:
 
     def tally(self, *by: Column | str, **weights: WeightFormula) -> DataFrame:
         """:func:`tally` of the counted rows."""
-        pairs = self.with_anchor(self.events.drop("event_id"))
-        return tally(with_gaps(pairs, self.params.horizon_ms), by, **weights)
+        return tally(self._pairs(self.events, self.params.horizon_ms), by, **weights)
 
     def rows(self, horizon_ms: int | None = None) -> DataFrame:
         """The look-back rows with ``ANCHOR_COLUMNS`` and ``gap_ms``, however old by default."""
-        return _look_back(self.with_anchor(self._events_and_spare_copies()), horizon_ms)
+        return _without_anchor(self._pairs(self._events_and_spare_copies(), horizon_ms))
 
     def rows_of(self, types: Sequence[str], horizon_ms: int | None = None) -> DataFrame:
         """Those :meth:`rows` that have one of ``types``."""
         if set(types) & set(self.params.inflection_types):
             return self.rows(horizon_ms).where(of_type(types))
-        return with_gaps(self.with_anchor(self.events.where(of_type(types))), horizon_ms)
+        return self._pairs(self.events.where(of_type(types)), horizon_ms)
 
     def activity(self, horizon_ms: int | None = None) -> DataFrame:
         """Those :meth:`rows` that are no decisions."""
-        others = self.events.where(~of_type(self.params.inflection_types))
-        return with_gaps(self.with_anchor(others), horizon_ms)
+        return self._pairs(self.events.where(~of_type(self.params.inflection_types)), horizon_ms)
 
     def histories(self) -> Histories:
         """All :meth:`rows`, ready for window functions. Join and windows share one shuffle."""
         sliced = Histories.of(self._events_and_spare_copies(), spread_like=self.events)
-        return sliced.join(self._anchor_lookup).transform(_look_back)
+        return sliced.join(self._anchor_lookup).transform(with_gaps).transform(_without_anchor)
+
+    def _pairs(self, events: DataFrame, horizon_ms: int | None) -> DataFrame:
+        return pair_with_anchors(events, self._anchor_lookup, horizon_ms)
 
     def _events_and_spare_copies(self) -> DataFrame:
         """No filter can tell an anchor from its copies, so the copies are added again, marked."""
@@ -193,10 +209,10 @@ class Lookback:
         )
 
 
-def _look_back(pairs: DataFrame, horizon_ms: int | None = None) -> DataFrame:
+def _without_anchor(pairs: DataFrame) -> DataFrame:
     equals_anchor = (
         (F.col("time_ms") == F.col("anchor_ms"))
         & (F.col("event_type") == F.col("cohort"))
         & F.col("event_id").eqNullSafe(F.col("anchor_event_id"))
     )
-    return with_gaps(pairs.where(F.col("is_spare") | ~equals_anchor), horizon_ms).drop("is_spare")
+    return pairs.where(F.col("is_spare") | ~equals_anchor).drop("is_spare")

@@ -14,6 +14,7 @@ from backtrail.operators.lookback import Lookback, of_type
 from backtrail.params import CHURN, RENEW
 from backtrail.sources.mixes import TypeMix
 
+# An event's draw is its id times the multiplier, modulo the number of draws.
 DRAWS = 100
 DRAW_MULTIPLIER = 7919
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.time import DAY_MS, utc_date
 from backtrail.functions.weights import age_weight
-from backtrail.operators.lookback import as_anchor, of_type, with_gaps
+from backtrail.operators.lookback import as_anchor, of_type, pair_with_anchors
 from backtrail.operators.skew import Lookup
 from backtrail.params import DECISION_TYPES, DEFAULT_PARAMS, LookbackParams
 from backtrail.session import materialize
@@ -85,9 +85,8 @@ def counts_without_resends(feed: DataFrame, params: LookbackParams = DEFAULT_PAR
         & (F.col("event_type") == F.col("cohort"))
         & F.col("extra").eqNullSafe(F.col("anchor_extra"))
     )
-    pairs = Lookup(materialize(anchors)).join_to(events)
     return (
-        with_gaps(pairs, params.horizon_ms)
+        pair_with_anchors(events, Lookup(materialize(anchors)), params.horizon_ms)
         .where(~is_anchor)
         .groupBy("user_id", "event_type", "gap_ms", *identity)
         .count()

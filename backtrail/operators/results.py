@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from backtrail.functions.series import collect_entries, densify
 from backtrail.functions.time import whole_units
 from backtrail.functions.weights import WeightFormula, age_weight
-from backtrail.operators.lookback import Lookback, bucket_no, tally, with_gaps
+from backtrail.operators.lookback import Lookback, bucket_no, pair_with_anchors, tally
 from backtrail.operators.skew import Lookup
 from backtrail.params import LookbackParams
 
@@ -44,11 +44,9 @@ def tally_slots(users: DataFrame, events: DataFrame, params: LookbackParams) ->
     """
     slots = timeline_slots(params.interval_ms, params.last_bucket).alias("slots")
     anchored = users.where(F.col("cohort").isNotNull())
-    pairs = Lookup(anchored.select("user_id", "anchor_ms", "cohort", slots)).join_to(
-        events.select("user_id", "time_ms", "event_type")
-    )
+    anchors = Lookup(anchored.select("user_id", "anchor_ms", "cohort", slots))
     return tally(
-        with_gaps(pairs, params.horizon_ms),
+        pair_with_anchors(events, anchors, params.horizon_ms),
         ["anchor_ms", "slots", (bucket_no(params.interval_ms) + 1).alias("slot")],
         weight=age_weight(params.aging_unit_ms),
     )

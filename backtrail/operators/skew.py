@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backtrail.operators.sieve import sieve
 from backtrail.session import allows_broadcasts, broadcast_bytes, shuffle_partitions, slice_rows
 
 MAX_SLICES = 100_000
@@ -36,10 +37,11 @@ def slice_sample(rows: DataFrame) -> DataFrame:
     return drawn.groupBy("place").agg(F.min_by("row", "ticket").alias("row")).select("row.*")
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """A generous measure of a table's size in memory: its text form plus a word per column."""
+def measure(table: DataFrame) -> tuple[int, int]:
+    """A table's rows, and generously its bytes in memory: its text form plus a word per column."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    rows, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return rows, size or 0
 
 
 class Lookup:
@@ -54,14 +56,20 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str] = ("user_id",)) -> None:
         self.table = table
         self.on = list(on)
-        spark, size = table.sparkSession, measured_bytes(table)
-        self._fits_everywhere = size < broadcast_bytes(spark) and allows_broadcasts(spark)
+        self.row_count, size = measure(table)
+        spark = table.sparkSession
+        self.is_broadcast = size < broadcast_bytes(spark) and allows_broadcasts(spark)
         self._fits_by_partition = size < broadcast_bytes(spark) * shuffle_partitions(spark)
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined with the table; ``how`` is inner, left, left_semi or left_anti."""
-        if self._fits_everywhere:
+    def join_to(self, rows: DataFrame, how: str = "inner", *, few_match: bool = False) -> DataFrame:
+        """``rows`` joined with the table; ``how`` is inner, left, left_semi or left_anti.
+
+        With ``few_match``, rows that the join would drop are sieved out before any shuffle.
+        """
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
+        if few_match and how in ("inner", "left_semi"):
+            rows = sieve(rows, self.on, self.table.select(*self.on), self.row_count)
         heavy_keys = self._heavy_keys(rows)
         salt = F.spark_partition_id() % F.coalesce("slices", F.lit(1))
         salted = rows.join(F.broadcast(heavy_keys), self.on, "left").select(
@@ -73,7 +81,7 @@ class Lookup:
         self, rows: DataFrame, heavy_keys: DataFrame, how: str = "inner"
     ) -> DataFrame:
         """Join to rows that have a ``slice_no``, given the number of ``slices`` per heavy key."""
-        if self._fits_everywhere:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
         every_slice = F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)
         repeated = self.table.join(F.broadcast(heavy_keys), self.on, "left").select(

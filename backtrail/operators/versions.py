@@ -1,4 +1,4 @@
-"""The result as it was known at several points of the feed, from one pass over the events.
+"""The result as it was known at several points of the feed, in shared passes over the events.
 
 Events carry ``known_from``, an ordered value such as a month or a delivery number. Version ``v``
 sees the events with ``known_from <= v``.
@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.functions.weights import age_weight
-from backtrail.operators.lookback import as_anchor, of_type, tally, with_gaps
+from backtrail.operators.lookback import as_anchor, of_type, pair_with_anchors, tally
 from backtrail.operators.skew import Lookup
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.session import materialize
 
 
 def counts_by_version(
-    events: DataFrame, versions: Sequence, params: LookbackParams = DEFAULT_PARAMS
+    events: DataFrame,
+    versions: Sequence,
+    params: LookbackParams = DEFAULT_PARAMS,
+    only_users: DataFrame | None = None,
 ) -> DataFrame:
     """``cohort``, ``anchor_ms``, ``cnt`` and ``weight`` per ``version``, user and counted type."""
     known_from = F.col("known_from")
@@ -38,8 +41,10 @@ def counts_by_version(
         .where(F.col("anchor").isNotNull())
         .select("user_id", "version", "anchor.anchor_ms", "anchor.cohort")
     )
-    pairs = Lookup(materialize(anchors)).join_to(events.drop("event_id"))
-    visible = with_gaps(pairs.where(known_from <= F.col("version")), params.horizon_ms)
+    if only_users is not None:
+        anchors = anchors.join(only_users, "user_id", "left_semi")
+    pairs = pair_with_anchors(events, Lookup(materialize(anchors)), params.horizon_ms)
+    visible = pairs.where(known_from <= F.col("version"))
     return tally(visible, ["version", "anchor_ms"], weight=age_weight(params.aging_unit_ms))
 
 
@@ -50,12 +55,10 @@ def changed_results(
 
     Only the histories of users who occur in the delivery are analysed.
     """
-    touched = Lookup(materialize(delivered.select("user_id").distinct()))
+    touched = delivered.select("user_id").distinct()
     versions = {"old": 0, "new": 1}
-    events = (
-        touched.join_to(stored, "left_semi")
-        .withColumn("known_from", F.lit(versions["old"]))
-        .unionByName(delivered.withColumn("known_from", F.lit(versions["new"])))
+    events = stored.withColumn("known_from", F.lit(versions["old"])).unionByName(
+        delivered.withColumn("known_from", F.lit(versions["new"]))
     )
     sides = {
         f"{side}_{name}": F.max(F.when(F.col("version") == version, F.col(name)))
@@ -71,7 +74,7 @@ def changed_results(
         .when(differs, "update")
     )
     return (
-        counts_by_version(events, list(versions.values()), params)
+        counts_by_version(events, list(versions.values()), params, only_users=touched)
         .groupBy("user_id", "event_type")
         .agg(*[side.alias(name) for name, side in sides.items()])
         .select("user_id", "event_type", change_type.alias("change_type"), *sides)

@@ -45,9 +45,8 @@ class EventStore:
             return
         winners = materialize(winners)
         rank = F.struct(*_PRECEDENCE)
-        stored = Lookup(winners.select("event_id"), on=["event_id"]).join_to(
-            self.read(), "left_semi"
-        )
+        delivered_ids = Lookup(winners.select("event_id"), on=["event_id"])
+        stored = delivered_ids.join_to(self.read(), "left_semi", few_match=True)
         changes = materialize(
             winners.join(stored.select("event_id", rank.alias("stored")), "event_id", "left")
             .where(F.col("stored").isNull() | (rank > F.col("stored")))

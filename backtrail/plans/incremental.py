@@ -26,7 +26,7 @@ class LiveLookback:
 
     Three tables lie under ``path``. ``history`` keeps the events, because a late decision can bring
     any of them into a horizon. ``users`` keeps each user's first time and anchor, so that only the
-    horizons of affected users are read from the history. ``results`` is the output. A path stays
+    days on which affected users decided are read again. ``results`` is the output. A path stays
     tied to the ``params`` of its first delivery.
     """
 

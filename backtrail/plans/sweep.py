@@ -45,13 +45,13 @@ def results_per_run(events: DataFrame, valid_runs: DataFrame) -> DataFrame:
     run = ["run_id", "interval_ms", "last_bucket", "aging_unit_ms"]
     anchors = (
         Lookup(run_types, on=["event_type"])
-        .join_to(events)
+        .join_to(events, few_match=True)
         .groupBy("user_id", *run)
         .agg(F.max(as_anchor()).alias("anchor"))
         .select("user_id", *run, "anchor.anchor_ms", "anchor.cohort")
     )
     interval_ms, last_bucket = F.col("interval_ms"), F.col("last_bucket")
-    pairs = with_gaps(Lookup(materialize(anchors)).join_to(events.drop("event_id")))
+    pairs = with_gaps(Lookup(materialize(anchors)).join_to(events))
     counted = pairs.where(bucket_no(interval_ms) <= last_bucket)
     first_times = events.groupBy("user_id").agg(F.min("time_ms").alias("first_ms"))
     return (

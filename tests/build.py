@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from backtrail.session import BROADCAST_BYTES, SLICE_ROWS
 
-# Settings under which small inputs take the ways meant for large ones: salted joins instead of
-# broadcasts, and histories in slices.
-AS_IF_HUGE = {BROADCAST_BYTES: "0", SLICE_ROWS: "24"}
+# Settings under which small inputs take the ways meant for large ones: sieves and salted joins
+# instead of broadcast tables, and histories in slices.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_BYTES: "400",
+    SLICE_ROWS: "24",
+}
 
 INSTANT = pa.timestamp("us", "UTC")
 EVENT_SCHEMA = pa.schema(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from backtrail import Lookback, counts_and_weights, timelines
 from backtrail.operators import cohorts, paths, signals
 from backtrail.operators.lookback import find_anchors
-from backtrail.operators.skew import Lookup, measured_bytes
+from backtrail.operators.skew import Lookup, measure
 from backtrail.session import BROADCAST_BYTES, changed_settings
 
 
@@ -45,7 +45,7 @@ def test_main_results_read_three_columns_and_shuffle_only_sums(odd_lookback, pla
 
 def test_a_table_is_broadcast_only_below_the_limit(spark, plan_of):
     table = spark.range(1000).select(F.col("id").alias("user_id"), F.lit("x" * 100).alias("note"))
-    rows, size = spark.range(10).toDF("user_id"), measured_bytes(table)
+    rows, (_, size) = spark.range(10).toDF("user_id"), measure(table)
     assert size > 1000 * 100
     for limit, join in [
         (size + 1, "BroadcastHashJoin Inner"),

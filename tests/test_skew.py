@@ -12,10 +12,11 @@ from backtrail import LookbackParams
 from backtrail.operators import ordering, patterns, skew
 from backtrail.operators.horizons import look_back_from_each
 from backtrail.operators.ordering import EVENT_ORDER, Histories
+from backtrail.operators.sieve import sieve
 from backtrail.operators.skew import Lookup
 from backtrail.queries.decisions import EVERY_DECISION_LOOKBACK_SQL
 from backtrail.queries.signals import FREQUENT_PRECURSOR_SEQUENCES_SQL
-from backtrail.session import changed_settings, slice_rows
+from backtrail.session import BROADCAST_BYTES, changed_settings, slice_rows
 from tests.build import EVENT_SCHEMA, arrow_table, make_events
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -87,6 +88,20 @@ def test_a_storm_of_copies_is_thinned_out_without_losing_a_row(spark):
     assert_same_rows(thinned, [("",), (None,), ("once",)])
 
 
+@pytest.mark.parametrize(("limit", "most_strangers"), [(10**6, 0.03), (5000, 0.2), (2000, 1)])
+def test_sieve_keeps_every_match_and_few_strangers_within_its_size(spark, limit, most_strangers):
+    wanted, rows = spark.range(-50_000, 50_000, 10), spark.range(-50_000, 50_000)
+    with changed_settings(spark, {BROADCAST_BYTES: str(limit)}):
+        kept = sieve(rows, ["id"], wanted, 10_000)
+    assert kept.join(wanted, "id").count() == 10_000
+    assert kept.count() - 10_000 <= most_strangers * 90_000
+
+
+def test_sieve_loses_no_match_between_keys_of_different_types(spark):
+    wanted = spark.range(100).select(F.col("id").cast("int"))
+    assert sieve(spark.range(100), ["id"], wanted, 100).count() == 100
+
+
 def test_sample_stays_bounded_on_any_table(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SLICES", 5)
     assert skew.slice_sample(spark.range(100_000)).count() == 5 * skew.SAMPLES_PER_SLICE
