@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from backtrail.operators import results
 from backtrail.operators.lookback import Lookback
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.plans.ingest import stage_lines
-from backtrail.session import materialize
+from backtrail.session import materialize, run_together
 from backtrail.sinks.files import check_file_count, require_absent, write_lines, write_table
 from backtrail.sources.lines import LineSource, raise_on_rejected, read_lines, rejected_lines
 from backtrail.sources.tables import DEFAULT_COLUMNS, EventColumns, usable_events
@@ -73,9 +75,11 @@ def analyze_text(
 
     lookback = Lookback(usable_events(parsed.withColumn("event_id", F.lit(0))), params)
     result = _computed_once(lookback, partitions)
-    write_lines(result, line_format.counts_line(), counts_path)
-    write_lines(result, line_format.timeline_line(), timeline_path)
-    return _report(results.summarize_run(parsed, lookback, result))
+    return _write_and_report(
+        results.summarize_run(parsed, lookback, result),
+        partial(write_lines, result, line_format.counts_line(), counts_path),
+        partial(write_lines, result, line_format.timeline_line(), timeline_path),
+    )
 
 
 def analyze_table(
@@ -93,9 +97,11 @@ def analyze_table(
         table.sparkSession, output_dir, COUNTS_FOLDER, TIMELINE_FOLDER
     )
     result = _computed_once(lookback, partitions)
-    write_table(result.select("user_id", "event_type", "cnt", "weight"), counts_path)
-    write_table(result.select("user_id", "event_type", "counts"), timeline_path)
-    return _report(results.summarize_run(table, lookback, result))
+    return _write_and_report(
+        results.summarize_run(table, lookback, result),
+        partial(write_table, result.select("user_id", "event_type", "cnt", "weight"), counts_path),
+        partial(write_table, result.select("user_id", "event_type", "counts"), timeline_path),
+    )
 
 
 def read_text_output(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -133,7 +139,8 @@ def _computed_once(lookback: Lookback, partitions: int | None) -> DataFrame:
     return results.fill_timelines(materialize(sparse))
 
 
-def _report(summary: DataFrame) -> RunReport:
-    report = RunReport(**summary.first().asDict())
+def _write_and_report(summary: DataFrame, *writes: Callable[[], object]) -> RunReport:
+    totals, *_ = run_together(summary.sparkSession, [summary.first, *writes])
+    report = RunReport(**totals.asDict())
     log.info("analysis finished: %s", report)
     return report

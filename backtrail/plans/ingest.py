@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.operators.skew import Lookup
-from backtrail.session import materialize, scratch_path
+from backtrail.session import materialize, run_together, scratch_path
 from backtrail.sinks.files import require_absent, write_table
 from backtrail.sources.lines import EVENT_FIELDS, good_lines, parse_lines, rejected_lines
 from backtrail.sources.tables import require_columns
@@ -35,10 +36,11 @@ def load_lines(lines: DataFrame, output_dir: str, time_zone: str = "UTC") -> Loa
     events_path, quarantine_path = f"{output_dir}/events", f"{output_dir}/quarantine"
     require_absent(lines.sparkSession, events_path, quarantine_path)
     parsed = stage_lines(lines, time_zone)
-    return LoadedLines(
-        events=write_table(good_lines(parsed).select(*EVENT_FIELDS), events_path),
-        quarantine=write_table(rejected_lines(parsed), quarantine_path),
-    )
+    writes = [
+        partial(write_table, good_lines(parsed).select(*EVENT_FIELDS), events_path),
+        partial(write_table, rejected_lines(parsed), quarantine_path),
+    ]
+    return LoadedLines(*run_together(lines.sparkSession, writes))
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:

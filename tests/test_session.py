@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -33,6 +35,16 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(cluster_session(master, {}))
 
 
+def test_materialised_rows_lie_in_the_shared_folder_and_outlive_their_source(spark, tmp_path):
+    source = tmp_path / "source.txt"
+    source.write_text("kept")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("**/rdd-*"))
+    rows = materialize(spark.read.text(str(source)))
+    source.write_text("lost")
+    assert set(shared.glob("**/rdd-*")) > before and rows.first().value == "kept"
+
+
 def test_a_checkpoint_joins_its_source_without_adaptive_execution(spark, odd_lookback):
     events = odd_lookback.events
     with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
