@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backtrail.functions.time import HOUR_MS
+from backtrail.functions.time import HOUR_MS, WEEK_MS
 from backtrail.operators.quality import MAX_DELAY_MS, is_early, is_late
 from backtrail.sources.lines import with_origin
 from backtrail.sources.tables import usable_events
@@ -19,7 +19,9 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 # A row on time is at most MAX_DELAY_MS behind any row received before it. The extra hour lets
 # files land slightly out of order.
-WATERMARK_DELAY = f"{MAX_DELAY_MS + HOUR_MS} milliseconds"
+_WATERMARK_DELAY = f"{MAX_DELAY_MS + HOUR_MS} milliseconds"
+# Spark's watermark starts at 1970 and drops older rows, so stream time runs some 2,100 years ahead.
+_STREAM_TIME_LEAD_MS = 110_000 * WEEK_MS
 
 
 def read_feed(
@@ -45,14 +47,21 @@ def is_on_time() -> Column:
     return ~is_late() & ~is_early()
 
 
+def with_stream_time(rows: DataFrame, time_ms: Column) -> DataFrame:
+    """Add the watermarked ``stream_time``, by which Spark forms windows and drops old state."""
+    timed = rows.withColumn("stream_time", F.timestamp_millis(time_ms + _STREAM_TIME_LEAD_MS))
+    return timed.withWatermark("stream_time", _WATERMARK_DELAY)
+
+
+def window_start_ms() -> Column:
+    """The start of a ``window`` over ``stream_time``, in epoch milliseconds."""
+    return F.unix_millis("window.start") - _STREAM_TIME_LEAD_MS
+
+
 def on_time_events(feed: DataFrame) -> DataFrame:
-    """The feed's usable, on-time rows as events, with ``event_time`` as a watermarked timestamp.
+    """The feed's usable, on-time rows as events with a ``stream_time``.
 
     Lateness is decided by the row itself, not by the watermark, so results do not depend on how
-    the stream is cut into batches. The watermark only lets Spark drop old state.
+    the stream is cut into batches.
     """
-    return (
-        usable_events(feed.where(is_on_time()))
-        .withColumn("event_time", F.timestamp_millis("time_ms"))
-        .withWatermark("event_time", WATERMARK_DELAY)
-    )
+    return with_stream_time(usable_events(feed.where(is_on_time())), F.col("time_ms"))

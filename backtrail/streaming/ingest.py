@@ -9,7 +9,7 @@ from backtrail.operators.skew import drop_nearby_copies
 from backtrail.sinks.parts import PartedTable
 from backtrail.sources.lines import EVENT_FIELDS, good_lines, parse_lines, rejected_lines
 from backtrail.sources.tables import is_usable
-from backtrail.streaming.feeds import WATERMARK_DELAY, is_on_time
+from backtrail.streaming.feeds import is_on_time, with_stream_time
 from backtrail.streaming.job import StreamJob, appending, per_batch
 
 
@@ -38,12 +38,12 @@ def drop_resends(feed: DataFrame, output_dir: str) -> StreamJob:
     thinned out where it is read, so that it does not all meet in the task that remembers the event.
     """
     usable = feed.where(is_usable())
+    on_time = drop_nearby_copies(usable.where(is_on_time()).select(*EVENT_FIELDS))
     distinct = (
-        drop_nearby_copies(usable.where(is_on_time()).select(*EVENT_FIELDS))
+        with_stream_time(on_time, F.unix_millis("ts"))
         .withColumn("payload", _short_payload())
-        .withWatermark("ts", WATERMARK_DELAY)
-        .dropDuplicates(["user_id", "ts", "event_type", "payload"])
-        .drop("payload")
+        .dropDuplicates(["user_id", "ts", "event_type", "payload", "stream_time"])
+        .select(*EVENT_FIELDS)
     )
     return appending(distinct, output_dir, off_time=usable.where(~is_on_time()))
 

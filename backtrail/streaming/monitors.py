@@ -15,7 +15,7 @@ from backtrail.functions.time import period_no
 from backtrail.operators.lookback import of_type
 from backtrail.params import CHURN, DEFAULT_PARAMS, TROUBLE_TYPES
 from backtrail.sinks.files import pin_settings
-from backtrail.streaming.feeds import on_time_events
+from backtrail.streaming.feeds import on_time_events, window_start_ms
 from backtrail.streaming.job import StreamJob, appending, upserting
 
 
@@ -23,9 +23,9 @@ def count_types_hourly(feed: DataFrame, output_dir: str) -> StreamJob:
     """Rows per UTC hour and event type."""
     counts = (
         on_time_events(feed)
-        .groupBy(F.window("event_time", "1 hour"), "event_type")
+        .groupBy(F.window("stream_time", "1 hour"), "event_type")
         .agg(F.count("*").alias("cnt"))
-        .select(F.unix_millis("window.start").alias("hour_ms"), "event_type", "cnt")
+        .select(window_start_ms().alias("hour_ms"), "event_type", "cnt")
     )
     return upserting(counts, output_dir, key=["hour_ms", "event_type"])
 
@@ -44,10 +44,10 @@ def alert_on_trouble(
     """
     alerts = (
         on_time_events(feed.where(of_type(trouble_types)))
-        .groupBy("user_id", F.window("event_time", window, slide))
+        .groupBy("user_id", F.window("stream_time", window, slide))
         .agg(F.count("*").alias("trouble_cnt"), F.max("time_ms").alias("last_trouble_ms"))
         .where(F.col("trouble_cnt") >= min_rows)
-        .withColumn("window_start_ms", F.unix_millis("window.start"))
+        .withColumn("window_start_ms", window_start_ms())
         .select("user_id", "window_start_ms", "trouble_cnt", "last_trouble_ms")
     )
     return upserting(alerts, output_dir, key=["user_id", "window_start_ms"])
@@ -77,11 +77,10 @@ def pair_churns_with_trouble(
         F.explode(F.array(period, period - 1)).alias("period"),
         F.col("event_id").alias("churn_event_id"),
         F.col("time_ms").alias("churn_ms"),
-        F.col("event_time").alias("churn_time"),
-    )
-    in_horizon = F.expr(
-        f"event_time <= churn_time AND event_time > churn_time - INTERVAL {horizon_ms} MILLISECONDS"
+        F.col("stream_time").alias("churn_time"),
     )
+    horizon_start = F.expr(f"churn_time - INTERVAL {horizon_ms - 1} MILLISECONDS")
+    in_horizon = F.col("stream_time").between(horizon_start, F.col("churn_time"))
     pairs = (
         churns.withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .join(troubles, ["user_id", "period", "salt"])

@@ -170,16 +170,44 @@ def test_a_running_job_takes_new_files_and_stops_whole_when_a_part_fails(spark,
     assert seen == ["first", "second"] and spark.streams.active == []
 
 
-def test_watermarks_drop_no_on_time_row_however_the_feed_is_cut(spark, odd_dir):
+def assert_watermarked_jobs_match_sql(spark, data_dir, deliveries):
     jobs = {
         monitors.count_types_hourly: streams.STREAM_TYPE_COUNTS_SQL,
         monitors.alert_on_trouble: streams.STREAM_TROUBLE_ALERTS_SQL,
         monitors.pair_churns_with_trouble: streams.STREAM_CHURN_PRECURSORS_SQL,
         ingest.drop_resends: streams.STREAM_DEDUP_EVENTS_SQL,
     }
-    replays = [
-        partial(replay_feed, read_table(spark.newSession(), odd_dir, "user_events"), build, 9)
-        for build in jobs
-    ]
-    for result, sql in zip(run_together(spark, replays), jobs.values()):
-        assert_same_rows(result, run_sql(sql, odd_dir))
+
+    def replay(build):
+        feed = read_table(spark.newSession(), data_dir, "user_events")
+        return replay_feed(feed, build, deliveries)
+
+    results = run_together(spark, [partial(replay, build) for build in jobs])
+    for result, sql in zip(results, jobs.values()):
+        assert_same_rows(result, run_sql(sql, data_dir))
+
+
+def test_watermarks_drop_no_on_time_row_however_the_feed_is_cut(spark, odd_dir):
+    assert_watermarked_jobs_match_sql(spark, odd_dir, deliveries=9)
+
+
+def test_watermarks_drop_no_on_time_row_before_1970(spark, tmp_path):
+    epoch = -ms(0) // 60_000
+    rows = [event(epoch + minute, "Dropout") for minute in (-80, -80, -70, -65, 0, 5)]
+    feed = arrow_table([*rows, event(epoch - 1, "Churn")], FEED_SCHEMA)
+    pq.write_table(feed, tmp_path / "user_events.parquet")
+    assert_watermarked_jobs_match_sql(spark, tmp_path, deliveries=2)
+
+
+@pytest.mark.parametrize(
+    "build", [monitors.count_types_hourly, monitors.pair_churns_with_trouble, ingest.drop_resends]
+)
+def test_state_holds_only_what_on_time_rows_can_still_reach(spark, landing, build):
+    job, state_rows = landing(build), []
+    for day in (0, 10, 20):
+        job.deliver(event(day * DAY, "Dropout"), event(day * DAY, "Churn"))
+        (state,) = job.output.glob("checkpoint/**/state")
+        sides = ["left", "right"] if build is monitors.pair_churns_with_trouble else ["none"]
+        reader = spark.read.format("statestore")
+        state_rows.append([reader.load(str(state.parent), joinSide=side).count() for side in sides])
+    assert 0 < min(state_rows[0]) and state_rows[2] == state_rows[1]
