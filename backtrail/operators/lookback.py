@@ -44,8 +44,10 @@ def bucket_no(interval_ms: Column | int) -> Column:
 
 
 def profile_users(events: DataFrame, inflection_types: Sequence[str]) -> DataFrame:
-    """Per user: ``event_rows``, ``first_ms``, ``last_ms`` and, unless they never decided,
-    ``ANCHOR_COLUMNS``, the ``anchor_copies`` that equal the anchor, and all ``inflection_rows``.
+    """One row per user: ``event_rows``, ``first_ms``, ``last_ms`` and their latest decision.
+
+    The decision has ``ANCHOR_COLUMNS``, the ``anchor_copies`` rows that equal it, itself included,
+    and the user's number of ``inflection_rows``. All are null for a user who never decided.
 
     A hash aggregation first folds each user's other events into one row and each decision's copies
     into one, so that only those few rows are sorted in search of the latest.

@@ -15,9 +15,10 @@ from backtrail.operators.ordering import EVENT_ORDER, Histories
 from backtrail.operators.sieve import sieve
 from backtrail.operators.skew import Lookup
 from backtrail.queries.decisions import EVERY_DECISION_LOOKBACK_SQL
+from backtrail.queries.inputs import stored_events
 from backtrail.queries.signals import FREQUENT_PRECURSOR_SEQUENCES_SQL
 from backtrail.session import BROADCAST_BYTES, changed_settings, slice_rows
-from tests.build import EVENT_SCHEMA, arrow_table, make_events
+from tests.build import AS_IF_HUGE, EVENT_SCHEMA, arrow_table, make_events
 from tests.compare import assert_matches_sql, assert_same_rows
 
 HEAVY_ROWS = {
@@ -113,10 +114,11 @@ def test_rows_are_repeated_exactly(spark, as_if_huge):
     assert_same_rows(repeated, [(1, 1), (24, 24), (25, 25), (100, 100)])
 
 
-@pytest.mark.parametrize("crowded_above", [0, 2])
-def test_running_totals_give_the_sums_of_all_pairs(odd_lookback, odd_dir, crowded_above):
-    result = look_back_from_each(odd_lookback.events, crowded_above=crowded_above)
-    assert_matches_sql(result, EVERY_DECISION_LOOKBACK_SQL, odd_dir)
+@pytest.mark.parametrize(("crowded_above", "settings"), [(0, {}), (2, {}), (2, AS_IF_HUGE)])
+def test_running_totals_give_the_sums_of_all_pairs(spark, odd_dir, crowded_above, settings):
+    with changed_settings(spark, settings):
+        result = look_back_from_each(stored_events(spark, odd_dir), crowded_above=crowded_above)
+        assert_matches_sql(result, EVERY_DECISION_LOOKBACK_SQL, odd_dir)
 
 
 def test_running_totals_hold_for_a_horizon_of_no_whole_units(spark):
