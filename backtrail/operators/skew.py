@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.operators.sieve import sieve
-from backtrail.session import allows_broadcasts, broadcast_bytes, shuffle_partitions, slice_rows
+from backtrail.session import (
+    allows_broadcasts,
+    broadcast_bytes,
+    materialize,
+    shuffle_partitions,
+    slice_rows,
+)
 
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 16
@@ -92,16 +98,15 @@ class Lookup:
         return rows.join(repeated.hint(strategy), [*self.on, "slice_no"], how)
 
     def _heavy_keys(self, rows: DataFrame) -> DataFrame:
-        """Fewer than ``MAX_SLICES`` keys, fixed as values so that both sides see the same."""
+        """Fewer than ``MAX_SLICES`` keys, stored so that both sides see the same."""
         samples = F.col("count")
-        heavy = (
+        return materialize(
             slice_sample(rows.select(*self.on))
             .groupBy(*self.on)
             .count()
             .where(samples > HEAVY_KEY_SAMPLES)
             .select(*self.on, F.ceil(samples / SAMPLES_PER_SLICE).cast("int").alias("slices"))
         )
-        return rows.sparkSession.createDataFrame(heavy.toArrow(), heavy.schema)
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -122,6 +124,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers that see this machine's files import the library from where it lies.
+
+    Workers elsewhere need it installed or shipped with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    root = str(Path(__file__).absolute().parents[1])
+    if root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -84,7 +84,8 @@ def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     spark = rows.sparkSession
     require_absent(spark, path)
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
