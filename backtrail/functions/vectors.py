@@ -1,9 +1,11 @@
-"""Arithmetic on short arrays of doubles."""
+"""Arithmetic on short arrays of doubles, and sparse vectors for MLlib."""
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -19,3 +21,14 @@ def distance(left: Column, right: Column) -> Column:
     """Euclidean distance."""
     squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector with ``values`` at the ascending ``indices``.
+
+    Spark has no function that builds one, but it parses one from the fields that it is stored as.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored)), schema)["vector"]

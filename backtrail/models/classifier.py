@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.time import DAY_MS, HOUR_MS, WEEK_MS
 from backtrail.models.evaluation import publish_report, score_quality
-from backtrail.models.features import labelled_type_features, widespread_types
-from backtrail.models.newton import Regression, fit_regressions
+from backtrail.models.features import entries_as_vector, labelled_type_values, vocabulary_of
+from backtrail.models.newton import fit_regression
 from backtrail.models.scorer import ChurnScorer
 from backtrail.operators.lookback import Lookback
 from backtrail.operators.mixes import count_matrix, mix_types, type_rows
@@ -27,16 +27,22 @@ def is_held_out() -> Column:
     return F.right(F.col("user_id").cast("string"), F.lit(1)).isin("0", "5")
 
 
-def train_and_score(lookback: Lookback, output_dir: str) -> DataFrame:
-    """Save a ``scorer`` and a held-out ``report``; score all anchored users with the saved one."""
+def train_and_score(lookback: Lookback, output_dir: str, penalty: float = 0.005) -> DataFrame:
+    """Save a ``scorer`` and a held-out ``report``; score all anchored users with the saved one.
+
+    Every type that training sees has its own features, the logarithms of its counts. They are not
+    rescaled, so the ridge ``penalty`` holds back a rare type until its evidence is strong.
+    """
     spark = lookback.events.sparkSession
     require_absent(spark, output_dir)
     settings = {
-        "vocabulary": widespread_types(lookback.activity().where(~is_held_out())),
+        "vocabulary": vocabulary_of(lookback.activity().where(~is_held_out())),
         "horizons_ms": HORIZONS_MS,
     }
     examples = materialize(_examples(lookback, **settings).withColumn("held_out", is_held_out()))
-    ChurnScorer.fit(examples.where("NOT held_out"), settings).save(spark, f"{output_dir}/scorer")
+    training = examples.where("NOT held_out")
+    scorer = ChurnScorer.fit(training, settings, penalty, standardization=False)
+    scorer.save(spark, f"{output_dir}/scorer")
 
     scored = ChurnScorer.load(spark, f"{output_dir}/scorer").score(examples)
     publish_report(score_quality(scored.where("held_out")), output_dir)
@@ -62,13 +68,10 @@ def type_coefficients(
     if types and 0 < lookback.cohort_users.get(CHURN, 0) < users:
         log_counts = F.transform(F.slice("counts", 1, len(types)), lambda count: F.log1p(count))
         examples = count_matrix(lookback, mixes).select(
-            F.lit(0).alias("group"),
             (F.col("cohort") == CHURN).cast("double").alias("label"),
             log_counts.alias("features"),
         )
-        (weights,) = fit_regressions(
-            materialize(examples), [Regression([0], penalty)], len(types), standardize=False
-        )
+        weights = fit_regression(materialize(examples), len(types), penalty)
     else:
         types, weights = [], [0.0]
 
@@ -88,4 +91,6 @@ def _examples(
 ) -> DataFrame:
     counts = [*(F.count_if(F.col("gap_ms") < ms) for ms in horizons_ms), F.count("*")]
     values = [F.log1p(count) for count in counts]
-    return labelled_type_features(lookback, lookback.activity(), vocabulary, values)
+    users = labelled_type_values(lookback, lookback.activity(), vocabulary, values)
+    features = entries_as_vector(F.col("entries"), len(vocabulary), len(values))
+    return users.withColumn("features", features).drop("entries")

@@ -10,22 +10,20 @@ from pyspark.sql import functions as F
 
 from backtrail.sinks.files import write_table
 
-# Scores that differ by less than one step count as tied.
-SCORE_STEPS = 1_000_000
-
 _SMALLEST_PROBABILITY = 1e-15
 
 log = logging.getLogger(__name__)
 
 
-def score_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_quality(scored: DataFrame, by: Sequence[str] = (), steps: int = 1_000_000) -> DataFrame:
     """``users``, ``churn_users``, ``auc`` and ``log_loss`` of ``score`` against ``label``.
 
-    ``auc`` is null unless both labels occur.
+    ``auc`` is null unless both labels occur. For it, scores in the same of ``steps`` equal ranges
+    count as tied.
     """
     churned = F.col("label") == 1
     chance_given = F.when(churned, F.col("score")).otherwise(1 - F.col("score"))
-    histogram = scored.groupBy(*by, F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
+    histogram = scored.groupBy(*by, F.floor(F.col("score") * steps).alias("step")).agg(
         F.count_if(churned).alias("churn"),
         F.count_if(~churned).alias("other"),
         F.sum(-F.log(F.greatest(chance_given, F.lit(_SMALLEST_PROBABILITY)))).alias("loss"),

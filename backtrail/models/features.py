@@ -1,67 +1,79 @@
-"""Fixed-length feature arrays per user, from look-back rows or as of a cutoff."""
+"""Features per user, from look-back rows or as of a cutoff."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.series import collect_entries, densify
+from backtrail.functions.series import collect_entries
 from backtrail.functions.time import DAY_MS
+from backtrail.functions.vectors import sparse_vector
 from backtrail.operators.lookback import Lookback, as_anchor, of_type
+from backtrail.operators.skew import Lookup
 from backtrail.params import CHURN, DECISION_TYPES, RENEW, TROUBLE_TYPES
 
-VOCABULARY_SIZE = 16
+MAX_AGE_DAYS = 365
 
 _RECENT_DAYS = (7, 30)
-# Ages are capped so that a device clock that is decades off does not dominate a fit.
-_MAX_AGE_DAYS = 365
 # Trouble shares are pulled towards zero as if the user had this many more untroubled events.
 _SHARE_SMOOTHING = 5
 
 
-def widespread_types(rows: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The ``size`` event types that most users have. Rarer ones share a feature."""
-    per_type = rows.groupBy("event_type").agg(F.approx_count_distinct("user_id").alias("users"))
-    return [row.event_type for row in per_type.sort(F.desc("users"), "event_type").head(size)]
+def vocabulary_of(rows: DataFrame) -> list[str]:
+    """Every event type of the rows. Each gets its own weights, so the list is part of a model."""
+    return sorted(rows.select("event_type").distinct().toArrow()["event_type"].to_pylist())
 
 
-def labelled_type_features(
+def labelled_type_values(
     lookback: Lookback, rows: DataFrame, vocabulary: Sequence[str], values: Sequence[Column]
 ) -> DataFrame:
-    """Per anchored user: ``cohort``, ``label`` (1 for churn) and ``features``.
+    """Per anchored user: ``cohort``, ``label`` (1 for churn) and ``entries``.
 
-    The features are the aggregates ``values`` of the user's ``rows``, first of all types outside
-    ``vocabulary`` together and then of each type in it. A type without rows gives zeros.
+    There is one entry per type of ``vocabulary`` among the user's ``rows``: its place as ``index``
+    and the aggregates ``values`` as ``value``. A user costs what they did, not what others did.
     """
-    type_no = F.array_position(F.lit(list(vocabulary)).cast("array<string>"), F.col("event_type"))
+    places = pa.table(
+        [pa.array(vocabulary, pa.string()), pa.array(range(len(vocabulary)), pa.int32())],
+        names=["event_type", "type_no"],
+    )
     per_user = (
-        rows.groupBy("user_id", type_no.alias("type_no"))
-        .agg(F.array(*values).alias("values"))
+        Lookup(rows.sparkSession.createDataFrame(places), on=["event_type"])
+        .join_to(rows.groupBy("user_id", "event_type").agg(F.array(*values).alias("values")))
         .groupBy("user_id")
         .agg(collect_entries(F.col("type_no"), F.col("values")).alias("entries"))
     )
-    zeros = F.array_repeat(F.lit(0.0), len(values))
-    features = F.flatten(densify(F.coalesce("entries", F.array()), len(vocabulary) + 1, zeros))
     return lookback.anchors.join(per_user, "user_id", "left").select(
         "user_id",
         "cohort",
         (F.col("cohort") == CHURN).cast("double").alias("label"),
-        features.alias("features"),
+        F.coalesce("entries", F.array()).alias("entries"),
     )
 
 
-def current_users_at(events: DataFrame, cutoffs_ms: Sequence[int]) -> DataFrame:
+def entries_as_vector(entries: Column, indices: int, width: int) -> Column:
+    """A sparse vector of ``indices`` blocks of ``width``, with each entry's values in its block."""
+    places = F.transform(
+        entries["index"], lambda index: F.sequence(index * width, (index + 1) * width - 1)
+    )
+    return sparse_vector(max(indices * width, 1), F.flatten(places), F.flatten(entries["value"]))
+
+
+def current_users_at(
+    events: DataFrame, cutoffs_ms: Sequence[int], max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
     """For each cutoff, the users with earlier events whose last decision by then is not a churn.
 
     ``features`` describes only events before ``cutoff_ms``: volume, trouble, recency and earlier
     decisions. ``next_churn_ms`` is the user's first churn from the cutoff on, if there is one.
+    Ages stop at ``max_age_days``, so that a clock that is decades off does not dominate a fit.
     """
     time_ms = F.col("time_ms")
 
     def log_age(cutoff_ms: int, since_ms: Column) -> Column:
-        return F.log1p(F.least((cutoff_ms - since_ms) / DAY_MS, F.lit(_MAX_AGE_DAYS)))
+        return F.log1p(F.least((cutoff_ms - since_ms) / DAY_MS, F.lit(max_age_days)))
 
     def activity_at(cutoff_ms: int) -> Column:
         known = time_ms < cutoff_ms
@@ -94,7 +106,7 @@ def current_users_at(events: DataFrame, cutoffs_ms: Sequence[int]) -> DataFrame:
         .groupBy("user_id")
         .agg(F.array(*map(decisions_at, cutoffs_ms)).alias("decisions"))
     )
-    never_decided = F.array(F.lit(0.0), F.lit(0.0), F.log1p(F.lit(_MAX_AGE_DAYS)))
+    never_decided = F.array(F.lit(0.0), F.lit(0.0), F.log1p(F.lit(max_age_days)))
     decided = F.col("decisions")[F.col("cutoff_no")]
     return (
         activity.join(decisions, "user_id", "left")

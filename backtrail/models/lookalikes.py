@@ -26,6 +26,8 @@ from backtrail.session import materialize, shuffle_partitions
 MAX_CELLS = 4096
 
 _WIDENING = 16
+_MATRIX_CELLS = 1_000_000
+_ROUNDING = 1e-7
 
 
 def find_lookalikes(
@@ -62,7 +64,7 @@ def nearest_neighbours(
     is_open = F.col("similarity") < 1 - tolerance
     settled, unsettled = best.where(~is_open), best.where(is_open)
     blocks = range(1)
-    while blocks.start < index.most_blocks:
+    while blocks.start < index.most_blocks and not unsettled.isEmpty():
         cells = index.promising_cells("vector", F.col("similarity") + tolerance)
         probes = unsettled.select("user_id", "vector", F.explode(cells).alias("cell"))
         best = materialize(
@@ -120,19 +122,25 @@ class _CellIndex:
         """The cells that may hold a cosine above ``to_beat``."""
         pivots, radii = self._pivots, self._radii
 
-        def within_reach(point: np.ndarray, cosine: float) -> np.ndarray:
-            reach = math.sqrt(max(2 - 2 * cosine, 0)) + 1e-7
-            cosines = pivots @ point
-            home = cosines.argmax()
-            near_ball = np.sqrt((2 - 2 * cosines).clip(min=0)) - radii <= reach
-            # A cell lies wholly behind the plane halfway between its pivot and the home pivot.
-            spacing = np.linalg.norm(pivots - pivots[home], axis=1)
-            near_border = cosines[home] - cosines <= reach * spacing
-            return np.flatnonzero(near_ball & near_border)
+        def chords(cosines: np.ndarray) -> np.ndarray:
+            return np.sqrt((2 - 2 * cosines).clip(min=0))
 
-        @F.pandas_udf("array<bigint>")
-        def cells(vectors: pd.Series, cosines: pd.Series) -> pd.Series:
-            return pd.Series(list(map(within_reach, vectors, cosines)))
+        def within_reach(points: np.ndarray, bar: np.ndarray) -> pa.Array:
+            reach = chords(bar)[:, None] + _ROUNDING
+            cosines = points @ pivots.T
+            near_ball = chords(cosines) - radii <= reach
+            # A cell lies wholly behind the plane halfway between its pivot and the home pivot.
+            spacing = chords(pivots[cosines.argmax(axis=1)] @ pivots.T) + _ROUNDING
+            near = near_ball & (cosines.max(axis=1, keepdims=True) - cosines <= reach * spacing)
+            offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, near.nonzero()[1])
+
+        @F.arrow_udf("array<bigint>")
+        def cells(vectors: pa.Array, cosines: pa.Array) -> pa.Array:
+            points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+            pieces = math.ceil(len(points) * len(pivots) / _MATRIX_CELLS)
+            parts = (np.array_split(values, pieces) for values in (points, cosines.to_numpy()))
+            return pa.concat_arrays(list(map(within_reach, *parts)))
 
         return cells(vector, to_beat)
 

@@ -2,98 +2,87 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.operators.cohorts import share_within
 from backtrail.operators.lookback import of_type
 from backtrail.operators.ordering import Histories, following
-from backtrail.operators.skew import Lookup
 from backtrail.params import CHURN, DECISION_TYPES
-from backtrail.session import materialize
 
-_TOLERANCE = 1e-12
-_MAX_SWEEPS = 1000
+_TOLERANCE = 1e-15
 
 
-def absorption(events: DataFrame, core_types: int = 1000) -> DataFrame:
+def absorption(events: DataFrame) -> DataFrame:
     """For each type, the chance that the chain from there reaches a churn before a renewal.
 
-    The ``core_types`` busiest types form one small linear system that is solved exactly. Normally
-    that is all of them. Any others stay in Spark and are iterated against the core, upwards from
-    zero, which converges to the smallest solution.
+    Spark counts the transitions. Only the chain itself, one number per pair of types that follow
+    each other, leaves the cluster to be solved.
     """
-    counts = materialize(
+    steps = (
         Histories.of(events)
         .scan(next_type=following(F.col("event_type")))
         .where(~of_type(DECISION_TYPES))
         .groupBy("event_type", "next_type")
-        .agg(F.count("*").alias("cnt"))
-    )
-    leads_on = F.col("next_type").isNotNull()
-    types = counts.groupBy("event_type").agg(
-        F.sum(F.when(leads_on, F.col("cnt")).otherwise(0)).alias("transitions")
+        .agg(F.count("next_type").alias("cnt"))
+        .toArrow()
     )
-    steps = counts.where(leads_on).withColumn("chance", share_within("cnt", "event_type"))
-
-    busiest = types.sort(F.desc("transitions"), "event_type").head(core_types + 1)
-    core = _CoreChain(steps, [row.event_type for row in busiest[:core_types]])
-    known = core.solve(_one_step(steps, core.known(np.zeros(len(core.types)))))
-    if len(busiest) > core_types:
-        known = _settle_rare_types(materialize(steps), core, known)
-    return types.join(known, "event_type", "left").fillna({"churn_probability": 0.0})
-
-
-def _one_step(steps: DataFrame, known: DataFrame) -> DataFrame:
-    """Each type's chance of churn through one step to a type in ``known``."""
-    targets = Lookup(known.withColumnRenamed("event_type", "next_type"), on=["next_type"])
-    return (
-        targets.join_to(steps)
-        .groupBy("event_type")
-        .agg(F.sum(F.col("chance") * F.col("churn_probability")).alias("churn_probability"))
+    types = steps["event_type"].unique().sort()
+    states = pa.concat_arrays([types, pa.array([CHURN], types.type)])
+    source, target = (
+        pc.index_in(steps[name], states).fill_null(len(states)).to_numpy()
+        for name in ("event_type", "next_type")
     )
+    counts = steps["cnt"].to_numpy()
+    columns = {
+        "event_type": types,
+        "transitions": np.bincount(source, counts, len(types)).astype(np.int64),
+        "churn_probability": _chances_of_churn(len(types), source, target, counts),
+    }
+    return events.sparkSession.createDataFrame(pa.table(columns))
 
 
-class _CoreChain:
-    """The steps among a bounded list of types, as a dense matrix."""
+def _chances_of_churn(
+    size: int, source: np.ndarray, target: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Targets below ``size`` are types, ``size`` is a churn, and the next is any other end."""
+    # A step from a type to itself delays the outcome without changing it.
+    counts = counts * (source != target)
+    chance = counts / np.bincount(source, counts, size).clip(min=1)[source]
 
-    def __init__(self, steps: DataFrame, types: list[str]) -> None:
-        self.spark = steps.sparkSession
-        self.types = types
-        self._place = {name: no for no, name in enumerate(types)}
-        self._chances = np.zeros((len(types), len(types)))
-        for step in steps.where(of_type(types) & F.col("next_type").isin(types)).collect():
-            self._chances[self._place[step.event_type], self._place[step.next_type]] = step.chance
+    def after_a_step(values: np.ndarray, on_churn: float) -> np.ndarray:
+        return np.bincount(source, chance * np.append(values, [on_churn, 0])[target], size)
 
-    def known(self, probabilities: np.ndarray) -> DataFrame:
-        """The core's probabilities, and the certainty of a churn itself, as rows."""
-        columns = {"event_type": [*self.types, CHURN], "churn_probability": [*probabilities, 1.0]}
-        return self.spark.createDataFrame(pa.table(columns))
+    at_once = after_a_step(np.zeros(size), 1).astype(float)
+    return _solve(lambda values: values - after_a_step(values, 0), at_once).clip(0, 1)
 
-    def solve(self, on_leaving: DataFrame) -> DataFrame:
-        """The core's probabilities, given each type's chance of churn by a step out of the core."""
-        gain = np.zeros(len(self.types))
-        for name, chance in on_leaving.where(of_type(self.types)).collect():
-            gain[self._place[name]] = chance
-        # Types that cannot reach a gain stay 0. Without them the system has only one solution.
-        live = gain > 0
-        while (reaching := ~live & (self._chances[:, live] > 0).any(axis=1)).any():
-            live |= reaching
-        system = np.eye(live.sum()) - self._chances[np.ix_(live, live)]
-        gain[live] = np.linalg.solve(system, gain[live])
-        return self.known(gain.clip(0, 1))
 
+def _solve(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The ``x`` with ``apply(x) == wanted`` by GMRES, which a slow loop costs only a few steps.
 
-def _settle_rare_types(steps: DataFrame, core: _CoreChain, known: DataFrame) -> DataFrame:
-    rare_steps = steps.where(~of_type(core.types))
-    churn = known.where(of_type([CHURN]))
-    for _ in range(_MAX_SWEEPS):
-        rare = materialize(_one_step(rare_steps, known))
-        before = known.withColumnRenamed("churn_probability", "before")
-        rise = F.max(F.col("churn_probability") - F.coalesce("before", F.lit(0.0)))
-        known = core.solve(_one_step(steps, rare.unionByName(churn))).unionByName(rare)
-        if (rare.join(before, "event_type", "left").agg(rise).first()[0] or 0) < _TOLERANCE:
-            return known
-    raise RuntimeError(f"the chain did not settle in {_MAX_SWEEPS} sweeps; raise core_types")
+    It combines repeated applications to ``wanted`` only. So a type that cannot reach a churn stays
+    at zero, and the solution is the smallest.
+    """
+    length = np.linalg.norm(wanted)
+    if length == 0:
+        return wanted
+    # The residual shrinks by the length of the vector that is orthogonal to all columns so far.
+    basis, columns, normal = wanted[None] / length, [], np.ones(1)
+    while True:
+        direction, column = apply(basis[-1]), np.zeros(len(basis))
+        for _ in range(2):
+            overlap = basis @ direction
+            direction, column = direction - overlap @ basis, column + overlap
+        rest = np.linalg.norm(direction)
+        columns.append(np.append(column, rest))
+        if len(basis) == len(wanted) or rest <= _TOLERANCE * abs(normal @ column):
+            break
+        normal = np.append(normal, -(normal @ column) / rest)
+        basis = np.vstack([basis, direction / rest])
+    rows = len(basis) + 1
+    system = np.column_stack([np.pad(column, (0, rows - len(column))) for column in columns])
+    return np.linalg.lstsq(system, np.pad([length], (0, rows - 1)))[0] @ basis

@@ -1,14 +1,12 @@
-"""Many ridge logistic regressions in the same few passes over the data, by Newton's method.
+"""Ridge logistic regression on a few features to full precision, by Newton's method.
 
-MLlib spends dozens of passes on each model and stops at about seven digits. Here one pass sums the
-loss, slope and curvature of all models. Only those sums leave the cluster, and their size depends
-on the number of features alone.
+MLlib stops at about seven digits. Here each pass sums the loss, slope and curvature. Only those
+sums leave the cluster, and their size depends on the number of features alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,125 +17,51 @@ from pyspark.sql import functions as F
 
 _MAX_PASSES = 100
 _LOSS_NOISE = 1e-12
+# The error that is left after a step is about its square.
+_LAST_STEP = 1e-6
 
 
-class Regression(NamedTuple):
-    """A model to fit: the ``groups`` of examples that it learns from, and its ridge penalty."""
+def fit_regression(examples: DataFrame, width: int, penalty: float) -> list[float]:
+    """``width`` coefficients and then the intercept, which is not penalised.
 
-    groups: Sequence[int]
-    penalty: float
-
-
-class _Derivatives(NamedTuple):
-    """Means over a regression's ``rows`` examples, at its current weights."""
-
-    rows: float
-    loss: float
-    slope: np.ndarray
-    curvature: np.ndarray
-
-
-def fit_regressions(
-    examples: DataFrame,
-    regressions: Sequence[Regression],
-    width: int,
-    *,
-    standardize: bool,
-    tolerance: float = 1e-6,
-) -> list[list[float]]:
-    """Per regression, ``width`` coefficients and then the intercept, which is not penalised.
-
-    They minimise the mean logistic loss plus ``penalty / 2`` times the squared coefficients. A
-    regression that sees fewer than two labels gets zeros.
-
-    Args:
-        examples: stored or materialised rows of ``group``, ``label`` (0 or 1) and ``features``.
-        standardize: penalise as if each feature had been scaled to unit variance.
-        tolerance: the search ends with the first step that is this small. The error that is left
-            is about its square.
+    They minimise the mean logistic loss plus ``penalty / 2`` times the squared coefficients.
+    ``examples`` are stored or materialised rows of ``features`` and a ``label``, both 0 and 1.
     """
-    searches = [_Search(regression, width, standardize) for regression in regressions]
-    unfinished = searches
+    ridge = np.append(np.full(width, penalty), 0.0)
+    weights, step, lowest_loss = np.zeros(width + 1), np.zeros(width + 1), np.inf
     for _ in range(_MAX_PASSES):
-        means = _mean_derivatives(examples, unfinished, width)
-        unfinished = [
-            search
-            for no, search in enumerate(unfinished)
-            if no in means and search.advance(means[no]) > tolerance
-        ]
-        if not unfinished:
-            return [search.weights.tolist() for search in searches]
-    raise RuntimeError(f"the regression did not settle in {_MAX_PASSES} passes; raise the penalty")
-
-
-class _Search:
-    """The walk of one regression's ``weights`` from zero to their optimum."""
-
-    def __init__(self, regression: Regression, width: int, standardize: bool) -> None:
-        self.regression = regression
-        self.weights = np.zeros(width + 1)
-        self._standardize = standardize
-        self._ridge: np.ndarray | None = None
-        self._step = np.zeros(width + 1)
-        self._lowest_loss = np.inf
-
-    def advance(self, derivatives: _Derivatives) -> float:
-        """Take a step, or half of the last one back if it overshot. Returns the step's size."""
-        rows, loss, slope, curvature = derivatives
-        if self._ridge is None:
-            # At zero every chance is a half, so slope and curvature hold the data's moments.
-            mean_label = 0.5 - slope[-1]
-            means, squares = 4 * curvature[-1], 4 * curvature.diagonal()
-            if mean_label in (0, 1):
-                return 0.0
-            variances = (squares - means**2).clip(min=0) * rows / (rows - 1)
-            scales = variances if self._standardize else np.ones_like(variances)
-            self._ridge = np.append(self.regression.penalty * scales[:-1], 0.0)
-
-        loss += self._ridge @ self.weights**2 / 2
-        if loss > self._lowest_loss + _LOSS_NOISE:
-            self._step = self._step / 2
-            self.weights = self.weights + self._step
+        loss, slope, curvature = _mean_derivatives(examples, weights)
+        loss += ridge @ weights**2 / 2
+        if loss > lowest_loss + _LOSS_NOISE:
+            step = step / 2
+            weights = weights + step
         else:
-            self._lowest_loss = loss
-            self._step = np.linalg.lstsq(
-                curvature + np.diag(self._ridge), slope + self._ridge * self.weights
-            )[0]
-            self.weights = self.weights - self._step
-        return np.abs(self._step).max()
+            lowest_loss = loss
+            step = np.linalg.lstsq(curvature + np.diag(ridge), slope + ridge * weights)[0]
+            weights = weights - step
+        if np.abs(step).max() <= _LAST_STEP:
+            return weights.tolist()
+    raise RuntimeError(f"the regression did not settle in {_MAX_PASSES} passes; raise the penalty")
 
 
 def _mean_derivatives(
-    examples: DataFrame, searches: Sequence[_Search], width: int
-) -> dict[int, _Derivatives]:
-    """One pass for all searches. Those without examples are left out."""
-    trials = [(list(search.regression.groups), search.weights) for search in searches]
+    examples: DataFrame, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    size = len(weights)
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(trials), 2 + (width + 1) * (width + 2)))
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, width)
-            inputs = np.column_stack([features, np.ones(batch.num_rows)])
-            for no, (groups, weights) in enumerate(trials):
-                used = np.isin(batch["group"].to_numpy(), groups)
-                x, label = inputs[used], batch["label"].to_numpy()[used]
-                odds = x @ weights
-                softplus = np.logaddexp(0, odds)
-                chance = np.exp(odds - softplus)
-                curvature = (x.T * (chance * (1 - chance))) @ x
-                loss = (softplus - label * odds).sum()
-                sums[no] += np.hstack([len(x), loss, (chance - label) @ x, curvature.ravel()])
-        yield pa.record_batch({"no": range(len(trials)), "sums": list(sums)})
-
-    totals = (
-        examples.select("group", "label", "features")
-        .mapInArrow(sum_partition, "no bigint, sums array<double>")
-        .groupBy("no")
-        .agg(Summarizer.sum(array_to_vector(F.col("sums"))))
-    )
-
-    def averaged(sums: np.ndarray) -> _Derivatives:
-        (loss,), slope, curvature = np.split(sums[1:] / sums[0], [1, width + 2])
-        return _Derivatives(sums[0], loss, slope, curvature.reshape(width + 1, width + 1))
-
-    return {no: averaged(sums.toArray()) for no, sums in totals.collect() if sums[0] > 0}
+            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, size - 1)
+            x = np.column_stack([features, np.ones(len(features))])
+            odds, label = x @ weights, batch["label"].to_numpy()
+            softplus = np.logaddexp(0, odds)
+            chance = np.exp(odds - softplus)
+            curvature = (x.T * (chance * (1 - chance))) @ x
+            loss = (softplus - label * odds).sum()
+            sums = [len(x), loss, (chance - label) @ x, curvature.ravel()]
+            yield pa.record_batch({"sums": [np.hstack(sums)]})
+
+    per_batch = examples.select("label", "features").mapInArrow(sum_batches, "sums array<double>")
+    sums = per_batch.agg(Summarizer.sum(array_to_vector(F.col("sums")))).first()[0].toArray()
+    (loss,), slope, curvature = np.split(sums[1:] / sums[0], [1, size + 1])
+    return loss, slope, curvature.reshape(size, size)

@@ -9,21 +9,21 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml.regression import AFTSurvivalRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import DAY_MS, whole_units
 from backtrail.models.evaluation import publish_report, score_quality
-from backtrail.models.features import current_users_at
+from backtrail.models.features import MAX_AGE_DAYS, current_users_at
 from backtrail.models.scorer import FIT_TOLERANCE, ChurnScorer, with_vectors
 from backtrail.session import materialize
 from backtrail.sinks.files import require_absent, write_table
 
 DAYS_LEFT_QUANTILES = {"days_left_low": 0.1, "days_left": 0.5, "days_left_high": 0.9}
 
-# Survival regression has no penalty, so with fewer churns than this it would fit noise.
-_MIN_CHURNS_FOR_FEATURES = 50
 _HELD_OUT_ONE_IN = 5
 
 
@@ -33,6 +33,7 @@ def churn_risk(
     output_dir: str,
     within_days: int = 30,
     training_periods: int = 3,
+    max_age_days: int = MAX_AGE_DAYS,
 ) -> DataFrame:
     """Write each current user's ``risk`` of churning within ``within_days`` of ``cutoff``.
 
@@ -44,7 +45,7 @@ def churn_risk(
     require_absent(events.sparkSession, output_dir)
     cutoff_ms, period_ms = round(cutoff.timestamp() * 1000), within_days * DAY_MS
     churned = F.coalesce(F.col("next_churn_ms") < F.col("cutoff_ms") + period_ms, F.lit(False))
-    examples = _stand_at(events, cutoff_ms, period_ms, training_periods).withColumns(
+    examples = _stand_at(events, cutoff_ms, period_ms, training_periods, max_age_days).withColumns(
         {"churned": churned, "label": churned.cast("double")}
     )
     scorer = ChurnScorer.fit(examples.where(F.col("cutoff_ms") < cutoff_ms), settings={})
@@ -61,59 +62,70 @@ def days_until_churn(
     output_dir: str,
     period_days: int = 30,
     training_periods: int = 4,
+    prior_churns: float = 4.0,
+    max_age_days: int = MAX_AGE_DAYS,
 ) -> DataFrame:
     """Write the median ``days_left`` of each current user, with an 80% interval.
 
-    A Weibull survival model learns from the time between each earlier cutoff and the next churn.
-    Users who had not churned by ``now_ms`` count as having lasted at least that long. A fifth of
-    the users are held out; the ``report`` tells how well their first period was foreseen.
+    A survival model learns each user's daily hazard from the time between each earlier cutoff and
+    the next churn. Users who had not churned by ``now_ms`` count as having lasted at least that
+    long. A ridge penalty of ``prior_churns`` over the churns seen pulls users towards the common
+    hazard, so the same model serves ten churns and ten million. A fifth of the users are held out;
+    the ``report`` tells how well their first period was foreseen.
     """
     require_absent(events.sparkSession, output_dir)
-    known = events.where(F.col("time_ms") < now_ms)
+    known, period_ms = events.where(F.col("time_ms") < now_ms), period_days * DAY_MS
     end_ms = F.coalesce("next_churn_ms", F.lit(now_ms))
-    examples = _stand_at(known, now_ms, period_days * DAY_MS, training_periods).withColumns(
+    examples = _stand_at(known, now_ms, period_ms, training_periods, max_age_days).withColumns(
         {
-            # The model fits logarithms, so a churn moments after a cutoff would bend its shape.
-            # Every lifetime is therefore taken as the middle of its last day.
+            # Every lifetime is taken as the middle of its last day, so that none is zero.
             "days": whole_units(end_ms - F.col("cutoff_ms"), DAY_MS) + 0.5,
             "observed": F.col("next_churn_ms").isNotNull().cast("double"),
         }
     )
     in_past = F.col("cutoff_ms") < now_ms
     held_out = F.pmod(F.xxhash64("user_id"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    predicted = _with_lifetimes(examples, training=examples.where(in_past & ~held_out))
+    predicted = _with_hazards(examples, examples.where(in_past & ~held_out), prior_churns)
 
-    scale, shape = F.col("scale_days"), F.col("shape")
+    hazard = F.col("hazard")
     quantiles = [
-        (scale * F.pow(F.lit(-math.log1p(-share)), 1 / shape)).alias(name)
-        for name, share in DAYS_LEFT_QUANTILES.items()
+        (-math.log1p(-share) / hazard).alias(name) for name, share in DAYS_LEFT_QUANTILES.items()
     ]
     outlook = predicted.where(~in_past).select("user_id", *quantiles)
     stored = write_table(outlook, f"{output_dir}/days_left")
-    first_period = predicted.where(in_past & held_out & scale.isNotNull()).select(
+    first_period = predicted.where(in_past & held_out & hazard.isNotNull()).select(
         (F.col("observed") * (F.col("days") <= period_days).cast("int")).alias("label"),
-        (1 - F.exp(-F.pow(period_days / scale, shape))).alias("score"),
+        (1 - F.exp(-hazard * period_days)).alias("score"),
     )
     publish_report(score_quality(first_period), output_dir)
     return stored
 
 
-def _stand_at(events: DataFrame, cutoff_ms: int, period_ms: int, periods: int) -> DataFrame:
+def _stand_at(
+    events: DataFrame, cutoff_ms: int, period_ms: int, periods: int, max_age_days: int
+) -> DataFrame:
     cutoffs_ms = [cutoff_ms - back * period_ms for back in range(periods + 1)]
-    return materialize(current_users_at(events, cutoffs_ms))
+    return materialize(current_users_at(events, cutoffs_ms, max_age_days))
+
 
+def _with_hazards(rows: DataFrame, training: DataFrame, prior_churns: float) -> DataFrame:
+    """Add each row's ``hazard`` per day, by a Poisson regression of churns on the days lived.
 
-def _with_lifetimes(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``scale_days`` and ``shape`` of each row's Weibull lifetime; null without any past."""
+    Without any churn activity can tell nothing, and all get the rate of half a churn; without any
+    past, null.
+    """
     churns, days_lived = training.agg(F.sum("observed"), F.sum("days")).first()
-    if (churns or 0) < _MIN_CHURNS_FOR_FEATURES:
-        mean_days = F.lit(days_lived / (churns + 0.5) if days_lived else None).cast("double")
-        return rows.withColumns({"scale_days": mean_days, "shape": F.lit(1.0)})
-    model = AFTSurvivalRegression(
-        featuresCol="vector",
-        labelCol="days",
-        censorCol="observed",
-        predictionCol="scale_days",
+    if not churns:
+        return rows.withColumn("hazard", F.lit(days_lived and 0.5 / days_lived).cast("double"))
+    regression = GeneralizedLinearRegression(
+        family="poisson",
+        featuresCol="scaled",
+        labelCol="observed",
+        offsetCol="log_days",
+        predictionCol="hazard",
+        regParam=prior_churns / churns,
         tol=FIT_TOLERANCE,
-    ).fit(with_vectors(training))
-    return model.transform(with_vectors(rows)).withColumn("shape", F.lit(1 / model.scale))
+    )
+    steps = Pipeline(stages=[StandardScaler(inputCol="vector", outputCol="scaled"), regression])
+    model = steps.fit(with_vectors(training).withColumn("log_days", F.log("days")))
+    return model.transform(with_vectors(rows).withColumn("log_days", F.lit(0.0)))

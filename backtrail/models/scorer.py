@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from backtrail.sinks.files import exists, read_json, require_absent, write_json
 
@@ -17,8 +18,9 @@ FIT_TOLERANCE = 1e-4
 
 
 def with_vectors(rows: DataFrame) -> DataFrame:
-    """Add the ``features`` array as the MLlib ``vector`` that estimators take."""
-    return rows.withColumn("vector", array_to_vector(F.col("features")))
+    """Add ``features``, an array or a vector, as the MLlib ``vector`` that estimators take."""
+    features, is_array = F.col("features"), isinstance(rows.schema["features"].dataType, ArrayType)
+    return rows.withColumn("vector", array_to_vector(features) if is_array else features)
 
 
 @dataclass(frozen=True)
@@ -35,14 +37,18 @@ class ChurnScorer:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, settings: dict, penalty: float = DEFAULT_PENALTY
+        cls,
+        examples: DataFrame,
+        settings: dict,
+        penalty: float = DEFAULT_PENALTY,
+        **options: object,
     ) -> ChurnScorer:
-        """Ridge logistic regression of ``label`` on ``features``."""
+        """Ridge logistic regression of ``label`` on ``features``, with MLlib's ``options``."""
         has_both_labels = examples.agg(F.min("label") < F.max("label")).first()[0]
         if not has_both_labels:
             return cls(settings, None)
-        estimator = LogisticRegression(featuresCol="vector", regParam=penalty, tol=FIT_TOLERANCE)
-        return cls(settings, estimator.fit(with_vectors(examples)))
+        options = {"featuresCol": "vector", "regParam": penalty, "tol": FIT_TOLERANCE, **options}
+        return cls(settings, LogisticRegression(**options).fit(with_vectors(examples)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnScorer:

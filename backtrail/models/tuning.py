@@ -4,29 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial, reduce
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import whole_units
-from backtrail.functions.vectors import dot
 from backtrail.functions.weights import age_weight
 from backtrail.models.evaluation import score_quality
-from backtrail.models.features import labelled_type_features, widespread_types
-from backtrail.models.newton import Regression, fit_regressions
+from backtrail.models.features import entries_as_vector, labelled_type_values, vocabulary_of
 from backtrail.models.scorer import ChurnScorer
 from backtrail.operators.lookback import Lookback
 from backtrail.params import LookbackParams
-from backtrail.session import materialize
+from backtrail.session import materialize, run_together
 from backtrail.sinks.files import require_absent, write_table
 
 DEFAULT_GRID = tuple(
     LookbackParams(interval_seconds=width, interval_count=count, aging_unit_seconds=unit)
     for (width, count), unit in product([(60, 100), (3600, 22), (86400, 28)], [4, 3600])
 )
-DEFAULT_PENALTIES = (0.01, 0.3)
+DEFAULT_PENALTIES = (0.005, 0.1)
 
 _SETTINGS = ("interval_seconds", "interval_count", "aging_unit_seconds")
 _VALUES_PER_TYPE = 3
@@ -50,25 +48,24 @@ def tune(
     spark = lookback.events.sparkSession
     require_absent(spark, output_dir)
     rows = lookback.activity(max(params.horizon_ms for params in grid))
-    vocabulary = widespread_types(rows)
+    vocabulary = vocabulary_of(rows)
     values = [value for params in grid for value in _type_values(params)]
-    per_settings = F.array(*[_features_of(no, len(grid), vocabulary) for no in range(len(grid))])
     examples = materialize(
-        labelled_type_features(lookback, rows, vocabulary, values).select(
+        labelled_type_values(lookback, rows, vocabulary, values).select(
             "label",
-            F.pmod(F.xxhash64("user_id"), F.lit(folds)).alias("fold"),
-            F.posexplode(per_settings).alias("grid_no", "features"),
+            F.pmod(F.xxhash64("user_id"), F.lit(folds)).cast("int").alias("fold"),
+            F.posexplode(F.array(*map(_entries_of, range(len(grid))))).alias("grid_no", "entries"),
         )
     )
-    width = (len(vocabulary) + 1) * _VALUES_PER_TYPE
-    scored = _score_held_out(examples, width, list(product(range(len(grid)), penalties)), folds)
+    scored = _score_held_out(examples, len(vocabulary), len(grid), folds, penalties)
     trials = write_table(_rank(scored, grid), f"{output_dir}/trials")
 
     winner = trials.where("is_best").first()
     if winner is not None:
         settings = {"params": asdict(grid[winner.grid_no]), "vocabulary": vocabulary}
-        training = examples.where(F.col("grid_no") == winner.grid_no)
-        ChurnScorer.fit(training, settings, winner.penalty).save(spark, f"{output_dir}/scorer")
+        training = _with_features(examples.where(F.col("grid_no") == winner.grid_no), vocabulary)
+        scorer = ChurnScorer.fit(training, settings, winner.penalty, standardization=False)
+        scorer.save(spark, f"{output_dir}/scorer")
     return trials
 
 
@@ -79,8 +76,9 @@ def score_with_winner(events: DataFrame, output_dir: str) -> DataFrame:
     lookback = Lookback(events, params)
     rows = lookback.activity(params.horizon_ms)
     vocabulary = scorer.settings["vocabulary"]
-    examples = labelled_type_features(lookback, rows, vocabulary, _type_values(params))
-    return scorer.score(examples).select("user_id", "cohort", F.col("score").alias("churn_score"))
+    users = labelled_type_values(lookback, rows, vocabulary, _type_values(params))
+    scored = scorer.score(_with_features(users, vocabulary))
+    return scored.select("user_id", "cohort", F.col("score").alias("churn_score"))
 
 
 def _type_values(params: LookbackParams) -> list[Column]:
@@ -95,32 +93,54 @@ def _type_values(params: LookbackParams) -> list[Column]:
     return [F.log1p(F.sum(F.when(counted, value).otherwise(0.0))) for value in per_row]
 
 
-def _features_of(grid_no: int, grid_size: int, vocabulary: Sequence[str]) -> Column:
-    """One grid entry's part of ``features``, which holds all entries' values type by type."""
-    places = range(grid_no, (len(vocabulary) + 1) * grid_size, grid_size)
-    return F.concat(
-        *[F.slice("features", place * _VALUES_PER_TYPE + 1, _VALUES_PER_TYPE) for place in places]
-    )
+def _with_features(users: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    features = entries_as_vector(F.col("entries"), len(vocabulary), _VALUES_PER_TYPE)
+    return users.withColumn("features", features)
+
+
+def _entries_of(grid_no: int) -> Column:
+    """One grid point's part of ``entries``, for the types that are counted in its horizon."""
+
+    def own_part(entry: Column) -> Column:
+        first = grid_no * _VALUES_PER_TYPE + 1
+        return entry.withField("value", F.slice(entry["value"], first, _VALUES_PER_TYPE))
+
+    return F.filter(F.transform("entries", own_part), lambda entry: entry["value"][0] > 0)
 
 
 def _score_held_out(
-    examples: DataFrame, width: int, candidates: Sequence[tuple[int, float]], folds: int
+    examples: DataFrame, types: int, grid_size: int, folds: int, penalties: Sequence[float]
 ) -> DataFrame:
-    """Each candidate's ``score`` for every example, from a fit on the other folds."""
-    cases = [(no, float(penalty), fold) for no, penalty in candidates for fold in range(folds)]
-    regressions = [
-        Regression([grid_no * folds + other for other in range(folds) if other != fold], penalty)
-        for grid_no, penalty, fold in cases
-    ]
-    grouped = examples.withColumn("group", F.col("grid_no") * folds + F.col("fold"))
-    fitted = fit_regressions(grouped, regressions, width, standardize=True, tolerance=0.01)
-    one_row_per_case = examples.sparkSession.createDataFrame(
-        pa.table([*zip(*cases), fitted], names=["grid_no", "penalty", "fold", "weights"])
-    )
-    log_odds = dot(F.array_append("features", 1.0), F.col("weights"))
-    return examples.join(F.broadcast(one_row_per_case), ["grid_no", "fold"]).withColumn(
-        "score", 1 / (1 + F.exp(-log_odds))
-    )
+    """Per ``penalty``, each example's ``score`` from a fit on the other folds.
+
+    The models of all grid points and folds are fitted as one regression, in the same passes. Each
+    has columns of its own, one of them for its intercept, so none learns from another's rows.
+    """
+    models = grid_size * folds
+
+    def with_features(rows: DataFrame, held_fold: str) -> DataFrame:
+        first = (F.col("grid_no") * folds + F.col(held_fold)) * (types + 1)
+        ones = F.array_repeat(F.lit(1.0), _VALUES_PER_TYPE)
+        intercept = F.struct(F.lit(types).alias("index"), ones.alias("value"))
+        entries = F.transform(
+            F.concat("entries", F.array(intercept)),
+            lambda entry: entry.withField("index", entry["index"] + first),
+        )
+        features = entries_as_vector(F.col("entries"), models * (types + 1), _VALUES_PER_TYPE)
+        return rows.withColumn("entries", entries).withColumn("features", features)
+
+    for_others = examples.withColumn("held_fold", F.explode(F.lit(list(range(folds)))))
+    for_others = for_others.where(F.col("held_fold") != F.col("fold"))
+    training = materialize(with_features(for_others, "held_fold").select("label", "features"))
+    options = {"standardization": False, "fitIntercept": False}
+
+    def trial(penalty: float) -> DataFrame:
+        scorer = ChurnScorer.fit(training, {}, penalty / models, **options)
+        scored = scorer.score(with_features(examples, "fold"))
+        return scored.withColumn("penalty", F.lit(float(penalty)))
+
+    fits = [partial(trial, penalty) for penalty in penalties]
+    return reduce(DataFrame.unionByName, run_together(examples.sparkSession, fits))
 
 
 def _rank(scored: DataFrame, grid: Sequence[LookbackParams]) -> DataFrame:

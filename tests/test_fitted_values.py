@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from backtrail import Lookback
 from backtrail.models import classifier, clusters, lookalikes, markov
 from backtrail.models.evaluation import score_quality
-from backtrail.models.newton import Regression, fit_regressions
+from backtrail.models.newton import fit_regression
 from backtrail.models.scorer import with_vectors
 from backtrail.queries import cohorts, predictions
 from backtrail.queries.sql_rules import LOOKBACK
@@ -76,23 +76,15 @@ def test_no_coefficients_without_both_cohorts(spark):
     assert classifier.type_coefficients(lookback, [TypeMix(0, "Voice", 1, 2)]).isEmpty()
 
 
-def test_regressions_fitted_together_equal_those_of_mllib(spark):
+def test_regression_equals_that_of_mllib(spark):
     rng = np.random.default_rng(1)
     features = np.column_stack([rng.normal(size=(300, 2)) * [1, 50], np.zeros(300)])
-    rows = [
-        (no % 2, float(row[0] + rng.normal() > 0), row) for no, row in enumerate(features.tolist())
-    ]
-    rows += [(2, 1.0, [1.0, 2.0, 3.0])] * 7
-    examples = spark.createDataFrame(rows, "group int, label double, features array<double>")
-    learnable = [Regression([0], 0.01), Regression([0, 1], 0.5)]
-    hopeless = [Regression([2], 1), Regression([9], 1)]
-    fitted = fit_regressions(examples.coalesce(2), learnable + hopeless, 3, standardize=True)
-
-    for (groups, penalty), weights in zip(learnable, fitted):
-        estimator = LogisticRegression(featuresCol="vector", regParam=penalty, tol=1e-9)
-        model = estimator.fit(with_vectors(examples.where(examples.group.isin(groups)).coalesce(1)))
-        assert weights == pytest.approx([*model.coefficients.toArray(), model.intercept], abs=1e-5)
-    assert fitted[2] == fitted[3] == [0.0] * 4
+    rows = [(float(row[0] + rng.normal() > 0), row) for row in features.tolist()]
+    examples = spark.createDataFrame(rows, "label double, features array<double>").coalesce(2)
+    settings = {"featuresCol": "vector", "regParam": 0.01, "standardization": False, "tol": 1e-9}
+    model = LogisticRegression(**settings).fit(with_vectors(examples))
+    expected = [*model.coefficients.toArray(), model.intercept]
+    assert fit_regression(examples, 3, 0.01) == pytest.approx(expected, abs=1e-5)
 
 
 def absorption_in_numpy(events):
@@ -103,7 +95,7 @@ def absorption_in_numpy(events):
     for end in map(types.index, ("Churn", "Renew")):
         counts[end] = np.eye(len(types))[end]
     chances = counts / counts.sum(axis=1, keepdims=True).clip(min=1)
-    in_the_end = np.linalg.matrix_power(chances, 2**16)[:, types.index("Churn")]
+    in_the_end = np.linalg.matrix_power(chances, 2**18)[:, types.index("Churn")]
     rows = zip(types, counts.sum(axis=1).astype(int).tolist(), in_the_end.tolist())
     return [row for row in rows if row[0] not in ("Churn", "Renew")]
 
@@ -113,13 +105,17 @@ def test_absorption_equals_a_very_long_walk(spark, odd_lookback, odd_dir):
     assert_same_rows(result, absorption_in_numpy(odd_lookback.events))
 
 
-@pytest.mark.parametrize("core_types", [100, 3])
-def test_absorption_with_loops_dead_ends_and_types_outside_the_core(spark, core_types):
+@pytest.mark.parametrize("more_types", [0, 1100])
+def test_absorption_with_slow_loops_dead_ends_and_many_types(spark, more_types):
     histories = ["a a a Churn a b b Renew", "loop loop loop loop", "b rare a dead", "x y Churn"]
+    histories += ["slow " * 200 + "a", "to fro " * 200 + "b", "round about round about round"]
+    if more_types:
+        walk = np.random.default_rng(1).permutation(np.repeat(np.arange(more_types), 2))
+        histories += [f"b {' '.join(map(str, walk))} x", "7 Renew"]
     events = make_events(
         spark, [(user, no, kind) for user in histories for no, kind in enumerate(user.split())]
     )
-    assert_same_rows(markov.absorption(events, core_types), absorption_in_numpy(events))
+    assert_same_rows(markov.absorption(events), absorption_in_numpy(events))
 
 
 def assert_nearly_best(matches, seekers, offered, tolerance):

@@ -82,6 +82,19 @@ def test_classifier_is_undecided_if_training_lacks_a_cohort(spark, out):
     assert_same_rows(scored, [("1", "Renew", False, 0.5), ("5", "Churn", True, 0.5)])
 
 
+def test_classifier_learns_a_telling_type_among_many_commoner_ones(spark, out):
+    rng, rows = random.Random(1), []
+    for no in range(600):
+        signal = {0: "Omen", 1: "Comfort"}.get(no % 7)
+        churns = signal == "Omen" if signal else rng.random() < 0.5
+        kinds = [f"Common {kind}" for kind in rng.sample(range(30), 15)] + [signal] * bool(signal)
+        rows += [(str(no), 0, kind) for kind in kinds]
+        rows.append((str(no), 1, "Churn" if churns else "Renew"))
+    scored = classifier.train_and_score(Lookback(make_events(spark, rows)), out).collect()
+    told = [row for row in scored if row.held_out and int(row.user_id) % 7 < 2]
+    assert auc((row.churn_score, row.cohort == "Churn") for row in told) > 0.99
+
+
 def test_classifier_on_the_sample(spark, large_sample_dir):
     scored = predictions.churn_classifier(spark, large_sample_dir).where("held_out").collect()
     assert auc((row.churn_score, row.cohort == "Churn") for row in scored) >= 0.7
@@ -137,6 +150,19 @@ def test_days_left_follow_the_true_hazards(spark, subscribers, out):
     assert report_in(spark, out).auc > 0.75
 
 
+def test_days_left_foresee_held_out_users_of_the_sample(spark, large_sample_dir, out):
+    outlook.days_until_churn(stored_events(spark, large_sample_dir), epoch_ms(utc(2025, 4, 1)), out)
+    report = report_in(spark, out)
+    assert report.churn_users > 100 and report.auc >= 0.6
+
+
+def test_days_left_follow_activity_however_few_the_churns(spark, subscribers, out):
+    few = [row for row in subscribers[1:] if int(row[0].split()[1]) < 40]
+    left = outlook.days_until_churn(make_events(spark, few), CUTOFF_MS, out).collect()
+    assert sum(kind == "Churn" for _, _, kind in few) < 25
+    assert auc((row.days_left, row.user_id.startswith("Voice")) for row in left) > 0.9
+
+
 def test_days_left_on_awkward_rows_with_few_churns(spark, odd_dir):
     left = predictions.time_to_churn_model(spark, odd_dir).collect()
     assert left and all(0 < row.days_left < np.inf for row in left)
