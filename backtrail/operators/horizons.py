@@ -29,12 +29,15 @@ _MATRIX_CELLS = 100_000
 
 
 def look_back_from_each(
-    events: DataFrame, params: LookbackParams = DEFAULT_PARAMS, crowded_above: int = 64
+    events: DataFrame,
+    params: LookbackParams = DEFAULT_PARAMS,
+    crowded_above: int = 64,
+    block_ms: int = 256_000,
 ) -> DataFrame:
     """``outcome``, ``cnt`` and ``weight`` per user, ``decision_ms`` and counted type.
 
-    A period is crowded if more than ``crowded_above`` decisions reach it. That choice changes how
-    the result is computed, not what it is.
+    A period is crowded if more than ``crowded_above`` decisions reach it; its decisions and events
+    then meet in blocks of ``block_ms``. Both change how the result is computed, not what it is.
     """
     period = period_no(F.col("time_ms"), max(params.horizon_ms, 1))
     decisions_in_reach = F.count("*").over(Window.partitionBy(*_PERIOD))
@@ -47,7 +50,7 @@ def look_back_from_each(
     dated = events.select("user_id", period.alias("period"), "time_ms", "event_type")
     sums = _sums_by_join(dated, decisions.where("NOT is_crowded"), params)
     if not (crowded := decisions.where("is_crowded")).isEmpty():
-        sums = sums.unionByName(_sums_by_running_totals(dated, crowded, params))
+        sums = sums.unionByName(_sums_by_running_totals(dated, crowded, params, block_ms))
 
     # Each decision has counted itself, with a weight of 0.
     itself = (F.col("event_type") == F.col("outcome")).cast("long")
@@ -71,27 +74,36 @@ def _sums_by_join(events: DataFrame, decisions: DataFrame, params: LookbackParam
 
 
 def _sums_by_running_totals(
-    events: DataFrame, decisions: DataFrame, params: LookbackParams
+    events: DataFrame, decisions: DataFrame, params: LookbackParams, block_ms: int
 ) -> DataFrame:
-    """Both lists hold at most one entry per millisecond of a horizon or two, whatever the load."""
-    per_period = materialize(
-        decisions.groupBy(*_PERIOD).agg(
-            F.collect_list(F.struct("anchor_ms", "outcome")).alias("decisions")
+    """Both lists hold at most one entry per millisecond of a block, whatever the load."""
+    key, anchor_ms = [*_PERIOD, "block"], F.col("anchor_ms")
+    in_reach = F.sequence(
+        period_no(F.min(anchor_ms) - params.horizon_ms, block_ms),
+        period_no(F.max(anchor_ms), block_ms),
+    )
+    per_block = (
+        decisions.groupBy(*_PERIOD, period_no(anchor_ms, block_ms))
+        .agg(
+            F.collect_list(F.struct(anchor_ms, "outcome")).alias("decisions"),
+            in_reach.alias("blocks"),
         )
+        .select(*_PERIOD, F.explode("blocks").alias("block"), "decisions")
     )
     per_type = (
-        Lookup(per_period.select(*_PERIOD), on=_PERIOD)
+        Lookup(materialize(decisions.select(*_PERIOD).distinct()), on=_PERIOD)
         .join_to(events, "left_semi", few_match=True)
         .groupBy(*_PERIOD, "event_type", "time_ms")
         .count()
-        .repartition(shuffle_partitions(events.sparkSession), *_PERIOD)
-        .groupBy(*_PERIOD, "event_type")
+        .withColumn("block", period_no(F.col("time_ms"), block_ms))
+        .repartition(shuffle_partitions(events.sparkSession), *key)
+        .groupBy(*key, "event_type")
         .agg(F.sort_array(F.collect_list(F.struct("time_ms", "count"))).alias("moments"))
     )
     sums = _horizon_sums(params)("decisions.anchor_ms", "moments.time_ms", "moments.count")
     per_decision = F.arrays_zip("decisions", "sums.cnt", "sums.weight")
     return (
-        per_type.join(per_period, _PERIOD)
+        per_type.join(per_block, key)
         .withColumn("sums", sums)
         .select("user_id", "event_type", F.inline(per_decision))
         .select("user_id", "event_type", "decisions.*", "cnt", "weight")

@@ -120,13 +120,13 @@ class Histories:
     Attributes:
         rows: the rows, each with a ``slice_no`` that never falls along its user's ``order``.
         order: the sort columns, a time first.
-        cut_users: the users with more than one slice, fewer than ``MAX_SLICES``.
-        slice_counts: ``user_id`` and ``slices`` of those users.
+        is_cut: whether any user has more than one slice.
+        slice_counts: ``user_id`` and ``slices`` of those users, fewer than ``MAX_SLICES``.
     """
 
     rows: DataFrame
     order: Sequence[str]
-    cut_users: list
+    is_cut: bool
     slice_counts: DataFrame
 
     @classmethod
@@ -148,8 +148,8 @@ class Histories:
         key = F.col(order[0])
         cuts = _cut_points(rows if spread_like is None else spread_like, key)
         if pc.any(cuts["has_equal_cuts"]).as_py():
-            # The numbers are stored, so that every pass and every retried task sees the same.
-            rows = materialize(rows.withColumn("copy_no", F.monotonically_increasing_id()))
+            stormy_users = cuts.filter(cuts["has_equal_cuts"]).select(["user_id"])
+            rows = _number_copies(rows, rows.sparkSession.createDataFrame(stormy_users))
             order = [*order, "copy_no"]
             key = F.struct(*order)
             cuts = _cut_points(rows, key)
@@ -159,7 +159,7 @@ class Histories:
         return cls(
             rows=_with_slice_no(rows, key, cut_table, most_cuts),
             order=order,
-            cut_users=cuts["user_id"].to_pylist(),
+            is_cut=most_cuts > 0,
             slice_counts=cut_table.select("user_id", (F.size("cuts") + 1).alias("slices")),
         )
 
@@ -178,7 +178,7 @@ class Histories:
         scanned = self.rows.withColumns(
             {name: measure.inside(in_slice) for name, measure in measures.items()}
         )
-        if self.cut_users:
+        if self.is_cut:
             carries = F.broadcast(self._carries(measures, newest_first))
             scanned = scanned.join(carries, ["user_id", "slice_no"], "left").withColumns(
                 {
@@ -200,13 +200,23 @@ class Histories:
         across = Window.partitionBy("user_id").orderBy(direction("slice_no"))
         carried = [m.carry(F.col(name), across).alias(name) for name, m in measures.items()]
         return (
-            self.rows.where(F.col("user_id").isin(self.cut_users))
+            self.rows.join(F.broadcast(self.slice_counts), "user_id", "left_semi")
             .groupBy("user_id", "slice_no")
             .agg(*[measure.summary(ends).alias(name) for name, measure in measures.items()])
             .select("user_id", "slice_no", F.struct(*carried).alias("carry"))
         )
 
 
+def _number_copies(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add a ``copy_no`` that tells all rows of the few ``users`` apart, and is 0 for the others.
+
+    Their rows are stored, so that every pass and every retried task sees the same numbers.
+    """
+    theirs, others = (rows.join(F.broadcast(users), "user_id", how) for how in ("semi", "anti"))
+    numbered = materialize(theirs.withColumn("copy_no", F.monotonically_increasing_id()))
+    return others.withColumn("copy_no", F.lit(0)).unionByName(numbered)
+
+
 def _cut_points(rows: DataFrame, key: Column) -> pa.Table:
     """Sorted keys at which to cut each long history; at most ``MAX_SLICES`` keys in all."""
     cuts = F.filter("keys", lambda _, no: (no > 0) & (no % SAMPLES_PER_SLICE == 0))

@@ -51,17 +51,23 @@ def frequent_sequences(
     needed = _users_needed(lookback, min_share, min_users)
     counted = lookback.activity(lookback.params.horizon_ms)
     rows = materialize(counted.select("user_id", "cohort", *EVENT_ORDER))
-    longest = rows.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    if longest <= piece_rows:
-        sequences = rows.groupBy("user_id", "cohort").agg(_types_in_order().alias("types"))
-    else:
+    long_users = materialize(rows.groupBy("user_id").count().where(F.col("count") > piece_rows))
+    is_long = Lookup(long_users)
+    sequences = (
+        is_long.join_to(rows, "left_anti")
+        .groupBy("user_id", "cohort")
+        .agg(_types_in_order().alias("types"))
+    )
+    if is_long.row_count:
         common_types = (
             rows.groupBy("event_type")
             .agg(F.count_distinct("user_id").alias("users"))
             .where(F.col("users") >= min(needed.values()))
         )
-        rows = Lookup(materialize(common_types), on=["event_type"]).join_to(rows, "left_semi")
-        sequences = short_sequences(rows, max_length, piece_rows, longest)
+        theirs = is_long.join_to(rows, "left_semi", few_match=True)
+        theirs = Lookup(materialize(common_types), on=["event_type"]).join_to(theirs, "left_semi")
+        longest = long_users.agg(F.max("count")).first()[0]
+        sequences = sequences.unionByName(short_sequences(theirs, max_length, piece_rows, longest))
 
     def mine(users: DataFrame, support: float) -> DataFrame:
         steps = users.select(F.transform("types", lambda name: F.array(name)).alias("sequence"))

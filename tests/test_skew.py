@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from backtrail import LookbackParams
+from backtrail import Lookback, LookbackParams
 from backtrail.operators import ordering, patterns, skew
 from backtrail.operators.horizons import look_back_from_each
 from backtrail.operators.ordering import EVENT_ORDER, Histories
@@ -64,6 +64,14 @@ def test_sliced_windows_equal_whole_ones(spark, as_if_huge, shape, newest_first)
     assert fullest <= 2 * slice_rows(spark)
 
 
+def test_a_storm_in_one_history_stores_no_other_users_rows(spark, as_if_huge, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: stored.append(rows) or rows)
+    rows = [("storm", 7, "a")] * 300 + [("calm", no, "a") for no in range(99)]
+    Histories.of(make_events(spark, rows))
+    assert_same_rows(stored[0].groupBy("user_id").count(), [("storm", 300)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, as_if_huge, how):
     users = ["heavy"] * 300 + ["heavy without match"] * 300 + [None] * 100 + ["light", "other"]
@@ -129,7 +137,7 @@ def test_running_totals_hold_for_a_horizon_of_no_whole_units(spark):
     )
     params = LookbackParams(interval_seconds=1, interval_count=8, aging_unit_seconds=3)
     assert_same_rows(
-        look_back_from_each(events, params, crowded_above=0),
+        look_back_from_each(events, params, crowded_above=0, block_ms=3700),
         look_back_from_each(events, params, crowded_above=500),
     )
 
@@ -139,6 +147,16 @@ def test_shortened_sequences_keep_every_pattern(odd_lookback, odd_dir):
     assert_matches_sql(found, FREQUENT_PRECURSOR_SEQUENCES_SQL, odd_dir)
 
 
+def test_only_long_histories_are_shortened(spark, monkeypatch):
+    rows = [("long", no, "a") for no in range(30)] + [("short", no, "a") for no in range(3)]
+    lookback = Lookback(make_events(spark, [*rows, ("long", 99, "Churn"), ("short", 99, "Churn")]))
+    seen, shorten = [], patterns.short_sequences
+    monkeypatch.setattr(patterns, "short_sequences", lambda *a: seen.append(a[0]) or shorten(*a))
+    found = patterns.frequent_sequences(lookback, min_users=2, piece_rows=10)
+    assert_same_rows(found.select("pattern"), [(["a"] * 2,), (["a"] * 3,)])
+    assert_same_rows(seen[0].select("user_id").distinct(), [("long",)])
+
+
 def test_a_long_history_shrinks_to_a_short_sequence(spark):
     kinds = ["a", "b"] * 2500 + ["c", "a"]
     rows = make_events(spark, [("u", no, kind) for no, kind in enumerate(kinds)])
