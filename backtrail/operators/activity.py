@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.time import DAY_MS, HOUR_MS, WEEK_MS, whole_units
 from backtrail.operators.lookback import Lookback, of_type
-from backtrail.operators.ordering import Histories, following, last_seen, place, running_sum, total
+from backtrail.operators.ordering import (
+    EVENT_ORDER,
+    Histories,
+    following,
+    last_seen,
+    place,
+    running_sum,
+    total,
+)
 from backtrail.operators.spans import SESSION_PAUSE_MS, merge_spans, to_spans
 from backtrail.params import DEFAULT_PARAMS, TROUBLE_TYPES
 
@@ -21,9 +29,16 @@ DEFAULT_HORIZONS = {
 }
 
 
-def number_newest_first(events: DataFrame) -> DataFrame:
-    """Each event with ``seq``, its place in the user's history, from 1 for the newest."""
-    numbered = Histories.of(events).scan(newest_first=True, seq=place())
+def number_newest_first(events: DataFrame, *, sliced: bool = True) -> DataFrame:
+    """Each event with ``seq``, its place in the user's history, from 1 for the newest.
+
+    Events that are partitioned by user anyway need not be ``sliced``, and then are not shuffled.
+    """
+    if sliced:
+        numbered = Histories.of(events).scan(newest_first=True, seq=place())
+    else:
+        history = Window.partitionBy("user_id").orderBy(*map(F.desc, EVENT_ORDER))
+        numbered = events.withColumn("seq", place().inside(history))
     return numbered.select("user_id", "seq", "event_id", "event_type", "time_ms")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backtrail.functions.time import whole_units
 from backtrail.operators.lookback import Lookback, bucket_no
-from backtrail.operators.ordering import place, previous, total
+from backtrail.operators.ordering import EVENT_ORDER, place, previous, total
 from backtrail.params import CHURN, RENEW
 
 UNDECIDED = "Undecided"
@@ -52,11 +52,24 @@ def positions(lookback: Lookback, last_near: int = LAST_NEAR_POSITION) -> DataFr
 
 
 def phase_shares(lookback: Lookback, last_near: int = LAST_NEAR_POSITION) -> DataFrame:
-    """The mix of event types per cohort, near to and far from the anchor."""
+    """The mix of event types per cohort, near to and far from the anchor.
+
+    The far rows are what the near ones leave of the totals, so no history is numbered: Spark keeps
+    only each user's nearest rows before it shuffles for a filtered ``row_number``.
+    """
+    rows = lookback.rows()
+    newest_first = Window.partitionBy("user_id").orderBy(*map(F.desc, EVENT_ORDER))
+    numbered = rows.withColumn("place", F.row_number().over(newest_first))
+    near_rows = numbered.where(F.col("place") <= last_near + 1)
+    near = F.count("place")
+    phases = F.create_map(F.lit("near"), near, F.lit("far"), F.count("*") - 2 * near)
     return (
-        positions(lookback, last_near)
-        .groupBy("cohort", "phase", "event_type")
-        .agg(F.count("*").alias("cnt"))
+        rows.unionByName(near_rows, allowMissingColumns=True)
+        .groupBy("cohort", "event_type")
+        .agg(phases.alias("phases"))
+        .select("cohort", "event_type", F.explode("phases").alias("phase", "cnt"))
+        .where(F.col("cnt") > 0)
+        .select("cohort", "phase", "event_type", "cnt")
         .withColumn("share", share_within("cnt", "cohort", "phase"))
     )
 

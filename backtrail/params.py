@@ -11,7 +11,7 @@ DECISION_TYPES = (CHURN, RENEW)
 TROUBLE_TYPES = ("Dropout", "SlowLink", "Complaint")
 
 # Durations stay below this, so that adding one to a time cannot overflow 64 bits.
-_LONGEST_MS = 2**62
+LONGEST_MS = 2**62
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class LookbackParams:
             value = getattr(self, name)
             if isinstance(value, bool) or not isinstance(value, int):
                 raise ValueError(f"{name} must be a whole number, got {value!r}")
-            if abs(value) > _LONGEST_MS // 1000:
+            if abs(value) > LONGEST_MS // 1000:
                 raise ValueError(f"{name} is too large: {value}")
             if value <= 0 and name != "interval_count":
                 raise ValueError(f"{name} must be above 0, got {value}")
@@ -67,7 +67,7 @@ class LookbackParams:
     @property
     def horizon_ms(self) -> int:
         """Events count while their gap to the anchor is strictly below this."""
-        return min(max(self.last_bucket + 1, 0) * self.interval_ms, _LONGEST_MS)
+        return min(max(self.last_bucket + 1, 0) * self.interval_ms, LONGEST_MS)
 
 
 DEFAULT_PARAMS = LookbackParams()

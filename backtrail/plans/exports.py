@@ -28,11 +28,11 @@ def export_history(
     """
     check_file_count(files)
     require_absent(events.sparkSession, path)
-    history = number_newest_first(events)
     if whole_users:
-        laid_out = history.repartition(files, "user_id")
-    else:
-        laid_out = history.repartitionByRange(files, "user_id", "seq")
+        # The one shuffle and sort that number the rows also leave them as the files need them.
+        by_user = events.repartition(files, "user_id")
+        return write_table(number_newest_first(by_user, sliced=False), path)
+    laid_out = number_newest_first(events).repartitionByRange(files, "user_id", "seq")
     return write_table(laid_out.sortWithinPartitions("user_id", "seq"), path)
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from backtrail.functions.weights import age_weight
-from backtrail.operators.lookback import as_anchor, bucket_no, tally, with_gaps
+from backtrail.operators.lookback import as_anchor, bucket_no, pair_with_anchors, tally
 from backtrail.operators.results import timeline_slots
 from backtrail.operators.skew import Lookup
+from backtrail.params import LONGEST_MS
 from backtrail.session import materialize
 from backtrail.sinks.files import require_absent, write_table
 from backtrail.sources.tables import require_columns
@@ -33,35 +34,65 @@ def check_runs(runs: DataFrame) -> DataFrame:
 
 
 def results_per_run(events: DataFrame, valid_runs: DataFrame) -> DataFrame:
-    """``cnt``, ``weight`` and timeline length (``slots``) per run, user and counted type."""
+    """``cnt``, ``weight`` and timeline length (``slots``) per run, user and counted type.
+
+    Runs with the same inflection types share their anchors. Events are cut to the widest horizon
+    of those runs before they are repeated for each.
+    """
+    interval_ms, last_bucket = F.col("interval_ms"), F.col("last_bucket")
     listed_types = F.array_distinct(F.array_remove(F.split("inflection_types", ","), ""))
-    run_types = valid_runs.select(
-        F.explode(listed_types).alias("event_type"),
-        "run_id",
-        (F.col("interval_seconds").cast("long") * 1000).alias("interval_ms"),
-        (F.col("interval_count").cast("long") + 1).alias("last_bucket"),
-        (F.col("aging_unit_seconds").cast("long") * 1000).alias("aging_unit_ms"),
+    horizon_ms = F.try_multiply(interval_ms, F.greatest(last_bucket + 1, F.lit(0)))
+    same_types = Window.partitionBy("types")
+    runs = materialize(
+        valid_runs.select(
+            "run_id",
+            F.sort_array(listed_types).alias("types"),
+            (F.col("interval_seconds").cast("long") * 1000).alias("interval_ms"),
+            (F.col("interval_count").cast("long") + 1).alias("last_bucket"),
+            (F.col("aging_unit_seconds").cast("long") * 1000).alias("aging_unit_ms"),
+        ).withColumns(
+            {
+                "list_id": F.min("run_id").over(same_types),
+                "reach_ms": F.max(F.least(horizon_ms, F.lit(LONGEST_MS))).over(same_types),
+            }
+        )
     )
+    lists = runs.select("list_id", "reach_ms", F.explode("types").alias("event_type")).distinct()
+    anchors = Lookup(materialize(_anchors_per_list(events, lists)))
+    widest_ms = runs.agg(F.max("reach_ms")).first()[0] or 0
+    pairs = pair_with_anchors(events, anchors, widest_ms).where(F.col("gap_ms") < F.col("reach_ms"))
+
     run = ["run_id", "interval_ms", "last_bucket", "aging_unit_ms"]
-    anchors = (
-        Lookup(run_types, on=["event_type"])
-        .join_to(events, few_match=True)
-        .groupBy("user_id", *run)
-        .agg(F.max(as_anchor()).alias("anchor"))
-        .select("user_id", *run, "anchor.anchor_ms", "anchor.cohort")
-    )
-    interval_ms, last_bucket = F.col("interval_ms"), F.col("last_bucket")
-    pairs = with_gaps(Lookup(materialize(anchors)).join_to(events))
-    counted = pairs.where(bucket_no(interval_ms) <= last_bucket)
-    first_times = events.groupBy("user_id").agg(F.min("time_ms").alias("first_ms"))
+    per_run = Lookup(runs.select("list_id", *run), on=["list_id"]).join_to(pairs)
+    counted = per_run.where(bucket_no(interval_ms) <= last_bucket)
     return (
-        tally(counted, [*run, "anchor_ms"], weight=age_weight(F.col("aging_unit_ms")))
-        .join(first_times, "user_id")
+        tally(counted, [*run, "anchor_ms", "first_ms"], weight=age_weight(F.col("aging_unit_ms")))
         .withColumn("slots", timeline_slots(interval_ms, last_bucket))
         .select("run_id", "user_id", "event_type", "cnt", "weight", "slots")
     )
 
 
+def _anchors_per_list(events: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each user's first time, and their anchor for each list of types, from one scan."""
+    listed = lists.select("event_type", F.lit(True).alias("is_listed")).distinct()
+    decision = F.when(F.col("is_listed"), as_anchor()).alias("decision")
+    per_type = (
+        Lookup(listed, on=["event_type"])
+        .join_to(events, "left")
+        .groupBy("user_id", decision)
+        .agg(F.min("time_ms").alias("first_ms"))
+        .groupBy("user_id", F.col("decision.cohort").alias("event_type"))
+        .agg(F.min("first_ms").alias("first_ms"), F.max("decision").alias("decision"))
+        .withColumn("first_ms", F.min("first_ms").over(Window.partitionBy("user_id")))
+    )
+    return (
+        Lookup(lists, on=["event_type"])
+        .join_to(per_type)
+        .groupBy("user_id", "list_id", "reach_ms", "first_ms")
+        .agg(*[F.max("decision")[name].alias(name) for name in ("anchor_ms", "cohort")])
+    )
+
+
 def run_sweep(events: DataFrame, runs: DataFrame, output_dir: str) -> SweepOutput:
     """Write ``results``, one partition per valid run, and ``invalid_runs`` with their reasons."""
     results_path, invalid_path = f"{output_dir}/results", f"{output_dir}/invalid_runs"

@@ -143,7 +143,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a run: ignored rows, events, users and the sizes of both outputs."""
     table = read_table(spark, data_dir, "user_events")
     lookback = Lookback(usable_events(table))
-    return results.summarize_run(table, lookback, results.full_results(lookback))
+    return results.summarize_run(table, lookback, lookback.tally())
 
 
 RUN_SUMMARY_SQL = f"""WITH {LOOKBACK}

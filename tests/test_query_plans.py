@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from backtrail import Lookback, counts_and_weights, timelines
-from backtrail.operators import cohorts, paths, signals
+from backtrail.operators import activity, cohorts, paths, signals
 from backtrail.operators.lookback import find_anchors
 from backtrail.operators.skew import Lookup, measure
+from backtrail.plans.sweep import check_runs, results_per_run
+from backtrail.queries.results import run_summary
 from backtrail.session import BROADCAST_BYTES, changed_settings
+from backtrail.sources.tables import read_table
 
 
 @pytest.fixture
@@ -63,6 +66,25 @@ def test_windows_reuse_the_shuffle_of_the_anchor_join(spark, odd_lookback, plan_
     assert "Exchange" not in window_to_join
 
 
-@pytest.mark.parametrize("ranking", [signals.top_users, paths.final_paths])
+@pytest.mark.parametrize("ranking", [signals.top_users, paths.final_paths, cohorts.phase_shares])
 def test_rankings_drop_rows_before_the_shuffle(odd_lookback, plan_of, ranking):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(ranking(odd_lookback)))
+
+
+def test_history_by_user_takes_one_scan_one_shuffle_and_one_sort(odd_lookback, plan_of):
+    by_user = odd_lookback.events.repartition(3, "user_id")
+    plan = plan_of(activity.number_newest_first(by_user, sliced=False))
+    assert shuffle_keys(plan) == ["user_id"]
+    assert plan.count("ReadSchema") == len(re.findall(r"\) Sort\n", plan)) == 1
+
+
+def test_sweep_cuts_events_before_it_repeats_them_per_run(spark, odd_lookback, odd_dir, plan_of):
+    runs = check_runs(read_table(spark, odd_dir, "analysis_runs")).where("reason IS NULL")
+    plan = plan_of(results_per_run(odd_lookback.events, runs))
+    to_anchors, to_runs = re.findall(r"Join condition: (.*)", plan)
+    assert "reach_ms" in to_anchors and "last_bucket" in to_runs
+    assert plan.count("ReadSchema") == len(shuffle_keys(plan)) == 1
+
+
+def test_summary_builds_no_timelines(spark, odd_dir, plan_of):
+    assert shuffle_keys(plan_of(run_summary(spark, odd_dir))) == ["user_id, cohort, event_type"]
