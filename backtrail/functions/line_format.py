@@ -34,9 +34,9 @@ _FIELD = "[^,]*+"
 _COMPLETE_LINE = rf"\A{_FIELD},{_FIELD},{_FIELD},++[^,]"
 _GOOD_LINE = rf"\A{_FIELD},{_REAL_TIME},{_FIELD},++[^,]"
 
-# Slips of exporters that can be undone without guessing, as pattern and replacement, in order.
+_SEMICOLON_LINE = r"\A(?:[^,;]*+;){3}"
+# Further slips of exporters that can be undone without guessing: pattern and replacement, in order.
 _REPAIRS = {
-    "semicolons": (r"^([^,;]*);([^,;]*);([^,;]*);", "$1,$2,$3,"),
     "quoted fields": (r'^"([^",]*)","([^",]*)","([^",]*)","([^",]*)"\z', "$1,$2,$3,$4"),
     "spaces around the time": (r"^([^,]*), *+([^, ]+(?: [^, ]+){0,2}) *,", "$1,$2,"),
     "ISO date": (r"^([^,]*),(\d{4})-(\d\d)-(\d\d)[T ]", "$1,$3/$4/$2 "),
@@ -69,6 +69,7 @@ def parse_time(text: Column) -> Column:
 
 def repaired(line: Column) -> Column:
     """The line with known slips undone. It may still have a :func:`fault`."""
+    line = F.when(line.rlike(_SEMICOLON_LINE), F.translate(line, ";", ",")).otherwise(line)
     for pattern, replacement in _REPAIRS.values():
         line = F.regexp_replace(line, pattern, replacement)
     return line

@@ -14,10 +14,16 @@ from backtrail.functions import line_format
 from backtrail.operators import results
 from backtrail.operators.lookback import Lookback
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
-from backtrail.plans.ingest import stage_lines
+from backtrail.plans.ingest import staged
 from backtrail.session import materialize, run_together
-from backtrail.sinks.files import check_file_count, require_absent, write_lines, write_table
-from backtrail.sources.lines import LineSource, raise_on_rejected, read_lines, rejected_lines
+from backtrail.sinks.files import check_file_count, drafts_for, write_lines, write_table
+from backtrail.sources.lines import (
+    LineSource,
+    parse_lines,
+    raise_on_rejected,
+    read_lines,
+    rejected_lines,
+)
 from backtrail.sources.tables import DEFAULT_COLUMNS, EventColumns, usable_events
 
 # Names of the folders that a run writes under its output folder.
@@ -55,7 +61,7 @@ def analyze_text(
 
     Args:
         source: a path of text files, a DataFrame with a ``line`` column, or the lines themselves.
-        output_dir: must not hold the output of another run.
+        output_dir: must not hold the output of another run. A run that fails leaves none.
         partitions: the most files per output; by default Spark chooses from the data's size.
         on_malformed: put malformed lines aside, or stop at one before any output is written.
         time_zone: the zone of the lines' wall-clock times.
@@ -63,23 +69,23 @@ def analyze_text(
     if on_malformed not in ("quarantine", "fail"):
         raise ValueError(f"on_malformed must be 'quarantine' or 'fail', got {on_malformed!r}")
     check_file_count(partitions)
-    counts_path, timeline_path, quarantine_path = _free_paths(
-        spark, output_dir, COUNTS_FOLDER, TIMELINE_FOLDER, QUARANTINE_FOLDER
-    )
-
-    parsed = stage_lines(read_lines(spark, source), time_zone)
-    if on_malformed == "fail":
-        raise_on_rejected(rejected_lines(parsed))
-    else:
-        write_table(rejected_lines(parsed), quarantine_path)
-
-    lookback = Lookback(usable_events(parsed.withColumn("event_id", F.lit(0))), params)
-    result = _computed_once(lookback, partitions)
-    return _write_and_report(
-        results.summarize_run(parsed, lookback, result),
-        partial(write_lines, result, line_format.counts_line(), counts_path),
-        partial(write_lines, result, line_format.timeline_line(), timeline_path),
-    )
+    lines = parse_lines(read_lines(spark, source), time_zone).drop("extra", "clock")
+    with (
+        drafts_for(spark, output_dir, COUNTS_FOLDER, TIMELINE_FOLDER, QUARANTINE_FOLDER) as drafts,
+        staged(lines) as parsed,
+    ):
+        counts_path, timeline_path, quarantine_path = drafts
+        if on_malformed == "fail":
+            raise_on_rejected(rejected_lines(parsed))
+        lookback = Lookback(usable_events(parsed.withColumn("event_id", F.lit(0))), params)
+        result = _computed_once(lookback, partitions)
+        writes = [
+            partial(write_lines, result, line_format.counts_line(), counts_path),
+            partial(write_lines, result, line_format.timeline_line(), timeline_path),
+        ]
+        if on_malformed == "quarantine":
+            writes.append(partial(write_table, rejected_lines(parsed), quarantine_path))
+        return _write_and_report(results.summarize_run(parsed, lookback, result), *writes)
 
 
 def analyze_table(
@@ -93,15 +99,14 @@ def analyze_table(
     """Analyse an event table and write counts with weights, and timelines, as Parquet tables."""
     check_file_count(partitions)
     lookback = Lookback(usable_events(table, columns), params)
-    counts_path, timeline_path = _free_paths(
-        table.sparkSession, output_dir, COUNTS_FOLDER, TIMELINE_FOLDER
-    )
-    result = _computed_once(lookback, partitions)
-    return _write_and_report(
-        results.summarize_run(table, lookback, result),
-        partial(write_table, result.select("user_id", "event_type", "cnt", "weight"), counts_path),
-        partial(write_table, result.select("user_id", "event_type", "counts"), timeline_path),
-    )
+    with drafts_for(table.sparkSession, output_dir, COUNTS_FOLDER, TIMELINE_FOLDER) as drafts:
+        counts_path, timeline_path = drafts
+        result, key = _computed_once(lookback, partitions), ["user_id", "event_type"]
+        return _write_and_report(
+            results.summarize_run(table, lookback, result),
+            partial(write_table, result.select(*key, "cnt", "weight"), counts_path),
+            partial(write_table, result.select(*key, "counts"), timeline_path),
+        )
 
 
 def read_text_output(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -126,12 +131,6 @@ def read_table_output(spark: SparkSession, output_dir: str) -> DataFrame:
     return counts.join(timelines, ["user_id", "event_type"])
 
 
-def _free_paths(spark: SparkSession, output_dir: str, *folders: str) -> list[str]:
-    paths = [f"{output_dir}/{folder}" for folder in folders]
-    require_absent(spark, *paths)
-    return paths
-
-
 def _computed_once(lookback: Lookback, partitions: int | None) -> DataFrame:
     sparse = results.sparse_results(lookback.users, lookback.events, lookback.params)
     if partitions is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -9,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.operators.skew import Lookup
-from backtrail.session import materialize, run_together, scratch_path
-from backtrail.sinks.files import require_absent, write_table
+from backtrail.session import materialize, run_together
+from backtrail.sinks.files import drafts_for, require_absent, working_folder, write_table
 from backtrail.sources.lines import EVENT_FIELDS, good_lines, parse_lines, rejected_lines
 from backtrail.sources.tables import require_columns
 
@@ -20,27 +22,30 @@ class LoadedLines(NamedTuple):
     quarantine: DataFrame
 
 
-def stage_lines(lines: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """Parse lines once into a working table, so that later passes read columns instead of text.
+@contextmanager
+def staged(parsed: DataFrame) -> Iterator[DataFrame]:
+    """Parsed lines as a working table, so that several passes read columns instead of text.
 
     The text itself is kept only where it is malformed.
     """
-    parsed = parse_lines(lines, time_zone)
     kept_text = F.when(F.col("reason").isNotNull(), F.col("line"))
-    path = scratch_path(lines.sparkSession, "parsed-lines")
-    return write_table(parsed.withColumn("line", kept_text), path)
+    with working_folder(parsed.sparkSession, "parsed-lines") as folder:
+        yield write_table(parsed.withColumn("line", kept_text), folder)
 
 
 def load_lines(lines: DataFrame, output_dir: str, time_zone: str = "UTC") -> LoadedLines:
     """Write good lines to ``<output_dir>/events`` and the others to ``<output_dir>/quarantine``."""
-    events_path, quarantine_path = f"{output_dir}/events", f"{output_dir}/quarantine"
-    require_absent(lines.sparkSession, events_path, quarantine_path)
-    parsed = stage_lines(lines, time_zone)
-    writes = [
-        partial(write_table, good_lines(parsed).select(*EVENT_FIELDS), events_path),
-        partial(write_table, rejected_lines(parsed), quarantine_path),
-    ]
-    return LoadedLines(*run_together(lines.sparkSession, writes))
+    spark, names = lines.sparkSession, LoadedLines._fields
+    with (
+        drafts_for(spark, output_dir, *names) as drafts,
+        staged(parse_lines(lines, time_zone)) as parsed,
+    ):
+        tables = [good_lines(parsed).select(*EVENT_FIELDS), rejected_lines(parsed)]
+        run_together(spark, [partial(rows.write.parquet, to) for rows, to in zip(tables, drafts)])
+    return LoadedLines._make(
+        spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
+        for rows, name in zip(tables, names)
+    )
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -49,22 +54,29 @@ def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
 
 
 def load_whole_files(lines: DataFrame, path: str, time_zone: str = "UTC") -> DataFrame:
-    """Write the events of the files that have no malformed line, and report on every file."""
-    require_columns(lines, ["line_id", "file_name", "line"])
+    """Write the events of the files that have no malformed line, and report on every file.
+
+    Lines with a ``line_id`` give ``first_bad_line_id``. Text files have no such numbers, so their
+    report shows one ``bad_line`` itself instead.
+    """
+    require_columns(lines, ["file_name", "line"])
     require_absent(lines.sparkSession, path)
-    parsed = stage_lines(lines, time_zone)
+    origin = [name for name in ("file_name", "line_id") if name in lines.columns]
+    mark = "line_id" if "line_id" in origin else "line"
+    shown_as = {"line_id": "first_bad_line_id", "line": "bad_line"}[mark]
     is_bad = F.col("reason").isNotNull()
-    verdicts = materialize(
-        parsed.groupBy("file_name")
-        .agg(
-            F.count("*").alias("total_lines"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line_id"),
+    with staged(parse_lines(lines, time_zone)) as parsed:
+        verdicts = materialize(
+            parsed.groupBy("file_name")
+            .agg(
+                F.count("*").alias("total_lines"),
+                F.count_if(is_bad).alias("bad_lines"),
+                F.min(F.when(is_bad, F.col(mark))).alias(shown_as),
+            )
+            .withColumn("accepted", F.col("bad_lines") == 0)
         )
-        .withColumn("accepted", F.col("bad_lines") == 0)
-    )
-    accepted = Lookup(verdicts.where("accepted").select("file_name"), on=["file_name"])
-    events = parsed.select("file_name", "line_id", *EVENT_FIELDS)
-    stored = write_table(accepted.join_to(events, "left_semi"), path)
+        accepted = Lookup(verdicts.where("accepted").select("file_name"), on=["file_name"])
+        events = parsed.select(*origin, *EVENT_FIELDS)
+        stored = write_table(accepted.join_to(events, "left_semi"), path)
     loaded = stored.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
     return verdicts.join(loaded, "file_name", "left").fillna({"loaded_rows": 0})

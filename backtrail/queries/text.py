@@ -10,7 +10,7 @@ from backtrail.plans.analysis import analyze_text, read_text_output
 from backtrail.plans.exports import export_lines
 from backtrail.queries.sql_rules import PARSED_LINES, lookback_sql, parsed_lines_sql
 from backtrail.session import scratch_path
-from backtrail.sinks.files import write_lines
+from backtrail.sinks.files import working_folder, write_lines
 from backtrail.sources.lines import good_lines, parse_lines, read_lines, recover_lines
 from backtrail.sources.tables import read_table
 
@@ -32,9 +32,9 @@ FROM results"""
 
 def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archive to text files and load those into a typed table and a quarantine."""
-    work_dir = scratch_path(spark, "load")
-    write_lines(read_table(spark, data_dir, "event_lines"), "line", f"{work_dir}/files")
-    return ingest.load_lines(read_lines(spark, f"{work_dir}/files"), work_dir).events
+    with working_folder(spark, "files") as files:
+        write_lines(read_table(spark, data_dir, "event_lines"), "line", files)
+        return ingest.load_lines(read_lines(spark, files), scratch_path(spark, "load")).events
 
 
 PARSE_EVENT_LINES_SQL = f"WITH {PARSED_LINES} SELECT user_id, ts, event_type, extra FROM good"
@@ -56,8 +56,8 @@ def recovered_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECOVERED_EVENT_LINES_SQL = rf"""WITH mended AS (
-    SELECT line_id, file_name, (line)
-        .regexp_replace('^([^,;]*);([^,;]*);([^,;]*);', '\1,\2,\3,')
+    SELECT line_id, file_name,
+        (if(regexp_matches(line, '^[^,;]*;[^,;]*;[^,;]*;'), replace(line, ';', ','), line))
         .regexp_replace('^"([^",]*)","([^",]*)","([^",]*)","([^",]*)"$', '\1,\2,\3,\4')
         .regexp_replace('^([^,]*), *([^,]*?) *,', '\1,\2,')
         .regexp_replace('^([^,]*),(\d\d\d\d)-(\d\d)-(\d\d)[T ]', '\1,\3/\4/\2 ')

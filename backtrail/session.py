@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.backtrail.broadcastBytes"
 SLICE_ROWS = "spark.backtrail.sliceRows"
+KEPT_VERSIONS = "spark.backtrail.keptVersions"
+KEEP_WORKING_DATA = "spark.backtrail.keepWorkingData"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTUP_SETTINGS = {
@@ -91,6 +93,16 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
+def kept_versions(spark: SparkSession) -> int:
+    """For how many further batches a job keeps the replaced files of a table, for slow readers."""
+    return int(spark.conf.get(KEPT_VERSIONS, "60"))
+
+
+def keeps_working_data(spark: SparkSession) -> bool:
+    """Whether a job leaves its working tables and drafts behind, to be looked into."""
+    return spark.conf.get(KEEP_WORKING_DATA, "false").lower() == "true"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from backtrail.session import keeps_working_data, shared_folder
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path. PySpark has no calls of its own for listing or moving."""
@@ -33,6 +37,61 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+class OwnPath:
+    """A new, random name inside a folder. What a run writes there is all that it ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._spark = spark
+
+    def remove(self) -> None:
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def working_folder(spark: SparkSession, name: str, parent: str | None = None) -> Iterator[str]:
+    """A new path, by default in the shared folder, that is removed after the ``with`` block."""
+    folder = OwnPath(spark, parent or f"{shared_folder(spark).rstrip('/')}/backtrail", f"{name}-")
+    try:
+        yield folder.path
+    finally:
+        if not keeps_working_data(spark):
+            folder.remove()
+
+
+@contextmanager
+def drafts_for(spark: SparkSession, output_dir: str, *names: str) -> Iterator[list[str]]:
+    """Paths to write a job's outputs to, which get their ``names`` once the job has ended well.
+
+    So a job that is stopped leaves nothing in the way of its next run.
+    """
+    require_absent(spark, *(f"{output_dir}/{name}" for name in names))
+    with working_folder(spark, "draft", output_dir) as folder:
+        yield [f"{folder}/{name}" for name in names]
+        for name in list_names(spark, folder):
+            publish(spark, f"{folder}/{name}", f"{output_dir}/{name}")
+
+
+def publish_in_order(spark: SparkSession, draft: str, folder: str) -> None:
+    """Publish a written table's files one by one, each newer than the one before.
+
+    A file stream takes files by the time of their last change, whatever their names.
+    """
+    now_ms = round(time.time() * 1000)
+    parts = [name for name in list_names(spark, draft) if name.startswith("part-")]
+    for no, name in enumerate(sorted(parts, key=lambda name: int(name.split("-")[1]))):
+        file_system, location = _locate(spark, f"{draft}/{name}")
+        file_system.setTimes(location, now_ms + no, -1)
+        publish(spark, f"{draft}/{name}", f"{folder}/{name}")
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a file or folder that this run has finished its final path, which must be free."""
     require_absent(spark, path)

@@ -32,8 +32,8 @@ def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
 
 
 def with_origin(text_files: DataFrame) -> DataFrame:
-    """``file_name`` and ``line`` of a batch or streaming scan of text files."""
-    return text_files.select("_metadata.file_name", F.col("value").alias("line"))
+    """``file_name``, with its whole path, and ``line`` of a batch or streaming scan of files."""
+    return text_files.select("_metadata.file_path", "value").toDF("file_name", "line")
 
 
 def parse_lines(lines: DataFrame, time_zone: str = "UTC") -> DataFrame:

@@ -4,7 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from backtrail.operators.lookback import Lookback
 from backtrail.queries.inputs import stored_lookback
@@ -43,14 +43,20 @@ def as_if_huge(spark):
         yield
 
 
+def _sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +78,19 @@ def odd_lookback(spark, odd_dir) -> Lookback:
     return stored_lookback(spark, odd_dir)
 
 
+@pytest.fixture
+def scans(monkeypatch) -> list[str]:
+    """Gathers the paths of every Parquet scan."""
+    paths, parquet = [], DataFrameReader.parquet
+
+    def recording(reader, *folders, **options):
+        paths.extend(folders)
+        return parquet(reader, *folders, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    return paths
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A path that does not exist yet."""

@@ -7,12 +7,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from backtrail import EventColumns, LookbackParams, RunReport, analyze_table, analyze_text
+from backtrail.functions import line_format
 from backtrail.plans.analysis import read_table_output
 from backtrail.plans.exports import export_history
 from backtrail.plans.ingest import load_lines, load_whole_files
 from backtrail.plans.sweep import run_sweep
+from backtrail.session import shared_folder
 from backtrail.sources.lines import MalformedLineError, read_lines
 from backtrail.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
@@ -47,7 +50,21 @@ def test_text_files_become_two_text_folders_and_a_quarantine(spark, tmp_path, ou
     assert lines_in(f"{out}/EventCountsAndWeights") == ["ann,Voice,2,3000.0", "bo,Churn,1,0.0"]
     assert lines_in(f"{out}/TimeLine") == ["ann,Voice,0,2,0,0,", "bo,Churn,0,1,"]
     assert len(list(Path(out, "TimeLine").glob("part-*"))) == 1
-    assert rows_of(spark.read.parquet(f"{out}/Quarantine")) == [("b.txt", BROKEN, "bad_time")]
+    quarantined = rows_of(spark.read.parquet(f"{out}/Quarantine"))
+    assert quarantined == [(f"file:{tmp_path}/in/b.txt", BROKEN, "bad_time")]
+
+
+def test_a_stopped_text_job_leaves_nothing_behind_and_can_be_rerun(spark, out):
+    shared = Path(shared_folder(spark).removeprefix("file:"), "backtrail")
+    working_tables = set(shared.glob("*"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        stop = F.raise_error(F.lit("stopped on purpose")).cast("string")
+        patch.setattr(line_format, "timeline_line", lambda: stop)
+        analyze_text(spark, [*LINES, BROKEN], out)
+    assert analyze_text(spark, [*LINES, BROKEN], out).weight_rows == 2
+    names = sorted(path.name for path in Path(out).iterdir())
+    assert names == ["EventCountsAndWeights", "Quarantine", "TimeLine"]
+    assert set(shared.glob("*")) == working_tables
 
 
 def test_gaps_stay_right_across_a_clock_change(spark, out):
@@ -109,6 +126,19 @@ def test_strict_loading_writes_nothing_of_a_faulty_file(spark, out):
     assert rows_of(spark.read.parquet(out).select("file_name", "user_id")) == [("a", "ann")]
 
 
+def test_strict_loading_tells_text_files_of_one_name_apart(spark, tmp_path, out):
+    for site, lines in {"north": LINES[:2], "south": [LINES[2], BROKEN]}.items():
+        (tmp_path / site).mkdir()
+        (tmp_path / site / "week.txt").write_text("\n".join(lines))
+    assert_same_rows(
+        load_whole_files(read_lines(spark, tmp_path / "*" / "*.txt"), out),
+        [
+            (f"file:{tmp_path}/north/week.txt", 2, 0, None, True, 2),
+            (f"file:{tmp_path}/south/week.txt", 2, 1, BROKEN, False, 0),
+        ],
+    )
+
+
 def test_sweep_reports_invalid_runs_and_writes_the_others_apart(spark, odd_lookback, odd_dir, out):
     sweep = run_sweep(odd_lookback.events, read_table(spark, odd_dir, "analysis_runs"), out)
     assert dict(rows_of(sweep.invalid_runs.select("run_id", "reason"))) == {

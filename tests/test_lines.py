@@ -95,11 +95,13 @@ def test_unknown_time_zone_is_refused(spark, zone):
 def test_only_slips_of_notation_are_repaired(spark):
     slips = [
         "u;01/02/2025 09:05:07;Voice;3",
+        "u;01/02/2025 09:05:07;Voice;3;more",
         '"u","01/02/2025 09:05:07","Voice","3"',
         "u,  01/02/25 09:05:07 UTC ,Voice,3",
         "u,2025-01-02T09:05:07.250Z,Voice,3",
     ]
     hopeless = ["u,27/11/2024 09:05:07,Voice,3", "u,01/02/2025,Voice,3", *TOO_FEW_FIELDS]
+    hopeless += ["u;1/1/25 0:00:00;Voice;", "u;1/1/25 0:00:00;Voice;;"]
     rejected = rejected_lines(parse_lines(read_lines(spark, [*slips, *hopeless])))
     assert rows_of(recover_lines(rejected)) == [("u", AT, "Voice", "3")] * len(slips)
 
