@@ -1,12 +1,12 @@
-"""All decisions over time: periods, what led to each, weekly rates and survival."""
+"""All decisions over time: periods, what led to each, weekly rates, survival and warnings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backtrail.operators import decisions, horizons
+from backtrail.operators import backtest, decisions, horizons
 from backtrail.queries.inputs import stored_events, stored_lookback
-from backtrail.queries.sql_rules import IS_DECISION, LOOKBACK, weight_sql
+from backtrail.queries.sql_rules import IS_DECISION, IS_TROUBLE, LOOKBACK, weight_sql
 
 _DECISIONS = f"""decisions AS (
     SELECT user_id, time_ms AS decision_ms, max(row_no) AS decision_row,
@@ -80,3 +80,31 @@ per_day AS (
            count(*) FILTER (has_left) AS churned, count(*) FILTER (NOT has_left) AS censored
     FROM tenures GROUP BY tenure_days)
 SELECT *, product(1 - churned / at_risk) OVER (ORDER BY tenure_days) AS survival FROM per_day"""
+
+
+def churn_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per threshold of trouble: the warnings that came true, the churns foreseen, and how early."""
+    return backtest.backtest_warnings(stored_events(spark, data_dir))
+
+
+CHURN_WARNING_BACKTEST_SQL = f"""WITH {LOOKBACK}, {_DECISIONS},
+levels AS (
+    SELECT DISTINCT user_id, time_ms,
+           count(*) OVER (PARTITION BY user_id ORDER BY time_ms RANGE 6119999 PRECEDING) AS level
+    FROM usable WHERE {IS_TROUBLE}),
+judged AS (
+    SELECT levels.*,
+           CASE WHEN outcome = 'Churn' AND decision_ms - time_ms < 2592000000 THEN decision_ms END
+               AS churn_ms
+    FROM levels
+    ASOF LEFT JOIN decisions ON levels.user_id = decisions.user_id AND time_ms < decision_ms),
+per_churn AS (
+    SELECT threshold, user_id, churn_ms, count(*) AS cnt, churn_ms - min(time_ms) AS lead_ms
+    FROM judged JOIN (SELECT DISTINCT level AS threshold FROM levels) ON level >= threshold
+    GROUP BY threshold, user_id, churn_ms)
+SELECT threshold, sum(cnt)::BIGINT AS warnings, count(DISTINCT user_id) AS warned_users,
+       sum(if(churn_ms IS NULL, 0, cnt))::BIGINT AS true_warnings,
+       count(churn_ms) AS foreseen_churns,
+       (SELECT count(*) FROM decisions WHERE outcome = 'Churn') - count(churn_ms) AS missed_churns,
+       avg(lead_ms) AS mean_lead_ms
+FROM per_churn GROUP BY threshold"""
