@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
 from backtrail.plans.analysis import RunReport, analyze_table, analyze_text
+from backtrail.plans.archive import TieredHistory
 from backtrail.plans.backfill import MonthlySnapshots
 from backtrail.plans.event_store import EventStore
 from backtrail.plans.incremental import LiveLookback
@@ -78,7 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, input="delivered events", store="folder of the store")
 
     update = command("update", _update, input="delivered events", output="folder of the results")
-    update.add_argument("--delivery-no", type=int, required=True, help="must rise from run to run")
+    archive = command("archive", _archive, input="delivered events", output="folder of both tiers")
+    for step in (update, archive):
+        step.add_argument("--delivery-no", type=int, required=True, help="must rise with each run")
 
     backfill = command("backfill", _backfill, input="event table", output="folder of snapshots")
     backfill.add_argument("--redo", type=_month, metavar="YYYY-MM", help="replace only this month")
@@ -87,9 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=STREAM_JOBS, required=True)
     stream.add_argument("--every", help="keep running, for example every '1 minute'")
 
-    for analysis in (text, table, update, backfill, stream):
+    for analysis in (text, table, update, archive, backfill, stream):
         _add_settings(analysis)
-    for upkeep in (merge, update, backfill, stream):
+    for upkeep in (merge, update, archive, backfill, stream):
         upkeep.add_argument("--export", help="also write the current rows as a plain table here")
 
     query = command("query", _query, name="see the list command", input="folder of tables")
@@ -179,8 +182,16 @@ def _update(args: argparse.Namespace) -> None:
     _export(args, live.read)
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Store a delivery and archive the rows that no look-back needs; --export writes the others."""
+    params, spark = _params(args), build_session()
+    history = TieredHistory(spark, args.output, params)
+    history.apply(spark.read.parquet(args.input), args.delivery_no)
+    _export(args, history.live)
+
+
 def _backfill(args: argparse.Namespace) -> None:
-    """Build the month-end snapshots that are missing."""
+    """Build the month-end snapshots that are missing, or whose month was still open."""
     params, spark = _params(args), build_session()
     snapshots, feed = MonthlySnapshots(spark, args.output, params), spark.read.parquet(args.input)
     if args.redo:

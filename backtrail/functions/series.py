@@ -1,4 +1,4 @@
-"""Dense arrays from sparse entries."""
+"""Dense arrays from sparse entries, and search in sorted arrays."""
 
 from __future__ import annotations
 
@@ -27,3 +27,14 @@ def densify(entries: Column, length: Column | int, filler: Column) -> Column:
         entries, lambda entry, no: F.concat(padding(no, entry["index"]), F.array(entry["value"]))
     )
     return F.concat(F.flatten(runs), padding(F.size(entries), F.lit(length)))
+
+
+def count_up_to(ascending: Column, longest: int, value: Column) -> Column:
+    """How many of at most ``longest`` sorted items are at or below ``value``, by binary search."""
+    strides = F.lit([2**bit for bit in reversed(range(longest.bit_length()))]).cast("array<int>")
+
+    def advance(count: Column, stride: Column) -> Column:
+        probe = count + stride
+        return F.when(F.get(ascending, probe - 1) <= value, probe).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)

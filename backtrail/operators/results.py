@@ -19,6 +19,8 @@ from backtrail.operators.lookback import Lookback, bucket_no, pair_with_anchors,
 from backtrail.operators.skew import Lookup
 from backtrail.params import LookbackParams
 
+_TIMELINE = ("user_id", "event_type", "cohort", "anchor_ms", "slots")
+
 
 def timeline_slots(interval_ms: Column | int, last_bucket: Column | int) -> Column:
     """Length of a user's timelines, from ``anchor_ms`` and ``first_ms``."""
@@ -54,12 +56,28 @@ def tally_slots(users: DataFrame, events: DataFrame, params: LookbackParams) ->
 
 def sparse_results(users: DataFrame, events: DataFrame, params: LookbackParams) -> DataFrame:
     """The results of ``users`` in a form that is small to store: timelines without their zeros."""
-    entries = collect_entries(F.col("slot"), F.col("cnt"))
-    return (
-        tally_slots(users, events, params)
-        .groupBy("user_id", "event_type", "cohort", "anchor_ms", "slots")
-        .agg(F.sum("cnt").alias("cnt"), F.sum("weight").alias("weight"), entries.alias("entries"))
+    return _fold_slots(tally_slots(users, events, params))
+
+
+def add_slots(sparse: DataFrame, slots: DataFrame) -> DataFrame:
+    """:func:`sparse_results` with the rows of :func:`tally_slots` for the same anchors added."""
+    # Only the sum of the weights is stored, so it is carried by the first entry.
+    stored = sparse.select("*", F.posexplode("entries").alias("no", "entry")).select(
+        *_TIMELINE,
+        F.col("entry.index").alias("slot"),
+        F.col("entry.value").alias("cnt"),
+        F.when(F.col("no") == 0, F.col("weight")).alias("weight"),
     )
+    return _fold_slots(stored.unionByName(slots).groupBy(*_TIMELINE, "slot").agg(*_totals()))
+
+
+def _fold_slots(slots: DataFrame) -> DataFrame:
+    entries = collect_entries(F.col("slot"), F.col("cnt"))
+    return slots.groupBy(*_TIMELINE).agg(*_totals(), entries.alias("entries"))
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("cnt", "weight")]
 
 
 def fill_timelines(sparse: DataFrame) -> DataFrame:

@@ -8,16 +8,19 @@ from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from backtrail.functions.time import utc_date
 from backtrail.operators.versions import counts_by_version
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
-from backtrail.session import scratch_path
-from backtrail.sinks.files import pin_settings, write_table
-from backtrail.sinks.parts import PartedTable
+from backtrail.sinks.files import pin_settings, working_folder, write_table
+from backtrail.sinks.parts import UpsertTable
 from backtrail.sources.tables import usable_events
 
-_COLUMNS = ("user_id", "event_type", "cohort", "cnt", "weight")
+_SCHEMA = (
+    "snapshot_month date, user_id string, event_type string, cohort string, cnt bigint,"
+    " weight double"
+)
 
 
 def _received_month() -> Column:
@@ -25,47 +28,56 @@ def _received_month() -> Column:
 
 
 class MonthlySnapshots:
-    """A table with one part per UTC month of receipt, each built from the rows received by then."""
+    """A table with one part per UTC month of receipt, each built from the rows received by then.
+
+    A month is *closed* once it was built from a feed that had passed its end. Until then its
+    snapshot is provisional, and every backfill builds it again.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, params: LookbackParams = DEFAULT_PARAMS
     ) -> None:
         self.params = params
-        self._table = PartedTable(spark, path, column="snapshot_month")
+        year_and_month = 100 * F.year("snapshot_month") + F.month("snapshot_month")
+        self._table = UpsertTable(spark, path, ["snapshot_month"], year_and_month, max_layers=1)
 
     def backfill(self, feed: DataFrame, months_per_pass: int = 12) -> list[dt.date]:
-        """Build the feed's months that the table lacks, oldest first, and return them."""
+        """Build the feed's months that are not closed, oldest first, and return them."""
         months = sorted(month for (month,) in feed.select(_received_month()).distinct().collect())
-        missing = [month for month in months if not self._table.has(month)]
+        is_closed = self._table.notes()
+        missing = [month for month in months if not is_closed.get(str(month))]
         for start in range(0, len(missing), months_per_pass):
-            self.rebuild(feed, missing[start : start + months_per_pass])
+            self._build(feed, missing[start : start + months_per_pass], months[-1])
         return missing
 
     def rebuild(self, feed: DataFrame, months: Iterable[dt.date]) -> None:
-        """Replace the given months and no others. They share one pass but are stored one by one."""
-        months = sorted({month.replace(day=1) for month in months})
-        if not months:
-            return
-        pin_settings(feed.sparkSession, self._table.path, asdict(self.params))
+        """Replace the given months and no others."""
+        if months := sorted({month.replace(day=1) for month in months}):
+            self._build(feed, months, feed.agg(F.max(_received_month())).first()[0] or dt.date.min)
+
+    def _build(self, feed: DataFrame, months: list[dt.date], open_month: dt.date) -> None:
+        """The months share one pass over the feed, but are stored one by one."""
+        spark = feed.sparkSession
+        pin_settings(spark, self._table.path, asdict(self.params))
         month_after = (months[-1] + dt.timedelta(days=31)).replace(day=1)
         end = dt.datetime.combine(month_after, dt.time(), dt.timezone.utc)
         events = usable_events(
             feed.where(F.col("received_at") < end), keep=[_received_month().alias("known_from")]
         )
-        snapshots = write_table(
-            counts_by_version(events, months, self.params),
-            scratch_path(feed.sparkSession, "months"),
-            partition_by=("version",),
-        )
-        for month in months:
-            self._table.replace(month, snapshots.where(F.col("version") == month).select(*_COLUMNS))
+        counts = counts_by_version(events, months, self.params)
+        counts = counts.withColumnRenamed("version", "snapshot_month").to(DataType.fromDDL(_SCHEMA))
+        with working_folder(spark, "months") as folder:
+            snapshots = write_table(counts, folder, partition_by=("snapshot_month",))
+            for month in months:
+                self._table.upsert(
+                    snapshots.where(F.col("snapshot_month") == month),
+                    (self._table.last_batch() or 0) + 1,
+                    cleared=spark.range(1).select(F.lit(month).alias("snapshot_month")),
+                    **{str(month): month < open_month},
+                )
 
     def read(self) -> DataFrame:
-        """All finished months; no rows before the first is built."""
-        if self._table.parts():
-            return self._table.read().select(F.col("snapshot_month").cast("date"), *_COLUMNS)
-        return self._table.spark.createDataFrame(
-            [],
-            "snapshot_month date, user_id string, event_type string, cohort string,"
-            " cnt bigint, weight double",
-        )
+        """All months built so far; no rows before the first."""
+        if self._table.last_batch() is None:
+            return self._table.spark.createDataFrame([], _SCHEMA)
+        return self._table.read()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backtrail.functions.series import count_up_to
 from backtrail.operators.skew import Lookup
 from backtrail.session import materialize
 from backtrail.sinks.parts import UpsertTable
@@ -30,30 +33,64 @@ def latest_rows(feed: DataFrame) -> DataFrame:
 class EventStore:
     """Collapses redeliveries and lets corrections replace what they correct.
 
-    The content depends only on the set of rows ever merged, not on their order or repetition.
+    The content depends only on the set of rows ever merged, not on their order or repetition. Rows
+    lie in ranges of ids, of about ``range_rows`` each as long as ids rise with time. A merge reads
+    and compacts only the ranges that its delivery has ids in.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, key=["event_id"])
+    def __init__(self, spark: SparkSession, path: str, range_rows: int = 100_000_000) -> None:
+        self._table = UpsertTable(spark, path, key=["event_id"], order=["event_id"])
+        self._range_rows = range_rows
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new ids and replace outranked rows. Only the rows that change are written."""
-        winners = latest_rows(delivery)
+        changes = materialize(latest_rows(delivery))
+        ranges = _IdRanges(**self._table.notes()).extended(changes, self._range_rows)
+        self._table.segment = ranges.number()
         last_batch = self._table.last_batch()
         if last_batch is None:
-            self._table.upsert(winners, 0)
+            self._table.upsert(changes, 0, **asdict(ranges))
             return
-        winners = materialize(winners)
-        rank = F.struct(*_PRECEDENCE)
+        changes = materialize(self._outranking(changes))
+        if not changes.isEmpty():
+            self._table.upsert(changes, last_batch + 1, **asdict(ranges))
+
+    def _outranking(self, winners: DataFrame) -> DataFrame:
+        touched = {no for (no,) in winners.select(self._table.segment).distinct().collect()}
         delivered_ids = Lookup(winners.select("event_id"), on=["event_id"])
-        stored = delivered_ids.join_to(self.read(), "left_semi", few_match=True)
-        changes = materialize(
+        in_ranges = self._table.read(lambda no: no in touched)
+        stored = delivered_ids.join_to(in_ranges, "left_semi", few_match=True)
+        rank = F.struct(*_PRECEDENCE)
+        return (
             winners.join(stored.select("event_id", rank.alias("stored")), "event_id", "left")
             .where(F.col("stored").isNull() | (rank > F.col("stored")))
             .select(*FEED_COLUMNS)
         )
-        if not changes.isEmpty():
-            self._table.upsert(changes, last_batch + 1)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+@dataclass(frozen=True)
+class _IdRanges:
+    """The ids at which ranges start, the greatest stored id, and the rows of the last range."""
+
+    starts: list[int] = field(default_factory=list)
+    last_id: int = -(2**63)
+    open_rows: int = 0
+
+    def number(self) -> Column:
+        starts = F.lit(self.starts).cast("array<bigint>")
+        return count_up_to(starts, len(self.starts), F.col("event_id"))
+
+    def extended(self, rows: DataFrame, range_rows: int) -> _IdRanges:
+        """New ranges start only above the stored ids, so no stored row changes its range."""
+        above = rows.where(F.col("event_id") > self.last_id)
+        count, last_id = above.agg(F.count("*"), F.max("event_id")).first()
+        if count == 0:
+            return self
+        full, open_rows = divmod(self.open_rows + count, range_rows)
+        shares = [(no * range_rows - self.open_rows) / count for no in range(1, full + 1)]
+        cuts = map(int, above.approxQuantile("event_id", shares, 0.1 / full) if full else [])
+        starts = sorted({cut + 1 for cut in cuts if self.last_id <= cut < 2**63 - 1})
+        return _IdRanges(sorted({*self.starts, *starts}), last_id, open_rows)

@@ -5,29 +5,32 @@ from __future__ import annotations
 import operator
 from dataclasses import asdict
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backtrail.functions.time import DAY_MS, period_no
+from backtrail.operators import results
 from backtrail.operators.lookback import ANCHOR_COLUMNS, profile_users
-from backtrail.operators.ordering import EVENT_ORDER
-from backtrail.operators.results import fill_timelines, sparse_results
+from backtrail.operators.skew import Lookup
 from backtrail.params import DEFAULT_PARAMS, LookbackParams
+from backtrail.session import materialize
 from backtrail.sinks.files import pin_settings
-from backtrail.sinks.parts import PartedTable, UpsertTable
+from backtrail.sinks.parts import UpsertTable, require_finished
 
-_MAX_SKIPPED_STRETCHES = 8
+_EVENT = ("user_id", "time_ms", "event_type")
+# The scan of the history is given this many ranges of time and user, however many days it reads.
+_SCAN_RANGES = 32
 
 
 class LiveLookback:
     """Counts, weights and timelines that always equal one run over all deliveries so far.
 
-    Three tables lie under ``path``. ``history`` keeps the events, because a late decision can bring
-    any of them into a horizon. ``users`` keeps each user's first time and anchor, so that only the
-    days on which affected users decided are read again. ``results`` is the output. A path stays
-    tied to the ``params`` of its first delivery.
+    Three tables lie under ``path``: the ``results``, each user's first time and anchor in
+    ``users``, and in ``history``, by day and user, the events that a later decision could still
+    bring into a horizon. While a user's anchor stands, a delivery's counts are added to the stored
+    ones. Only for an anchor that moves is the new horizon read from the history. A path stays tied
+    to the ``params`` of its first delivery.
     """
 
     def __init__(
@@ -35,40 +38,38 @@ class LiveLookback:
     ) -> None:
         self.path = path
         self.params = params
-        self._history = PartedTable(spark, f"{path}/history")
-        self._users = UpsertTable(spark, f"{path}/users", key=["user_id"])
+        day = period_no(F.col("time_ms"), DAY_MS)
         self._results = UpsertTable(spark, f"{path}/results", key=["user_id"])
+        self._users = UpsertTable(spark, f"{path}/users", key=["user_id"])
+        self._history = UpsertTable(spark, f"{path}/history", segment=day, order=["user_id"])
 
     def apply(self, events: DataFrame, delivery_no: int) -> None:
         """Take in a delivery and replace the rows of the users it affects. Fits ``foreachBatch``.
 
-        Numbers must rise. A delivery that was applied is skipped; one that was stopped midway goes
-        on from the first table it had not written.
+        Numbers must rise. A delivery that was applied is skipped. One that was stopped midway goes
+        on from the first table it had not written, for each depends on the later ones only.
         """
         pin_settings(events.sparkSession, self.path, asdict(self.params))
-        if not self._results.is_next(delivery_no):
+        if not self._history.is_next(delivery_no):
             return
-        last_stored = self._history.last_number()
-        if last_stored not in (delivery_no, self._results.last_batch()):
-            raise ValueError(f"delivery {last_stored} is unfinished; apply it again first")
-        # Sorting lets Parquet statistics skip most of a file that holds a few old stragglers.
-        self._history.add(
-            delivery_no, events.select("user_id", *EVENT_ORDER).sortWithinPartitions("time_ms")
-        )
-        self._users.upsert(self._merged_users(self._history.read([delivery_no])), delivery_no)
-        touched = self._users.written_by(delivery_no)
+        require_finished(self._results, self._history, delivery_no)
+        users, delivery = materialize(self._merged_users(events)), events.select(*_EVENT)
+        if self._results.is_next(delivery_no):
+            # Events after a user's anchor change nothing; a new anchor is itself not after it.
+            affected = users.where(F.col("delivered_ms") <= F.col("anchor.anchor_ms")).select(
+                "user_id", "first_ms", "anchor.anchor_ms", "anchor.cohort", "has_moved"
+            )
+            self._results.upsert(self._revised(affected, delivery), delivery_no, cleared=affected)
+        self._users.upsert(users.select("user_id", "first_ms", "anchor"), delivery_no)
 
-        # Events after a user's anchor change nothing; a new anchor is itself not after it.
-        affected = touched.where(F.col("delivered_ms") <= F.col("anchor.anchor_ms")).select(
-            "user_id", "first_ms", "anchor.anchor_ms", "anchor.cohort"
-        )
-        history = self._history.read().where(self._near_an_anchor(affected))
-        revised = sparse_results(affected, history, self.params)
-        self._results.upsert(revised, delivery_no, cleared=affected)
+        gap_ms = F.col("anchor_ms") - F.col("time_ms")
+        anchored = Lookup(users.select("user_id", "anchor.anchor_ms")).join_to(delivery)
+        within_reach = anchored.where(gap_ms.isNull() | (gap_ms < self.params.horizon_ms))
+        self._history.upsert(within_reach.select(*_EVENT), delivery_no)
 
     def read(self) -> DataFrame:
         """``cohort``, ``anchor_ms``, ``cnt``, ``weight`` and ``counts`` per user and type."""
-        return fill_timelines(self._results.read())
+        return results.fill_timelines(self._results.read())
 
     def _merged_users(self, delivery: DataFrame) -> DataFrame:
         """First time and anchor of the delivery's users, and the oldest time it brings for them."""
@@ -76,28 +77,53 @@ class LiveLookback:
             "user_id",
             "first_ms",
             F.when(F.col("cohort").isNotNull(), F.struct(*ANCHOR_COLUMNS)).alias("anchor"),
-            F.col("first_ms").alias("delivered_ms"),
         )
-        if self._users.last_batch() is None:
-            return fresh
-        known = self._users.read().select("user_id", F.struct("first_ms", "anchor").alias("known"))
+        stored = fresh.limit(0) if self._users.last_batch() is None else self._users.read()
+        known = stored.select("user_id", F.struct("first_ms", "anchor").alias("known"))
+        anchor = F.greatest("anchor", "known.anchor")
         return fresh.join(known, "user_id", "left").select(
             "user_id",
             F.least("first_ms", "known.first_ms").alias("first_ms"),
-            F.greatest("anchor", "known.anchor").alias("anchor"),
-            "delivered_ms",
+            anchor.alias("anchor"),
+            (~anchor.eqNullSafe(F.col("known.anchor"))).alias("has_moved"),
+            F.col("first_ms").alias("delivered_ms"),
         )
 
-    def _near_an_anchor(self, affected: DataFrame) -> Column:
-        """A filter for the scan that skips the longest stretches of time that no horizon needs."""
-        anchor_days = affected.select(period_no(F.col("anchor_ms"), DAY_MS)).distinct().collect()
-        needed = sorted(
-            (day * DAY_MS - self.params.horizon_ms, (day + 1) * DAY_MS) for (day,) in anchor_days
+    def _revised(self, affected: DataFrame, delivery: DataFrame) -> DataFrame:
+        if self._results.last_batch() is None:
+            return results.sparse_results(affected, delivery, self.params)
+        moved, standing = affected.where("has_moved"), affected.where("NOT has_moved")
+        # A tally takes the anchor off its rows, so one that was delivered earlier is put back in.
+        anchors = standing.select("user_id", "anchor_ms", "cohort")
+        events = delivery.union(anchors).union(self._history_before(moved))
+        slots = results.timeline_slots(self.params.interval_ms, self.params.last_bucket)
+        lengths = Lookup(standing.select("user_id", slots.alias("slots")))
+        stored = lengths.join_to(self._results.read().drop("slots"), few_match=True)
+        return results.add_slots(stored, results.tally_slots(affected, events, self.params))
+
+    def _history_before(self, moved: DataFrame) -> DataFrame:
+        """Stored events of these users, from no other days than their horizons touch."""
+        days = moved.groupBy(period_no(F.col("anchor_ms"), DAY_MS).alias("day")).agg(
+            (F.min("anchor_ms") - self.params.horizon_ms).alias("from_ms"),
+            F.max("anchor_ms").alias("to_ms"),
+            F.min("user_id").alias("from_id"),
+            F.max("user_id").alias("to_id"),
+        )
+        ranges = (
+            days.withColumn("range_no", F.ntile(_SCAN_RANGES).over(Window.orderBy("day")))
+            .groupBy("range_no")
+            .agg(
+                F.struct(F.min("from_ms"), F.max("to_ms")).alias("times"),
+                F.struct(F.min("from_id"), F.max("to_id")).alias("users"),
+                F.collect_list(F.struct(period_no(F.col("from_ms"), DAY_MS), "day")).alias("days"),
+            )
+            .collect()
+        )
+        needed = [span for one in ranges for span in one.days]
+        history = self._history.read(lambda day: any(low <= day <= high for low, high in needed))
+        tests = (
+            F.col("time_ms").between(*one.times) & F.col("user_id").between(*one.users)
+            for one in ranges
         )
-        if not needed:
-            return F.lit(False)
-        idle = [(end, start) for (_, end), (start, _) in pairwise(needed) if end < start]
-        idle.sort(key=lambda stretch: stretch[0] - stretch[1])
-        time_ms = F.col("time_ms")
-        outside = [~time_ms.between(*stretch) for stretch in idle[:_MAX_SKIPPED_STRETCHES]]
-        return reduce(operator.and_, outside, time_ms.between(needed[0][0], needed[-1][1]))
+        near = history.where(reduce(operator.or_, tests, F.lit(False)))
+        return Lookup(moved.select("user_id")).join_to(near, "left_semi", few_match=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from backtrail.operators import quality, versions
+from backtrail.plans.archive import TieredHistory
 from backtrail.plans.backfill import MonthlySnapshots
 from backtrail.plans.event_store import EventStore
 from backtrail.plans.incremental import LiveLookback
@@ -14,6 +15,7 @@ from backtrail.queries.sql_rules import (
     IS_USABLE,
     LOOKBACK,
     USABLE,
+    floor_div_sql,
     lookback_sql,
     weight_sql,
 )
@@ -53,6 +55,28 @@ def incremental_lookback_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 INCREMENTAL_LOOKBACK_UPSERT_SQL = f"WITH {lookback_sql(_BOTH_TABLES)} SELECT * FROM totals"
 
 
+def event_history_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored and incoming row with its tier: archived once no look-back can need it again."""
+    history = TieredHistory(spark, scratch_path(spark, "tiered-history"))
+    for delivery_no, table in enumerate(("user_events", "incoming_events")):
+        history.apply(read_table(spark, data_dir, table), delivery_no)
+    return history.read()
+
+
+EVENT_HISTORY_ARCHIVE_SQL = f"""
+WITH timed AS (
+    SELECT *, CASE WHEN {IS_USABLE} THEN {floor_div_sql("epoch_us(ts)", 1000)} END AS time_ms
+    FROM {_BOTH_TABLES}),
+aged AS (
+    SELECT *, max(time_ms) FILTER ({IS_DECISION}) OVER (PARTITION BY user_id) - time_ms AS gap_ms
+    FROM timed)
+SELECT event_id, user_id, ts, event_type, extra, received_at,
+       if(time_ms IS NULL
+          OR time_ms < max(time_ms) FILTER (gap_ms > 6119999) OVER (PARTITION BY user_id),
+          'archive', 'live') AS tier
+FROM aged"""
+
+
 def lookback_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result rows that the incoming events add, change or remove."""
     delivered = usable_events(read_table(spark, data_dir, "incoming_events"))

@@ -1,120 +1,87 @@
 """Parquet tables that change in whole, repeatable steps.
 
 Jobs that can be stopped and run again need writes that either count or do not. Here every write
-goes to a new folder and counts once Spark has marked it complete. Nothing is overwritten, so a
-reader is never disturbed. Each table takes one writer at a time.
+goes to a new folder, and counts once a small version file names it. Nothing is overwritten, so a
+reader is not disturbed. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backtrail.sinks.files import exists, list_names
+from backtrail.session import kept_versions
+from backtrail.sinks.files import OwnPath, exists, list_names, read_json, size_of, write_json
 
+# A folder of Parquet files and its size in bytes.
+Layer = tuple[str, int]
 
-class PartedTable:
-    """A table of separately written parts, laid out as ``<column>=<value>/revision=<n>``.
 
-    Reading takes the newest complete revision of each part and adds ``column`` to its rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, column: str = "batch_no") -> None:
-        self.spark = spark
-        self.path = path
-        self.column = column
-        self._schema: StructType | None = None
-
-    def begun(self) -> list[str]:
-        """The values, as text, for which a write was started. This takes one listing."""
-        return self._values_in(self.path, self.column)
-
-    def parts(self) -> list[str]:
-        """The values, as text, that have a complete revision."""
-        return [value for value in self.begun() if self.has(value)]
-
-    def last_number(self) -> int | None:
-        """The greatest complete part of a table whose parts are numbered."""
-        return next(filter(self.has, sorted(map(int, self.begun()), reverse=True)), None)
-
-    def has(self, value: object) -> bool:
-        return self._current_folder(value) is not None
-
-    def replace(self, value: object, rows: DataFrame) -> None:
-        """Make ``rows`` the content of one part. If this fails, the part stays as it was."""
-        revision = max(self._revisions(value), default=0) + 1
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            self._folder(value, revision)
-        )
-        self._schema = rows.schema
-
-    def add(self, value: object, rows: DataFrame) -> None:
-        """Write a part unless it is there already."""
-        if not self.has(value):
-            self.replace(value, rows)
-
-    def read(self, values: Sequence[object] | None = None) -> DataFrame:
-        """All parts, or the given ones."""
-        if values is None:
-            folders = list(filter(None, map(self._current_folder, self.begun())))
-        else:
-            folders = list(map(self._current_folder, values))
-        if not folders or None in folders:
-            raise FileNotFoundError(f"{self.path} lacks complete parts: {values or 'it has none'}")
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*folders).drop("revision")
-
-    def _folder(self, value: object, revision: int) -> str:
-        return f"{self.path}/{self.column}={value}/revision={revision}"
-
-    def _values_in(self, folder: str, column: str) -> list[str]:
-        names = (name.partition("=") for name in list_names(self.spark, folder))
-        return [value for prefix, _, value in names if prefix == column]
+@dataclass(frozen=True)
+class _Version:
+    """``batches`` are the applied numbers as ranges; ``layers`` are per segment, oldest first."""
 
-    def _revisions(self, value: object) -> list[int]:
-        return [int(n) for n in self._values_in(f"{self.path}/{self.column}={value}", "revision")]
-
-    def _current_folder(self, value: object) -> str | None:
-        for revision in sorted(self._revisions(value), reverse=True):
-            if exists(self.spark, f"{self._folder(value, revision)}/_SUCCESS"):
-                return self._folder(value, revision)
-        return None
+    number: int = -1
+    batches: list[list[int]] = field(default_factory=list)
+    schema: dict | None = None
+    layers: dict[str, list[Layer]] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class UpsertTable:
     """A table in which each numbered batch replaces all rows of the keys that it names.
 
-    A batch writes only its own rows. Readers lay the batches over the latest snapshot, which is
-    renewed after every ``compact_after`` batches. Batch numbers must rise.
+    Without a ``key`` batches only add rows. ``segment``, a whole number computed from the key if
+    there is one, divides the table, and rows are stored in ``order``. A batch adds one layer to the
+    segments that it has rows for and leaves the others alone. Beyond ``max_layers``, a segment's
+    newest layers are merged; a large layer is rewritten only once as much has been added to it.
+
+    Folders that this object wrote are removed when no recent version needs them; see
+    :func:`backtrail.session.kept_versions`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        segment: Column | None = None,
+        order: Sequence[str] = (),
+        max_layers: int = 16,
     ) -> None:
+        self.spark = spark
+        self.path = path
         self.key = list(key)
-        self.compact_after = compact_after
-        self._changes = PartedTable(spark, f"{path}/changes")
-        self._snapshots = PartedTable(spark, f"{path}/snapshots")
+        self.segment = segment
+        self.order = order
+        self.max_layers = max_layers
+        self._known = _Version()
+        self._last_needed: dict[OwnPath, int] = {}
 
     def last_batch(self) -> int | None:
         """Number of the newest batch; ``None`` while nothing has been written."""
-        return self._changes.last_number()
+        return max((last for _, last in self._current().batches), default=None)
+
+    def notes(self) -> dict:
+        """The JSON values that batches stored together with their rows."""
+        return self._current().notes
 
     def is_next(self, batch_no: int) -> bool:
         """False for a batch that has been applied; an error for one that has been passed over."""
-        last_batch = self.last_batch()
-        if last_batch is None or batch_no > last_batch:
+        batches = self._current().batches
+        if not batches or batch_no > batches[-1][1]:
             return True
-        if self._changes.has(batch_no):
+        if any(first <= batch_no <= last for first, last in batches):
             return False
-        raise ValueError(f"batch {batch_no} cannot follow batch {last_batch}")
+        raise ValueError(f"batch {batch_no} cannot follow batch {batches[-1][1]}")
 
-    def upsert(self, rows: DataFrame, batch_no: int, cleared: DataFrame | None = None) -> bool:
+    def upsert(
+        self, rows: DataFrame, batch_no: int, cleared: DataFrame | None = None, **notes: object
+    ) -> bool:
         """Apply a batch and return true, unless it has been applied before.
 
         Keys in ``cleared`` lose their old rows even if ``rows`` has no new ones for them.
@@ -125,33 +92,117 @@ class UpsertTable:
         if cleared is not None:
             marks = cleared.select(*self.key, F.lit(False).alias("is_live"))
             batch = batch.unionByName(marks, allowMissingColumns=True)
-        self._changes.replace(batch_no, batch)
-        if len(self._since_snapshot()[1]) > self.compact_after:
-            self._snapshots.add(batch_no, self.read().withColumn("is_live", F.lit(True)))
+        batch = batch.withColumn("batch_no", F.lit(batch_no).cast("long"))
+
+        old = self._current()
+        batches = [*old.batches, [batch_no, batch_no]]
+        if old.batches and old.batches[-1][1] + 1 == batch_no:
+            batches[-2:] = [[old.batches[-1][0], batch_no]]
+        added = self._write(batch).items()
+        layers = old.layers | {no: [*old.layers.get(no, []), *layer] for no, layer in added}
+        layers |= self._merge_crowded(layers, batch.schema)
+        new = _Version(old.number + 1, batches, batch.schema.jsonValue(), layers, old.notes | notes)
+        write_json(self.spark, self._version_file(new.number), asdict(new))
+        self._known = new
+        self._remove_unneeded(new)
         return True
 
-    def written_by(self, batch_no: int) -> DataFrame:
-        """The rows that one batch brought."""
-        return self._changes.read([batch_no]).where("is_live").drop("batch_no", "is_live")
+    def read(
+        self, segments: Callable[[int], bool] | None = None, through_batch: int | None = None
+    ) -> DataFrame:
+        """The current rows of all segments, or of those whose number passes the given test.
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, batches = self._since_snapshot()
-        if snapshot is None:
-            current, batches = self._changes.read(batches[:1]), batches[1:]
+        ``through_batch`` leaves out the rows that later batches brought.
+        """
+        version = self._current()
+        if version.schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        stacks = [each for no, each in version.layers.items() if not segments or segments(int(no))]
+        rows = self._newest(stacks, StructType.fromJson(version.schema)).where("is_live")
+        if through_batch is not None:
+            rows = rows.where(F.col("batch_no") <= through_batch)
+        return rows.drop("is_live", "batch_no")
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number}.json"
+
+    def _current(self) -> _Version:
+        """Versions are numbered without gaps, so the newest is found without listing them."""
+        number, stride = self._known.number, 1
+        while stride:
+            if exists(self.spark, self._version_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number != self._known.number:
+            self._known = _Version(**read_json(self.spark, self._version_file(number)))
+        return self._known
+
+    def _write(self, rows: DataFrame) -> dict[str, list[Layer]]:
+        """Write a new folder, and return its one layer of each segment that has rows."""
+        if self.segment is None:
+            rows = rows.withColumn("segment", F.lit(0))
         else:
-            current = self._snapshots.read([snapshot])
-        columns = [name for name in current.columns if name not in ("batch_no", "is_live")]
-        if batches:
-            changes = self._changes.read(batches)
-            newest = F.max("batch_no").over(Window.partitionBy(*self.key))
-            latest = changes.withColumn("is_live", F.col("is_live") & (F.col("batch_no") == newest))
-            untouched = current.join(changes.select(*self.key), self.key, "left_anti")
-            current = untouched.unionByName(latest)
-        return current.where("is_live").select(*columns)
-
-    def _since_snapshot(self) -> tuple[int | None, list[int]]:
-        """The latest snapshot, if any, and the batches after it in order."""
-        snapshot = self._snapshots.last_number()
-        later = [no for no in map(int, self._changes.begun()) if snapshot is None or no > snapshot]
-        return snapshot, sorted(filter(self._changes.has, later))
+            rows = rows.withColumn("segment", F.coalesce(self.segment, F.lit(0)))
+            rows = rows.hint("rebalance", "segment").sortWithinPartitions("segment", *self.order)
+        folder = OwnPath(self.spark, f"{self.path}/data")
+        rows.write.partitionBy("segment").parquet(folder.path)
+        self._last_needed[folder] = -1
+        layers = {}
+        for name in list_names(self.spark, folder.path):
+            if name.startswith("segment="):
+                size = size_of(self.spark, f"{folder.path}/{name}")
+                layers[name.removeprefix("segment=")] = [(f"{folder.name}/{name}", size)]
+        return layers
+
+    def _newest(self, stacks: Sequence[list[Layer]], schema: StructType) -> DataFrame:
+        """The rows, and marks of removal, that no later batch in the same layers replaces."""
+
+        def scan(layers: Iterable[Layer]) -> DataFrame:
+            paths = [f"{self.path}/data/{folder}" for folder, _ in layers]
+            return self.spark.read.schema(schema).parquet(*paths)
+
+        rows = scan(layer for stack in stacks for layer in stack)
+        changes = [layer for stack in stacks for layer in stack[1:]]
+        if not self.key or not changes:
+            return rows
+        newest = scan(changes).groupBy(*self.key).agg(F.max("batch_no").alias("newest_no"))
+        is_newest = F.col("batch_no") == F.coalesce("newest_no", "batch_no")
+        return rows.join(newest, self.key, "left").where(is_newest).select(*rows.columns)
+
+    def _merge_crowded(
+        self, layers: dict[str, list[Layer]], schema: StructType
+    ) -> dict[str, list[Layer]]:
+        """The layers of the segments that had too many, after their newest have become one."""
+        kept = {no: _settled(each) for no, each in layers.items() if len(each) > self.max_layers}
+        if not kept:
+            return {}
+        rows = self._newest([layers[no][len(older) :] for no, older in kept.items()], schema)
+        segment = F.lit(0) if self.segment is None else self.segment
+        hides_older_rows = segment.isin([int(no) for no, older in kept.items() if older])
+        merged = self._write(rows.where(F.col("is_live") | hides_older_rows))
+        return {no: [*older, *merged.get(no, [])] for no, older in kept.items()}
+
+    def _remove_unneeded(self, version: _Version) -> None:
+        needed = {layer[0].partition("/")[0] for each in version.layers.values() for layer in each}
+        oldest_kept = version.number - kept_versions(self.spark)
+        for folder, last_needed in list(self._last_needed.items()):
+            if folder.name in needed:
+                self._last_needed[folder] = version.number
+            elif last_needed < oldest_kept:
+                folder.remove()
+                del self._last_needed[folder]
+
+
+def _settled(layers: list[Layer]) -> list[Layer]:
+    """The oldest layers, as long as each is larger than all newer ones together."""
+    count = 0
+    while count < len(layers) - 2 and layers[count][1] > sum(n for _, n in layers[count + 1 :]):
+        count += 1
+    return layers[:count]
+
+
+def require_finished(first: UpsertTable, last: UpsertTable, batch_no: int) -> None:
+    """Refuse to pass over a batch that reached a job's ``first`` table but not its ``last``."""
+    if (begun := first.last_batch()) not in (batch_no, last.last_batch()):
+        raise ValueError(f"delivery {begun} is unfinished; apply it again first")

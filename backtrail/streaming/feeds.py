@@ -48,7 +48,10 @@ def is_on_time() -> Column:
 
 
 def with_stream_time(rows: DataFrame, time_ms: Column) -> DataFrame:
-    """Add the watermarked ``stream_time``, by which Spark forms windows and drops old state."""
+    """Add the watermarked ``stream_time``, by which Spark forms windows and drops old state.
+
+    On-time rows stay ahead of the watermark if files land in order of receipt, to within an hour.
+    """
     timed = rows.withColumn("stream_time", F.timestamp_millis(time_ms + _STREAM_TIME_LEAD_MS))
     return timed.withWatermark("stream_time", _WATERMARK_DELAY)
 
@@ -59,9 +62,9 @@ def window_start_ms() -> Column:
 
 
 def on_time_events(feed: DataFrame) -> DataFrame:
-    """The feed's usable, on-time rows as events with a ``stream_time``.
+    """The feed's usable, on-time rows as events.
 
-    Lateness is decided by the row itself, not by the watermark, so results do not depend on how
-    the stream is cut into batches.
+    Lateness is decided by the row itself, not by a watermark, so it does not depend on how the
+    stream is cut into batches.
     """
-    return with_stream_time(usable_events(feed.where(is_on_time())), F.col("time_ms"))
+    return usable_events(feed.where(is_on_time()))

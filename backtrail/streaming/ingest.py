@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backtrail.operators.skew import drop_nearby_copies
-from backtrail.sinks.parts import PartedTable
+from backtrail.sinks.parts import UpsertTable
 from backtrail.sources.lines import EVENT_FIELDS, good_lines, parse_lines, rejected_lines
 from backtrail.sources.tables import is_usable
 from backtrail.streaming.feeds import is_on_time, with_stream_time
@@ -15,20 +15,18 @@ from backtrail.streaming.job import StreamJob, appending, per_batch
 
 def ingest_lines(lines: DataFrame, output_dir: str, time_zone: str = "UTC") -> StreamJob:
     """Append good lines to ``<output_dir>/table`` and the others to ``<output_dir>/quarantine``."""
-    events = PartedTable(lines.sparkSession, f"{output_dir}/table")
-    quarantine = PartedTable(lines.sparkSession, f"{output_dir}/quarantine")
+    events = UpsertTable(lines.sparkSession, f"{output_dir}/table")
+    quarantine = UpsertTable(lines.sparkSession, f"{output_dir}/quarantine")
 
     def store(parsed: DataFrame, batch_no: int) -> None:
         parsed.persist()
         try:
-            events.add(batch_no, good_lines(parsed).select(*EVENT_FIELDS))
-            quarantine.add(batch_no, rejected_lines(parsed))
+            events.upsert(good_lines(parsed).select(*EVENT_FIELDS), batch_no)
+            quarantine.upsert(rejected_lines(parsed), batch_no)
         finally:
             parsed.unpersist()
 
-    return per_batch(
-        parse_lines(lines, time_zone), output_dir, store, lambda: events.read().drop("batch_no")
-    )
+    return per_batch(parse_lines(lines, time_zone), output_dir, store, events.read)
 
 
 def drop_resends(feed: DataFrame, output_dir: str) -> StreamJob:

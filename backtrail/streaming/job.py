@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from backtrail.session import changed_settings
 from backtrail.sinks.files import is_on_plain_disk
@@ -28,9 +28,16 @@ _PLAIN_DISK_MANAGER = (
 )
 
 
+class RowsDroppedError(ValueError):
+    """Files landed so far out of the order of receipt that a watermark dropped on-time rows."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming queries that are ready to start, and a way to read their main table."""
+    """Streaming queries that are ready to start, and a way to read their main table.
+
+    A run stops with :class:`RowsDroppedError` after a batch that lost rows to a watermark.
+    """
 
     spark: SparkSession
     output_dir: str
@@ -55,8 +62,22 @@ class StreamJob:
                 for writer in self.writers:
                     running.append(writer.trigger(**trigger).start())
                     cleanup.callback(running[-1].stop)
+            checked = dict.fromkeys(running)
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
+                for query, checked_until in checked.items():
+                    if (latest := query.lastProgress) and latest.timestamp != checked_until:
+                        _raise_on_dropped_rows(query)
+                        checked[query] = latest.timestamp
+
+
+def _raise_on_dropped_rows(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            raise RowsDroppedError(
+                f"the watermark dropped {dropped} on-time rows or partial counts in batch"
+                f" {progress.batchId}; land files in order of receipt and rebuild the job's folder"
+            )
 
 
 def per_batch(
@@ -74,9 +95,11 @@ def per_batch(
     return StreamJob(stream.sparkSession, output_dir, [writer], read)
 
 
-def upserting(stream: DataFrame, output_dir: str, key: Sequence[str]) -> StreamJob:
+def upserting(
+    stream: DataFrame, output_dir: str, key: Sequence[str], segment: Column | None = None
+) -> StreamJob:
     """Keep a streaming aggregate in ``<output_dir>/table``, current up to the latest row."""
-    table = UpsertTable(stream.sparkSession, f"{output_dir}/table", key)
+    table = UpsertTable(stream.sparkSession, f"{output_dir}/table", key, segment)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
         if not table.upsert(changed, batch_no):

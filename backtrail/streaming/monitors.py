@@ -1,7 +1,7 @@
-"""Live monitors over the on-time rows of a feed. Their state is bounded by a watermark.
+"""Live monitors over the on-time rows of a feed.
 
 Windowed counts are upserted rather than appended: appending would hold every window back until no
-late row can reach it, which is a day too late for a warning.
+late row can reach it, which is a day too late for a warning. A watermark bounds their state.
 """
 
 from __future__ import annotations
@@ -11,23 +11,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.functions.time import period_no
+from backtrail.functions.time import WEEK_MS, period_no
 from backtrail.operators.lookback import of_type
+from backtrail.operators.skew import Lookup
 from backtrail.params import CHURN, DEFAULT_PARAMS, TROUBLE_TYPES
+from backtrail.session import materialize
 from backtrail.sinks.files import pin_settings
-from backtrail.streaming.feeds import on_time_events, window_start_ms
-from backtrail.streaming.job import StreamJob, appending, upserting
+from backtrail.sinks.parts import UpsertTable
+from backtrail.streaming.feeds import on_time_events, window_start_ms, with_stream_time
+from backtrail.streaming.job import StreamJob, per_batch, upserting
 
 
 def count_types_hourly(feed: DataFrame, output_dir: str) -> StreamJob:
     """Rows per UTC hour and event type."""
     counts = (
-        on_time_events(feed)
+        with_stream_time(on_time_events(feed), F.col("time_ms"))
         .groupBy(F.window("stream_time", "1 hour"), "event_type")
         .agg(F.count("*").alias("cnt"))
         .select(window_start_ms().alias("hour_ms"), "event_type", "cnt")
     )
-    return upserting(counts, output_dir, key=["hour_ms", "event_type"])
+    week = period_no(F.col("hour_ms"), WEEK_MS)
+    return upserting(counts, output_dir, key=["hour_ms", "event_type"], segment=week)
 
 
 def alert_on_trouble(
@@ -43,14 +47,15 @@ def alert_on_trouble(
     An alert appears with the row that completes it. Further trouble revises that same alert.
     """
     alerts = (
-        on_time_events(feed.where(of_type(trouble_types)))
+        with_stream_time(on_time_events(feed.where(of_type(trouble_types))), F.col("time_ms"))
         .groupBy("user_id", F.window("stream_time", window, slide))
         .agg(F.count("*").alias("trouble_cnt"), F.max("time_ms").alias("last_trouble_ms"))
         .where(F.col("trouble_cnt") >= min_rows)
         .withColumn("window_start_ms", window_start_ms())
         .select("user_id", "window_start_ms", "trouble_cnt", "last_trouble_ms")
     )
-    return upserting(alerts, output_dir, key=["user_id", "window_start_ms"])
+    week = period_no(F.col("window_start_ms"), WEEK_MS)
+    return upserting(alerts, output_dir, key=["user_id", "window_start_ms"], segment=week)
 
 
 def pair_churns_with_trouble(
@@ -58,34 +63,49 @@ def pair_churns_with_trouble(
     output_dir: str,
     horizon_ms: int = DEFAULT_PARAMS.horizon_ms,
     trouble_types: Sequence[str] = TROUBLE_TYPES,
-    salts: int = 8,
 ) -> StreamJob:
     """Append each churn with every trouble row in its horizon, whichever of them arrives first.
 
-    The join key holds a period as long as the horizon, so a new row is compared only with the rows
-    of two periods. It also holds a salt that deals one user's trouble to ``salts`` tasks, each of
-    which sees all of the much rarer churns. Neither setting may change when the job resumes.
+    A join of two streams would fix for good how each user is spread over tasks. Instead, churns and
+    trouble are kept in a table by week, and each batch is joined to the rows near it in time. So
+    only users who are heavy just then are salted, and the order of arrival is irrelevant.
     """
-    pin_settings(feed.sparkSession, output_dir, {"horizon_ms": horizon_ms, "salts": salts})
-    period = period_no(F.col("time_ms"), horizon_ms)
-    salt = F.pmod(F.hash("event_id", F.spark_partition_id()), F.lit(salts))
-    troubles = on_time_events(feed.where(of_type(trouble_types))).withColumns(
-        {"period": period, "salt": salt}
-    )
-    churns = on_time_events(feed.where(of_type([CHURN]))).select(
+    spark = feed.sparkSession
+    pin_settings(spark, output_dir, {"horizon_ms": horizon_ms, "trouble_types": trouble_types})
+    pairs = UpsertTable(spark, f"{output_dir}/table")
+    week = period_no(F.col("time_ms"), WEEK_MS)
+    seen = UpsertTable(spark, f"{output_dir}/seen", segment=week, order=["time_ms"])
+
+    def pair_batch(events: DataFrame, batch_no: int) -> None:
+        events = materialize(events)
+        rows = events.withColumn("is_new", F.lit(True))
+        first_ms, last_ms = events.agg(F.min("time_ms"), F.max("time_ms")).first()
+        if first_ms is not None and seen.last_batch() is not None:
+            low, high = first_ms - horizon_ms, last_ms + horizon_ms
+            near = seen.read(lambda no: low // WEEK_MS <= no <= high // WEEK_MS)
+            near = near.where(F.col("time_ms").between(low, high))
+            rows = rows.unionByName(near.withColumn("is_new", F.lit(False)))
+        pairs.upsert(_new_pairs(rows, horizon_ms, trouble_types), batch_no)
+        seen.upsert(events, batch_no)
+
+    relevant = on_time_events(feed.where(of_type([CHURN, *trouble_types])))
+    return per_batch(relevant, output_dir, pair_batch, pairs.read)
+
+
+def _new_pairs(rows: DataFrame, horizon_ms: int, trouble_types: Sequence[str]) -> DataFrame:
+    """Pairs with a row that ``is_new``. A churn meets two periods as long as the horizon."""
+    period, gap_ms = period_no(F.col("time_ms"), horizon_ms), F.col("gap_ms")
+    churns = rows.where(of_type([CHURN])).select(
         "user_id",
         F.explode(F.array(period, period - 1)).alias("period"),
         F.col("event_id").alias("churn_event_id"),
         F.col("time_ms").alias("churn_ms"),
-        F.col("stream_time").alias("churn_time"),
+        F.col("is_new").alias("churn_is_new"),
     )
-    horizon_start = F.expr(f"churn_time - INTERVAL {horizon_ms - 1} MILLISECONDS")
-    in_horizon = F.col("stream_time").between(horizon_start, F.col("churn_time"))
-    pairs = (
-        churns.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-        .join(troubles, ["user_id", "period", "salt"])
-        .where(in_horizon)
+    return (
+        Lookup(materialize(churns), on=["user_id", "period"])
+        .join_to(rows.where(of_type(trouble_types)).withColumn("period", period), few_match=True)
         .withColumn("gap_ms", F.col("churn_ms") - F.col("time_ms"))
+        .where(gap_ms.between(0, horizon_ms - 1) & (F.col("is_new") | F.col("churn_is_new")))
         .select("user_id", "churn_event_id", "churn_ms", "event_id", "event_type", "gap_ms")
     )
-    return appending(pairs, output_dir)

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from backtrail.session import run_together, scratch_path
-from backtrail.sinks.files import publish
+from backtrail.sinks.files import publish_in_order, working_folder
 from backtrail.sources.deliveries import DEFAULT_DELIVERIES, split_deliveries
-from backtrail.streaming.feeds import read_feed, read_line_feed
+from backtrail.streaming.feeds import MAX_BATCH_BYTES, read_feed, read_line_feed
 from backtrail.streaming.job import StreamJob
 
 JobBuilder = Callable[[DataFrame, str], StreamJob]
@@ -20,17 +20,24 @@ _ROW_GROUP_BYTES = 2 * 1024**2
 
 
 def replay_feed(
-    table: DataFrame, build: JobBuilder, deliveries: int = DEFAULT_DELIVERIES
+    table: DataFrame,
+    build: JobBuilder,
+    deliveries: int = DEFAULT_DELIVERIES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Land a stored feed in order of receipt, and return the job's final table.
 
     The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
+    The files of a delivery are in order too, because a large one takes several batches.
     """
     writers = [
-        delivery.write.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES)
+        delivery.repartitionByRange("received_at")
+        .write.format("parquet")
+        .options(maxRecordsPerFile=0, **{"parquet.block.size": _ROW_GROUP_BYTES})
         for delivery in split_deliveries(table, "received_at", deliveries)
     ]
-    return _replay(table.sparkSession, writers, partial(read_feed, schema=table.schema), build)
+    read = partial(read_feed, schema=table.schema, max_batch_bytes=max_batch_bytes)
+    return _replay(table.sparkSession, writers, read, build)
 
 
 def replay_lines(
@@ -50,12 +57,12 @@ def _replay(
     read: Callable[[SparkSession, str], DataFrame],
     build: JobBuilder,
 ) -> DataFrame:
-    work_dir = scratch_path(spark, "replay")
-    drafts = {f"{work_dir}/drafts/{no}": writer for no, writer in enumerate(deliveries)}
-    run_together(spark, [partial(writer.save, draft) for draft, writer in drafts.items()])
-    job = None
-    for no, draft in enumerate(drafts):
-        publish(spark, draft, f"{work_dir}/landing/{no}")
-        job = job or build(read(spark, f"{work_dir}/landing"), f"{work_dir}/output")
-        job.catch_up()
+    with working_folder(spark, "landing") as work_dir:
+        drafts = {f"{work_dir}/drafts/{no}": writer for no, writer in enumerate(deliveries)}
+        run_together(spark, [partial(writer.save, draft) for draft, writer in drafts.items()])
+        job = None
+        for no, draft in enumerate(drafts):
+            publish_in_order(spark, draft, f"{work_dir}/landed/{no}")
+            job = job or build(read(spark, f"{work_dir}/landed"), scratch_path(spark, "replay"))
+            job.catch_up()
     return job.read()

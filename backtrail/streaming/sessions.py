@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from backtrail.functions.time import DAY_MS
+from backtrail.functions.time import DAY_MS, WEEK_MS, period_no
 from backtrail.operators.lookback import of_type
 from backtrail.operators.spans import SESSION_PAUSE_MS, merge_spans, to_spans
 from backtrail.params import CHURN, TROUBLE_TYPES
 from backtrail.session import materialize
+from backtrail.sinks.files import pin_settings
 from backtrail.sinks.parts import UpsertTable
 from backtrail.streaming.feeds import on_time_events
 from backtrail.streaming.job import StreamJob, per_batch
@@ -31,59 +32,56 @@ def track_sessions(
     trouble_types: Sequence[str] = TROUBLE_TYPES,
 ) -> StreamJob:
     """Sessions of on-time rows, open ones included. A delayed row can join two into one."""
-    table = UpsertTable(feed.sparkSession, f"{output_dir}/table", key=["user_id", "start_ms"])
     counts = {
         "cnt": F.lit(True),
         "trouble_cnt": of_type(trouble_types),
         "churn_cnt": of_type([CHURN]),
     }
-
-    def merge_batch(events: DataFrame, batch_no: int) -> None:
-        spans, reopened = materialize(to_spans(events, max_pause_ms, **counts)), None
-        if table.last_batch() is not None:
-            earliest_ms = spans.agg(F.min("start_ms")).first()[0]
-            if earliest_ms is None:
-                return
-            in_reach = table.read().where(F.col("end_ms") >= earliest_ms - max_pause_ms)
-            reopened = materialize(in_reach.join(spans, "user_id", "left_semi"))
-            spans = reopened.unionByName(spans)
-        table.upsert(merge_spans(spans, max_pause_ms), batch_no, cleared=reopened)
+    spans = _StoredSpans(feed.sparkSession, output_dir, max_pause_ms, **counts)
 
     def read() -> DataFrame:
-        return table.read().withColumn("churned", F.col("churn_cnt") > 0).drop("churn_cnt")
+        return spans.table.read().withColumn("churned", F.col("churn_cnt") > 0).drop("churn_cnt")
 
-    return per_batch(on_time_events(feed), output_dir, merge_batch, read)
+    return per_batch(on_time_events(feed), output_dir, spans.merge, read)
 
 
 def track_silences(feed: DataFrame, output_dir: str, silence_ms: int = SILENCE_MS) -> StreamJob:
     """Silences longer than ``silence_ms``, reported as soon as the feed's newest row proves them.
 
-    The table holds each user's stretches of activity. A batch revises the users it brings rows
-    for, and those whose last stretch it leaves too far behind.
+    The table holds each user's stretches of activity, and the time of that newest row as one value.
+    So time passing rewrites no row, and a batch revises only the users it brings rows for.
     """
-    table = UpsertTable(feed.sparkSession, f"{output_dir}/table", key=["user_id"])
-
-    def merge_batch(events: DataFrame, batch_no: int) -> None:
-        spans = materialize(to_spans(events, silence_ms))
-        if table.last_batch() is None:
-            stored = spans.limit(0).withColumn("silent", F.lit(False))
-        else:
-            stored = table.read()
-        ends = stored.select("end_ms").union(spans.select("end_ms"))
-        now_ms = ends.agg(F.max("end_ms")).first()[0]
-        fell_silent = F.lit(now_ms) - F.col("end_ms") > silence_ms
-
-        overdue = stored.where(~F.col("silent") & fell_silent)
-        revised_users = overdue.select("user_id").union(spans.select("user_id"))
-        their_spans = stored.join(revised_users, "user_id", "left_semi").select(*spans.columns)
-        next_start = F.lead("start_ms").over(Window.partitionBy("user_id").orderBy("start_ms"))
-        stretches = merge_spans(their_spans.unionByName(spans), silence_ms)
-        table.upsert(
-            stretches.withColumns({"silent": fell_silent, "resumed_ms": next_start}), batch_no
-        )
+    spans = _StoredSpans(feed.sparkSession, output_dir, silence_ms)
 
     def read() -> DataFrame:
-        silences = table.read().where("silent")
+        fell_silent = F.lit(spans.table.notes().get("end_ms")) - F.col("end_ms") > silence_ms
+        next_start = F.lead("start_ms").over(Window.partitionBy("user_id").orderBy("start_ms"))
+        silences = spans.table.read().withColumn("resumed_ms", next_start).where(fell_silent)
         return silences.select("user_id", F.col("end_ms").alias("silent_from_ms"), "resumed_ms")
 
-    return per_batch(on_time_events(feed), output_dir, merge_batch, read)
+    return per_batch(on_time_events(feed), output_dir, spans.merge, read)
+
+
+class _StoredSpans:
+    """Spans of activity by the week of their end. A batch leaves weeks out of its reach alone."""
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str, max_pause_ms: int, **counts: Column
+    ) -> None:
+        pin_settings(spark, output_dir, {"max_pause_ms": max_pause_ms})
+        self._max_pause_ms, self._counts = max_pause_ms, counts
+        week, key = period_no(F.col("end_ms"), WEEK_MS), ["end_ms", "user_id"]
+        self.table = UpsertTable(spark, f"{output_dir}/table", key, segment=week, order=key)
+
+    def merge(self, events: DataFrame, batch_no: int) -> None:
+        spans, reopened = materialize(to_spans(events, self._max_pause_ms, **self._counts)), None
+        feed_end = F.greatest(F.max("end_ms"), F.lit(self.table.notes().get("end_ms")))
+        start_ms, end_ms = spans.agg(F.min("start_ms"), feed_end).first()
+        if start_ms is not None and self.table.last_batch() is not None:
+            since_ms = start_ms - self._max_pause_ms
+            recent = self.table.read(lambda week: week >= since_ms // WEEK_MS)
+            in_reach = recent.where(F.col("end_ms") >= since_ms)
+            reopened = materialize(in_reach.join(spans, "user_id", "left_semi"))
+            spans = reopened.unionByName(spans)
+        merged = merge_spans(spans, self._max_pause_ms)
+        self.table.upsert(merged, batch_no, cleared=reopened, end_ms=end_ms)

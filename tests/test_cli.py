@@ -49,6 +49,7 @@ def test_text_takes_all_settings_and_prints_the_totals(run, tmp_path, out):
     [
         (["merge"], {"Voice", "Churn"}),
         (["update", "--delivery-no", "1"], {"Voice"}),
+        (["archive", "--delivery-no", "1"], {"Voice", "Churn"}),
         (["backfill"], {"Voice"}),
         (["backfill", "--redo", "2025-01"], {"Voice"}),
         (["stream", "--job", "type-counts"], {"Voice", "Churn"}),

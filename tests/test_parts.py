@@ -6,8 +6,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from backtrail.sinks.parts import PartedTable, UpsertTable
+from backtrail.session import KEPT_VERSIONS, changed_settings
+from backtrail.sinks import parts
+from backtrail.sinks.parts import UpsertTable
 from tests.build import failing
 from tests.compare import assert_same_rows, rows_of
 
@@ -16,44 +19,62 @@ def pairs(spark, rows):
     return spark.createDataFrame(rows, "key int, value int").coalesce(1)
 
 
-def test_a_failed_write_leaves_the_part_as_it_was(spark, out):
-    table = PartedTable(spark, out)
-    table.replace(1, pairs(spark, [(1, 10)]))
-    for part in (1, 2):
-        with pytest.raises(Exception, match="stopped on purpose"):
-            table.replace(part, failing(pairs(spark, [(1, 11)])))
-    assert table.parts() == ["1"]
-    assert rows_of(table.read()) == [(1, 10, 1)]
+def test_a_failed_write_leaves_the_table_as_it_was(spark, out):
+    table = UpsertTable(spark, out, key=["key"])
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.upsert(pairs(spark, [(1, 10)]), 1)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.upsert(failing(pairs(spark, [(1, 11)])), 2)
+    assert table.last_batch() == 1 and rows_of(table.read()) == [(1, 10)]
 
 
 def test_files_of_an_unfinished_write_are_never_read(spark, out):
-    PartedTable(spark, out).replace(1, pairs(spark, [(1, 10)]))
-    Path(out, "batch_no=1", "revision=1", "_SUCCESS").unlink()
-    resumed = PartedTable(spark, out)
-    with pytest.raises(FileNotFoundError):
-        resumed.read()
-    resumed.add(1, pairs(spark, [(1, 11)]))
-    resumed.add(1, pairs(spark, [(1, 12)]))
-    assert rows_of(resumed.read()) == [(1, 11, 1)]
+    for batch_no in (1, 2):
+        UpsertTable(spark, out).upsert(pairs(spark, [(1, batch_no)]), batch_no)
+    Path(out, "versions", "1.json").rename(Path(out, "versions", "1.json.draft"))
+    assert rows_of(UpsertTable(spark, out).read()) == [(1, 1)]
 
 
-def test_upserts_and_deletes_match_a_dictionary_across_snapshots(spark, out):
+@pytest.mark.parametrize("segments", [None, 3])
+def test_upserts_and_deletes_match_a_dictionary_across_merges(spark, out, scans, segments):
     rng, expected = random.Random(1), {}
-    for batch_no in range(6, 13):
-        table = UpsertTable(spark, out, key=["key"], compact_after=2)
+    for batch_no in range(6, 12):
+        segment = segments and F.col("key") % segments
+        table = UpsertTable(spark, out, ["key"], segment, max_layers=2)
         cleared = rng.sample(range(8), 2)
-        written = {key: range(batch_no, batch_no + 2) for key in rng.sample(range(8), 3)}
+        keys = range(9000 if segments is None else 8) if batch_no == 6 else rng.sample(range(8), 3)
+        written = {key: range(batch_no, batch_no + 2) for key in keys}
         rows = [(key, value) for key, values in written.items() for value in values]
         table.upsert(pairs(spark, rows), batch_no, pairs(spark, [(key, 0) for key in cleared]))
         expected |= dict.fromkeys(cleared, []) | written
+        scans.clear()
         assert_same_rows(table.read(), [(key, v) for key in expected for v in expected[key]])
-    assert len(list(Path(out, "snapshots").glob("batch_no=*"))) == 2
+        assert len(set(scans)) <= 2 * (segments or 1)
+        if batch_no == 6:
+            large_layer = scans[0]
+    assert (large_layer in scans) == (segments is None)
 
 
 def test_a_batch_applies_once_and_only_in_order(spark, out):
     table = UpsertTable(spark, out, key=["key"])
-    assert table.upsert(pairs(spark, [(1, 10)]), 5)
-    assert not table.upsert(pairs(spark, [(1, 11)]), 5)
+    assert table.upsert(pairs(spark, [(1, 10)]), 5, mark="first")
+    assert not table.upsert(pairs(spark, [(1, 11)]), 5, mark="again")
     with pytest.raises(ValueError, match="cannot follow"):
         table.upsert(pairs(spark, [(1, 12)]), 4)
-    assert rows_of(table.read()) == [(1, 10)]
+    assert rows_of(table.read()) == [(1, 10)] and table.notes() == {"mark": "first"}
+
+
+def test_a_run_lists_no_old_batches_and_removes_only_its_own_old_folders(spark, out, monkeypatch):
+    UpsertTable(spark, out, key=["key"]).upsert(pairs(spark, [(1, 0)]), 0)
+    (earlier_run,) = Path(out, "data").iterdir()
+    table, listed, list_names = UpsertTable(spark, out, ["key"], max_layers=1), [], parts.list_names
+    monkeypatch.setattr(parts, "list_names", lambda *at: listed.append(at[1]) or list_names(*at))
+    with changed_settings(spark, {KEPT_VERSIONS: "1"}):
+        for batch_no in (1, 2, 3):
+            slow_reader = table.read()
+            listed.clear()
+            table.upsert(pairs(spark, [(1, batch_no)]), batch_no)
+    assert f"{out}/versions" not in listed and len(listed) == 2
+    assert rows_of(slow_reader) == [(1, 2)] and rows_of(table.read()) == [(1, 3)]
+    assert earlier_run.exists() and len(list(Path(out, "data").iterdir())) == 3

@@ -12,18 +12,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from backtrail.queries import streams
-from backtrail.session import run_together
-from backtrail.sinks.parts import PartedTable
+from backtrail.session import changed_settings, run_together
+from backtrail.sinks.parts import UpsertTable
 from backtrail.sources.tables import read_table
 from backtrail.streaming import ingest, monitors, sessions, users
-from backtrail.streaming.feeds import read_feed, read_line_feed
-from backtrail.streaming.job import appending, per_batch
+from backtrail.streaming.feeds import MAX_BATCH_BYTES, read_feed, read_line_feed
+from backtrail.streaming.job import RowsDroppedError, appending, per_batch
 from backtrail.streaming.replay import replay_feed
 from tests.build import FEED_SCHEMA, arrow_table, epoch_ms, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 START = utc(2025, 1, 1)
 DAY = 24 * 60
+THREE_FILES_PER_DELIVERY = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def at(minute):
@@ -77,8 +81,8 @@ def test_lines_are_stored_once_and_malformed_ones_put_aside(spark, landing):
     job.forget_last_commit()
     (job.files / "b.txt").write_text("u,1/1/25 0:00:00,Voice,x\n")
     assert job.run() == [("u", START, "Voice", "x")] * 2
-    quarantine = PartedTable(spark, f"{job.output}/quarantine").read()
-    assert rows_of(quarantine) == [("a.txt", "u;oops", "too_few_fields", 0)]
+    quarantine = UpsertTable(spark, f"{job.output}/quarantine").read()
+    assert rows_of(quarantine) == [(f"file:{job.files}/a.txt", "u;oops", "too_few_fields")]
 
 
 def test_a_late_decision_counts_once_and_replaces_no_newer_one(landing):
@@ -170,7 +174,7 @@ def test_a_running_job_takes_new_files_and_stops_whole_when_a_part_fails(spark,
     assert seen == ["first", "second"] and spark.streams.active == []
 
 
-def assert_watermarked_jobs_match_sql(spark, data_dir, deliveries):
+def assert_watermarked_jobs_match_sql(spark, data_dir, deliveries, batch_bytes=MAX_BATCH_BYTES):
     jobs = {
         monitors.count_types_hourly: streams.STREAM_TYPE_COUNTS_SQL,
         monitors.alert_on_trouble: streams.STREAM_TROUBLE_ALERTS_SQL,
@@ -179,8 +183,10 @@ def assert_watermarked_jobs_match_sql(spark, data_dir, deliveries):
     }
 
     def replay(build):
-        feed = read_table(spark.newSession(), data_dir, "user_events")
-        return replay_feed(feed, build, deliveries)
+        session = spark.newSession()
+        with changed_settings(session, THREE_FILES_PER_DELIVERY):
+            feed = read_table(session, data_dir, "user_events").repartition("user_id")
+            return replay_feed(feed, build, deliveries, batch_bytes)
 
     results = run_together(spark, [partial(replay, build) for build in jobs])
     for result, sql in zip(results, jobs.values()):
@@ -191,6 +197,31 @@ def test_watermarks_drop_no_on_time_row_however_the_feed_is_cut(spark, odd_dir):
     assert_watermarked_jobs_match_sql(spark, odd_dir, deliveries=9)
 
 
+def test_watermarks_drop_no_on_time_row_when_each_file_is_a_batch(spark, sample_dir):
+    assert_watermarked_jobs_match_sql(spark, sample_dir, deliveries=2, batch_bytes=1)
+
+
+@pytest.mark.parametrize("build", [monitors.count_types_hourly, ingest.drop_resends])
+def test_rows_lost_to_a_file_that_lands_out_of_order_are_reported(landing, build):
+    job = landing(build)
+    for day in (10, 11):
+        job.deliver(event(day * DAY, "Voice"))
+    with pytest.raises(RowsDroppedError, match="dropped 1 "):
+        job.deliver(event(0, "Voice"))
+
+
+@pytest.mark.parametrize(
+    "build", [sessions.track_sessions, sessions.track_silences, monitors.pair_churns_with_trouble]
+)
+def test_a_batch_reads_no_week_that_is_out_of_its_reach(spark, landing, scans, build):
+    job = landing(build)
+    job.deliver(event(0, "Dropout"), event(1, "Churn"))
+    pq.write_table(arrow_table([event(30 * DAY, "Churn")], FEED_SCHEMA), job.files / "1.parquet")
+    scans.clear()
+    build(read_feed(spark, str(job.files)), str(job.output)).catch_up()
+    assert scans == []
+
+
 def test_watermarks_drop_no_on_time_row_before_1970(spark, tmp_path):
     epoch = -ms(0) // 60_000
     rows = [event(epoch + minute, "Dropout") for minute in (-80, -80, -70, -65, 0, 5)]
@@ -200,14 +231,12 @@ def test_watermarks_drop_no_on_time_row_before_1970(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "build", [monitors.count_types_hourly, monitors.pair_churns_with_trouble, ingest.drop_resends]
+    "build", [monitors.count_types_hourly, monitors.alert_on_trouble, ingest.drop_resends]
 )
 def test_state_holds_only_what_on_time_rows_can_still_reach(spark, landing, build):
     job, state_rows = landing(build), []
     for day in (0, 10, 20):
         job.deliver(event(day * DAY, "Dropout"), event(day * DAY, "Churn"))
         (state,) = job.output.glob("checkpoint/**/state")
-        sides = ["left", "right"] if build is monitors.pair_churns_with_trouble else ["none"]
-        reader = spark.read.format("statestore")
-        state_rows.append([reader.load(str(state.parent), joinSide=side).count() for side in sides])
-    assert 0 < min(state_rows[0]) and state_rows[2] == state_rows[1]
+        state_rows.append(spark.read.format("statestore").load(str(state.parent)).count())
+    assert 0 < state_rows[0] and state_rows[2] == state_rows[1]

@@ -9,14 +9,15 @@ from pathlib import Path
 
 import pytest
 
-from backtrail import Lookback, LookbackParams
+from backtrail import Lookback, LookbackParams, usable_events
 from backtrail.operators.results import full_results
+from backtrail.plans.archive import TieredHistory
 from backtrail.plans.backfill import MonthlySnapshots
 from backtrail.plans.event_store import EventStore
 from backtrail.plans.incremental import LiveLookback
-from backtrail.sinks.parts import PartedTable
+from backtrail.sinks.parts import UpsertTable
 from tests.build import make_events, make_feed, utc
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 DAY_MS = 86_400_000
 JANUARY, FEBRUARY, MARCH = (dt.date(2025, month, 1) for month in (1, 2, 3))
@@ -46,16 +47,16 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at_write(write_no):
-    """Let the job inside stop just before it would write a part for the ``write_no``-th time."""
-    write, writes = PartedTable.replace, count(1)
+    """Let the job inside stop just before it would write a table for the ``write_no``-th time."""
+    write, writes = UpsertTable.upsert, count(1)
 
-    def write_or_stop(*arguments):
+    def write_or_stop(*arguments, **options):
         if next(writes) == write_no:
             raise Stopped
-        write(*arguments)
+        return write(*arguments, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(PartedTable, "replace", write_or_stop)
+        patch.setattr(UpsertTable, "upsert", write_or_stop)
         yield
 
 
@@ -84,13 +85,71 @@ def test_store_keeps_the_winning_row_whatever_is_merged_again(spark, out):
     assert_same_rows(EventStore(spark, out).read(), [incoming[0], stored[1], incoming[3]])
 
 
+def test_a_merge_reads_and_writes_only_the_ranges_of_its_ids(spark, out, scans):
+    early, late = utc(2025, 1, 1), utc(2025, 1, 2)
+    rows = {no: (no, "u", early, "Voice", "x", early) for no in range(0, 400, 10)}
+    store = EventStore(spark, out, range_rows=10)
+    store.merge(make_feed(spark, rows.values()))
+    before = files_under(out)
+    for ids in ([120, 125], range(1000, 1015), [125, 1014]):
+        delivery = {no: (no, "u", early, "Voice", f"fix {len(rows)}", late) for no in ids}
+        store.merge(make_feed(spark, delivery.values()))
+        if 120 in ids:
+            assert {Path(path).name for path in scans} == {"segment=1"}
+            assert {path.parent.name for path in files_under(out).keys() - before} == {"segment=1"}
+        rows |= delivery
+    assert before.items() < files_under(out).items()
+    assert len({path.parent.name for path in files_under(out)}) == 6
+    assert_same_rows(store.read(), list(rows.values()))
+
+
+def test_only_a_moved_anchor_reads_history_and_only_its_days(spark, out, scans):
+    rows = [("u", day * DAY_MS + 10**7, "Voice") for day in range(5)] + [("u", 10**7 + 5, "Renew")]
+    stragglers = [("u", 10**7, "Voice"), ("u", 10**7 - 10**5, "Renew"), ("u", DAY_MS, "Data")]
+    live = LiveLookback(spark, out)
+    live.apply(make_events(spark, rows), 0)
+    for no, delivery, days in ((1, stragglers, []), (2, [("u", 3 * DAY_MS + 10**7, "Churn")], [3])):
+        scans.clear()
+        live.apply(make_events(spark, delivery), no)
+        read = [Path(path).name for path in scans if "/history/" in path]
+        assert read == [f"segment={day}" for day in days]
+        rows += delivery
+        assert_same_rows(live.read(), full_results(Lookback(make_events(spark, rows))))
+
+
+def test_archive_moves_each_needless_row_once_and_keeps_the_results(spark, out):
+    def row(event_id, minute, kind, user="u"):
+        return (event_id, user, utc(2025, 1, 1) + dt.timedelta(minutes=minute), kind, "x", None)
+
+    def tiers():
+        return rows_of(TieredHistory(spark, out).read().select("event_id", "tier"))
+
+    first = [row(1, 0, "Voice"), row(2, 98, "Data"), row(3, 99, "Text"), row(4, 200, "Renew")]
+    first += [row(2, 98, "Data"), row(5, 0, None), row(6, 0, "Voice", user="undecided")]
+    second = [row(7, 201, "Churn"), row(8, 50, "Voice"), row(9, 99, "Voice")]
+    TieredHistory(spark, out).apply(make_feed(spark, first), 0)
+    for write_no in (1, 2):
+        with stopped_at_write(write_no):
+            TieredHistory(spark, out).apply(make_feed(spark, second), 1)
+    assert_same_rows(tiers(), [(no, "archive" if no in (1, 5) else "live") for no, *_ in first])
+
+    history = TieredHistory(spark, out)
+    for _ in range(2):
+        history.apply(make_feed(spark, second), 1)
+    live_ids = (3, 4, 6, 7, 9)
+    rows = first + second
+    assert_same_rows(tiers(), [(no, "live" if no in live_ids else "archive") for no, *_ in rows])
+    feeds = (history.live(), make_feed(spark, rows))
+    assert_same_rows(*(full_results(Lookback(usable_events(feed))) for feed in feeds))
+
+
 def test_live_result_equals_one_run_after_stops_at_every_write(spark, out):
     first, second = (make_events(spark, rows).coalesce(1) for rows in DELIVERIES)
     LiveLookback(spark, out).apply(first, 0)
-    for write_no in (1, 2, 2):
+    for write_no, seen in ((1, first), (2, first.union(second)), (2, first.union(second))):
         with stopped_at_write(write_no):
             LiveLookback(spark, out).apply(second, 1)
-    assert_same_rows(LiveLookback(spark, out).read(), full_results(Lookback(first)))
+        assert_same_rows(LiveLookback(spark, out).read(), full_results(Lookback(seen)))
 
     live = LiveLookback(spark, out)
     live.apply(first, 0)
@@ -140,3 +199,15 @@ def test_backfill_completes_missing_months_and_replaces_only_the_one_asked_for(s
     with pytest.raises(ValueError, match="other settings"):
         other = MonthlySnapshots(spark, out, LookbackParams(interval_seconds=5))
         other.rebuild(make_feed(spark, rows), [MARCH])
+
+
+def test_an_open_month_is_built_again_until_the_feed_has_passed_it(spark, out):
+    at, days = utc(2025, 1, 5), [(1, 5), (1, 6), (2, 10), (2, 20), (3, 1)]
+    kinds = ["Churn"] + ["Voice"] * 4
+    rows = [(1, "u", at, kind, "", utc(2025, *day)) for kind, day in zip(kinds, days)]
+    snapshots = MonthlySnapshots(spark, out)
+    assert snapshots.backfill(make_feed(spark, rows[:3])) == [JANUARY, FEBRUARY]
+    assert snapshots.backfill(make_feed(spark, rows)) == [FEBRUARY, MARCH]
+    counts = snapshots.read().select("snapshot_month", "cnt")
+    assert_same_rows(counts, [(JANUARY, 1), (FEBRUARY, 3), (MARCH, 4)])
+    assert [path.parent.name for path in files_under(out)].count("segment=202501") == 1
