@@ -32,7 +32,7 @@ def _firsts(sizes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Pass:
-    """One evaluation of the network: values per passage, then ``pooled`` and ``scores`` per text."""
+    """The network's values per passage, and then ``pooled`` and ``scores`` per text."""
 
     encoded: np.ndarray
     content: np.ndarray

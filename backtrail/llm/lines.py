@@ -1,4 +1,4 @@
-"""Removing runs of lines that the corpus has had before, such as menus, footers and copied pages."""
+"""Removing runs of lines that the corpus has had before: menus, footers and copied pages."""
 
 from __future__ import annotations
 

@@ -55,8 +55,8 @@ def by_name(name: Column, values: Mapping[str, object], default: object) -> Colu
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """Each row once per epoch in which it is drawn, with ``n_tokens``, ``epoch`` and ``draw``.
 
-    ``docs`` also need ``domain``, ``lang`` and ``source``; null is a name like any other. ``tokens``
-    counts a row's tokens, by default its words; null and negative counts are 0.
+    ``docs`` also need ``domain``, ``lang`` and ``source``; null is a name like any other.
+    ``tokens`` counts a row's tokens, by default its words; null and negative counts are 0.
 
     A leaf's stream is its documents, epoch after epoch, each epoch in the order of the seeded
     ``draw``. The shortest prefix that holds the leaf's budget (see :func:`leaf_budgets`) is taken,

@@ -113,7 +113,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: TrainingSetti
         .groupBy("ticket", "target")
         .agg(F.min("text").alias("text"))
     )
-    sizes = sample.select("ticket", F.octet_length("text").alias("size")).toArrow().sort_by("ticket")
-    fitting = sizes["ticket"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= settings.max_bytes]
+    tickets, sizes = sample.select("ticket", F.octet_length("text")).toArrow().sort_by("ticket")
+    fitting = tickets.to_numpy()[np.cumsum(sizes.to_numpy()) <= settings.max_bytes]
     last_ticket = int(fitting[-1]) if len(fitting) else None
     return sample.where(F.col("ticket") <= last_ticket).toArrow().sort_by("ticket")

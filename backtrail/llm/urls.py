@@ -72,7 +72,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def host_has_word(url: Column, words: Sequence[str]) -> Column:
-    """A weak label for addresses that nobody has reviewed."""
+    """A weak label for addresses that nobody has labelled."""
     return F.arrays_overlap(url_tokens(url), F.lit([f"host:{word}" for word in words]))
 
 

@@ -18,7 +18,7 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has ``first[t]`` to ``first[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; those of text ``t`` begin at ``first[t]``."""
 
     data: bytes
     starts: np.ndarray

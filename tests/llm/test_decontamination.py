@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -93,11 +94,12 @@ def test_default_radius_reaches_nearly_all_similar_windows(edited_copies):
 
 
 def test_sample_has_exactly_its_planted_items(spark, sample_dir):
-    rows, items = (
-        [(key, f" {' '.join(plain(text))} ") for key, text in corpus.stored_rows(sample_dir, *table)]
-        for table in (("documents", "doc_id", "text"), ("benchmark", "item_id", "text"))
-    )
-    planted = {(doc_id, item_id) for doc_id, text in rows for item_id, item in items if item in text}
+    def plain_rows(table: str, key: str) -> list[tuple]:
+        rows = corpus.stored_rows(sample_dir, table, key, "text")
+        return [(number, f" {' '.join(plain(text))} ") for number, text in rows]
+
+    pairs = product(plain_rows("documents", "doc_id"), plain_rows("benchmark", "item_id"))
+    planted = {(doc_id, item_id) for (doc_id, text), (item_id, item) in pairs if item in text}
     found = rows_of(benchmark_leaks(spark, sample_dir))
     assert len(planted) > 20 and {row[:2] for row in found if row[5] == 1} == planted
 

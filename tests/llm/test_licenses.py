@@ -62,7 +62,8 @@ def test_every_catalogue_text_is_its_own_licence_only(spark):
 
 
 def test_odd_rows_and_an_own_catalogue(spark, as_if_huge):
-    entries = [("A", None, "two, words"), ("B", "copyleft", "TwoWords"), ("B", "copyleft", "two words")]
+    entries = [("A", None, "two, words"), ("B", "copyleft", "TwoWords")]
+    entries += [("B", "copyleft", "two words")]
     entries += [("C", "permissive", None), ("D", "permissive", "..."), (None, "permissive", "one")]
     catalog = spark.createDataFrame(entries, "license_id string, category string, text string")
     rows = [*corpus.odd_rows(), (6, "Two WORDS"), (None, "two words"), (6, "other")]

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -59,17 +59,13 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, as_if_huge):
 
 def test_seed_chooses_the_documents(spark):
     docs = corpus.documents(spark, [(n, None, "web", "en", "a") for n in range(100)], TREE)
-    first, second = (
-        set(rows_of(mix_sources(docs, Recipe(corpus_share=0.3, seed=seed), F.lit(5)).select("doc_id")))
-        for seed in (1, 2)
-    )
+    mixes = (mix_sources(docs, Recipe(corpus_share=0.3, seed=seed), F.lit(5)) for seed in (1, 2))
+    first, second = (set(rows_of(mix.select("doc_id"))) for mix in mixes)
     assert len(first) == len(second) == 30 and first != second
 
 
 def test_sample_meets_the_domain_weights(spark, large_sample_dir):
-    tokens = defaultdict(int)
-    for domain, count in rows_of(training_mix(spark, large_sample_dir).select("domain", "n_tokens")):
-        tokens[domain] += count
+    tokens = dict(rows_of(training_mix(spark, large_sample_dir).groupBy("domain").sum("n_tokens")))
     texts = corpus.stored_rows(large_sample_dir, "documents", "text")
     budget = TRAINING_MIX.corpus_share * sum(len(corpus.words(text)) for (text,) in texts)
     for domain, percent in TRAINING_MIX.weights["domain"].items():

@@ -19,8 +19,8 @@ def tables(spark, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("corpus"))
     long_text = corpus.prose(51, 3000)
     rows = corpus.odd_rows() + [(n, corpus.prose(n, 60)) for n in range(100, 300)]
-    rows += [(20, corpus.prose(52, 80).replace(" ", "### ")), (21, f"{corpus.prose(53, 60)} {ITEM}")]
-    rows += [(22, long_text), (23, long_text + " more")]
+    rows += [(20, corpus.prose(52, 80).replace(" ", "### "))]
+    rows += [(21, f"{corpus.prose(53, 60)} {ITEM}"), (22, long_text), (23, long_text + " more")]
     nothing = F.lit(None).cast("string")
     docs = corpus.documents(spark, rows).withColumns(
         {"lang": nothing, "source": F.when(F.col("doc_id").between(100, 119), "src15")}

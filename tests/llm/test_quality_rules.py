@@ -4,7 +4,6 @@ import math
 import random
 import re
 from collections import Counter
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,9 +31,9 @@ def base_measures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
-def exact_cdf(successes: int, trials: int, chance: Fraction = Fraction(1, 20)) -> float:
-    terms = range(successes + 1)
-    return float(sum(math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in terms))
+def exact_cdf(successes: int, trials: int) -> float:
+    """For a chance of one in twenty, in whole numbers up to the last step."""
+    return sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(successes + 1)) / 20**trials
 
 
 def test_sample_measures_match_plain_python(spark, sample_dir):
@@ -92,8 +91,8 @@ def test_binomial_tail_is_exact(spark):
     cases = [(0, 0), (0, 90), (3, 300), (20, 20), (950, 20_000)]
     table = spark.createDataFrame(cases, "successes long, trials long")
     tails = rows_of(table.select(binomial_cdf(F.col("successes"), F.col("trials"), 0.05)))
-    weights = (sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)) / 20**n for k, n in cases)
-    assert [tail for (tail,) in tails] == pytest.approx(list(weights), rel=1e-9)
+    expected = [exact_cdf(*case) for case in cases]
+    assert [tail for (tail,) in tails] == pytest.approx(expected, rel=1e-9)
 
 
 def test_empty_tables(spark):
