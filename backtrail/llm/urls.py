@@ -23,27 +23,25 @@ from backtrail.sources.tables import require_columns
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+_TOKENS_PER_CHUNK = 3
 
 
 @dataclass(frozen=True)
 class MiningSettings:
     """A rule must fit ``min_support`` of the unwanted URLs, and at least ``min_count`` of them.
 
-    Of all labelled URLs that it fits, ``min_confidence`` must be unwanted. FP-growth lists every
-    subset of a frequent set, so each URL proposes combinations of its ``tokens_per_url`` most
-    telling tokens. Counting and matching use all tokens.
+    Of all labelled URLs that it fits, ``min_confidence`` must be unwanted.
     """
 
     min_support: float = 0.005
     min_count: int = 3
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
-    tokens_per_url: int = 10
 
     def __post_init__(self) -> None:
         if not (0 < self.min_support <= 1 and 0 < self.min_confidence <= 1):
             raise ValueError(f"support and confidence must lie in (0, 1]: {self}")
-        if min(self.min_count, self.max_rule_tokens, self.tokens_per_url) < 1:
+        if min(self.min_count, self.max_rule_tokens) < 1:
             raise ValueError(f"all counts must be positive: {self}")
 
 
@@ -92,7 +90,8 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     that have them (``support``), ``confidence``, and the rarest token, ``anchor``.
 
     Each distinct URL counts once, as unwanted if most of its labels say so. Null URLs and labels
-    are ignored. A rule that contains another blocks nothing more and is left out.
+    are ignored. A rule that contains another blocks nothing more and is left out. Of tokens that
+    only ever occur together, such as those of one template, the first stands for all.
     """
     require_columns(labelled, ("url", "unwanted"))
     urls = materialize(
@@ -103,18 +102,18 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
         .withColumn("own", url_tokens(F.col("url")))
     )
     unwanted = urls.where("unwanted")
-    total = unwanted.count()
-    least = max(settings.min_count, settings.min_support * total)
+    least = max(settings.min_count, settings.min_support * unwanted.count())
     support = F.count_if("unwanted").alias("support")
     confidence = F.avg(F.col("unwanted").cast("int")).alias("confidence")
     frequent = materialize(
-        urls.select(F.explode("own").alias("token"), "unwanted")
+        urls.withColumn("token", F.explode("own"))
         .groupBy("token")
-        .agg(support, confidence, F.count("*").alias("urls"))
+        .agg(support, F.count("*").alias("urls"), F.bit_xor(F.xxhash64("url")).alias("which_urls"))
         .where(F.col("support") >= least)
+        .groupBy("urls", "which_urls")
+        .agg(F.min("token").alias("token"))
     )
-    share = min(1.0, (least - 0.5) / max(total, 1))
-    proposed = _frequent_sets(unwanted, Lookup(frequent, ["token"]), share, settings)
+    proposed = _frequent_sets(unwanted, frequent, least, settings.max_rule_tokens)
     rules = materialize(
         _fitting_rules(urls, proposed)
         .groupBy("tokens", "anchor")
@@ -127,23 +126,38 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     return materialize(rules.join(implied.select(F.col("own").alias("tokens")), "tokens", "anti"))
 
 
-def _frequent_sets(
-    unwanted: DataFrame, frequent: Lookup, share: float, settings: MiningSettings
-) -> DataFrame:
-    """``tokens, anchor`` of the sets that FP-growth finds in a ``share`` of the unwanted URLs."""
-    ranked = F.when(F.col("confidence").isNotNull(), F.struct("confidence", "token"))
-    most_telling = F.sort_array(F.collect_list(ranked), asc=False)["token"]
-    baskets = materialize(
-        frequent.join_to(unwanted.select("url", F.explode_outer("own").alias("token")), "left")
+def _frequent_sets(unwanted: DataFrame, frequent: DataFrame, least: float, size: int) -> DataFrame:
+    """``tokens, anchor`` of all sets of up to ``size`` that ``least`` URLs have, and some more."""
+    tokens = Lookup(frequent, ["token"])
+    per_url = (
+        tokens.join_to(unwanted.select("url", F.explode("own").alias("token")))
         .groupBy("url")
-        .agg(F.slice(most_telling, 1, settings.tokens_per_url).alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("own"))
     )
+    baskets = materialize(_short_baskets(per_url, size))
+    share = min(1.0, (least - 0.5) / max(baskets.count(), 1))
     found = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    members = found.where(F.size("items") <= settings.max_rule_tokens).select(
+    members = found.where(F.size("items") <= size).select(
         F.sort_array("items").alias("tokens"), F.explode("items").alias("token")
     )
     rarest = F.min(F.struct("urls", "token"))["token"]
-    return frequent.join_to(members).groupBy("tokens").agg(rarest.alias("anchor"))
+    return tokens.join_to(members).groupBy("tokens").agg(rarest.alias("anchor"))
+
+
+def _short_baskets(urls: DataFrame, size: int) -> DataFrame:
+    """Baskets of few ``items`` that between them hold every set of ``size`` of a URL's tokens.
+
+    FP-growth lists all subsets of a frequent set, which would never end on long baskets. So tokens
+    are cut into chunks, and any ``size`` chunks make a basket. An ordinary URL is just one.
+    """
+    chunks = F.greatest(F.ceil(F.size("own") / _TOKENS_PER_CHUNK), F.lit(size)).cast("int")
+    chunk = F.slice("own", F.col("chunk_no") * _TOKENS_PER_CHUNK + 1, _TOKENS_PER_CHUNK)
+    baskets = urls.withColumns({"chunk_no": F.lit(-1), "items": F.array()})
+    for to_come in range(size, 0, -1):
+        later = F.explode(F.sequence(F.col("chunk_no") + 1, chunks - to_come))
+        baskets = baskets.withColumn("chunk_no", later)
+        baskets = baskets.withColumn("items", F.concat("items", chunk))
+    return baskets.select("items")
 
 
 def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:

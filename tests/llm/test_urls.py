@@ -49,6 +49,7 @@ def test_mined_rules_match_counting_all_combinations(spark, as_if_huge):
     draw, rows, outcomes = random.Random(0), [], defaultdict(list)
     for number in range(800):
         host, path = draw.sample("abcde", 2), draw.sample("uvwxyz", 2)
+        path += draw.sample("fghijklmnopq", 11) if number % 3 == 0 else []
         unwanted = "a" in host and "u" in path or {*host} == {"b", "c"} and "x" in path
         unwanted = draw.random() < (0.97 if unwanted else 0.05)
         rows.append((f"http://{'.'.join(host)}/{'/'.join(path)}/{number}", unwanted))
