@@ -28,9 +28,10 @@ _TOKENS_PER_CHUNK = 3
 
 @dataclass(frozen=True)
 class MiningSettings:
-    """A rule must fit ``min_support`` of the unwanted URLs, and at least ``min_count`` of them.
+    """A rule must fit ``min_support`` of the unwanted URLs.
 
-    Of all labelled URLs that it fits, ``min_confidence`` must be unwanted.
+    It must also fit ``min_count`` of them per token, for long rules are many and some hold by
+    chance. Of all labelled URLs that it fits, ``min_confidence`` must be unwanted.
     """
 
     min_support: float = 0.005
@@ -118,7 +119,8 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
         _fitting_rules(urls, proposed)
         .groupBy("tokens", "anchor")
         .agg(support, confidence)
-        .where((F.col("support") >= least) & (F.col("confidence") >= settings.min_confidence))
+        .where(F.col("support") >= F.greatest(F.lit(least), settings.min_count * F.size("tokens")))
+        .where(F.col("confidence") >= settings.min_confidence)
     )
     implied = _fitting_rules(rules.select(F.col("tokens").alias("own")), rules).where(
         F.size("tokens") < F.size("own")

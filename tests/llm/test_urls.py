@@ -59,12 +59,12 @@ def test_mined_rules_match_counting_all_combinations(spark, as_if_huge):
     passing = {
         subset: (list(subset), sum(seen), sum(seen) / len(seen))
         for subset, seen in outcomes.items()
-        if sum(seen) >= 10 and sum(seen) / len(seen) >= 0.8
+        if sum(seen) >= 5 * len(subset) and sum(seen) / len(seen) >= 0.8
     }
     minimal = [rule for s, rule in passing.items() if not any({*t} < {*s} for t in passing)]
     assert {len(rule[0]) for rule in minimal} == {2, 3} and len(passing) > len(minimal)
     noisy = [*rows, *rows[:5] * 100, (None, True), ("http://a/u", None)]
-    rules = mine_rules(labelled(spark, noisy), MiningSettings(min_count=10, min_confidence=0.8))
+    rules = mine_rules(labelled(spark, noisy), MiningSettings(min_count=5, min_confidence=0.8))
     assert_same_rows(rules.drop("anchor"), minimal)
 
 
