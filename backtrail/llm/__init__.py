@@ -3,7 +3,8 @@
 Operators take *documents*: any DataFrame with an integer ``doc_id`` and a string ``text``. Unless
 an operator says otherwise:
 
-- A null text is read as an empty one, and texts of any length are processed whole.
+- A null text is read as an empty one, and bytes that are no UTF-8 as the replacement character.
+  Texts of any length are processed whole.
 - A document is known by its id and text together. Repeated rows get equal results, and rows that
   only share an id, or have none, are judged each by their own text.
 - An empty table gives an empty result with the usual columns.

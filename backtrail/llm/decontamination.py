@@ -92,7 +92,7 @@ def drop_contaminated(
 def _matches(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
     """Scan the documents, without a shuffle, once per share of the items that can be broadcast."""
     spark = docs.sparkSession
-    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    texts = keyed_texts(docs)
     items = materialize(_weighted_items(benchmark, settings.shingle_words))
     item_bytes = (
         F.octet_length("text")
@@ -112,7 +112,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSet
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """``item_id``, the item's plain words as ``text``, and the ``weights`` of its shingles."""
     require_columns(benchmark, ("item_id", "text"))
-    plain = text_udf(benchmark.sparkSession, _plain_texts, "string")(F.make_valid_utf8(body()))
+    plain = text_udf(benchmark.sparkSession, _plain_texts, "string")(body())
     items = materialize(
         benchmark.select(F.col("item_id").cast("long"), plain.alias("text")).distinct()
     )

@@ -17,8 +17,8 @@ WORD = r"\S+"
 
 
 def body() -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The text, with null read as empty and bytes that are no UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
 def document_key() -> Column:

@@ -52,12 +52,7 @@ def write_tokens(
     spark = docs.sparkSession
     require_absent(spark, path)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    in_order = (
-        keyed_texts(docs)
-        .select("key.*", "text")
-        .sort("doc_id", "text_hash")
-        .select("doc_id", F.make_valid_utf8("text").alias("text"))
-    )
+    in_order = keyed_texts(docs).select("key.*", "text").sort("doc_id", "text_hash")
     encode = partial(_encode_shards, definition=definition, end_id=end_id, shard_bytes=shard_bytes)
     shards = write_table(map_batches(in_order, encode, _SHARDS), f"{path}/shards")
     through_part = F.sum("n_tokens").over(Window.orderBy("part"))
