@@ -31,7 +31,7 @@ def replay_feed(
     The files of a delivery are in order too, because a large one takes several batches.
     """
     writers = [
-        delivery.repartitionByRange("received_at")
+        delivery.repartitionByRange("received_at", "event_id")
         .write.format("parquet")
         .options(maxRecordsPerFile=0, **{"parquet.block.size": _ROW_GROUP_BYTES})
         for delivery in split_deliveries(table, "received_at", deliveries)
