@@ -98,21 +98,19 @@ def leaf_budgets(supply: DataFrame, recipe: Recipe) -> DataFrame:
         total = (supply.agg(F.sum("n_tokens")).first()[0] or 0) * recipe.corpus_share
     leaves = supply.where(F.least("n_tokens", *map(recipe.weight, LEVELS)) > 0)
 
-    def path(depth: int) -> Column:
-        return F.struct(F.lit(0).alias("root"), *LEVELS[:depth])
-
-    granted = supply.sparkSession.range(1).select(
-        path(0).alias("parent"), F.lit(float(total)).alias("budget")
-    )
-    for depth, level in enumerate(LEVELS, start=1):
+    granted = None
+    for depth, level in enumerate(LEVELS):
         children = leaves.groupBy(
-            path(depth - 1).alias("parent"),
-            path(depth).alias("node"),
+            (F.struct(*LEVELS[:depth]) if depth else F.lit("root")).alias("parent"),
+            F.struct(*LEVELS[: depth + 1]).alias("node"),
             recipe.weight(level).alias("weight"),
         ).agg((F.sum("n_tokens") * recipe.max_epochs).alias("capacity"))
-        shares = children.join(granted, "parent").select("node", _fair_share())
-        granted = shares.toDF("parent", "budget")
-    return leaves.join(granted, path(len(LEVELS)) == F.col("parent")).select(
+        if granted is None:
+            children = children.withColumn("budget", F.lit(float(total)))
+        else:
+            children = children.join(granted.toDF("parent", "budget"), "parent")
+        granted = children.select("node", _fair_share().alias("budget"))
+    return leaves.join(granted, F.struct(*LEVELS) == F.col("node")).select(
         *supply.columns, F.round("budget").cast("long").alias("budget")
     )
 
