@@ -78,7 +78,11 @@ class LiveLookback:
             "first_ms",
             F.when(F.col("cohort").isNotNull(), F.struct(*ANCHOR_COLUMNS)).alias("anchor"),
         )
-        stored = fresh.limit(0) if self._users.last_batch() is None else self._users.read()
+        stored = fresh.limit(0)
+        if self._users.last_batch() is not None:
+            fresh = materialize(fresh)
+            delivered = Lookup(fresh.select("user_id"))
+            stored = delivered.join_to(self._users.read(), "left_semi", few_match=True)
         known = stored.select("user_id", F.struct("first_ms", "anchor").alias("known"))
         anchor = F.greatest("anchor", "known.anchor")
         return fresh.join(known, "user_id", "left").select(
