@@ -74,7 +74,7 @@ def find_contamination(
     a shared template counts little; any other shingle weighs 1.
 
     Items with fewer words than a shingle, null ones too, match nothing, and repeated items count
-    once. A document shorter than an item has no window for it. Null ids are reported as they are.
+    once. A document shorter than an item is one window. Null ids are reported as they are.
     """
     matches = _matches(docs, benchmark, settings)
     return matches.select("key.doc_id", *matches.columns[1:])
@@ -148,12 +148,12 @@ def _search(batches: Batches, index: Broadcast) -> Iterator[dict]:
         words = _plain_words(piece["text"])
         if best := items.best_windows(words):
             row, item = np.array(list(best)).T
-            lack, distance, start = map(np.array, zip(*best.values()))
+            lack, distance, start, stop = map(np.array, zip(*best.values()))
             yield {
                 "key": piece["key"].take(row),
                 "item_id": items.ids.take(item),
                 "start_word": start - words.first[row],
-                "n_words": items.sizes[item],
+                "n_words": stop - start,
                 "bit_distance": distance.astype(np.int32),
                 "similarity": -lack,
             }
@@ -169,10 +169,10 @@ class WindowPrints:
         self._votes = np.zeros((len(bits) + 1, 64), np.int32)
         np.cumsum(bits, axis=0, out=self._votes[1:])
 
-    def at(self, starts: np.ndarray, size: int) -> np.ndarray:
-        first = np.searchsorted(self._covered, starts)
-        votes = self._votes[first + size] - self._votes[first]
-        return np.packbits(votes > size // 2).view(np.uint64)
+    def between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        first, sizes = np.searchsorted(self._covered, starts), stops - starts
+        votes = self._votes[first + sizes] - self._votes[first]
+        return np.packbits(votes > sizes[:, None] // 2).view(np.uint64)
 
 
 def _probes(settings: DecontaminationSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -218,54 +218,57 @@ class ItemIndex:
         self._words = split_words(utf8_bytes(items["text"]))
         self._weights = items["weights"].combine_chunks()
         self.ids = items["item_id"].combine_chunks()
-        self.sizes = np.diff(self._words.first)
-        hashes = self._words.hashes()
+        hashes, sizes = self._words.hashes(), np.diff(self._words.first)
         self._has_shingle = np.zeros(_SLOTS_PER_SHINGLE * len(hashes) + 1, bool)
         self._has_shingle[self._slots(hashes)] = True
         self._by_size = {}
-        for size in np.unique(self.sizes).tolist():
-            members = np.flatnonzero(self.sizes == size)
+        for size in np.unique(sizes).tolist():
+            members = np.flatnonzero(sizes == size)
             starts = self._words.first[members]
-            fingerprints = WindowPrints(hashes, starts, size).at(starts, size)
+            fingerprints = WindowPrints(hashes, starts, size).between(starts, starts + size)
             self._by_size[size] = members, HammingIndex(fingerprints, settings)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         shingles = ngram_hashes(hashes, self._settings.shingle_words)
         return ((shingles >> 32) * np.uint64(len(self._has_shingle)) >> 32).view(np.int64)
 
-    def best_windows(self, words: Words) -> dict[tuple[int, int], tuple[float, int, int]]:
-        """Per matching ``text, item``, the least ``-similarity, distance, start`` of a window."""
+    def best_windows(self, words: Words) -> dict[tuple[int, int], tuple[float, int, int, int]]:
+        """Per matching ``text, item``, the least ``-similarity, distance, start, stop``."""
         best = {}
-        for text, item, distance, start in self._candidates(words):
+        for text, item, distance, *window in self._candidates(words):
             standing = best.get((text, item), (0.0,))
-            if standing < (-1.0, distance, start):
+            if standing < (-1.0, distance, *window):
                 continue
-            similarity = self._similarity(words.between(start, start + self.sizes[item]), item)
+            similarity = self._similarity(words.between(*window), item)
             if similarity >= self._settings.min_similarity:
-                best[text, item] = min(standing, (-similarity, distance, start))
+                best[text, item] = min(standing, (-similarity, distance, *window))
         return best
 
     def _candidates(self, words: Words) -> Iterator[list[int]]:
-        """``text, item, distance, start`` of the windows within the radius of an item."""
+        """``text, item, distance, start, stop`` of the windows within the radius of an item."""
         if not self._by_size:
             return
         hashes, overlap = words.hashes(), self._settings.shingle_words - 1
+        fewest = min(self._by_size) - overlap
+        known = np.cumsum(np.pad(self._has_shingle[self._slots(hashes)], (1, fewest)))
         # A window has enough known shingles if this running balance does not fall over them.
-        known = np.concatenate([[0], np.cumsum(self._has_shingle[self._slots(hashes)])])
         balance = known - self._settings.min_similarity * np.arange(len(known))
-        best_ahead = np.maximum.accumulate(balance[::-1])[::-1][min(self._by_size) - overlap :]
+        best_ahead = np.maximum.accumulate(balance[::-1])[::-1][fewest:]
         hopeful = np.flatnonzero(best_ahead >= balance[: len(best_ahead)] - _ROUNDING)
 
         for offset in range(0, len(hopeful), _STARTS_AT_ONCE):
-            some = hopeful[offset : offset + _STARTS_AT_ONCE]
-            room = words.first[words.text_of(some) + 1] - some
-            prints = WindowPrints(hashes, some, max(self._by_size))
+            starts = hopeful[offset : offset + _STARTS_AT_ONCE]
+            text = words.text_of(starts)
+            prints = WindowPrints(hashes, starts, max(self._by_size))
             for size, (members, index) in self._by_size.items():
-                starts = some[room >= size]
-                starts = starts[balance[starts + size - overlap] >= balance[starts] - _ROUNDING]
-                if len(starts):
-                    distance, query, owner = index.within_radius(prints.at(starts, size)).T
-                    found = [words.text_of(starts[query]), members[owner], distance, starts[query]]
+                stops = np.minimum(starts + size, words.first[text + 1])
+                is_window = (stops == starts + size) | (starts == words.first[text])
+                shared = known[np.maximum(stops - overlap, starts)] - known[starts]
+                needed = self._settings.min_similarity * (size - overlap) - _ROUNDING
+                if len(rows := np.flatnonzero(is_window & (shared >= needed))):
+                    near = index.within_radius(prints.between(starts[rows], stops[rows]))
+                    distance, rows, item = near[:, 0], rows[near[:, 1]], members[near[:, 2]]
+                    found = [text[rows], item, distance, starts[rows], stops[rows]]
                     yield from np.column_stack(found).tolist()
 
     def _similarity(self, window: list[bytes], item: int) -> float:

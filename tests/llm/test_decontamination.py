@@ -48,7 +48,7 @@ def brute_force(rows: list[tuple], items: list[tuple], radius: int) -> list[tupl
         weight = {shingle: 1 / (1 + math.log(holders[shingle])) for shingle in own}
         for doc_id, words in ((doc_id, plain(text)) for doc_id, text in rows):
             windows = []
-            for start in range(len(words) - len(item) + 1 if own else 0):
+            for start in range(max(len(words) - len(item) + 1, 1) if own else 0):
                 window = words[start : start + len(item)]
                 shared, either = (
                     math.fsum(weight.get(shingle, 1) * n for shingle, n in counts.items())
@@ -58,7 +58,7 @@ def brute_force(rows: list[tuple], items: list[tuple], radius: int) -> list[tupl
                     distance = (fingerprint(window) ^ fingerprint(item)).bit_count()
                     windows += [(-shared / either, distance, start)] * (distance <= radius)
             for lack, distance, start in sorted(windows)[:1]:
-                found.append((doc_id, item_id, start, len(item), distance, -lack))
+                found.append((doc_id, item_id, start, min(len(item), len(words)), distance, -lack))
     return found
 
 
@@ -136,10 +136,12 @@ def test_odd_rows_and_items(spark):
     corpus.assert_keeps_clashing_columns(kept)
 
 
-def test_a_window_never_spans_two_documents(spark):
+def test_a_short_document_is_one_window_that_ends_with_it(spark):
     words = corpus.prose(0, 40).split()
-    docs = corpus.documents(spark, [(1, " ".join(words[:39])), (2, words[39])]).coalesce(1)
-    assert find_contamination(docs, benchmark(spark, [(1, " ".join(words))])).count() == 0
+    rows = [(1, " ".join(words[:39])), (2, words[39]), (3, " ".join(words[6:]))]
+    items = benchmark(spark, [(9, " ".join(words))])
+    found = find_contamination(corpus.documents(spark, rows).coalesce(1), items).drop("bit_distance")
+    assert_same_rows(found, [(1, 9, 0, 39, 35 / 36), (3, 9, 0, 34, 30 / 36)])
 
 
 def test_empty_tables(spark):
