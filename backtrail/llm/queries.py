@@ -93,14 +93,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     url = F.col("url")
-    reviews = (
+    by_document = (
         read_table(spark, data_dir, "labels")
         .groupBy(F.col("doc_id").cast("long").alias("key"))
         .agg(F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad"))
     )
     served = F.regexp_extract(urls.path_of(url), r"/(\d+)(?:/|\.\w+)?$", 1).try_cast("long")
     unwanted = urls.host_has_word(url, UNWANTED_HOST_WORDS) | F.col("is_bad")
-    rules = urls.mine_rules(attach(pages, reviews, key=served).withColumn("unwanted", unwanted))
+    rules = urls.mine_rules(attach(pages, by_document, key=served).withColumn("unwanted", unwanted))
     judged = urls.judge_urls(pages, urls.site_list(spark, SITE_VERDICTS), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 
@@ -145,7 +145,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document shares with earlier ones, and a digest of the others."""
-    kept_words = F.trim(F.regexp_replace(body(), r"\s{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.regexp_replace(body(), r"[\t-\r]", " "), "  +", " "))
     return remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

@@ -12,12 +12,15 @@ Documents are cut into blocks, and every block is indexed as a reference for lat
 
 No repeat is missed: its first occurrence lies either in its seed's first stretch, where step 2
 finds it, or in a later one that no reference explains, from where it reaches step 3.
+
+A passage that much of the corpus shares is aggregated where it is read, and every join on it has
+two plain shuffles, whose large partitions adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,11 +35,12 @@ from backtrail.llm.batches import Batches, map_batches, text_pieces, text_udf, u
 from backtrail.llm.documents import attach, body, keyed_texts
 from backtrail.llm.words import ngram_hashes, split_words
 from backtrail.operators.sieve import sieve
-from backtrail.operators.skew import Lookup
 from backtrail.session import materialize
 
 # A stretch is one number, which keeps the index small: first window * _STRETCH_BASE + windows.
 _STRETCH_BASE = 1 << 16
+# Stands between passages. No word matches it, so no factor runs from one into the next.
+_BREAK = " \n "
 _SPANS = "array<struct<start int, stop int>>"
 _PARSED = f"""
     key struct<doc_id long, text_hash long>,
@@ -90,7 +94,7 @@ def remove_repeated_passages(
 
 
 def _find_references(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
-    """Per block and reference block, the stretches that lead there and the words they may match."""
+    """Per block and reference block, the windows that lead there and the words they may match."""
     stretches = map_batches(
         texts.select("doc_id", "text"),
         partial(_stretches, settings=settings),
@@ -104,27 +108,29 @@ def _find_references(texts: DataFrame, settings: SubstringSettings) -> DataFrame
         .select("seed", "first")
     )
     # Hashing the texts again costs less than storing every stretch.
-    shared = materialize(sieve(stretches, ["seed"], index.select("seed"), index.count()))
+    shared = sieve(stretches, ["seed"], index.select("seed"), index.count())
 
-    def start_of(stretch: str) -> Column:
-        return whole_units(F.col(stretch), _STRETCH_BASE)
+    def locate(stretch: str) -> tuple[Column, Column, Column]:
+        """A stretch's block, and of several the first and the last window in it, plus one."""
+        start = whole_units(F.col(stretch), _STRETCH_BASE)
+        offset = start % settings.block_words
+        bounds = F.min(offset), F.max(offset + F.col(stretch) % _STRETCH_BASE)
+        return whole_units(start, settings.block_words), *(bound.cast("int") for bound in bounds)
 
-    offset = start_of("first.stretch") % settings.block_words
-    length = F.col("first.stretch") % _STRETCH_BASE + settings.window_words - 1
+    (block, *suspects), (reference_block, start, stop) = locate("stretch"), locate("first.stretch")
     return materialize(
-        Lookup(index, ["seed"])
-        .join_to(shared)
+        shared.join(index.hint("merge"), "seed")
         .where(place != F.col("first"))
         .groupBy(
             "doc_id",
-            whole_units(start_of("stretch"), settings.block_words).alias("block"),
+            block.alias("block"),
             F.col("first.doc_id").alias("reference_id"),
-            whole_units(start_of("first.stretch"), settings.block_words).alias("reference_block"),
+            reference_block.alias("reference_block"),
         )
         .agg(
-            F.collect_set("stretch").alias("stretches"),
-            F.min(offset).cast("int").alias("start"),
-            F.max(offset + length).cast("int").alias("stop"),
+            F.array(*suspects).alias("suspects"),
+            start.alias("start"),
+            (stop + settings.window_words - 1).alias("stop"),
         )
     )
 
@@ -164,19 +170,19 @@ def _parse_blocks(texts: DataFrame, links: DataFrame, settings: SubstringSetting
         words = F.split(version["words"], " ")
         return F.array_join(F.slice(words, F.col("start") + 1, F.col("stop") - F.col("start")), " ")
 
-    passages = wanted.join(blocks.toDF(*passage[:2], "versions"), passage[:2]).select(
-        *passage, F.transform("versions", excerpt).alias("references")
+    passages = wanted.join(blocks.toDF(*passage[:2], "versions").hint("merge"), passage[:2]).select(
+        *passage, F.concat_ws(_BREAK, F.transform("versions", excerpt)).alias("words")
     )
+    earlier_words = F.collect_list(F.when(is_earlier, F.col("words")))
     targets = (
-        Lookup(materialize(passages), passage)
-        .join_to(links, "left")
+        links.join(passages, passage, "left")
         .groupBy("doc_id", "block")
         .agg(
-            F.flatten(F.collect_list("stretches")).alias("stretches"),
-            F.flatten(F.collect_list(F.when(is_earlier, F.col("references")))).alias("references"),
+            F.flatten(F.sort_array(F.collect_list("suspects"))).alias("suspects"),
+            F.concat_ws(_BREAK, earlier_words).alias("sources"),
         )
-        .join(blocks, ["doc_id", "block"])
-        .select("doc_id", "block", "stretches", "references", F.inline("versions"))
+        .join(blocks.hint("merge"), ["doc_id", "block"])
+        .select("doc_id", "block", "suspects", "sources", F.inline("versions"))
     )
     return map_batches(targets, partial(_parse, settings=settings), _PARSED)
 
@@ -214,60 +220,53 @@ def _cut_blocks(batches: Batches, settings: SubstringSettings) -> Iterator[dict]
 
 def _parse(batches: Batches, settings: SubstringSettings) -> Iterator[dict]:
     """Per block its factors, and those windows with a shared seed that lie in no factor."""
-    window = settings.window_words
     for batch in batches:
-        result = {"key": [], "factors": [], "unexplained": []}
-        for row in batch.to_pylist():
-            words, origin = row["words"].split(" "), row["block"] * settings.block_words
-            factors = factorize(words, [text.split(" ") for text in row["references"]], window)
-            unexplained = set()
-            for stretch in row["stretches"]:
-                start, windows = divmod(stretch, _STRETCH_BASE)
-                stop = min(start - origin + windows, len(words) - window + 1)
-                unexplained.update(range(start - origin, stop))
-            for start, stop in factors:
-                unexplained.difference_update(range(start, stop - window + 1))
-            result["key"].append((row["doc_id"], row["text_hash"]))
-            result["factors"].append([(origin + start, origin + stop) for start, stop in factors])
-            result["unexplained"].append(
-                [(_digest(words[at : at + window]), origin + at) for at in unexplained]
-            )
-        yield result
-
-
-def _digest(words: list[str]) -> bytes:
-    return xxh3_128_digest(" ".join(words).encode())
+        origins = (batch["block"].to_numpy() * settings.block_words).tolist()
+        suspects = batch["suspects"].to_numpy(zero_copy_only=False)
+        texts = map(utf8_bytes, (batch["words"], batch["sources"]))
+        spans, digests = [], []
+        for origin, ranges, words, sources in zip(origins, suspects, *texts):
+            ranges = ranges.reshape(-1, 2).tolist()
+            factors, unexplained = factorize(words, sources, ranges, settings.window_words)
+            spans.append([(origin + start, origin + stop) for start, stop in factors])
+            digests.append([(xxh3_128_digest(text), origin + at) for at, text in unexplained])
+        key = batch.select(["doc_id", "text_hash"]).to_struct_array()
+        yield {"key": key, "factors": spans, "unexplained": digests}
 
 
 def factorize(
-    words: list[str], references: Sequence[list[str]], min_length: int
-) -> list[tuple[int, int]]:
-    """Greedy factors ``start, stop``: each the longest match that any reference has from there.
+    words: bytes, reference: bytes, suspects: Iterable[tuple[int, int]], window: int
+) -> tuple[list[tuple[int, int]], list[tuple[int, bytes]]]:
+    """Greedy factors ``start, stop`` of blank-separated words, and the windows that have none.
 
-    A plain parse goes on behind a factor and would overlook a match that reaches across its end.
-    This one goes on at the first window that does, so every matching window lies in a factor.
+    A factor is the longest match in the reference, of at least ``window`` words, from a start in
+    the sorted ranges of ``suspects``. A plain parse goes on behind a factor and would overlook a
+    match that reaches across its end. This one goes on at the first window that does.
     """
-    places = defaultdict(list)
-    for reference in references:
-        for at, window in enumerate(zip(*(reference[step:] for step in range(min_length)))):
-            places[window].append((reference, at))
-
-    def match_length(start: int, reference: list[str], at: int) -> int:
-        length, most = min_length, min(len(words) - start, len(reference) - at)
-        while length < most and words[start + length] == reference[at + length]:
-            length += 1
-        return length
-
-    factors, start = [], 0
-    openers = {window[0] for window in places}
-    while start + min_length <= len(words):
-        matches = words[start] in openers and places.get(tuple(words[start : start + min_length]))
-        if matches:
-            stop = start + max(match_length(start, *match) for match in matches)
-            factors.append((start, stop))
-            start = stop - min_length
-        start += 1
-    return factors
+    text, reference = b" %b " % words, b" %b " % reference
+    blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")).tolist()
+    factors, unexplained, start = [], [], 0
+    for first, last in suspects:
+        start = max(start, first)
+        while start < min(last, len(blanks) - window):
+            head = text[blanks[start] : blanks[start + window] + 1]
+            if head in reference:
+                end = blanks[start] + _longest_match(text[blanks[start] :], reference, len(head))
+                factors.append((start, bisect_left(blanks, end) - 1))
+                start = factors[-1][1] - window
+            else:
+                unexplained.append((start, head))
+            start += 1
+    return factors, unexplained
+
+
+def _longest_match(text: bytes, reference: bytes, length: int) -> int:
+    """The length of the longest start of ``text`` in ``reference``, which has ``length`` of it."""
+    while length < len(text) and (at := reference.find(text[: length + 1])) >= 0:
+        found = reference[at : at + len(text)]
+        differing = int.from_bytes(found, "big") ^ int.from_bytes(text[: len(found)], "big")
+        length = len(found) - (differing.bit_length() + 7) // 8
+    return length
 
 
 def _boundary_spans(parsed: DataFrame, settings: SubstringSettings) -> DataFrame:
@@ -280,8 +279,7 @@ def _boundary_spans(parsed: DataFrame, settings: SubstringSettings) -> DataFrame
         .drop("last_id")
     )
     return (
-        Lookup(materialize(repeated), ["digest"])
-        .join_to(windows, few_match=True)
+        windows.join(materialize(repeated).hint("merge"), "digest")
         .where(F.col("first_id") < F.col("key.doc_id"))
         .select("key", "start", (F.col("start") + settings.window_words).alias("stop"))
     )

@@ -46,9 +46,10 @@ def test_sample_matches_sql(spark, sample_dir):
 @pytest.mark.parametrize("window, block, vocabulary", [(13, 128, 2), (5, 7, 6), (1, 3, 3000)])
 def test_texts_full_of_chance_matches_match_brute_force(spark, window, block, vocabulary):
     sizes = random.Random(window)
-    rows = [(n // 2 * 2 if n < 8 else n, corpus.prose(n, sizes.randrange(1, 300), vocabulary))
-            for n in range(40)]
-    result = remove_repeated_passages(corpus.documents(spark, rows), SubstringSettings(window, block))
+    texts = (corpus.prose(n, sizes.randrange(1, 300), vocabulary) for n in range(40))
+    rows = list(zip([0, 0, 2, 2, 4, 4, 6, 6, *range(8, 40)], texts))
+    settings = SubstringSettings(window, block)
+    result = remove_repeated_passages(corpus.documents(spark, rows), settings)
     expected = brute_force(rows, window)
     assert 0 < sum(row[2] for row in expected) < sum(row[1] for row in expected)
     assert_same_rows(outcome(result.toArrow().to_pylist()), expected)
@@ -72,9 +73,17 @@ def test_spans_are_merged_and_other_white_space_stays(spark):
     ]
 
 
+def test_broken_bytes_are_read_as_replacement_characters(spark):
+    # The text is deliberately corrupted: the byte FF never occurs in UTF-8.
+    docs = spark.sql("SELECT id AS doc_id, CAST(X'6120FF' AS string) AS text FROM range(2)")
+    result = remove_repeated_passages(docs, SubstringSettings(2))
+    assert_same_rows(result.select("doc_id", "text"), [(0, "a \ufffd"), (1, "")])
+
+
 def test_a_match_across_the_end_of_a_factor_is_found():
-    references = ["a b c d".split(), "a b c".split(), "c d e".split()]
-    assert factorize("x a b c d e y".split(), references, 3) == [(1, 5), (3, 6)]
+    reference = b"a b c \n a b c d ee \n c d e \n xx a b"
+    factors, unexplained = factorize(b"x a b c d e y", reference, [(0, 2), (1, 9)], window=3)
+    assert factors == [(1, 5), (3, 6)] and unexplained == [(0, b" x a b "), (4, b" d e y ")]
 
 
 def test_empty_table(spark):
