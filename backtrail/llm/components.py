@@ -1,13 +1,14 @@
 """Connected components of a graph that fits in no single task.
 
-Each round, tasks merge the nodes that their own batch of links connects. Where batches gave one
-node different names, those names are linked, and this smaller graph goes into the next round.
-Names are chosen by a new random order each round, so even long chains shrink geometrically.
+In each pass, tasks merge the nodes that their own batch of links connects. Where batches gave one
+node different names, those names are linked, and this smaller graph goes into the next pass.
+Names are chosen by a new random order each time, so even long chains shrink geometrically.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,34 +21,41 @@ from backtrail.llm.words import scramble
 from backtrail.operators.skew import Lookup
 from backtrail.session import materialize
 
+_PROPOSALS = "node long, name long, rank long"
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component`` for the ends of links ``node, other``; a member names each component."""
+
+def connected_components(links: DataFrame, links_per_task: int = 10_000) -> DataFrame:
+    """``node, component`` for the ends of links ``node, other``; a member names each component.
+
+    Few links merge little, so as the graph shrinks, tasks keep at least ``links_per_task``.
+    """
     links = materialize(links)
-    named = None
-    for round_no in itertools.count():
+    named = links.limit(0)
+    for pass_no in itertools.count():
+        tasks = math.ceil(2 * links.count() / links_per_task)
+        if tasks == 0:
+            return named.toDF("node", "component")
         both_ways = links.union(links.select("other", "node"))
         # A node's links stay together unless they are too many for one task.
-        by_node = both_ways.repartitionByRange("node", "other").sortWithinPartitions("node")
-        merge = partial(_merge_batches, round_no=round_no)
-        proposals = materialize(map_batches(by_node, merge, "node long, name long, rank long"))
-        names = materialize(proposals.groupBy("node").agg(F.min_by("name", "rank").alias("chosen")))
-        lookup = Lookup(names, ["node"])
-        if named is None:
-            named = names
+        dealt = both_ways.repartitionByRange("node", "other").coalesce(tasks)
+        merge = partial(_merge_batches, pass_no=pass_no)
+        proposals = materialize(map_batches(dealt.sortWithinPartitions("node"), merge, _PROPOSALS))
+        choices = proposals.groupBy("node").agg(F.min_by("name", "rank").alias("chosen"))
+        names = Lookup(materialize(choices.coalesce(tasks)), ["node"])
+        if pass_no == 0:
+            named = names.table
         else:
-            renamed = lookup.join_to(named.toDF("member", "node"), "left")
+            renamed = names.join_to(named.toDF("member", "node"), "left")
             named = materialize(renamed.select("member", F.coalesce("chosen", "node")))
-        disputed = lookup.join_to(proposals).where(F.col("name") != F.col("chosen"))
-        links = materialize(disputed.select("name", "chosen").distinct().toDF("node", "other"))
-        if links.isEmpty():
-            return named.toDF("node", "component")
+        disputed = names.join_to(proposals).where(F.col("name") != F.col("chosen"))
+        links = disputed.select("name", "chosen").distinct().toDF("node", "other")
+        links = materialize(links.coalesce(tasks))
 
 
-def _merge_batches(batches: Batches, round_no: int) -> Iterator[dict]:
+def _merge_batches(batches: Batches, pass_no: int) -> Iterator[dict]:
     for batch in batches:
         ends = np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()])
-        ranks = scramble(scramble(ends.view(np.uint64)) + np.uint64(round_no)).view(np.int64)
+        ranks = scramble(scramble(ends.view(np.uint64)) + np.uint64(pass_no)).view(np.int64)
         place, root_place = _local_components(ranks)
         ends, ranks = ends.ravel(), ranks.ravel()
         yield {"node": ends[place], "name": ends[root_place], "rank": ranks[root_place]}

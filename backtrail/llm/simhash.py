@@ -6,7 +6,8 @@ join of the vectors finds every link, and an exact comparison removes the rest.
 
 The join runs on grids. Vectors within distance ``r`` differ in at most ``r`` segments. So of
 ``r + 1`` grids over disjoint sets of segments, one has both in the same cell. A crowded cell is
-divided in the same way by the segments that it leaves free, until every cell is small.
+divided in the same way by the segments that it leaves free, until every cell is small or has
+at most ``r`` free. Equal fingerprints are one point, so copies never crowd a cell.
 """
 
 from __future__ import annotations
@@ -84,16 +85,19 @@ def _with_leaders(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     fingerprint = text_udf(docs.sparkSession, compute, "long")("text")
     rows = materialize(keyed_texts(docs).select("key", fingerprint.alias("fingerprint")))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    first, copies = F.min(precedence).alias("first"), F.count("*").alias("rows")
+    distinct = materialize(rows.groupBy("fingerprint").agg(first, copies))
 
     components = connected_components(link_fingerprints(distinct, settings))
-    linked = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("reached")))
-    reached = Lookup(firsts, ["component"]).join_to(linked).select("fingerprint", "reached")
-    leaders = distinct.join(reached, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("reached", "first")["key"].alias("leader")
+    in_company = materialize(
+        distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+        .where((F.col("rows") > 1) | F.col("component").isNotNull())
+        .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    return Lookup(materialize(leaders), ["fingerprint"]).join_to(rows)
+    firsts = materialize(in_company.groupBy("component").agg(F.min("first")["key"].alias("leader")))
+    leaders = Lookup(firsts, ["component"]).join_to(in_company).select("fingerprint", "leader")
+    led = Lookup(materialize(leaders), ["fingerprint"]).join_to(rows, "left")
+    return led.withColumn("leader", F.coalesce("leader", "key"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

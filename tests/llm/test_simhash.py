@@ -84,7 +84,8 @@ def test_components_of_a_chain_and_a_star_that_fit_no_batch(spark):
     chain = random.Random(0).sample(range(-10**6, 0), 300)
     links = [*zip(chain, chain[1:]), *((7, leaf) for leaf in range(100, 500)), (1, 2), (2, 1)]
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
-        named = rows_of(connected_components(spark.createDataFrame(links, "node long, other long")))
+        table = spark.createDataFrame(links, "node long, other long")
+        named = rows_of(connected_components(table, links_per_task=200))
     assert len(named) == 703 and len({component for _, component in named}) == 3
     assert groups(named) == groups(links)
 
