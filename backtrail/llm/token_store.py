@@ -19,7 +19,6 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from backtrail.llm.batches import Batches, map_batches, text_pieces, utf8_bytes
 from backtrail.llm.documents import keyed_texts
 from backtrail.llm.grammar import Grammar, compress, pack, unpack
-from backtrail.llm.tokenizing import shared_encoder
+from backtrail.llm.tokenizing import as_binary_values, shared_encoder
 from backtrail.sinks.files import require_absent, write_table
 
 _SHARDS = """
@@ -125,13 +124,12 @@ def _grammars(batches: Batches) -> Iterator[tuple[dict, Grammar]]:
 def _decode_documents(batches: Batches) -> Iterator[dict]:
     for shard, grammar in _grammars(batches):
         ids = grammar.decode(0, shard["n_tokens"]).astype("<u4", copy=False)
-        bounds = np.cumsum([0, *shard["doc_tokens"]])
-        buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids)]
+        sizes = np.array(shard["doc_tokens"])
         yield {
             "doc_id": shard["doc_ids"],
-            "start": shard["start"] + bounds[:-1],
-            "n_tokens": shard["doc_tokens"],
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers),
+            "start": shard["start"] + np.cumsum(sizes) - sizes,
+            "n_tokens": sizes,
+            "ids": as_binary_values(ids, sizes),
         }
 
 

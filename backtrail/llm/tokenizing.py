@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+from backtrail.llm.words import Words, expand
+
+# The ids of several UTF-8 texts in a row, and where each text's ids end.
+Ids = tuple[np.ndarray, np.ndarray]
+
+_SLOTS = 1 << 21
+_WORDS_PER_CALL = 250
+_MARK = b" ~ "
+_SIGNS = ".,;:!?#$%&*"
+_IS_SIGN = bytes(chr(value) in _SIGNS for value in range(256))
 _PROBE = "It's Here, not\tthere.  Très bien,,\n\nSo we'll pay 12.50 (or so)... Then e.g. Stop. ?"
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for each whole text, without added special tokens.
 
-    Some tokenizers ignore case and white space and start a new token at a stop or comma. For those,
+    Some tokenizers ignore case and white space and start a new token at punctuation. For those,
     which a probe tells apart, a text's ids are those of its words in a row, and a bounded memory of
     words saves most of the work.
     """
@@ -27,49 +37,111 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = [_PROBE, *(f"a {token} {token.capitalize()} b" for token in added)]
+        probes = [_PROBE, " ".join(f"as{sign} is{sign}{sign}" for sign in _SIGNS)]
+        probes += [f"a {token} {token.capitalize()} b" for token in added]
         texts = [probe.encode() for probe in probes]
         self.works_by_word = all(map(np.array_equal, self._by_text(texts), self._by_word(texts)))
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all UTF-8 texts in a row, and where each text's ids end."""
+    def encode(self, texts: list[bytes]) -> Ids:
         return self._by_word(texts) if self.works_by_word else self._by_text(texts)
 
-    def _by_text(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts]
+    def _ids_of(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    def _by_text(self, texts: list[bytes]) -> Ids:
+        ids = list(map(self._ids_of, texts))
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum(list(map(len, ids)))
 
-    def _by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: list[bytes]) -> Ids:
         words = pc.ascii_split_whitespace(_with_plain_words(texts))
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        ids = pa.array(self._look_up(distinct.tolist()), pa.large_binary()).take(coded.indices)
-        _, offsets, data = ids.buffers()
-        ends = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()[1:]] // 4
-        return np.frombuffer(data, np.uint32, ends[-1]), ends
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._ids_of) > _REMEMBERED_WORDS:
-            # The words met first tend to be the common ones.
-            self._ids_of = dict(islice(self._ids_of.items(), _REMEMBERED_WORDS * 3 // 4))
-        found = list(map(self._ids_of.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[at] for at in places])):
-                found[place] = self._ids_of[words[place]] = ids
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        data = np.array(encoding.ids, np.uint32).tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        return [data[start:stop] for start, stop in zip(bounds, bounds[1:])]
+        distinct = coded.dictionary.cast(pa.large_binary())
+        shares = (distinct[at : at + _SLOTS // 8] for at in range(0, len(distinct), _SLOTS // 8))
+        known = pa.concat_arrays([self._memory.ids_of(some, self._encode_words) for some in shares])
+        data, offsets = _contents(known.take(coded.indices))
+        return data.view(np.uint32), offsets[words.offsets.to_numpy()[1:]] // 4
+
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """Words of small letters need no preparation and go straight to the model."""
+        tokenize = self._tokenizer.model.tokenize
+        is_plain = [word.isalpha() and word.islower() for word in words]
+        others = [word for word, plain in zip(words, is_plain) if not plain]
+        calls = (others[at : at + _WORDS_PER_CALL] for at in range(0, len(others), _WORDS_PER_CALL))
+        prepared = chain.from_iterable(map(self._as_one_text, calls))
+        return [
+            [token.id for token in tokenize(word.decode())] if plain else next(prepared)
+            for word, plain in zip(words, is_plain)
+        ]
+
+    def _as_one_text(self, words: list[bytes]) -> list[list[int]]:
+        """One text of all words costs half as much as one text each. Marks show where they end."""
+        ids = self._ids_of(_MARK.join([*words, b""]))
+        marks = np.flatnonzero(np.equal(ids, ids[-1:])).tolist()
+        if len(marks) != len(words):
+            return list(map(self._ids_of, words))
+        return [ids[before + 1 : after] for before, after in zip([-1, *marks], marks)]
+
+
+class _WordMemory:
+    """The ids of words in a hash table of arrays, which is emptied when it gets full.
+
+    A word is known by a 128-bit hash, and takes a third of the room that a dictionary would need.
+    """
+
+    def __init__(self) -> None:
+        self._clear()
+
+    def _clear(self) -> None:
+        self._keys, self._checks = np.zeros((2, _SLOTS), np.uint64)
+        self._starts, self._sizes = np.zeros((2, _SLOTS), np.int32)
+        self._ids, self._words = array("I"), 0
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[bytes]], list[list[int]]]) -> pa.Array:
+        """Each word's ids as one binary value. Only words that are not remembered are encoded."""
+        if self._words > _SLOTS * 3 // 4 or len(self._ids) > _SLOTS * 8:
+            self._clear()
+        data, offsets = _contents(words)
+        spans = Words(data.tobytes() + bytes(8), offsets[:-1], offsets[1:], np.zeros(1))
+        slots, checks = self._claim(spans.hashes() | np.uint64(1)), spans.hashes(salt=1)
+        starts, sizes = self._starts[slots], self._sizes[slots]
+
+        new = np.flatnonzero(self._checks[slots] != checks)
+        encoded = encode(words.take(new).to_numpy(zero_copy_only=False).tolist())
+        sizes[new] = list(map(len, encoded))
+        starts[new] = len(self._ids) + np.cumsum(sizes[new]) - sizes[new]
+        self._ids.extend(chain.from_iterable(encoded))
+        self._words += len(new)
+        for table, values in ((self._checks, checks), (self._starts, starts), (self._sizes, sizes)):
+            table[slots[new]] = values[new]
+
+        word, step = expand(sizes)
+        return as_binary_values(np.frombuffer(self._ids, np.uint32)[starts[word] + step], sizes)
+
+    def _claim(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each key, which is not 0: the first from its own that has it or was free."""
+        slots, searching = (keys >> 1).view(np.int64) % _SLOTS, np.arange(len(keys))
+        while len(searching):
+            free = searching[self._keys[slots[searching]] == 0]
+            self._keys[slots[free]] = keys[free]
+            searching = searching[self._keys[slots[searching]] != keys[searching]]
+            slots[searching] = (slots[searching] + 1) % _SLOTS
+        return slots
+
+
+def as_binary_values(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``sizes`` 32-bit ids, each as one value, without copying them."""
+    offsets = 4 * np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
+def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of large binary values in a row, and the offsets between them."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 @lru_cache(maxsize=1)
@@ -80,16 +152,17 @@ def shared_encoder(definition: str) -> TextEncoder:
 
 def _with_plain_words(texts: list[bytes]) -> pa.Array:
     """The texts with ``Word,`` written as ``word ,``, which leaves far fewer distinct words."""
-    data = np.frombuffer(bytearray(b" ").join([b"", *texts, b""]), np.uint8)
+    joined = bytearray(b" ").join([b"", *texts, b""])
+    data = np.frombuffer(joined, np.uint8)
 
     def is_letter(values: np.ndarray, first: str) -> np.ndarray:
         return values - np.uint8(ord(first)) < 26
 
     capitals = np.flatnonzero(is_letter(data, "A"))
     data[capitals[(data[capitals - 1] <= ord(" ")) & is_letter(data[capitals + 1], "a")]] += 32
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    stops = stops[is_letter(data[stops - 1], "a")]
+    signs = np.flatnonzero(np.frombuffer(joined.translate(_IS_SIGN), bool))
+    signs = signs[is_letter(data[signs - 1], "a")]
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    offsets += np.searchsorted(stops, offsets)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(data, stops, ord(" ")))]
+    offsets += np.searchsorted(signs, offsets)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(data, signs, ord(" ")))]
     return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)

@@ -33,14 +33,14 @@ class Words:
         bounds = zip(self.starts[start:stop].tolist(), self.ends[start:stop].tolist())
         return [self.data[begin:end] for begin, end in bounds]
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, salt: int = 0) -> np.ndarray:
         """A 64-bit hash of each word, from all of its bytes, eight at a time."""
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
 
         def hash_from(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             left = ends - starts
             content = eight_bytes[starts] & _FIRST_BYTES[np.minimum(left, 8)]
-            return scramble(content + left.view(np.uint64) * _GOLDEN)
+            return scramble(content + (left + (salt << 32)).view(np.uint64) * _GOLDEN)
 
         hashes = hash_from(self.starts, self.ends)
         long = np.flatnonzero(self.ends - self.starts > 8)

@@ -20,10 +20,12 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 
 # Made-up fragments that could trip up encoding word by word.
-FRAGMENTS = [*" \n\t.,'AaJsΣß̌ \x1c\x001é😀", "The", "'ll", "<|endoftext|>", "<|Endoftext|>"]
+FRAGMENTS = [*" \n\t.,!#'~AaJsΣß̌ \x1c\x001é😀", "The", "'ll", "<|endoftext|>", "<|Endoftext|>"]
 
 
 def vocabulary_file(name: str = TOKENIZER) -> Path:
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.fail(f"set TOKENIZER_DIR to the folder that holds {name}", pytrace=False)
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
 
@@ -82,8 +84,10 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, library_ids, text
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == list(map(library_ids, texts))
 
 
-def test_forgetting_words_changes_no_id(encoder, library_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
+def test_forgetting_words_changes_no_id(library_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOTS", 64)
+    encoder = tokenizing.TextEncoder(vocabulary_file().read_text())
+    assert encoder.works_by_word
     for seed in range(3):
         text = corpus.prose(seed, 200, vocabulary=80)
         assert encoder.encode([text.encode()])[0].tolist() == library_ids(text)
