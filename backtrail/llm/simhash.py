@@ -63,7 +63,10 @@ def near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings
 def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
-    """Exactly one row of each component of :func:`near_duplicates`: one with its least id."""
+    """Exactly one row of each component of :func:`near_duplicates`: one with its least id.
+
+    Of several texts with that id the one with the least hash stays, and of repeated rows any one.
+    """
     surplus = materialize(
         _with_leaders(docs, settings)
         .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
