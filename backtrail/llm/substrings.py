@@ -111,7 +111,7 @@ def _find_references(texts: DataFrame, settings: SubstringSettings) -> DataFrame
     shared = sieve(stretches, ["seed"], index.select("seed"), index.count())
 
     def locate(stretch: str) -> tuple[Column, Column, Column]:
-        """A stretch's block, and of several the first and the last window in it, plus one."""
+        """A stretch's block, and aggregates for the range of windows that several span in it."""
         start = whole_units(F.col(stretch), _STRETCH_BASE)
         offset = start % settings.block_words
         bounds = F.min(offset), F.max(offset + F.col(stretch) % _STRETCH_BASE)
@@ -188,7 +188,10 @@ def _parse_blocks(texts: DataFrame, links: DataFrame, settings: SubstringSetting
 
 
 def _fetch_blocks(texts: DataFrame, needed: DataFrame, settings: SubstringSettings) -> DataFrame:
-    """The words of the needed blocks, in one version per distinct text that has the id."""
+    """The words of the needed blocks, in one version per distinct text that has the id.
+
+    They are not stored, so that both joins on them share this one shuffle.
+    """
     per_document = needed.groupBy(F.col("doc_id").alias("key")).agg(
         F.collect_set("block").alias("blocks")
     )
@@ -198,7 +201,7 @@ def _fetch_blocks(texts: DataFrame, needed: DataFrame, settings: SubstringSettin
         "doc_id long, text_hash long, block long, words string",
     )
     versions = F.collect_set(F.struct("text_hash", "words")).alias("versions")
-    return materialize(blocks.where(F.col("words") != "").groupBy("doc_id", "block").agg(versions))
+    return blocks.where(F.col("words") != "").groupBy("doc_id", "block").agg(versions)
 
 
 def _cut_blocks(batches: Batches, settings: SubstringSettings) -> Iterator[dict]:
