@@ -29,10 +29,17 @@ def sieve(
 
     The bitmap never outgrows the broadcast limit. If that is too small, all rows are returned.
     """
+    return sieve_apart(rows, key, wanted, wanted_rows)[0]
+
+
+def sieve_apart(
+    rows: DataFrame, key: Sequence[Column | str], wanted: DataFrame, wanted_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`sieve` keeps, and all others, which surely have no partner."""
     words = min(wanted_rows // _KEYS_PER_WORD + 1, broadcast_bytes(rows.sparkSession) // 8)
     hashes_agree = _types(rows.select(*key)) == _types(wanted)
     if words * _MAX_KEYS_PER_WORD <= wanted_rows or not hashes_agree:
-        return rows
+        return rows, rows.limit(0)
 
     page, word_no, bits = _place_of(wanted.columns, words)
     pages = (
@@ -45,7 +52,7 @@ def sieve(
     bitmap = F.broadcast(materialize(pages))
     page, word_no, bits = _place_of(key, words)
     is_set = (bitmap["page"] == page) & (bitmap["words"][word_no].bitwiseAND(bits) == bits)
-    return rows.join(bitmap, is_set, "left_semi")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def _place_of(key: Sequence[Column | str], words: int) -> tuple[Column, Column, Column]:

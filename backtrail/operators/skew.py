@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backtrail.operators.sieve import sieve
+from backtrail.operators.sieve import sieve_apart
 from backtrail.session import (
     allows_broadcasts,
     broadcast_bytes,
@@ -70,12 +70,18 @@ class Lookup:
     def join_to(self, rows: DataFrame, how: str = "inner", *, few_match: bool = False) -> DataFrame:
         """``rows`` joined with the table; ``how`` is inner, left, left_semi or left_anti.
 
-        With ``few_match``, rows that the join would drop are sieved out before any shuffle.
+        With ``few_match``, most rows without a partner are sieved out before any shuffle. A join
+        that keeps such rows reads them once more instead.
         """
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
-        if few_match and how in ("inner", "left_semi"):
-            rows = sieve(rows, self.on, self.table.select(*self.on), self.row_count)
+        if few_match:
+            keys = self.table.select(*self.on)
+            likely, unmatched = sieve_apart(rows, self.on, keys, self.row_count)
+            joined = self.join_to(likely, how)
+            if how in ("inner", "left_semi"):
+                return joined
+            return joined.unionByName(unmatched, allowMissingColumns=True)
         heavy_keys = self._heavy_keys(rows)
         salt = F.spark_partition_id() % F.coalesce("slices", F.lit(1))
         salted = rows.join(F.broadcast(heavy_keys), self.on, "left").select(

@@ -72,17 +72,29 @@ def test_a_storm_in_one_history_stores_no_other_users_rows(spark, as_if_huge, mo
     assert_same_rows(stored[0].groupBy("user_id").count(), [("storm", 300)])
 
 
+@pytest.mark.parametrize("few_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(spark, as_if_huge, how):
+def test_salted_join_equals_plain_join(spark, as_if_huge, how, few_match):
     users = ["heavy"] * 300 + ["heavy without match"] * 300 + [None] * 100 + ["light", "other"]
     rows = spark.createDataFrame(list(enumerate(users)), "no int, user_id string")
     table = spark.createDataFrame(
         [("heavy", 1), ("heavy", 2), ("light", 3), ("absent", 4)], "user_id string, value int"
     )
-    joined = Lookup(table).join_to(rows, how)
+    joined = Lookup(table).join_to(rows, how, few_match=few_match)
     assert_same_rows(joined, rows.join(table, "user_id", how).select(*joined.columns))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_without_a_partner_bypass_the_shuffle(spark, as_if_huge, monkeypatch, how):
+    rows = spark.range(1000).toDF("user_id")
+    lookup = Lookup(spark.range(0, 1000, 50).toDF("user_id").withColumn("value", F.lit(1)))
+    shuffled, join = [], lookup.join_to_slices
+    monkeypatch.setattr(lookup, "join_to_slices", lambda *args: shuffled.extend(args) or join(*args))
+    joined = lookup.join_to(rows, how, few_match=True)
+    assert_same_rows(joined, rows.join(lookup.table, "user_id", how))
+    assert 20 <= shuffled[0].count() < 60
+
+
 def test_salted_join_divides_even_identical_rows(spark, as_if_huge):
     copies = spark.range(4000, numPartitions=40).select(F.lit("heavy").alias("user_id"))
     table = spark.createDataFrame([("heavy", 1)], "user_id string, value int")
