@@ -180,16 +180,23 @@ def _choose_levels(counts: DataFrame, settings: QualitySettings) -> DataFrame:
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
-    """The chance of at most ``successes``, summed term by term in logarithms."""
+    """The chance of at most ``successes``, summed term by term in logarithms.
 
-    def state(term: Column, total: Column) -> Column:
-        return F.struct(term.alias("term"), total.alias("total"))
+    By Bernstein's inequality, the counts more than 40 standard deviations plus 500 from the mean
+    are together less likely than the smallest double. So the others are summed, each relative to
+    the first, and the work grows only with the square root of ``trials``.
+    """
+
+    def state(term: Column, total: Column, tail: Column) -> Column:
+        return F.struct(term.alias("term"), total.alias("total"), tail.alias("tail"))
 
     def add_term(before: Column, count: Column) -> Column:
         term = before["term"] + F.ln((trials - count + 1) / count) + math.log(chance / (1 - chance))
         total = F.greatest(term, before["total"]) + F.log1p(F.exp(-F.abs(term - before["total"])))
-        return state(term, total)
+        return state(term, total, F.when(count <= successes, total).otherwise(before["tail"]))
 
-    none = trials * math.log1p(-chance)
-    counts = F.array_remove(F.sequence(F.lit(0), successes), 0)
-    return F.aggregate(counts, state(none, none), add_term, lambda last: F.exp(last["total"]))
+    mean, reach = trials * chance, 40 * F.sqrt(trials * chance * (1 - chance)) + 500
+    first = F.greatest(F.floor(mean - reach), F.lit(0))
+    later = F.array_remove(F.sequence(first, F.least(F.ceil(mean + reach), trials)), first)
+    start = state(F.lit(0.0), F.lit(0.0), F.when(first <= successes, 0.0).otherwise(-math.inf))
+    return F.aggregate(later, start, add_term, lambda last: F.exp(last["tail"] - last["total"]))

@@ -88,11 +88,19 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_vouch_for(spark)
 
 
 def test_binomial_tail_is_exact(spark):
-    cases = [(0, 0), (0, 90), (3, 300), (20, 20), (950, 20_000)]
+    cases = [(0, 0), (0, 90), (3, 300), (20, 20), (400, 20_000), (950, 20_000)]
     table = spark.createDataFrame(cases, "successes long, trials long")
     tails = rows_of(table.select(binomial_cdf(F.col("successes"), F.col("trials"), 0.05)))
     expected = [exact_cdf(*case) for case in cases]
-    assert [tail for (tail,) in tails] == pytest.approx(expected, rel=1e-9)
+    assert [tail for (tail,) in tails] == pytest.approx(expected, rel=1e-9, abs=0)
+
+
+def test_binomial_tail_of_billions_of_labels(spark):
+    """An odd number of fair coins shows fewer heads than tails exactly half of the time."""
+    half = 10**9
+    table = spark.createDataFrame([(0,), (half,)], "successes long")
+    tails = rows_of(table.select(binomial_cdf(F.col("successes"), F.lit(2 * half + 1), 0.5)))
+    assert [tail for (tail,) in tails] == pytest.approx([0, 0.5], rel=1e-7)
 
 
 def test_empty_tables(spark):
