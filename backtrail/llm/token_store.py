@@ -51,7 +51,13 @@ def write_tokens(
     spark = docs.sparkSession
     require_absent(spark, path)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    in_order = keyed_texts(docs).select("key.*", "text").sort("doc_id", "text_hash")
+    # Ordering the repeats of a row by their input partition lets several tasks share them.
+    in_order = (
+        keyed_texts(docs)
+        .select("key.*", "text", F.spark_partition_id().alias("origin"))
+        .sort("doc_id", "text_hash", "origin")
+        .select("doc_id", "text")
+    )
     encode = partial(_encode_shards, definition=definition, end_id=end_id, shard_bytes=shard_bytes)
     shards = write_table(map_batches(in_order, encode, _SHARDS), f"{path}/shards")
     through_part = F.sum("n_tokens").over(Window.orderBy("part"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from backtrail.llm import grammar, tokenizing
@@ -71,6 +72,17 @@ def test_odd_rows_in_many_parts_and_shards_come_back(spark, out, library_ids):
         write_tokens(docs, out, str(vocabulary_file()), end_id=1)
 
 
+def test_the_repeats_of_one_row_are_shared_among_tasks(spark, out):
+    row = F.lit(7).alias("doc_id"), F.lit("the same again").alias("text")
+    docs = spark.range(4000, numPartitions=16).select(*row)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_tokens(docs, out, str(vocabulary_file()), end_id=1)
+    parts = [size for (size,) in rows_of(spark.read.parquet(f"{out}/parts").select("n_tokens"))]
+    assert max(parts) <= sum(parts) / 4
+    starts = range(0, sum(parts), sum(parts) // 4000)
+    assert_same_rows(read_documents(spark, out).select("start"), [(start,) for start in starts])
+
+
 def test_empty_table(spark, out):
     write_tokens(corpus.documents(spark, []), out, str(vocabulary_file()), end_id=1)
     assert read_documents(spark, out).count() == read_range(spark, out, 0, 9).count() == 0
