@@ -56,11 +56,12 @@ def attach(
 
     ``key`` is computed on ``rows`` and defaults to :func:`document_key`. Columns of the findings
     replace those of the same name. Findings are measured: if they are few the rows stay where they
-    are, and otherwise heavy keys are salted.
+    are. Otherwise the rows that may have one are shuffled, and heavy keys are salted.
     """
     added = [name for name in findings.columns if name != "key"]
     names = rows.drop(*added).columns
     stand_ins = [f"column_{number}" for number in range(len(names))]
     keyed = rows.select("*", (document_key() if key is None else key).alias("key")).drop(*added)
-    joined = Lookup(materialize(findings), ["key"]).join_to(keyed.toDF(*stand_ins, "key"), how)
+    lookup = Lookup(materialize(findings), ["key"])
+    joined = lookup.join_to(keyed.toDF(*stand_ins, "key"), how, few_match=True)
     return joined.select(*stand_ins, *added).toDF(*names, *added)
