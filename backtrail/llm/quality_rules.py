@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backtrail.llm.documents import attach, keyed_texts
+from backtrail.llm.documents import attach, document_key, keyed_texts
 from backtrail.llm.text_measures import measure_text
+from backtrail.operators.sieve import sieve_apart
 from backtrail.operators.skew import Lookup
 from backtrail.session import materialize
 from backtrail.sources.tables import require_columns
@@ -83,22 +84,28 @@ class QualityRules:
     that is labelled both ways is good, and repeated rows are one observation. A null in a stratum
     column is a value like any other. A stratum whose labels are too few to vouch for any level, or
     that has none, is held to the base rules alone. Texts without words fail those.
+
+    Only the measures of documents that may have a label are stored. All others are measured and
+    judged where they are read, without a shuffle.
     """
 
     def __init__(
         self, docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
     ) -> None:
-        require_columns(docs, settings.strata)
+        require_columns(docs, ("doc_id", "text", *settings.strata))
         require_columns(labels, ("doc_id", "quality"))
-        self._docs, self._settings = docs, settings
-        words, repeated = F.col("n_words"), F.col("n_repeat_words")
-        too_repetitive = 100 * repeated > settings.max_repeat_percent * words
-        self._measured = materialize(
-            keyed_texts(docs, F.struct(*settings.strata).alias("stratum"))
-            .select("key", "stratum", F.inline(F.array(measure_text(F.col("text")))))
-            .withColumn("base_failed", (words < settings.min_words) | too_repetitive)
+        self._settings = settings
+        self._stratum = F.struct(*settings.strata).alias("stratum")
+        doc_id = F.col("doc_id").cast("long")
+        known = materialize(
+            labels.where(F.col("quality").isin(0, 1))
+            .groupBy(doc_id.alias("doc_id"))
+            .agg((F.max("quality") == 1).alias("good"))
         )
-        self._levels = materialize(_choose_levels(self._count_rejections(labels), settings))
+        ids = known.select("doc_id")
+        self._labelled, self._unlabelled = sieve_apart(docs, [doc_id], ids, ids.count())
+        self._holdout = materialize(self._measure(self._labelled).drop("row"))
+        self._levels = materialize(_choose_levels(self._count_rejections(known), settings))
 
     def cutoffs(self) -> DataFrame:
         """Per calibrated stratum its level, the evidence for it, and the cutoff of each rule."""
@@ -108,39 +115,46 @@ class QualityRules:
     def verdicts(self) -> DataFrame:
         """Per row ``doc_id``, the text's measures, ``base_failed``, ``kept``, the ``level`` of its
         stratum (null without one) and the calibrated rules that it breaks, ``failed_rules``."""
-        judged = self._judged()
+        judged = self._judge(self._holdout.union(self._measure(self._unlabelled).drop("row")))
         return judged.select("key.doc_id", *judged.drop("key", "stratum").columns)
 
     def kept(self) -> DataFrame:
         """The rows that break no rule."""
-        rejected = self._judged().where(~F.col("kept")).select("key").distinct()
-        return attach(self._docs, rejected, "left_anti")
+        failed = self._judge(self._holdout).where(~F.col("kept"))
+        rejected = failed.select(F.struct("key", "stratum").alias("key")).distinct()
+        key = F.struct(document_key().alias("key"), self._stratum)
+        others = self._judge(self._measure(self._unlabelled)).where("kept").select("row.*")
+        return attach(self._labelled, rejected, "left_anti", key).union(others)
+
+    def _measure(self, docs: DataFrame) -> DataFrame:
+        words, repeated = F.col("n_words"), F.col("n_repeat_words")
+        too_repetitive = 100 * repeated > self._settings.max_repeat_percent * words
+        return (
+            keyed_texts(docs, self._stratum, F.struct("*").alias("row"))
+            .select("key", "stratum", "row", F.inline(F.array(measure_text(F.col("text")))))
+            .withColumn("base_failed", (words < self._settings.min_words) | too_repetitive)
+        )
 
     def _failed_rules(self, level: Column) -> Column:
         names = (F.when(rule.rejects(level), rule.name) for rule in self._settings.rules)
         return F.array_compact(F.array(*names))
 
-    def _judged(self) -> DataFrame:
+    def _judge(self, measured: DataFrame) -> DataFrame:
         failed = self._failed_rules(F.col("level"))
         return (
             Lookup(self._levels.select("stratum", "level"), ["stratum"])
-            .join_to(self._measured, "left")
+            .join_to(measured, "left")
             .select(
-                *self._measured.columns,
+                *measured.columns,
                 (~F.col("base_failed") & (F.size(failed) == 0)).alias("kept"),
                 "level",
                 failed.alias("failed_rules"),
             )
         )
 
-    def _count_rejections(self, labels: DataFrame) -> DataFrame:
+    def _count_rejections(self, known: DataFrame) -> DataFrame:
         """Per stratum and level the good documents, those rejected, and the bad ones kept."""
-        known = (
-            labels.where(F.col("quality").isin(0, 1))
-            .groupBy("doc_id")
-            .agg((F.max("quality") == 1).alias("good"))
-        )
-        holdout = self._measured.where(~F.col("base_failed") & F.col("key.doc_id").isNotNull())
+        holdout = self._holdout.where(~F.col("base_failed") & F.col("key.doc_id").isNotNull())
         good, rejected = F.col("good"), F.size(self._failed_rules(F.col("level"))) > 0
         return materialize(
             holdout.distinct()

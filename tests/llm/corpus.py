@@ -24,6 +24,9 @@ CLASHING_NAMES = (
     "leaf",
     "row",
     "document",
+    "page",
+    "words",
+    "stratum",
     "a.b",
     "with `ticks`",
 )

@@ -87,6 +87,17 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_labels_vouch_for(spark)
         assert row.good_rejected == sum(ratio > row.symbols for ratio in ratios) == most > 0
 
 
+def test_a_row_is_judged_in_its_own_stratum_with_or_without_a_label(spark):
+    junk = corpus.prose(0, 80).replace(" ", "### ")
+    rows = [(n, corpus.prose(n, 60), "en") for n in range(2, 200)]
+    in_two_strata = [(n, junk, lang) for n in (0, 1) for lang in ("en", "uncalibrated")]
+    docs = corpus.documents(spark, rows + in_two_strata, "lang string")
+    rules = QualityRules(docs, labels(spark, [(0, 0), *((n, 1) for n in range(2, 150))]))
+    expected = rows + in_two_strata[1::2]
+    assert_same_rows(rules.kept(), expected)
+    assert_same_rows(rules.verdicts().where("kept").select("doc_id"), [row[:1] for row in expected])
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 0), (0, 90), (3, 300), (20, 20), (400, 20_000), (950, 20_000)]
     table = spark.createDataFrame(cases, "successes long, trials long")
