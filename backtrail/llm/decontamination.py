@@ -76,7 +76,7 @@ def find_contamination(
     Items with fewer words than a shingle, null ones too, match nothing, and repeated items count
     once. A document shorter than an item is one window. Null ids are reported as they are.
     """
-    matches = _matches(docs, benchmark, settings)
+    matches = _matches(docs, _item_indexes(benchmark, settings))
     return matches.select("key.doc_id", *matches.columns[1:])
 
 
@@ -85,14 +85,28 @@ def drop_contaminated(
     benchmark: DataFrame,
     settings: DecontaminationSettings = DecontaminationSettings(),
 ) -> DataFrame:
-    """The rows in which :func:`find_contamination` finds no item."""
-    return attach(docs, _matches(docs, benchmark, settings).select("key").distinct(), "left_anti")
+    """The rows in which :func:`find_contamination` finds no item.
+
+    If the whole benchmark can be broadcast, this is a filter: one scan and no join.
+    """
+    require_columns(docs, ("doc_id", "text"))
+    indexes = _item_indexes(benchmark, settings)
+    if len(indexes) > 1:
+        return attach(docs, _matches(docs, indexes).select("key").distinct(), "left_anti")
+    has_item = text_udf(docs.sparkSession, partial(_have_items, index=indexes[0]), "boolean")
+    return docs.where(~has_item(body()))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
-    """Scan the documents, without a shuffle, once per share of the items that can be broadcast."""
-    spark = docs.sparkSession
+def _matches(docs: DataFrame, indexes: list[Broadcast]) -> DataFrame:
+    """Scan the documents, without a shuffle, once per index. So no task holds two of them."""
     texts = keyed_texts(docs)
+    scans = (map_batches(texts, partial(_search, index=index), _MATCHES) for index in indexes)
+    return reduce(DataFrame.union, scans)
+
+
+def _item_indexes(benchmark: DataFrame, settings: DecontaminationSettings) -> list[Broadcast]:
+    """An :class:`ItemIndex` for each share of the items that is small enough to broadcast."""
+    spark = benchmark.sparkSession
     items = materialize(_weighted_items(benchmark, settings.shingle_words))
     item_bytes = (
         F.octet_length("text")
@@ -101,12 +115,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, settings: DecontaminationSet
     )
     shares = math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 1) / broadcast_bytes(spark))
 
-    def scan(share: int) -> DataFrame:
+    def index(share: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share)
-        index = spark.sparkContext.broadcast(ItemIndex(own.toArrow(), settings))
-        return map_batches(texts, partial(_search, index=index), _MATCHES)
+        return spark.sparkContext.broadcast(ItemIndex(own.toArrow(), settings))
 
-    return reduce(DataFrame.union, map(scan, range(shares)))
+    return [index(share) for share in range(shares)]
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -142,6 +155,11 @@ def _plain_texts(texts: pa.Array) -> list[bytes]:
     return [b" ".join(words.between(*bounds)) for bounds in zip(words.first, words.first[1:])]
 
 
+def _have_items(texts: pa.Array, index: Broadcast) -> np.ndarray:
+    matching = [text for text, _ in index.value.best_windows(_plain_words(texts))]
+    return np.isin(np.arange(len(texts)), matching)
+
+
 def _search(batches: Batches, index: Broadcast) -> Iterator[dict]:
     items: ItemIndex = index.value
     for piece in text_pieces(batches):

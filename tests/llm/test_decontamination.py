@@ -88,6 +88,15 @@ def test_edited_copies_match_brute_force(spark, edited_copies, radius, blocks):
     assert_same_rows(found, brute_force(rows, items, radius))
 
 
+@pytest.mark.parametrize("limit", [20_000, 10**8])
+def test_dropping_does_not_depend_on_the_number_of_shares(spark, edited_copies, limit):
+    rows, items = edited_copies
+    with changed_settings(spark, {BROADCAST_BYTES: str(limit)}):
+        kept = drop_contaminated(corpus.documents(spark, rows), benchmark(spark, items))
+    leaked = {match[0] for match in brute_force(rows, items, 14)}
+    assert_same_rows(kept, [row for row in rows if row[0] not in leaked])
+
+
 def test_default_radius_reaches_nearly_all_similar_windows(edited_copies):
     reached, similar = (brute_force(*edited_copies, radius) for radius in (14, 64))
     assert sum(row[5] < 1 for row in similar) > 20 and len(reached) >= 0.98 * len(similar)
