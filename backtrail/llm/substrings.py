@@ -33,7 +33,7 @@ from xxhash import xxh3_128_digest
 from backtrail.functions.time import whole_units
 from backtrail.llm.batches import Batches, map_batches, text_pieces, text_udf, utf8_bytes
 from backtrail.llm.documents import attach, body, keyed_texts
-from backtrail.llm.words import ngram_hashes, split_words
+from backtrail.llm.words import expand, ngram_hashes, split_words
 from backtrail.operators.sieve import sieve
 from backtrail.session import materialize
 
@@ -188,35 +188,37 @@ def _parse_blocks(texts: DataFrame, links: DataFrame, settings: SubstringSetting
 
 
 def _fetch_blocks(texts: DataFrame, needed: DataFrame, settings: SubstringSettings) -> DataFrame:
-    """The words of the needed blocks, in one version per distinct text that has the id.
+    """The words of the needed blocks and a few more, in one version per distinct text of the id.
 
-    They are not stored, so that both joins on them share this one shuffle.
+    Blocks are cut and sieved where their text is read. They are not stored, so that both joins on
+    them share this one shuffle.
     """
-    per_document = needed.groupBy(F.col("doc_id").alias("key")).agg(
-        F.collect_set("block").alias("blocks")
-    )
+    needed = materialize(needed.distinct())
+    n_documents, n_blocks = needed.agg(F.count_distinct("doc_id"), F.count("*")).first()
     blocks = map_batches(
-        attach(texts, per_document, "inner", key=F.col("doc_id")),
+        sieve(texts, ["doc_id"], needed.select("doc_id"), n_documents),
         partial(_cut_blocks, settings=settings),
         "doc_id long, text_hash long, block long, words string",
     )
     versions = F.collect_set(F.struct("text_hash", "words")).alias("versions")
-    return blocks.where(F.col("words") != "").groupBy("doc_id", "block").agg(versions)
+    return sieve(blocks, needed.columns, needed, n_blocks).groupBy("doc_id", "block").agg(versions)
 
 
 def _cut_blocks(batches: Batches, settings: SubstringSettings) -> Iterator[dict]:
     """A block runs on to the end of the last window that starts in it."""
     step, length = settings.block_words, settings.block_words + settings.window_words - 1
     for piece in text_pieces(batches):
-        contents = []
-        for text, blocks in zip(utf8_bytes(piece["text"]), piece["blocks"].to_pylist()):
+        contents, counts = [], []
+        for text in utf8_bytes(piece["text"]):
             words = text.split()
-            contents += [b" ".join(words[block * step : block * step + length]) for block in blocks]
-        rows = np.repeat(np.arange(len(piece)), piece["blocks"].value_lengths())
+            starts = range(0, len(words) - settings.window_words + 1, step)
+            contents += [b" ".join(words[start : start + length]) for start in starts]
+            counts.append(len(starts))
+        rows, blocks = expand(np.array(counts, np.int64))
         yield {
             "doc_id": piece["doc_id"].take(rows),
             "text_hash": piece["text_hash"].take(rows),
-            "block": piece["blocks"].flatten(),
+            "block": blocks,
             "words": contents,
         }
 
