@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backtrail.functions.series import count_up_to
+from backtrail.operators.sieve import sieve_apart
 from backtrail.operators.skew import Lookup
 from backtrail.session import materialize
 from backtrail.sinks.parts import UpsertTable
@@ -20,13 +21,22 @@ _PRECEDENCE = ("received_at", "ts", "user_id", "event_type", "extra")
 
 
 def latest_rows(feed: DataFrame) -> DataFrame:
-    """The winning row of each ``event_id``."""
+    """The winning row of each ``event_id``.
+
+    The ids are counted first, and only rows that may have a rival are shuffled. So ``feed`` is read
+    more than once, and should be stored or materialised.
+    """
     require_columns(feed, FEED_COLUMNS)
+    copies = feed.groupBy("event_id").count()
+    repeated = materialize(copies.where(F.col("count") > 1).select("event_id"))
+    rows = feed.select(*FEED_COLUMNS)
+    contested, alone = sieve_apart(rows, ["event_id"], repeated, repeated.count())
     return (
-        feed.groupBy("event_id")
+        contested.groupBy("event_id")
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
         .select("event_id", "winner.*")
         .select(*FEED_COLUMNS)
+        .unionByName(alone)
     )
 
 
@@ -43,11 +53,17 @@ class EventStore:
         self._range_rows = range_rows
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert new ids and replace outranked rows. Only the rows that change are written."""
-        changes = materialize(latest_rows(delivery))
+        """Insert new ids and replace outranked rows. Only the rows that change are written.
+
+        The delivery is read more than once, so it must not change meanwhile. The first one, which
+        has nothing to be compared with, goes into the store without a working copy.
+        """
+        changes = latest_rows(delivery)
+        last_batch = self._table.last_batch()
+        if last_batch is not None:
+            changes = materialize(changes)
         ranges = _IdRanges(**self._table.notes()).extended(changes, self._range_rows)
         self._table.segment = ranges.number()
-        last_batch = self._table.last_batch()
         if last_batch is None:
             self._table.upsert(changes, 0, **asdict(ranges))
             return

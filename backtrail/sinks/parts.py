@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backtrail.session import kept_versions
+from backtrail.operators.skew import Lookup
+from backtrail.session import broadcast_bytes, kept_versions, materialize
 from backtrail.sinks.files import OwnPath, exists, list_names, read_json, size_of, write_json
 
 # A folder of Parquet files and its size in bytes.
@@ -156,7 +157,11 @@ class UpsertTable:
         return layers
 
     def _newest(self, stacks: Sequence[list[Layer]], schema: StructType) -> DataFrame:
-        """The rows, and marks of removal, that no later batch in the same layers replaces."""
+        """The rows, and marks of removal, that no later batch in the same layers replaces.
+
+        Of a large table only rows whose key may have changed are shuffled. A small one is not worth
+        the jobs that find them.
+        """
 
         def scan(layers: Iterable[Layer]) -> DataFrame:
             paths = [f"{self.path}/data/{folder}" for folder, _ in layers]
@@ -167,8 +172,12 @@ class UpsertTable:
         if not self.key or not changes:
             return rows
         newest = scan(changes).groupBy(*self.key).agg(F.max("batch_no").alias("newest_no"))
+        if sum(size for stack in stacks for _, size in stack) < broadcast_bytes(self.spark):
+            joined = rows.join(newest, self.key, "left")
+        else:
+            joined = Lookup(materialize(newest), self.key).join_to(rows, "left", few_match=True)
         is_newest = F.col("batch_no") == F.coalesce("newest_no", "batch_no")
-        return rows.join(newest, self.key, "left").where(is_newest).select(*rows.columns)
+        return joined.where(is_newest).select(*rows.columns)
 
     def _merge_crowded(
         self, layers: dict[str, list[Layer]], schema: StructType

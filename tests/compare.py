@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from backtrail.session import changed_settings
+
 TABLES = ("user_events", "incoming_events", "event_lines", "analysis_runs", "type_mixes", "events")
 
 Rows = DataFrame | pa.Table | list
@@ -31,6 +33,20 @@ def rows_of(result: Rows) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist(maps_as_pydicts="strict")]
 
 
+def count_shuffled(result: DataFrame) -> int:
+    """How many rows pass through shuffles when ``result`` is computed."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(no)) for no in range(children.size()))
+
+    with changed_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = result.select("*")
+        run.collect()
+        return below(run._jdf.queryExecution().executedPlan())
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)

@@ -12,7 +12,7 @@ from backtrail.session import KEPT_VERSIONS, changed_settings
 from backtrail.sinks import parts
 from backtrail.sinks.parts import UpsertTable
 from tests.build import failing
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, count_shuffled, rows_of
 
 
 def pairs(spark, rows):
@@ -56,6 +56,19 @@ def test_upserts_and_deletes_match_a_dictionary_across_merges(spark, out, scans,
     assert (large_layer in scans) == (segments is None)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "1"], ids=["sieved", "broadcast"])
+def test_reading_a_large_table_shuffles_few_unchanged_rows(spark, out, as_if_huge, threshold):
+    stored = [(key, 0) for key in [None, *range(5000)] for _ in range(2)]
+    changed = [(None, 1), (7, 1), (7, 2), (4000, 1), (6000, 1)]
+    table = UpsertTable(spark, out, key=["key"])
+    table.upsert(pairs(spark, stored), 0)
+    table.upsert(pairs(spark, changed), 1, cleared=pairs(spark, [(9, 0)]))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        rows = table.read()
+        assert_same_rows(rows, [row for row in stored if row[0] not in (7, 9, 4000)] + changed)
+        assert count_shuffled(rows) < len(stored) / 10
+
+
 def test_a_batch_applies_once_and_only_in_order(spark, out):
     table = UpsertTable(spark, out, key=["key"])
     assert table.upsert(pairs(spark, [(1, 10)]), 5, mark="first")

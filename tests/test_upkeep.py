@@ -13,11 +13,11 @@ from backtrail import Lookback, LookbackParams, usable_events
 from backtrail.operators.results import full_results
 from backtrail.plans.archive import TieredHistory
 from backtrail.plans.backfill import MonthlySnapshots
-from backtrail.plans.event_store import EventStore
+from backtrail.plans.event_store import EventStore, latest_rows
 from backtrail.plans.incremental import LiveLookback
 from backtrail.sinks.parts import UpsertTable
 from tests.build import make_events, make_feed, utc
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, count_shuffled, rows_of
 
 DAY_MS = 86_400_000
 JANUARY, FEBRUARY, MARCH = (dt.date(2025, month, 1) for month in (1, 2, 3))
@@ -85,6 +85,39 @@ def test_store_keeps_the_winning_row_whatever_is_merged_again(spark, out):
     assert_same_rows(EventStore(spark, out).read(), [incoming[0], stored[1], incoming[3]])
 
 
+def corrected_feed(spark, corrected_ids):
+    """A feed of 5,000 ids and a null one in which some are corrected, and its winning rows."""
+    early, late = utc(2025, 1, 1), utc(2025, 1, 2)
+    first = {no: (no, "u", early, "Voice", "x", early) for no in [None, *range(5000)]}
+    fixes = {no: (no, "u", None, "Data", None, late) for no in corrected_ids}
+    return make_feed(spark, [*fixes.values(), *first.values()]), list((first | fixes).values())
+
+
+def test_winners_are_found_without_shuffling_most_rows_that_have_no_rival(spark):
+    feed, expected = corrected_feed(spark, [None, *range(0, 5000, 100)])
+    winners = latest_rows(feed)
+    assert_same_rows(winners, expected)
+    assert 0 < count_shuffled(winners) < len(expected) / 10
+
+
+def test_winners_are_right_when_repeated_ids_overflow_the_sieve(spark, as_if_huge):
+    feed, expected = corrected_feed(spark, [None, *range(4000)])
+    assert_same_rows(latest_rows(feed), expected)
+
+
+def test_the_first_delivery_is_stored_without_a_working_copy(spark, out, monkeypatch):
+    feed, expected = corrected_feed(spark, range(0, 5000, 100))
+    copies, checkpoint = [], type(feed).checkpoint
+    monkeypatch.setattr(
+        type(feed), "checkpoint", lambda rows: copies.append(rows.count()) or checkpoint(rows)
+    )
+    store = EventStore(spark, out, range_rows=2000)
+    store.merge(feed)
+    assert_same_rows(store.read(), expected)
+    assert len({path.parent.name for path in files_under(out)}) == 3
+    assert sum(copies) < len(expected) / 10
+
+
 def test_a_merge_reads_and_writes_only_the_ranges_of_its_ids(spark, out, scans):
     early, late = utc(2025, 1, 1), utc(2025, 1, 2)
     rows = {no: (no, "u", early, "Voice", "x", early) for no in range(0, 400, 10)}
